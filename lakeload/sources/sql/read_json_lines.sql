@@ -1,0 +1,3 @@
+SELECT object ->> 'customer_name' AS customer_name, object ->> 'email' AS email,
+       object ->> '$.loyalty.tier' AS tier, CAST(object ->> '$.loyalty.points' AS BIGINT) AS points
+FROM {{json_objects}}

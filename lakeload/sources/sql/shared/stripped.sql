@@ -1,0 +1,2 @@
+-- Text without its outer ASCII white space.
+trim($1, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))

@@ -1,0 +1,3 @@
+-- Text as a flag, or null.
+CASE WHEN lower({{stripped $1}}) IN ('t', 'true', 'y', 'yes', '1') THEN true
+     WHEN lower({{stripped $1}}) IN ('f', 'false', 'n', 'no', '0') THEN false END
