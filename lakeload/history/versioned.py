@@ -11,6 +11,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.history import snapshots
 from lakeload.operators.cleaning import select_declared
@@ -43,7 +44,8 @@ class VersionedTable:
         self._spark = spark
         self._rows = replace(table, partition_by=("load_version",))
         self._commits = replace(table.sibling(_COMMITS_SUFFIX), format="parquet", partition_by=())
-        catalog.attach_table(spark, self._rows, self.commits.schema)
+        self._expired = self._commits.sibling("_expired")
+        catalog.attach_table(spark, self._rows, StructType.fromDDL("load_version bigint"))
 
     @property
     def rows(self) -> DataFrame:
@@ -62,7 +64,11 @@ class VersionedTable:
         return self.commits.agg(F.max("load_version")).first()[0]
 
     def snapshot(self, version: int | None = None) -> DataFrame:
-        """The table as it stood after ``version``, by default as it stands now."""
+        """The table as it stood after ``version``, unless that has expired. By default, now."""
+        if version is not None and catalog.attach_table(self._spark, self._expired):
+            reached = self.commits.where(F.col("load_version") <= version).agg(F.max("load_version"))
+            if reached.intersect(catalog.read_table(self._spark, self._expired)).count():
+                raise ValueError(f"Version {version} of {self._rows.qualified_name} has expired")
         return snapshots.snapshot(self.rows, self.commits, version)
 
     def declare(self, schema: Schema) -> None:
@@ -121,15 +127,18 @@ class VersionedTable:
         """Remove the rows of expired and abandoned versions, and return the plan that was applied.
 
         See :func:`lakeload.history.snapshots.retention_plan`. Whole partitions are dropped, so no
-        row is rewritten. The commits stay as a record.
+        row is rewritten. The commits stay as a record, and are marked as expired beforehand.
         """
         plan = snapshots.retention_plan(self.rows, self.commits, retention)
         versions = plan.collect()
+        applied = local_frame(self._spark, versions, plan.schema)
+        expired = applied.where(F.col("status") == "expired").select("load_version")
+        load(expired.coalesce(1), self._expired, "append")
         unneeded = [row for row in versions if row.status in ("expired", "abandoned")]
         remove_partitions(
             self._spark, self._rows, [{"load_version": row.load_version} for row in unneeded]
         )
-        return local_frame(self._spark, versions, plan.schema)
+        return applied
 
 
 def read_latest(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.measures import row_count
 from lakeload.operators.cleaning import Rules, select_declared
 from lakeload.plans.load_plan import LoadPlan
+from lakeload.runtime import storage
 from lakeload.runtime.frames import local_frame, union_all
 from lakeload.runtime.threads import DEFAULT_CONCURRENCY, run_concurrently
 from lakeload.schemas import Schema
@@ -62,10 +63,16 @@ def ingest(
     catalog.create_database(spark, plan.database)
     loads = (partial(_load_or_report, spark, plan, name) for name in plan.sources)
     reports = run_concurrently(spark, *loads, concurrency=concurrency)
+    if strict:
+        raise_for_failures(reports)
+    return reports
+
+
+def raise_for_failures(reports: Sequence[SourceReport]) -> None:
+    """Raise :class:`LoadError` if any of ``reports`` is of a source that failed."""
     failed = [report for report in reports if report.status == "failed"]
-    if strict and failed:
+    if failed:
         raise LoadError("; ".join(f"{each.source_system}: {each.error_text}" for each in failed))
-    return reports
 
 
 def load_source(spark: SparkSession, plan: LoadPlan, table_name: str) -> SourceReport:
@@ -87,11 +94,16 @@ def load_source(spark: SparkSession, plan: LoadPlan, table_name: str) -> SourceR
     return SourceReport(source.name, table_name, "loaded", rows_read, result.rows)
 
 
+def report_frame(spark: SparkSession, reports: Sequence[SourceReport]) -> DataFrame:
+    """The ``reports`` as rows."""
+    return local_frame(spark, map(astuple, reports), _REPORT_COLUMNS)
+
+
 def audit_loads(
     spark: SparkSession, plan: LoadPlan, reports: Sequence[SourceReport], *measures: Column
 ) -> DataFrame:
     """The ``reports`` as rows, each with the aggregates ``measures`` read back from its table."""
-    audited = local_frame(spark, map(astuple, reports), _REPORT_COLUMNS)
+    audited = report_frame(spark, reports)
     tables = [plan.table(report.table_name) for report in reports]
     figures = [
         catalog.read_table(spark, table).agg(F.lit(table.name).alias("table_name"), *measures)
@@ -147,6 +159,8 @@ def ingest_and_verify(
     """
     if source_format.lower() not in _VERIFIED_FORMATS:
         raise ValueError(f"Unsupported format {source_format!r}; choose from {_VERIFIED_FORMATS}")
+    if not storage.exists(spark, path):
+        raise LoadError(f"{path} does not exist")
     plan = LoadPlan(
         {table_name: Source(table_name, source_format, path)},
         database,

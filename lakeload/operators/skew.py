@@ -5,12 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeload.functions.measures import row_count
+from lakeload.functions.quoting import identifier
 from lakeload.runtime.frames import shuffle_width
 
 # Keys below this share of the rows are never salted, which bounds the list of salted keys.
 _LEAST_HOT_SHARE = 0.001
+_SALTING_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.TimestampType, T.TimestampNTZType)
 
 
 def key_skew_profile(df: DataFrame, key: str) -> DataFrame:
@@ -63,7 +66,7 @@ def salted_lookup(
     width = shuffle_width(facts.sparkSession)
     is_hot = _is_hot(facts if fact_keys is None else fact_keys, key, width)
     salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
-    dealt = facts.withColumn("_salt", _salt(is_hot, width))
+    dealt = facts.withColumn("_salt", _salt(facts, is_hot, width))
     repeated = (
         lookup.where(F.isnotnull(key))
         .withColumn("_lookup_salt", F.explode(salts))
@@ -82,8 +85,8 @@ def repartition_by_key(df: DataFrame, keys: Sequence[str], partitions: int) -> D
 
 def repartition_evenly(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """Like :func:`repartition_by_key`, but keys too heavy for one partition go to several."""
-    spread = df.repartition(partitions, key, _salt(_is_hot(df, key, partitions), partitions))
-    return spread.withColumn("partition_no", F.spark_partition_id())
+    salt = _salt(df, _is_hot(df, key, partitions), partitions)
+    return df.repartition(partitions, key, salt).withColumn("partition_no", F.spark_partition_id())
 
 
 def key_placement(placed: DataFrame, key: str) -> DataFrame:
@@ -102,10 +105,11 @@ def _is_hot(df: DataFrame, key: str, partitions: int) -> Column:
     return F.isnull(key) | F.col(key).isin([row[key] for row in found])
 
 
-def _salt(is_hot: Column, width: int) -> Column:
-    """Salt hot rows by the input partition that they come from.
+def _salt(df: DataFrame, is_hot: Column, width: int) -> Column:
+    """Salt hot rows by their values and by the input partition that they come from.
 
-    Unlike a random number this repeats when a task is retried, and unlike a hash of the row it
-    also separates exact copies.
+    Unlike a random number this repeats when a task is retried, and unlike the values alone it also
+    separates exact copies.
     """
-    return F.when(is_hot, F.spark_partition_id() % width).otherwise(0)
+    hashed = (identifier(each.name) for each in df.schema if isinstance(each.dataType, _SALTING_TYPES))
+    return F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *hashed), F.lit(width))).otherwise(0)

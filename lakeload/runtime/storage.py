@@ -43,18 +43,25 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a reader would find a file anywhere under ``folder``. Stops at the first."""
+    """Whether a reader would find a file anywhere under ``folder``."""
+    return bool(first_data_file(spark, folder))
+
+
+def first_data_file(spark: SparkSession, folder: str) -> list[str]:
+    """The names that lead from ``folder`` to the first file that a reader would find, if any."""
     file_system, root = locate(spark, folder)
 
-    def search(path: JavaObject) -> bool:
+    def search(path: JavaObject) -> list[str]:
         entries = file_system.listStatusIterator(path)
         while entries.hasNext():
             entry = entries.next()
-            if _is_visible(entry) and (entry.isFile() or search(entry.getPath())):
-                return True
-        return False
+            if _is_visible(entry):
+                below = [] if entry.isFile() else search(entry.getPath())
+                if below or entry.isFile():
+                    return [entry.getPath().getName(), *below]
+        return []
 
-    return file_system.exists(root) and search(root)
+    return search(root) if file_system.exists(root) else []
 
 
 def visible_entries(file_system: JavaObject, folder: JavaObject) -> list[JavaObject]:

@@ -42,7 +42,8 @@ def read_csv(
         # In this mode Spark takes a line of white space for a short record.
         reader = reader.option("columnNameOfCorruptRecord", RAW_RECORD)
         records = reader.schema(ddl(as_text([*schema, RAW_RECORD]))).csv(paths)
-        text = records.where(F.isnull(RAW_RECORD) | ~is_blank(F.col(RAW_RECORD))).drop(RAW_RECORD)
+        is_blank_line = is_blank(column(records.columns[0])) & is_blank(F.col(RAW_RECORD))
+        text = records.where(~is_blank_line.eqNullSafe(True)).drop(RAW_RECORD)
     else:
         text = reader.schema(ddl(as_text(schema))).csv(paths)
 

@@ -24,8 +24,12 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": RAW_RECORD,
 }
+_STRING = f'"{STRING_CONTENT}"'
 _FLOAT = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
-_UP_TO_FLOAT_MEMBER = rf'\G((?:[^":]++|"{STRING_CONTENT}"|:(?!\s*+(?:{_FLOAT})))*+:\s*+)({_FLOAT})'
+# A list or an object, nested up to six deep.
+_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * 6 + "(?!)" + r")*+[\]}]" * 6
+_NO_FLOAT_MEMBER = rf'[^":]++|{_STRING}|:\s*+(?:{_CONTAINER}|(?!{_FLOAT}))'
+_UP_TO_FLOAT_MEMBER = rf"\G((?:{_NO_FLOAT_MEMBER})*+:\s*+)({_FLOAT})"
 # How a JSON value of each nested Spark type begins.
 _OPENERS = {"array": "[", "struct": "{", "map": "{"}
 
@@ -60,9 +64,10 @@ def read_json(
 def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Extract the keys in ``schema`` from each non-blank ``line_text``.
 
-    Scalar columns come back as text, for the caller to type. Nested columns come back as declared,
-    or null where the value has another shape. The result keeps the columns of ``lines`` and adds
-    ``is_malformed``, which marks lines that are not one whole object.
+    Scalar columns come back as text, for the caller to type: a number as it was written, and a list
+    or object as compact JSON. Nested columns come back as declared, or null where the value has
+    another shape. The result keeps the columns of ``lines`` and adds ``is_malformed``, which marks
+    lines that are not one whole object.
     """
     line, record = F.col("line_text"), F.col("_record")
     records = with_whole_json(

@@ -2,7 +2,9 @@
 
 import json
 import logging
+from dataclasses import replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -91,6 +93,9 @@ def attach_table(spark: SparkSession, table: Table, expected: StructType | None
         return True
     if not has_files(spark, table):
         return False
+    *folders, _ = storage.first_data_file(spark, table.location)
+    levels = [unquote(name.partition("=")[0]) for name in folders if "=" in name]
+    table = _with_partitioning(table, levels) if table.is_plain_files else table
     if expected and table.is_plain_files and table.format.lower() not in _SELF_DESCRIBING_FORMATS:
         schema = expected
     else:
@@ -136,6 +141,19 @@ def describe_table(spark: SparkSession, table: Table) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {table.qualified_name} AS JSON").first()[0])
 
 
+def as_registered(spark: SparkSession, table: Table) -> Table:
+    """``table`` with the partitioning that the catalog has, which it may omit but not contradict."""
+    details = describe_table(spark, table)
+    if details["provider"].lower() != table.format.lower():
+        raise ValueError(f"{table.qualified_name} is {details['provider']}, not {table.format}")
+    return _with_partitioning(table, details.get("partition_columns", []))
+
+
+def table_location(spark: SparkSession, table: Table) -> str:
+    """The folder of a registered table, whether external or managed."""
+    return describe_table(spark, table)["location"]
+
+
 def table_metadata(spark: SparkSession, table: Table) -> DataFrame:
     """The catalog's description of ``table`` as ``section``, ``entry_name`` and ``entry_value``.
 
@@ -164,6 +182,13 @@ def table_metadata(spark: SparkSession, table: Table) -> DataFrame:
     return local_frame(spark, entries, "section string, entry_name string, entry_value string")
 
 
+def _with_partitioning(table: Table, found: list[str]) -> Table:
+    wanted = list(table.partition_by)
+    if wanted and list(map(str.lower, wanted)) != list(map(str.lower, found)):
+        raise ValueError(f"{table.qualified_name} is partitioned by {found}, not by {wanted}")
+    return replace(table, partition_by=found)
+
+
 def _properties_clause(table: Table) -> str:
     pairs = (f"{literal(name)} = {literal(value)}" for name, value in table.properties.items())
     return f"TBLPROPERTIES ({', '.join(pairs)})"

@@ -48,6 +48,7 @@ def compact(spark: SparkSession, table: Table, file_bytes: int = TARGET_FILE_BYT
     Swapping a partition's folder is not atomic, so the rows are first secured in a copy beside the
     table. After a stop at any point, running this again restores what is missing and finishes.
     """
+    table = catalog.as_registered(spark, table)
     safety_copy = table.sibling(_SAFETY_COPY)
     if table.partition_by:
         _restore_lost_partitions(spark, table, safety_copy)

@@ -1,6 +1,7 @@
 """Descriptions of databases and tables. Creating one changes nothing in the catalog."""
 
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -20,6 +21,9 @@ class Database:
     warehouse: str
     comment: str | None = None
 
+    def __post_init__(self) -> None:
+        _check_name(self.name)
+
     @property
     def location(self) -> str:
         """The folder under which the database's tables lie unless they choose another."""
@@ -46,6 +50,9 @@ class Table:
     comment: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        _check_name(self.name)
+
     @property
     def qualified_name(self) -> str:
         """The quoted name by which SQL finds the table."""
@@ -60,3 +67,9 @@ class Table:
         """A table of the same kind beside this one, with ``suffix`` added to name and folder."""
         location = self.location and self.location.rstrip("/") + suffix
         return replace(self, name=self.name + suffix, location=location)
+
+
+def _check_name(name: str) -> None:
+    """Names become folders, so one like '..' or '' could aim an overwrite at other tables."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a valid name; use letters, digits and underscores")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from lakeload.runtime.scratch import Scratch
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
-from lakeload.tables.partitions import in_partitions, partition_values, replace_partitions
+from lakeload.tables.partitions import (
+    in_partitions,
+    observed_partitions,
+    partition_values,
+    replace_partitions,
+)
 from lakeload.tables.writer import load
 
 KEY_BUCKET = "key_bucket"
@@ -53,7 +58,7 @@ def merge_into(
     with Scratch(spark) as scratch:
         seen = Observation()
         incoming = scratch.store(resolve(batch).observe(seen, partition_values(table)))
-        touched = [row.asDict() for row in seen.get["partitions"]]
+        touched = observed_partitions(seen)
         if not touched:
             return
         stored = catalog.read_table(spark, table).where(in_partitions(touched))

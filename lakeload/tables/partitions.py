@@ -16,7 +16,7 @@ from lakeload.functions.quoting import column, identifier, literal
 from lakeload.runtime.frames import empty_frame
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
-from lakeload.tables.writer import arrange, file_writer
+from lakeload.tables.writer import arrange, file_writer, load
 
 # The value of each partition column.
 Partition = Mapping[str, object]
@@ -38,6 +38,11 @@ def partition_values(table: Table) -> Column:
     return F.collect_set(F.struct(*map(identifier, table.partition_by))).alias("partitions")
 
 
+def observed_partitions(observation: Observation) -> list[Partition]:
+    """The result of observing :func:`partition_values`."""
+    return [row.asDict() for row in observation.get["partitions"]]
+
+
 def in_partitions(partitions: Iterable[Partition]) -> Column:
     """A filter for the rows of ``partitions`` that lets Spark skip all other folders."""
     by_prefix: dict[tuple, list[object]] = {}
@@ -72,19 +77,16 @@ def replace_partitions(df: DataFrame, table: Table, *, clustered: bool = False)
         raise ValueError(f"{table.qualified_name} has no partitions to replace")
     spark, written = df.sparkSession, Observation()
     exists = catalog.attach_table(spark, table, df.schema)
-    rows = arrange(_fit_to_table(df, table) if exists else df, table, clustered)
-    writer = file_writer(rows.observe(written, partition_values(table)), table)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-    if exists or table.location:
-        writer.save(_location(spark, table))
-    else:
-        catalog.create_database(spark, table.database)
-        writer.mode("error").saveAsTable(table.qualified_name)
-    replaced = [row.asDict() for row in written.get["partitions"]]
+    arranged = arrange(_fit_to_table(df, table) if exists else df, table, clustered)
+    rows = arranged.observe(written, partition_values(table))
     if not exists:
-        catalog.declare_table(spark, table, df.schema)
-    elif replaced and table.is_plain_files:
+        load(rows, table, "error", clustered=True)
+        return observed_partitions(written)
+
+    writer = file_writer(rows, catalog.as_registered(spark, table)).mode("overwrite")
+    writer.save(catalog.table_location(spark, table), partitionOverwriteMode="dynamic")
+    replaced = observed_partitions(written)
+    if replaced and table.is_plain_files:
         clauses = " ".join(map(_clause, replaced))
         spark.sql(f"ALTER TABLE {table.qualified_name} ADD IF NOT EXISTS {clauses}")
     spark.catalog.refreshTable(table.qualified_name)
@@ -125,12 +127,14 @@ def truncate_table(spark: SparkSession, table: Table) -> None:
     details = catalog.describe_table(spark, table)
     if details["type"] == "MANAGED" and table.is_plain_files:
         spark.sql(f"TRUNCATE TABLE {table.qualified_name}")
-    else:
+    elif table.is_plain_files:
         nothing = empty_frame(spark, catalog.read_table(spark, table).schema)
-        file_writer(nothing, table).mode("overwrite").save(details["location"])
+        nothing.write.insertInto(table.qualified_name, overwrite=True)
+    else:
+        spark.sql(f"DELETE FROM {table.qualified_name}")
+    # A session set to overwrite dynamically has kept every partition so far.
     if table.is_plain_files and details.get("partition_columns"):
-        spark.sql(f"REPAIR TABLE {table.qualified_name} DROP PARTITIONS")
-    spark.catalog.refreshTable(table.qualified_name)
+        remove_partitions(spark, table, list_partitions(spark, table))
 
 
 def _fit_to_table(df: DataFrame, table: Table) -> DataFrame:
@@ -142,10 +146,6 @@ def _fit_to_table(df: DataFrame, table: Table) -> DataFrame:
     return df.to(schema)
 
 
-def _location(spark: SparkSession, table: Table) -> str:
-    return table.location or catalog.describe_table(spark, table)["location"]
-
-
 def _clause(partition: Partition) -> str:
     values = (f"{identifier(name)} = {literal(value)}" for name, value in partition.items())
     return f"PARTITION ({', '.join(values)})"

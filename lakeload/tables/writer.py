@@ -12,7 +12,7 @@ import posixpath
 import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 
 from lakeload.functions.measures import row_count
 from lakeload.functions.quoting import column
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 class TableExistsError(Exception):
     """A load in mode 'error' found that its table exists."""
@@ -56,22 +58,25 @@ def load(
     See :func:`arrange` for ``clustered``.
     """
     spark, mode = df.sparkSession, write_mode(mode)
+    exists = catalog.table_exists(spark, table) or catalog.has_files(spark, table)
+    if exists and mode == "error":
+        raise TableExistsError(f"{table.qualified_name} already exists")
+    if exists and mode == "ignore":
+        log.info("Leaving %s as it is", table.qualified_name)
+        return LoadResult("skipped")
+    if exists and mode == "append":
+        catalog.attach_table(spark, table, df.schema)
+        table = catalog.as_registered(spark, table)
+
     written = Observation()
     rows = arrange(df, table, clustered).observe(written, row_count())
-    catalog.create_database(spark, table.database)
-
-    if not (catalog.table_exists(spark, table) or catalog.has_files(spark, table)):
+    _isolate_from_killed_jobs(spark)
+    if not exists:
         _create(rows, table)
     elif mode == "overwrite":
         _overwrite(rows, table)
-    elif mode == "append":
-        catalog.attach_table(spark, table, df.schema)
-        _save_as_table(rows, table, "append")
-    elif mode == "ignore":
-        log.info("Leaving %s as it is", table.qualified_name)
-        return LoadResult("skipped")
     else:
-        raise TableExistsError(f"{table.qualified_name} already exists")
+        _table_writer(rows, table).mode("append").saveAsTable(table.qualified_name)
 
     result = LoadResult("loaded", written.get["row_count"])
     log.info("Wrote %d rows to %s in mode %s", result.rows, table.qualified_name, mode)
@@ -100,11 +105,8 @@ def arrange(df: DataFrame, table: Table, clustered: bool) -> DataFrame:
 
 
 def file_writer(df: DataFrame, table: Table) -> DataFrameWriter:
-    """A writer in the format and partitioning of ``table`` that no session setting redirects."""
-    writer = df.write.format(table.format).option("partitionOverwriteMode", "static")
-    # Jobs with the same attempt id share a temporary folder, and would commit the files that a
-    # killed predecessor left there as their own.
-    writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    """A writer of ``df`` in the format and partitioning of ``table``."""
+    writer = df.write.format(table.format)
     return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
 
@@ -113,29 +115,45 @@ def _create(rows: DataFrame, table: Table) -> None:
         file_writer(rows, table).mode("append").save(table.location)
         catalog.declare_table(rows.sparkSession, table, rows.schema)
     else:
-        _save_as_table(rows, table, "error")
+        catalog.create_database(rows.sparkSession, table.database)
+        _table_writer(rows, table).saveAsTable(table.qualified_name)
         catalog.annotate_table(rows.sparkSession, table)
 
 
 def _overwrite(rows: DataFrame, table: Table) -> None:
     spark = rows.sparkSession
-    if table.is_plain_files:
-        location = table.location or catalog.describe_table(spark, table)["location"]
-        with Scratch(spark, posixpath.dirname(storage.qualify(spark, location))) as scratch:
-            file_writer(rows, table).save(scratch.folder)
-            _save_as_table(empty_frame(spark, rows.schema), table, "overwrite")
-            scratch.publish(catalog.describe_table(spark, table)["location"])
-        catalog.recover_partitions(spark, table)
-        spark.catalog.refreshTable(table.qualified_name)
-    else:
-        _save_as_table(rows, table, "overwrite")
-    catalog.annotate_table(spark, table)
-
-
-def _save_as_table(rows: DataFrame, table: Table, mode: str) -> None:
-    writer = file_writer(rows, table).mode(mode)
+    if not table.is_plain_files:
+        catalog.create_database(spark, table.database)
+        writer = _table_writer(rows, table).option("overwriteSchema", True)
+        writer.mode("overwrite").saveAsTable(table.qualified_name)
+        catalog.annotate_table(spark, table)
+        return
+
+    location = table.location or catalog.table_location(spark, table)
+    with Scratch(spark, posixpath.dirname(storage.qualify(spark, location))) as scratch:
+        file_writer(rows, table).save(scratch.folder)
+        if table.location:
+            nothing = file_writer(empty_frame(spark, rows.schema), table)
+            nothing.mode("overwrite").save(table.location, partitionOverwriteMode="static")
+        catalog.drop_table(spark, table)
+        catalog.declare_table(spark, table, rows.schema)
+        scratch.publish(catalog.table_location(spark, table))
+    catalog.recover_partitions(spark, table)
+    spark.catalog.refreshTable(table.qualified_name)
+
+
+def _table_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    writer = file_writer(rows, table)
     if table.location:
         writer.option("path", storage.qualify(rows.sparkSession, table.location))
-    if mode == "overwrite" and not table.is_plain_files:
-        writer.option("overwriteSchema", True)
-    writer.saveAsTable(table.qualified_name)
+    return writer
+
+
+def _isolate_from_killed_jobs(spark: SparkSession) -> None:
+    """Give the session's writes a temporary folder of their own.
+
+    By default all applications share one under a table's location, so that an append commits the
+    files that a killed predecessor left there together with its own.
+    """
+    if spark.conf.get(_ATTEMPT_SETTING, None) is None:
+        spark.conf.set(_ATTEMPT_SETTING, secrets.randbelow(2**31))

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lakeload.runtime.frames import local_frame
+from lakeload.schemas import ddl
 from lakeload.sources.archive import FEEDS
 
 
@@ -75,3 +77,24 @@ def files_under(folder):
 def failing(df):
     """The same rows, but computing them fails in the middle of a job."""
     return df.where(F.assert_true(F.rand() < -F.monotonically_increasing_id(), "made up").isNull())
+
+
+def frame(spark, schema, rows):
+    """A DataFrame from dictionaries that may leave columns out, spread over several partitions."""
+    table = [[row.get(name) for name in schema] for row in rows]
+    return local_frame(spark, table, ddl(schema))
+
+
+def largest_partition_share(df):
+    """The share of the rows that the busiest task produces."""
+    sizes = Counter(row[-1] for row in df.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def groups_of(links):
+    """The connected groups in pairs of nodes, found by merging sets."""
+    groups = []
+    for link in links:
+        touched = [group for group in groups if group & set(link)]
+        groups = [group for group in groups if group not in touched] + [set(link).union(*touched)]
+    return sorted(map(sorted, groups))
