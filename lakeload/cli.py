@@ -1,7 +1,9 @@
 """Load file feeds into warehouse tables, and check and maintain those tables."""
 
 import argparse
+import inspect
 import logging
+import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -18,6 +20,8 @@ from lakeload.plans.load_plan import LoadPlan
 from lakeload.registry import ready_made_queries
 from lakeload.schemas import CUSTOMER
 from lakeload.sources.dated import FOLDER_DAY, read_days
+from lakeload.streaming.loads import load_continuously
+from lakeload.streaming.runner import Schedule
 from lakeload.tables import catalog, compaction, partitions
 from lakeload.tables.definitions import Database, Table
 from lakeload.tables.writer import WRITE_MODES, TableExistsError
@@ -108,6 +112,12 @@ def _reload(spark: SparkSession, arguments: Namespace) -> None:
     incremental.reload_day(raw.drop(FOLDER_DAY), plan, arguments.table, arguments.day)
 
 
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Load the files that have landed since the last run, or keep loading them as they land."""
+    schedule = Schedule(arguments.checkpoint, arguments.every)
+    load_continuously(spark, _plan(arguments), arguments.table, schedule)
+
+
 def _setup(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Declare the customer tables in a plan's database."""
     database = _plan(arguments).database
@@ -151,7 +161,11 @@ def _drop(spark: SparkSession, arguments: Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Run a ready-made query over a feed archive."""
-    result = ready_made_queries()[arguments.name](spark, arguments.archive)
+    query = ready_made_queries()[arguments.name]
+    settings = tomllib.loads("\n".join(arguments.set))
+    if unknown := set(settings) - set(inspect.signature(query).parameters):
+        raise ValueError(f"{arguments.name} has no setting {', '.join(sorted(unknown))}")
+    result = query(spark, arguments.archive, **settings)
     return result.write.parquet(arguments.output) if arguments.output else result
 
 
@@ -187,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
         "--database": {"required": True, "help": "the target database"},
         "--warehouse": {"required": True, "help": "the folder under which the database lies"},
         "--trim": {"default": "", "help": "the columns to trim, separated by commas"},
+        "--checkpoint": {"required": True, "help": "the folder in which progress is kept"},
+        "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+        "--set": {"nargs": "+", "default": [], "help": "the query's settings, as in version=16"},
         "--versioned-format": {"default": "parquet", "help": "the format of the versioned table"},
         "--output": {"help": "a new folder to write the result to, instead of showing it"},
     }
@@ -205,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", _daily, "plan", "table", "day", "--through")
     add("backfill", _backfill, "plan", "table", "--through")
     add("reload", _reload, "plan", "table", "day")
+    add("stream", _stream, "plan", "table", "--checkpoint", "--every")
     add("setup", _setup, "plan", "--versioned-format")
     add("verify", _verify, "plan")
     add("describe", _describe, "plan", "table")
@@ -212,5 +230,5 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "plan", "table")
     add("truncate", _truncate, "plan", "table")
     add("drop", _drop, "plan", "table")
-    add("query", _query, "name", "archive", "--output")
+    add("query", _query, "name", "archive", "--set", "--output")
     return parser

@@ -21,19 +21,19 @@ _SCORE_DIGITS = 6
 
 
 def train_activity_model(customers: DataFrame, path: str) -> None:
-    """Fit the model to the typed ``customers`` that have a flag, and save it at the new ``path``."""
+    """Fit the model to the typed ``customers`` that have a flag, and save it at ``path``."""
     labelled = customers.dropna(subset="is_active").select(
         F.col("is_active").cast("double").alias("label"), "amount", "registration_date", "country"
     )
     # Laplace smoothing keeps the fit defined when all flags agree, or when there are none.
     prior = local_frame(customers.sparkSession, [(0.0,), (1.0,)], "label double")
     examples = _with_features(labelled.unionByName(prior, allowMissingColumns=True))
-    learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=15)
     learner.fit(examples).save(path)
 
 
 def score_activity(customers: DataFrame, path: str) -> DataFrame:
-    """Add ``p_active`` from the model saved at ``path``. It is never null, even where inputs are."""
+    """Add ``p_active`` from the model saved at ``path``. It is never null."""
     scored = LogisticRegressionModel.load(path).transform(_with_features(customers))
     chance = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
     return scored.select(*customers.columns, chance.alias("p_active"))
@@ -48,11 +48,12 @@ def fill_missing_flags(scored: DataFrame) -> DataFrame:
 def _with_features(customers: DataFrame) -> DataFrame:
     amount, registered = F.col("amount").cast("double"), F.col("registration_date")
     years = F.year(registered) - _CENTRAL_YEAR + F.dayofyear(registered) / 366
+    limited_years = F.greatest(F.least(years, F.lit(_YEAR_SPAN)), F.lit(-_YEAR_SPAN))
     inputs = {
         "_log_credit": F.log1p(F.greatest(amount, F.lit(0))),
         "_log_debt": F.log1p(F.greatest(-amount, F.lit(0))),
         "_balance_sign": F.coalesce(F.signum(amount).cast("string"), F.lit("unknown")),
-        "_years": F.greatest(F.least(F.nvl(years, F.lit(0)), F.lit(_YEAR_SPAN)), F.lit(-_YEAR_SPAN)),
+        "_years": F.when(registered.isNotNull(), limited_years).otherwise(0),
         "_is_undated": registered.isNull(),
         "_country": ascii_lower(F.regexp_replace("country", r"[\s\p{Z}]+", "")),
     }

@@ -15,7 +15,7 @@ _MIN_PHONE_DIGITS = 7
 
 
 def link_identities(records: DataFrame, max_ids: int = MAX_IDS_PER_CONTACT) -> DataFrame:
-    """Each ``customer_id`` with its ``identity_id``, the least id of its group, and the group's size."""
+    """Each ``customer_id`` with its group's least id, ``identity_id``, and ``identity_size``."""
     links = shared_contacts(records, max_ids).select(F.array_min("ids"), F.explode("ids"))
     members = connected_components(links).withColumnRenamed("node", "customer_id")
     identities = members.groupBy("component").agg(
@@ -31,7 +31,7 @@ def link_identities(records: DataFrame, max_ids: int = MAX_IDS_PER_CONTACT) -> D
 
 
 def shared_contacts(records: DataFrame, max_ids: int = MAX_IDS_PER_CONTACT) -> DataFrame:
-    """Each ``contact`` that several customers share, but no more than ``max_ids``, with their ``ids``.
+    """Each ``contact`` that two to ``max_ids`` customers share, with their ``ids``.
 
     One id beyond ``max_ids`` is enough to expose a placeholder, so every task forwards only that
     many per contact. A placeholder's millions of ids thus never meet in one place.

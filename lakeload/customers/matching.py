@@ -32,7 +32,7 @@ def similar_customers(records: DataFrame) -> DataFrame:
     """Pairs of a ``customer_id`` and the lesser id that it seems to be a ``duplicate_of``.
 
     Each pair shows the two names and addresses that matched, with similarities from 0 to 1. Pairs
-    that share an email or a phone are left to :func:`lakeload.customers.identities.link_identities`.
+    that share an email or a phone are left to :mod:`lakeload.customers.identities`.
     """
     profiles = store(_profiles(records))
     firsts = profiles.groupBy("spelling").agg(F.min("record").alias("first"))
@@ -60,7 +60,7 @@ def similar_customers(records: DataFrame) -> DataFrame:
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """One ``record`` for each customer and distinct ``spelling`` of house number, name and street."""
+    """One ``record`` per customer and ``spelling`` of house number, name and street."""
     parts = F.split(_folded(F.col("address")), r'[,;"\r\n]')
     number = F.regexp_replace("part", r"\D+", "")
     street = F.regexp_replace("part", r"\P{L}+", "")
@@ -75,7 +75,7 @@ def _profiles(records: DataFrame) -> DataFrame:
 
 
 def _one_slip_apart(firsts: DataFrame) -> DataFrame:
-    """Pairs of first records whose spellings are equal once a letter is dropped from either or both.
+    """Pairs of first records whose spellings are equal once each has dropped at most a letter.
 
     A shortened spelling can only stem from as many spellings as there are ways to add one letter,
     which bounds the window.

@@ -62,7 +62,7 @@ def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_active_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each customer of the Parquet feed is to be active, held out from training or not."""
+    """How likely each customer of the Parquet feed is to be active."""
     typed = select_declared(Archive(spark, data_dir).feed("parquet_feed"), CUSTOMER)
     is_holdout = F.col("customer_id") % HOLDOUT_EVERY == 0
     customers = typed.dropna(subset="customer_id").withColumn("is_holdout", is_holdout)

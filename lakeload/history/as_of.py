@@ -32,12 +32,13 @@ def join_as_of(
     latest, and one join finds the range that an event's version lies in.
     """
     epochs = with_epochs(commits)
-    best = greatest_per_key(rows.select(key, "load_version", *values), [key, "load_version"], values)
+    per_version = [key, "load_version"]
+    best = greatest_per_key(rows.select(*per_version, *values), per_version, values)
     # After the aggregation a key has at most one row per commit, which bounds this window.
-    successor = F.lead("load_version").over(Window.partitionBy(key, "epoch").orderBy("load_version"))
+    in_epoch = Window.partitionBy(key, "epoch").orderBy("load_version")
     ranges = (
         best.join(epochs.select("load_version", "epoch"), "load_version")
-        .withColumn("_successor", successor)
+        .withColumn("_successor", F.lead("load_version").over(in_epoch))
         .withColumnRenamed("epoch", "_row_epoch")
     )
     version = F.col("as_of_version")

@@ -52,7 +52,7 @@ def orders_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_from_change_feed(spark: SparkSession, data_dir: str, first_stop: int = 14) -> DataFrame:
-    """Bring a new copy up to ``first_stop`` and then up to date; what each version changed in it."""
+    """What each version changed in a new copy, synced up to ``first_stop`` and then fully."""
     rows, commits = _rows_and_commits(spark, data_dir)
     table = Workspace(spark, "sync_from_change_feed").database.table("customer_copy")
     replica = Replica(spark, table, list(CUSTOMER))
@@ -76,13 +76,11 @@ def restore_version(spark: SparkSession, data_dir: str, version: int = 16) -> Da
     return copy.snapshot().select("load_version", *CUSTOMER, "load_dt")
 
 
-def expire_versions(
-    spark: SparkSession, data_dir: str, retention: timedelta = timedelta(hours=168)
-) -> DataFrame:
-    """Remove the versions beyond ``retention`` from a copy of the table, and account for each."""
+def expire_versions(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
+    """Keep only the last ``hours`` of history in a copy of the table; the fate of each version."""
     table = Workspace(spark, "expire_versions").database.managed_table("customers")
     copy = _working_copy(spark, data_dir, table)
-    plan = copy.expire(retention).withColumnRenamed("row_count", "rows_before")
+    plan = copy.expire(timedelta(hours=hours)).withColumnRenamed("row_count", "rows_before")
     remaining = copy.rows.groupBy("load_version").agg(row_count("rows_after"))
     return plan.join(remaining, "load_version", "left").fillna(0, "rows_after")
 

@@ -42,7 +42,11 @@ class Replica:
         return catalog.read_table(self._spark, self._changes)
 
     def sync(
-        self, rows: DataFrame, commits: DataFrame, through: int | None = None, run: int | None = None
+        self,
+        rows: DataFrame,
+        commits: DataFrame,
+        through: int | None = None,
+        run: int | None = None,
     ) -> None:
         """Apply the source's commits after the last synced one, up to ``through`` or all of them.
 
@@ -74,7 +78,7 @@ class Replica:
         self._copy.load(content, "overwrite" if rewrites else "append", str(run), target)
 
     def verify(self, rows: DataFrame, commits: DataFrame) -> None:
-        """Raise :class:`ReplicaMismatchError` unless the copy equals the snapshot it has reached."""
+        """Raise :class:`ReplicaMismatchError` unless the copy equals the snapshot reached."""
         version = self._copy.latest_version()
         if version is None:
             return

@@ -34,13 +34,14 @@ def with_epochs(commits: DataFrame) -> DataFrame:
 
     The snapshot at a version consists of the versions of its epoch up to itself.
     """
-    return commits.withColumn("epoch", F.count_if(_overwrites()).over(Window.orderBy("load_version")))
+    so_far = Window.orderBy("load_version")
+    return commits.withColumn("epoch", F.count_if(_overwrites()).over(so_far))
 
 
 def load_history(
     rows: DataFrame, commits: DataFrame, sums: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Each commit with its ``rows_written``, the ``snapshot_rows`` after it and its ``rows_removed``.
+    """Each commit with its ``rows_written``, ``rows_removed`` and resulting ``snapshot_rows``.
 
     ``sums`` names further result columns, each the sum of a column over the commit's snapshot.
     """

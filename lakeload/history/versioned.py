@@ -66,7 +66,8 @@ class VersionedTable:
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The table as it stood after ``version``, unless that has expired. By default, now."""
         if version is not None and catalog.attach_table(self._spark, self._expired):
-            reached = self.commits.where(F.col("load_version") <= version).agg(F.max("load_version"))
+            number = F.col("load_version")
+            reached = self.commits.where(number <= version).agg(F.max(number))
             if reached.intersect(catalog.read_table(self._spark, self._expired)).count():
                 raise ValueError(f"Version {version} of {self._rows.qualified_name} has expired")
         return snapshots.snapshot(self.rows, self.commits, version)
@@ -151,4 +152,5 @@ def read_latest(spark: SparkSession, path: str, schema: Schema | None = None) ->
         return spark.read.format("delta").load(path)
     columns = ddl({**schema, "load_version": "bigint"}) if schema else None
     commits = spark.read.schema(ddl(COMMIT)).parquet(path.rstrip("/") + _COMMITS_SUFFIX)
-    return snapshots.snapshot(spark.read.load(path, "parquet", columns), commits).drop("load_version")
+    rows = spark.read.load(path, "parquet", columns)
+    return snapshots.snapshot(rows, commits).drop("load_version")

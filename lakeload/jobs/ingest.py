@@ -28,7 +28,7 @@ PREVIEW_ROWS = 20
 _VERIFIED_FORMATS = ("csv", "json", "parquet")
 _REPORT_COLUMNS = (
     "source_system string, table_name string, status string, rows_read bigint, "
-    "rows_transformed bigint, error_text string"
+    "rows_transformed bigint, source_schema string, error_text string"
 )
 
 
@@ -45,6 +45,7 @@ class SourceReport:
     status: str
     rows_read: int | None = None
     rows_transformed: int | None = None
+    source_schema: str | None = None
     error_text: str | None = None
 
 
@@ -90,8 +91,9 @@ def load_source(spark: SparkSession, plan: LoadPlan, table_name: str) -> SourceR
     if result.outcome == "skipped":
         return SourceReport(source.name, table_name, "skipped")
     rows_read = records.count() if plan.steps else seen.get["row_count"]
-    log.info("Read %d rows from %s: %s", rows_read, source.name, records.schema.simpleString())
-    return SourceReport(source.name, table_name, "loaded", rows_read, result.rows)
+    schema = records.schema.toDDL()
+    log.info("Read %d rows from %s: %s", rows_read, source.name, schema)
+    return SourceReport(source.name, table_name, "loaded", rows_read, result.rows, schema)
 
 
 def report_frame(spark: SparkSession, reports: Sequence[SourceReport]) -> DataFrame:
@@ -112,7 +114,8 @@ def audit_loads(
     ]
     if not figures:
         return audited
-    return audited.join(union_all(figures), "table_name", "left")
+    measured = audited.join(union_all(figures), "table_name", "left")
+    return measured.select(*audited.columns, *figures[0].columns[1:])
 
 
 def consolidate(spark: SparkSession, plan: LoadPlan, table_name: str, schema: Schema) -> LoadResult:
@@ -179,9 +182,8 @@ def ingest_and_verify(
     found, expected = loaded.count(), rows_before + (report.rows_read or 0)
     if report.status == "loaded" and found != expected:
         raise LoadError(f"{table.qualified_name} holds {found} rows instead of {expected}")
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s holds %d rows: %s", table_name, found, catalog.describe_table(spark, table))
-        log.info("First rows:\n%s", "\n".join(map(str, loaded.take(PREVIEW_ROWS))))
+    log.info("%s holds %d rows: %s", table_name, found, catalog.describe_table(spark, table))
+    log.info("First rows:\n%s", "\n".join(map(str, loaded.take(PREVIEW_ROWS))))
     return loaded
 
 

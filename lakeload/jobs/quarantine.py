@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.casts import any_bad, to_integer
 from lakeload.jobs.ingest import LoadError
 from lakeload.operators.cleaning import Rules, standardize
-from lakeload.runtime.frames import union_all
+from lakeload.runtime.frames import union_tagged
 from lakeload.runtime.threads import run_concurrently
 from lakeload.schemas import Schema
 from lakeload.tables.definitions import Table
@@ -42,8 +42,8 @@ def load_with_quarantine(
     ``line_text`` and ``is_malformed``. Raises :class:`LoadError` unless, for each source, the
     loaded and the rejected records add up to those read.
     """
-    tagged = (lines.withColumn("source_system", F.lit(name)) for name, lines in sources.items())
-    judged = union_all(tagged).withColumn("reason", rejection_reason(schema, key))
+    records = union_tagged(sources, "source_system")
+    judged = records.withColumn("reason", rejection_reason(schema, key))
     read, loaded, rejected = Observation(), Observation(), Observation()
     counts = _counts_by_source(sources)
 

@@ -18,13 +18,13 @@ from lakeload.jobs.warehouse import (
     CONSOLIDATED_TABLE,
     ORDER_TABLE,
     customer_plan,
-    declare_order_table,
     order_plan,
+    read_order_table,
 )
 from lakeload.operators.cleaning import Rules, add_load_date, cast_columns
 from lakeload.plans.load_plan import LoadPlan
 from lakeload.quality.loads import landed_counts, reconcile
-from lakeload.runtime.frames import union_all
+from lakeload.runtime.frames import union_tagged
 from lakeload.runtime.scratch import store
 from lakeload.schemas import CUSTOMER, ORDER_TYPES
 from lakeload.sources.archive import (
@@ -47,9 +47,7 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _landed_customers(spark, data_dir, "ingest_sources")
     measures = (row_count("rows_loaded"), F.count_if(F.isnull("customer_id")).alias("null_ids"))
     audit = ingest.audit_loads(spark, plan, ingest.ingest(spark, plan), *measures, total_amount())
-    return audit.select(
-        "source_system", "table_name", "status", "rows_read", "rows_loaded", "null_ids", "total_amount"
-    )
+    return audit.drop("rows_transformed", "source_schema", "error_text")
 
 
 def ingest_csv_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +108,13 @@ def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer feeds, and compare each one's counts from landing to table."""
     archive, plan = Archive(spark, data_dir), _landed_customers(spark, data_dir, "reconcile_counts")
-    balances = []
+    balances = {}
     for report in ingest.ingest(spark, plan, strict=True):
         name = report.source_system
         landed = landed_counts(archive.feed(f"{name}_feed"), has_header=name == "csv")
         table = read_table(spark, plan.table(report.table_name))
-        counts = reconcile(landed, report.rows_read, report.rows_transformed, table)
-        balances.append(counts.select(F.lit(name).alias("source_system"), "*"))
-    return union_all(balances)
+        balances[name] = reconcile(landed, report.rows_read, report.rows_transformed, table)
+    return union_tagged(balances, "source_system")
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +130,10 @@ def incremental_load(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
     workspace = Workspace(spark, "incremental_load")
     source = Archive(spark, data_dir).land_orders(workspace.folder("orders"))
     plan = order_plan(source, workspace.database)
-    table = declare_order_table(spark, plan)
     days = [*available_days(spark, source.path), cutoff]
     incremental.load_days(spark, plan, ORDER_TABLE, min(days), cutoff - timedelta(days=1))
     incremental.load_days(spark, plan, ORDER_TABLE, cutoff, max(days))
-    return read_table(spark, table)
+    return read_order_table(spark, plan)
 
 
 def reload_one_day(spark: SparkSession, data_dir: str, day: date = date(2026, 2, 17)) -> DataFrame:
@@ -153,7 +149,8 @@ def reload_one_day(spark: SparkSession, data_dir: str, day: date = date(2026, 2,
     def accept_month_first(rows: DataFrame) -> DataFrame:
         return rows.withColumn("order_date", month_first_to_iso(F.col("order_date")))
 
-    incremental.reload_day(raw.where(landing_day() == day), plan, ORDER_TABLE, day, accept_month_first)
+    raw_day = raw.where(landing_day() == day)
+    incremental.reload_day(raw_day, plan, ORDER_TABLE, day, accept_month_first)
     after = (
         read_table(spark, table)
         .groupBy("load_dt")

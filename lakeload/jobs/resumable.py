@@ -46,7 +46,9 @@ def source_unit(run_date: date, source_name: str) -> str:
     return f"{run_date}/{source_name}"
 
 
-def pending_days(spark: SparkSession, plan: LoadPlan, table_name: str, ledger: Ledger) -> list[date]:
+def pending_days(spark: SparkSession, plan: LoadPlan, table_name: str, ledger: Ledger) -> list[
+    date
+]:
     """The days that have a folder but are not in the ledger, in order."""
     days = available_days(spark, plan.source(table_name).path)
     return [day for day in days if day.isoformat() not in ledger]

@@ -1,7 +1,8 @@
 WITH orders AS (
     SELECT CAST(landed_at AS DATE) AS load_dt, {{typed_amount amount}} AS amount,
            {{typed_date order_date}} AS first_reading,
-           CASE WHEN load_dt = DATE '2026-02-17' AND regexp_full_match(order_date, '\d\d/\d\d/\d{4}')
+           CASE WHEN load_dt = DATE '2026-02-17'
+                     AND regexp_full_match(order_date, '\d\d/\d\d/\d{4}')
                 THEN try_strptime(order_date, '%m/%d/%Y') END AS month_first
     FROM order_feed
 )

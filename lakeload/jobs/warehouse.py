@@ -11,10 +11,10 @@ from lakeload.functions.measures import row_count
 from lakeload.operators.cleaning import Rules, select_declared
 from lakeload.plans.load_plan import LoadPlan
 from lakeload.runtime.frames import local_frame, union_all
-from lakeload.schemas import CUSTOMER, ORDER_TYPES, RAW_ORDER
+from lakeload.schemas import CUSTOMER, ORDER_TYPES, RAW_ORDER, ddl
 from lakeload.sources.source import Source
 from lakeload.tables import catalog
-from lakeload.tables.definitions import Database, Table
+from lakeload.tables.definitions import Database
 
 log = logging.getLogger(__name__)
 
@@ -35,21 +35,22 @@ def customer_plan(sources: Iterable[Source], database: Database, run_date: date)
 
 def order_plan(source: Source, database: Database) -> LoadPlan:
     """The daily load of order updates into the fact table."""
-    rules = Rules(casts=ORDER_TYPES)
-    return LoadPlan({ORDER_TABLE: source}, database, "append", rules=rules, partition_by=["load_dt"])
+    sources, rules = {ORDER_TABLE: source}, Rules(casts=ORDER_TYPES)
+    return LoadPlan(sources, database, "append", rules=rules, partition_by=["load_dt"])
 
 
-def declare_order_table(spark: SparkSession, plan: LoadPlan) -> Table:
-    """Declare the fact table of an :func:`order_plan`, so that it can be read before any load."""
+def read_order_table(spark: SparkSession, plan: LoadPlan) -> DataFrame:
+    """The fact table of an :func:`order_plan`. Until a day has been loaded, it has no rows."""
     table = plan.table(ORDER_TABLE)
-    catalog.declare_table(spark, table, {**RAW_ORDER, **ORDER_TYPES, "load_dt": "date"})
-    return table
+    if catalog.attach_table(spark, table):
+        return catalog.read_table(spark, table)
+    return plan.transform(local_frame(spark, [], ddl(RAW_ORDER)))
 
 
 def create_warehouse(
     spark: SparkSession, database: Database, versioned_format: str = "parquet"
 ) -> None:
-    """Declare ``database`` and its five customer tables. Existing tables and files stay as they are.
+    """Declare ``database`` and its five customer tables. Existing tables and files stay.
 
     Pass 'delta' as ``versioned_format`` on a cluster that has the connector.
     """
@@ -61,7 +62,7 @@ def create_warehouse(
         catalog.declare_table(spark, table, _STAMPED_CUSTOMER)
 
     consolidated = database.table(
-        CONSOLIDATED_TABLE, partition_by=["load_dt"], comment="Customers of every feed, by load date"
+        CONSOLIDATED_TABLE, partition_by=["load_dt"], comment="Customers of every feed"
     )
     tagged = {**CUSTOMER, "source_system": "string", "load_dt": "date"}
     catalog.declare_table(spark, consolidated, tagged)
@@ -110,8 +111,8 @@ def summarize_tables(spark: SparkSession, database: Database, names: Iterable[st
     """The ``row_count``, ``first_load_dt`` and ``last_load_dt`` of each named table."""
     summaries = [local_frame(spark, [], _SUMMARY_COLUMNS)]
     for name in names:
-        stamps = select_declared(catalog.read_table(spark, database.table(name)), {"load_dt": "date"})
-        summary = stamps.agg(
+        rows = catalog.read_table(spark, database.table(name))
+        summary = select_declared(rows, {"load_dt": "date"}).agg(
             row_count(),
             F.min("load_dt").alias("first_load_dt"),
             F.max("load_dt").alias("last_load_dt"),

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeload.runtime.frames import shuffle_width
+
+# Slices are hashed to tasks, which evens out only if each task gets several.
+_SLICES_PER_TASK = 4
+
 
 def validity_periods(
     changes: DataFrame,
@@ -20,13 +25,13 @@ def validity_periods(
     ends the current period and starts none. A change that repeats the current state is ignored.
 
     A window per key would sort the whole log of a busy key in one task. Instead, the ordered log is
-    cut into slices of equal size (as many as Spark sees fit, unless ``slices`` is given) that are
-    resolved independently. Only a key's first and last change in each slice depend on other slices,
-    so only those are then brought together.
+    cut into ``slices`` of equal size that are resolved independently. Only a key's first and last
+    change in each slice depend on other slices, so only those are then brought together.
     """
     order = [time, *tiebreak]
-    layout = [slices, key, *order] if slices else [key, *order]
-    sliced = changes.repartitionByRange(*layout).withColumn("_slice", F.spark_partition_id())
+    slices = slices or _SLICES_PER_TASK * shuffle_width(changes.sparkSession)
+    ranged = changes.repartitionByRange(slices, key, *order)
+    sliced = ranged.withColumn("_slice", F.spark_partition_id())
 
     in_slice = Window.partitionBy("_slice", key).orderBy(*order)
     is_first = F.row_number().over(in_slice) == 1

@@ -85,7 +85,8 @@ def repartition_by_key(spark: SparkSession, data_dir: str, partitions: int = 200
     orders = Archive(spark, data_dir).feed("order_feed")
     table = Workspace(spark, "repartition_by_key").database.table("orders_by_customer")
     stored = publish(skew.repartition_by_key(orders, ["customer_id"], partitions), table)
-    return skew.key_placement(stored, "customer_id").withColumn("partition_count", F.lit(partitions))
+    placement = skew.key_placement(stored, "customer_id")
+    return placement.withColumn("partition_count", F.lit(partitions))
 
 
 def repartition_evenly(spark: SparkSession, data_dir: str, partitions: int = 32) -> DataFrame:
@@ -104,7 +105,8 @@ def sample_for_testing(
 
     def copy(feed: str) -> DataFrame:
         sample = sample_by_key(archive.feed(feed), "customer_id", fraction, seed)
-        return publish(sample, database.table(feed)).select("customer_id", F.lit(feed).alias("feed"))
+        written = publish(sample, database.table(feed))
+        return written.select("customer_id", F.lit(feed).alias("feed"))
 
     copies = run_concurrently(spark, lambda: copy("parquet_feed"), lambda: copy("order_feed"))
     return (

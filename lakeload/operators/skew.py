@@ -111,5 +111,6 @@ def _salt(df: DataFrame, is_hot: Column, width: int) -> Column:
     Unlike a random number this repeats when a task is retried, and unlike the values alone it also
     separates exact copies.
     """
-    hashed = (identifier(each.name) for each in df.schema if isinstance(each.dataType, _SALTING_TYPES))
-    return F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *hashed), F.lit(width))).otherwise(0)
+    names = [each.name for each in df.schema if isinstance(each.dataType, _SALTING_TYPES)]
+    digest = F.hash(F.spark_partition_id(), *map(identifier, names))
+    return F.when(is_hot, F.pmod(digest, F.lit(width))).otherwise(0)

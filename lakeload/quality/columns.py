@@ -58,7 +58,7 @@ def column_statistics(df: DataFrame) -> DataFrame:
 
 
 def cast_failures(text: DataFrame, types: Schema) -> DataFrame:
-    """For each column in ``types``: how many values typing would lose, and the commonest of them."""
+    """For each column in ``types``: how many values typing would lose, and the commonest."""
     cells = {
         name: [
             column(name).isNull().alias("is_null"),

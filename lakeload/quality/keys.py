@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.measures import row_count
+from lakeload.runtime.scratch import store
 
 
 def duplicate_keys(deliveries: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -34,10 +35,13 @@ def duplicate_keys(deliveries: DataFrame, key: str, columns: Sequence[str]) -> D
 def orphan_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The buyers in ``orders`` whose ``customer_id`` is not among ``customers``.
 
-    Orders are reduced to one row per buyer before the join, so the largest buyer cannot skew it.
+    The unknown ids are found first, from distinct ids alone. They are usually few enough for Spark
+    to broadcast, and then no order of a known buyer is ever shuffled.
     """
-    buyers = (
-        orders.dropna(subset="customer_id")
+    buyers, known = (each.select("customer_id").dropna().distinct() for each in (orders, customers))
+    unknown = store(buyers.join(known, "customer_id", "left_anti"))
+    return (
+        orders.join(unknown, "customer_id", "left_semi")
         .groupBy("customer_id")
         .agg(
             row_count(),
@@ -46,4 +50,3 @@ def orphan_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    return buyers.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")

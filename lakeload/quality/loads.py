@@ -50,8 +50,10 @@ def late_arrivals(df: DataFrame, event_date: str) -> DataFrame:
     )
 
 
-def volume_anomalies(df: DataFrame, low: float = LOW_VOLUME, high: float = HIGH_VOLUME) -> DataFrame:
-    """Judge every day from the first to the last load against the others of its weekday.
+def volume_anomalies(
+    df: DataFrame, low: float = LOW_VOLUME, high: float = HIGH_VOLUME
+) -> DataFrame:
+    """Compare every day from the first to the last load with the others of its weekday.
 
     ``usual_rows`` is the median of those other days, leaving out days without rows. The verdict is
     'missing', 'unknown' (nothing to compare with), 'low', 'high' or 'ok'.

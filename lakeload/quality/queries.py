@@ -1,11 +1,10 @@
 """Ready-made quality reports over the feed archive in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeload.operators.cleaning import Rules, select_declared, standardize
 from lakeload.quality import columns, keys, loads, sketches
-from lakeload.runtime.frames import union_all
+from lakeload.runtime.frames import union_tagged
 from lakeload.schemas import CUSTOMER, ORDER_TYPES
 from lakeload.sources.archive import Archive
 from lakeload.sources.source import read
@@ -20,7 +19,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the typed bulk feed, then profile the nulls, distinct values and range of each column."""
+    """Load the typed bulk feed, then profile each column's nulls, distinct values and range."""
     customers = select_declared(Archive(spark, data_dir).feed("bulk_feed"), CUSTOMER)
     table = Workspace(spark, "table_statistics").database.table("customer_bulk")
     return columns.column_statistics(publish(customers, table))
@@ -30,10 +29,11 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of the bulk and order feeds the lenient casts turn into nulls."""
     archive = Archive(spark, data_dir)
     typed = {name: type_name for name, type_name in CUSTOMER.items() if type_name != "string"}
-    return union_all(
-        columns.cast_failures(archive.feed(feed), types).select(F.lit(feed).alias("table_name"), "*")
+    reports = {
+        feed: columns.cast_failures(archive.feed(feed), types)
         for feed, types in (("bulk_feed", typed), ("order_feed", ORDER_TYPES))
-    )
+    }
+    return union_tagged(reports, "table_name")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

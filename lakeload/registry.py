@@ -1,23 +1,35 @@
 """Finding the ready-made queries by name, and the SQL that states what each should return."""
 
-import importlib
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeload.customers import queries as customers
+from lakeload.history import queries as history
+from lakeload.jobs import queries as jobs
+from lakeload.operators import queries as operators
+from lakeload.quality import queries as quality
+from lakeload.sources import queries as sources
+from lakeload.streaming import queries as streaming
+from lakeload.tables import queries as tables
+
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("jobs", "sources", "tables", "operators", "quality", "customers", "history", "streaming")
 _SHARED_SQL = Path(__file__).parent / "sources" / "sql" / "shared"
 _INCLUDE = re.compile(r"\{\{(?P<name>\w+)(?: (?P<argument>[^{}]+))?\}\}")
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = [importlib.import_module(f"lakeload.{package}.queries") for package in _PACKAGES]
+    """The queries of every package, by name."""
+    return queries_in([jobs, sources, tables, operators, quality, customers, history, streaming])
+
+
+def queries_in(modules: Iterable[ModuleType]) -> dict[str, Query]:
+    """The public functions that ``modules`` define, by name."""
     return {
         name: function
         for module in modules
@@ -29,8 +41,8 @@ def ready_made_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the archive's tables that gives the result of ``query``, if there is any.
 
-    It lies in ``sql/<name of the query>.sql`` beside the query's module. There, ``{{name argument}}``
-    stands for the shared file of that name, with the argument in place of ``$1``.
+    It lies in ``sql/<query>.sql`` beside the query's module. There, ``{{name argument}}`` stands
+    for the shared file of that name, with the argument in place of ``$1``.
     """
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return _with_includes(path.read_text(encoding="utf-8")) if path.exists() else None

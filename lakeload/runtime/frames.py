@@ -1,6 +1,6 @@
 """Helpers for assembling DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+    """All rows of ``frames``, each with its frame's name in a leading column ``tag``."""
+    return union_all(df.select(F.lit(name).alias(tag), "*") for name, df in frames.items())
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[object]], columns: StructType | str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ and a bad value costs only itself.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.casts import NUMBER, is_spelled
@@ -14,14 +14,14 @@ from lakeload.functions.quoting import column
 from lakeload.functions.text import is_blank
 from lakeload.operators.cleaning import cast_columns
 from lakeload.schemas import Schema, as_text, ddl
-from lakeload.sources.parsing import RAW_RECORD, reader_options, with_parsed
+from lakeload.sources.parsing import RAW_RECORD, Reader, reader_options, with_parsed
 
 # Spark reader options that apply unless a source overrides them.
 DEFAULT_OPTIONS = {"header": True, "inferSchema": True, "nullValue": "", "nanValue": "NaN"}
 
 
 def read_csv(
-    spark: SparkSession,
+    reader: Reader,
     paths: str | list[str],
     schema: Schema | None = None,
     options: Mapping[str, object] | None = None,
@@ -34,7 +34,7 @@ def read_csv(
     """
     settings = reader_options(DEFAULT_OPTIONS, options)
     settings.setdefault("emptyvalue", settings["nullvalue"])
-    reader = spark.read.options(**settings)
+    reader = reader.options(**settings)
     if schema is None:
         return reader.csv(paths)
 

@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators.cleaning import select_declared
@@ -20,8 +20,11 @@ log = logging.getLogger(__name__)
 
 FOLDER_DAY = "folder_day"
 
+_FILE_PATH = "_metadata.file_path"
 _PLACEHOLDER = re.compile(r"\{(year|month|day)\}")
 _DIGITS = {"year": 4, "month": 2, "day": 2}
+# For more days than this, one listing is cheaper than asking for each day's folder.
+_MOST_SINGLE_CHECKS = 7
 
 
 def day_range(first: date, last: date | None = None) -> list[date]:
@@ -31,6 +34,7 @@ def day_range(first: date, last: date | None = None) -> list[date]:
 
 def folder_of(template: str, day: date) -> str:
     """Fill the placeholders of ``template`` with the zero-padded parts of ``day``."""
+    _check_template(template)
     return _PLACEHOLDER.sub(lambda part: f"{getattr(day, part[1]):0{_DIGITS[part[1]]}}", template)
 
 
@@ -50,22 +54,21 @@ def available_days(spark: SparkSession, template: str) -> list[date]:
 def read_days(spark: SparkSession, source: Source, days: Iterable[date]) -> DataFrame | None:
     """The rows of the given days, each tagged with its ``folder_day``.
 
-    Only those folders are listed, and all are read in one scan. Days without a folder are reported
+    Only those folders are read, all in one scan. Days without a folder are reported
     and skipped; if that leaves none, the result is ``None``.
     """
-    pattern, groups = _day_pattern(source.path)
-    folders = []
-    for day in sorted(set(days)):
-        folder = folder_of(source.path, day)
-        if storage.exists(spark, folder):
-            folders.append(folder)
-        else:
-            log.warning("Skipping %s of %s: %s does not exist", day, source.name, folder)
-    if not folders:
+    wanted = set(days)
+    if len(wanted) > _MOST_SINGLE_CHECKS:
+        present = wanted.intersection(available_days(spark, source.path))
+    else:
+        present = {day for day in wanted if storage.exists(spark, folder_of(source.path, day))}
+    for day in sorted(wanted - present):
+        log.warning("Skipping %s of %s: it has no folder", day, source.name)
+    if not present:
         return None
-    iso_day = "-".join(f"${group}" for group in groups)
-    day_of_file = F.regexp_replace("_metadata.file_path", pattern, iso_day).cast("date")
-    return read_paths(spark, source, folders).withColumn(FOLDER_DAY, day_of_file)
+    folders = [folder_of(source.path, day) for day in sorted(present)]
+    rows = read_paths(spark.read, source, folders)
+    return rows.withColumn(FOLDER_DAY, _day_of_file(rows, source.path, present))
 
 
 def read_day(spark: SparkSession, source: Source, day: date) -> DataFrame:
@@ -76,14 +79,35 @@ def read_day(spark: SparkSession, source: Source, day: date) -> DataFrame:
     return select_declared(spark.range(0), source.schema or {})
 
 
+def _day_of_file(rows: DataFrame, template: str, days: set[date]) -> Column:
+    """The day in the path of each row's file.
+
+    Matching a pattern against every row's path costs more than loading the row. Unless the template
+    has wildcards, the day lies at the same place in all paths, so one path is matched for all.
+    """
+    if len(days) == 1 or not (sample := rows.select(_FILE_PATH).first()):
+        return F.lit(min(days))
+    pattern, groups = _day_pattern(template)
+    if re.search(r"[*?\[{]", _PLACEHOLDER.sub("", template)):
+        iso_day = "-".join(f"${group}" for group in groups)
+        return F.regexp_replace(_FILE_PATH, pattern, iso_day).cast("date")
+    places = map(re.match(pattern, sample[0]).span, groups)
+    parts = (F.substring(_FILE_PATH, start + 1, end - start).cast("int") for start, end in places)
+    return F.make_date(*parts)
+
+
 def _day_pattern(template: str) -> tuple[str, list[int]]:
     """A regular expression for paths under ``template``, and its groups of year, month and day."""
+    _check_template(template)
     pieces = _PLACEHOLDER.split(template)[1:-1]
     parts = pieces[::2]
-    if set(parts) != set(_DIGITS):
-        raise ValueError(f"{template} must hold the placeholders {{year}}, {{month}} and {{day}}")
     dated = "".join(
         re.escape(piece) if position % 2 else rf"(\d{{{_DIGITS[piece]}}})"
         for position, piece in enumerate(pieces)
     )
     return rf"^.*(?<!\d){dated}(?!\d).*", [parts.index(part) + 1 for part in _DIGITS]
+
+
+def _check_template(template: str) -> None:
+    if set(_PLACEHOLDER.findall(template)) != set(_DIGITS):
+        raise ValueError(f"{template} must hold the placeholders {{year}}, {{month}} and {{day}}")

@@ -51,11 +51,12 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     """
     # Parsed as text, 17 and "17" look alike, so every string is first given a leading mark.
     marked = F.regexp_replace("line_text", f'"({STRING_CONTENT})"', f'"{_TEXT_MARK}$1"')
-    objects = with_whole_json(lines, "members", marked, "map<string,string>").dropna(subset="members")
+    objects = with_whole_json(lines, "members", marked, "map<string,string>")
     # One more member per object, without a key, counts the objects in the same pass.
     members = F.array_append(_last_of_each_key(F.col("members")), F.lit(None))
     fields = store(
-        objects.select(F.inline(members))
+        objects.dropna(subset="members")
+        .select(F.inline(members))
         .groupBy("key")
         .agg(
             row_count("objects"),

@@ -8,14 +8,14 @@ sources are read as text and checked here.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.quoting import identifier
 from lakeload.functions.text import is_blank
 from lakeload.operators.cleaning import cast_columns
 from lakeload.schemas import Schema, as_text, ddl
-from lakeload.sources.parsing import RAW_RECORD, reader_options, with_parsed
+from lakeload.sources.parsing import RAW_RECORD, Reader, reader_options, with_parsed
 
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
@@ -26,6 +26,8 @@ _STRICT = {
 }
 _STRING = f'"{STRING_CONTENT}"'
 _FLOAT = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+# Numbers that a double spells in the same way, which spares most lines the exact search below.
+_PLAIN_FLOAT = r"-?[1-9]\d{0,6}+\.\d{0,7}[1-9](?![\deE])"
 # A list or an object, nested up to six deep.
 _CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * 6 + "(?!)" + r")*+[\]}]" * 6
 _NO_FLOAT_MEMBER = rf'[^":]++|{_STRING}|:\s*+(?:{_CONTAINER}|(?!{_FLOAT}))'
@@ -35,7 +37,7 @@ _OPENERS = {"array": "[", "struct": "{", "map": "{"}
 
 
 def read_json(
-    spark: SparkSession,
+    reader: Reader,
     paths: str | list[str],
     schema: Schema | None = None,
     options: Mapping[str, object] | None = None,
@@ -46,7 +48,7 @@ def read_json(
     ``corrupt_record``. Without one, Spark infers the schema in an extra pass.
     """
     settings = reader_options(options)
-    reader = spark.read.options(**settings)
+    reader = reader.options(**settings)
     if schema is None:
         return reader.json(paths)
 
@@ -123,7 +125,8 @@ def with_whole_json(df: DataFrame, name: str, text: Column, data_type: str) -> D
 
 def _quote_floats(text: Column) -> Column:
     """Quote members with a fraction or exponent, which would else lose digits in a double."""
-    return F.regexp_replace(text, _UP_TO_FLOAT_MEMBER, '$1"$2"')
+    is_at_risk = text.rlike(rf":\s*+(?=[-\d])(?!{_PLAIN_FLOAT})(?:{_FLOAT})")
+    return F.when(is_at_risk, F.regexp_replace(text, _UP_TO_FLOAT_MEMBER, '$1"$2"')).otherwise(text)
 
 
 def _text_struct(schema: Schema) -> str:

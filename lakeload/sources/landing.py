@@ -13,6 +13,8 @@ DAY_FOLDERS = "{year}/{month}/{day}"
 
 # Spark numbers the rows of each partition in the lower 33 bits of its increasing ids.
 _IDS_PER_PARTITION = 2**33
+# Spark lists folders on the executors only when there are more than 32 of them.
+_LEAST_SHARDS = 40
 
 
 def unpack_csv(lines: DataFrame, folder: str, columns: Iterable[str]) -> None:
@@ -31,17 +33,15 @@ def unpack_csv(lines: DataFrame, folder: str, columns: Iterable[str]) -> None:
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write each ``file_text`` as a file of its own, in a subfolder that names its ``file_id``."""
-    content = F.regexp_replace("file_text", r"\n\z", "")
-    writers = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("file_id", content).repartition(writers, "file_id")
-    spread.write.partitionBy("file_id").text(folder)
+    """Write each ``file_text`` as a file of its own, in a subfolder that names its ``file_id``.
 
-
-def lines_of(files: DataFrame) -> DataFrame:
-    """The ``line_no`` and ``line_text`` of every line in each ``file_text``."""
-    lines = files.select(F.posexplode(F.split("file_text", r"\r?\n")).alias("place", "line_text"))
-    return lines.select((F.col("place") + 1).alias("line_no"), "line_text")
+    The subfolders are grouped into one ``shard`` per task. Committing and listing them then takes
+    one step per shard instead of one per file.
+    """
+    shards = max(files.sparkSession.sparkContext.defaultParallelism, _LEAST_SHARDS)
+    shard = F.pmod(F.hash("file_id"), F.lit(shards)).alias("shard")
+    content = files.select(shard, "file_id", F.regexp_replace("file_text", r"\n\z", ""))
+    content.repartitionById(shards, "shard").write.partitionBy("shard", "file_id").text(folder)
 
 
 def unpack_by_day(rows: DataFrame, day: Column, root: str) -> str:

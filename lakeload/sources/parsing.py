@@ -2,8 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+Reader = DataFrameReader | DataStreamReader
 
 # The column in which Spark's parsers are asked to leave a record that they find fault with.
 RAW_RECORD = "_raw_record"
@@ -25,3 +28,9 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     record several times. It does not do that to the output of a generator.
     """
     return df.withColumn(name, F.explode(F.array(parsed)))
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """Replace each ``file_text`` by one row per line, with its ``line_no`` and ``line_text``."""
+    lines = F.posexplode(F.split("file_text", r"\r?\n")).alias("line_no", "line_text")
+    return files.select("*", lines).withColumn("line_no", F.col("line_no") + 1).drop("file_text")

@@ -16,6 +16,7 @@ from lakeload.sources import inference, landing
 from lakeload.sources.archive import FEEDS, Archive
 from lakeload.sources.dated import read_day
 from lakeload.sources.headers import validate_headers
+from lakeload.sources.parsing import lines_of
 from lakeload.sources.source import Source, read, read_if_present
 from lakeload.workspace import Workspace
 
@@ -36,7 +37,7 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     and drops their leading zeros, which is why loads declare their columns instead.
     """
     folder = Workspace(spark, "read_csv").folder("tidy")
-    landing.unpack_csv(landing.lines_of(Archive(spark, data_dir).exports("tidy")), folder, CUSTOMER)
+    landing.unpack_csv(lines_of(Archive(spark, data_dir).exports("tidy")), folder, CUSTOMER)
     columns = ("customer_id", "customer_name", "registration_date", "is_active", "amount")
     inferred = read(spark, Source("tidy", "csv", folder))
     return select_declared(inferred, {name: CUSTOMER[name] for name in columns})
@@ -49,7 +50,8 @@ def read_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = {**as_text(CUSTOMER), "amount": "double"}
     records = read(spark, Source("semicolon", "csv", folder, schema, SEMICOLON_DIALECT))
     is_nan = F.isnan("amount")
-    return records.withColumns({"amount": F.when(~is_nan, F.col("amount")), "amount_is_nan": is_nan})
+    number = F.when(~is_nan, F.col("amount"))
+    return records.withColumns({"amount": number, "amount_is_nan": is_nan})
 
 
 def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +145,15 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = run_concurrently(
         spark,
         lambda: profile("feed", archive.feed("csv_feed")),
-        lambda: profile("tidy", landing.lines_of(archive.exports("tidy"))),
+        lambda: profile("tidy", lines_of(archive.exports("tidy"))),
     )
     return union_all(profiles)
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the JSON feed, with their types and how often they are filled."""
-    source = Archive(spark, data_dir).land_json(Workspace(spark, "infer_json_schema").folder("json"))
+    folder = Workspace(spark, "infer_json_schema").folder("json")
+    source = Archive(spark, data_dir).land_json(folder)
     return inference.infer_json_schema(spark.read.text(source.path).toDF("line_text"))
 
 

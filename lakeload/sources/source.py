@@ -12,6 +12,7 @@ from lakeload.runtime import storage
 from lakeload.schemas import Schema, ddl
 from lakeload.sources.csv_files import read_csv
 from lakeload.sources.json_files import read_json
+from lakeload.sources.parsing import Reader
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def read(spark: SparkSession, source: Source) -> DataFrame:
     """The records of ``source``."""
     if source.format == "versioned":
         return read_latest(spark, source.path, source.schema)
-    return read_paths(spark, source, source.path)
+    return read_paths(spark.read, source, source.path)
 
 
 def read_if_present(spark: SparkSession, source: Source) -> DataFrame | None:
@@ -66,11 +67,11 @@ def read_if_present(spark: SparkSession, source: Source) -> DataFrame | None:
     return read(spark, source)
 
 
-def read_paths(spark: SparkSession, source: Source, paths: str | list[str]) -> DataFrame:
-    """Read ``paths`` in one scan, with the format, schema and options of ``source``."""
+def read_paths(reader: Reader, source: Source, paths: str | list[str]) -> DataFrame:
+    """Read ``paths`` as one scan or stream, with the format, schema and options of ``source``."""
     if source.format == "csv":
-        return read_csv(spark, paths, source.schema, source.options)
+        return read_csv(reader, paths, source.schema, source.options)
     if source.format == "json":
-        return read_json(spark, paths, source.schema, source.options)
+        return read_json(reader, paths, source.schema, source.options)
     schema = ddl(source.schema) if source.schema else None
-    return spark.read.load(paths, source.format, schema, **source.options)
+    return reader.load(paths, source.format, schema, **source.options)

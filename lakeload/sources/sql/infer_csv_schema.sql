@@ -16,7 +16,8 @@ SELECT columns.*, count(fields.column_no) AS record_count, count(value) AS fille
                  AND count(TRY_CAST(value AS INT)) = count(value) THEN 'int'
             WHEN bool_and(value SIMILAR TO '[+-]?\d+')
                  AND count(TRY_CAST(value AS BIGINT)) = count(value) THEN 'bigint'
-            WHEN bool_and(value SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN') THEN 'double'
+            WHEN bool_and(value SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN')
+                 THEN 'double'
             WHEN bool_and(value SIMILAR TO '\d{4}-\d\d-\d\d')
                  AND count(TRY_CAST(value AS DATE)) = count(value) THEN 'date'
             WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'

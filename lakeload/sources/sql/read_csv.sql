@@ -1,4 +1,5 @@
-WITH split AS (SELECT {{csv_fields ,}} AS fields, file_id FROM {{export_lines}} WHERE folder = 'tidy'),
-named AS {{named_fields split}}
+WITH split AS (
+    SELECT {{csv_fields ,}} AS fields, file_id FROM {{export_lines}} WHERE folder = 'tidy'
+), named AS {{named_fields split}}
 SELECT customer_id, customer_name, registration_date, is_active, amount
 FROM {{typed_customers named}}

@@ -7,7 +7,7 @@ batch boundaries, arrival order or restarts.
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.casts import to_decimal
@@ -15,10 +15,11 @@ from lakeload.functions.measures import row_count, total_amount
 from lakeload.jobs.upserts import merge_customer_changes
 from lakeload.operators.cleaning import Rules, standardize
 from lakeload.operators.ranking import greatest_per_key
+from lakeload.plans.load_plan import LoadPlan
 from lakeload.runtime.frames import union_all
 from lakeload.schemas import CUSTOMER, MONEY, ORDER_TYPES
 from lakeload.sources.archive import csv_records, json_records, landing_day
-from lakeload.streaming.runner import Schedule, append_to_table, apply_batches
+from lakeload.streaming.runner import Schedule, append_to_table, apply_batches, watch
 from lakeload.tables.definitions import Table
 from lakeload.tables.merge import append_unseen, merge_into
 
@@ -26,10 +27,18 @@ from lakeload.tables.merge import append_unseen, merge_into
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
+def load_continuously(
+    spark: SparkSession, plan: LoadPlan, table_name: str, schedule: Schedule
+) -> None:
+    """Append each file of a plan's source once, stamped with the day on which it is picked up."""
+    rows = plan.transform(watch(spark, plan.source(table_name)), F.current_date())
+    append_to_table(rows, plan.table(table_name), schedule)
+
+
 def consolidate_customers(
     csv_lines: DataFrame, json_lines: DataFrame, table: Table, schedule: Schedule
 ) -> None:
-    """Load streams of CSV and JSON lines into one table, typed, tagged and stamped as they landed."""
+    """Load streams of CSV and JSON lines into one table, stamped with the day of landing."""
     feeds = {"csv": csv_records(csv_lines), "json": json_records(json_lines)}
     tagged = union_all(
         records.select(*CUSTOMER, F.lit(name).alias("source_system"), "landed_at")

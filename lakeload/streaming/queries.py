@@ -14,6 +14,7 @@ from lakeload.jobs.upserts import current_customers, merge_target
 from lakeload.jobs.warehouse import CONSOLIDATED_TABLE, ORDER_TABLE
 from lakeload.runtime.threads import run_concurrently
 from lakeload.sources.archive import CUTOFF, FEEDS, Archive, split_at
+from lakeload.sources.source import Source
 from lakeload.streaming import loads
 from lakeload.streaming.runner import Schedule, watch
 from lakeload.tables.catalog import read_table
@@ -34,11 +35,17 @@ class _Replay:
     def waves(self, *feeds: str) -> Iterator[list[DataFrame]]:
         """Deliver each wave in turn, and then yield a stream over every feed's folder."""
         spark = self._archive.spark
-        folders = [self._workspace.folder("landing", feed) for feed in feeds]
+        sources = [
+            Source(feed, "parquet", self._workspace.folder("landing", feed), FEEDS[feed])
+            for feed in feeds
+        ]
         for wave in zip(*(split_at(self._archive.feed(feed), self._cutoff) for feed in feeds)):
-            writes = (partial(rows.write.parquet, to, "append") for rows, to in zip(wave, folders))
-            run_concurrently(spark, *writes)
-            yield [watch(spark, folder, FEEDS[feed]) for feed, folder in zip(feeds, folders)]
+            deliveries = (
+                partial(rows.write.parquet, source.path, mode="append")
+                for rows, source in zip(wave, sources)
+            )
+            run_concurrently(spark, *deliveries)
+            yield [watch(spark, source) for source in sources]
 
 
 def stream_consolidate_sources(

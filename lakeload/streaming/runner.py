@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeload.runtime import storage
-from lakeload.schemas import Schema, ddl
+from lakeload.sources.source import Source, read_paths
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
 
@@ -26,14 +26,14 @@ class Schedule:
     every: str | None = None
 
 
-def watch(
-    spark: SparkSession, folder: str, schema: Schema, batch_bytes: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in ``folder``, taken about ``batch_bytes`` at a time."""
+def watch(spark: SparkSession, source: Source, batch_bytes: int | None = None) -> DataFrame:
+    """The records of the files that land at ``source``, taken about ``batch_bytes`` at a time."""
+    if not source.schema:
+        raise ValueError(f"Source {source.name} must declare its schema to be read as a stream")
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     # By default Spark would ignore a file that is copied in with an old modification time.
-    reader = spark.readStream.schema(ddl(schema)).options(maxFileAge="36500d", **limit)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxFileAge="36500d", **limit)
+    return read_paths(reader, source, source.path)
 
 
 def append_to_table(stream: DataFrame, table: Table, schedule: Schedule) -> None:

@@ -142,7 +142,7 @@ def describe_table(spark: SparkSession, table: Table) -> dict[str, Any]:
 
 
 def as_registered(spark: SparkSession, table: Table) -> Table:
-    """``table`` with the partitioning that the catalog has, which it may omit but not contradict."""
+    """``table`` with the catalog's partitioning, which it may omit but not contradict."""
     details = describe_table(spark, table)
     if details["provider"].lower() != table.format.lower():
         raise ValueError(f"{table.qualified_name} is {details['provider']}, not {table.format}")

@@ -82,7 +82,9 @@ def table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table_metadata(spark, table)
 
 
-def filter_load_date(spark: SparkSession, data_dir: str, day: date = date(2026, 2, 21)) -> DataFrame:
+def filter_load_date(
+    spark: SparkSession, data_dir: str, day: date = date(2026, 2, 21)
+) -> DataFrame:
     """The customer rows loaded on ``day``, read from that partition alone."""
     database = Workspace(spark, "filter_load_date").database
     loads = Archive(spark, data_dir).feed("customer_loads").drop("load_version")
@@ -126,11 +128,13 @@ def table_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     before = catalog.table_exists(spark, table)
     rows = publish(Archive(spark, data_dir).feed("customer_updates"), table)
     after = catalog.table_exists(spark, table)
-    return rows.agg(F.lit(before).alias("before_load"), F.lit(after).alias("after_load"), row_count())
+    return rows.agg(
+        F.lit(before).alias("before_load"), F.lit(after).alias("after_load"), row_count()
+    )
 
 
 def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database created with a comment and a location, and the rows of a first table found there."""
+    """A new database's comment, and the rows of a first table that lie at its location."""
     database = replace(Workspace(spark, "create_database").database, comment="Customer warehouse")
     catalog.create_database(spark, database)
     details = spark.catalog.getDatabase(database.name)
@@ -146,7 +150,9 @@ def create_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer loads through a table declared over their files with fewer columns."""
     location = Archive(spark, data_dir).path("customer_loads")
     database = Workspace(spark, "create_external_table").database
-    table = Table(database, "customers", location, comment="Customers", properties={"feed": "loads"})
+    table = Table(
+        database, "customers", location, comment="Customers", properties={"feed": "loads"}
+    )
     catalog.declare_table(spark, table, {**CUSTOMER, "load_dt": "date"})
     return catalog.read_table(spark, table)
 

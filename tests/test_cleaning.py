@@ -72,13 +72,18 @@ READINGS = {
 def test_text_is_typed_or_becomes_null(spark, configure, type_name, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     text = local_frame(spark, [(raw, raw) for raw in READINGS[type_name]], "raw string, x string")
-    assert dict(cast_columns(text.repartition(2), {"x": type_name}).collect()) == READINGS[type_name]
+    typed = cast_columns(text.repartition(2), {"x": type_name})
+    assert dict(typed.collect()) == READINGS[type_name]
 
 
 def test_a_double_counts_as_its_shortest_text(spark):
     doubles = [(1.005,), (-2.675,), (1e17,), (float("nan"),), (float("inf"),), (None,)]
     typed = cast_columns(local_frame(spark, doubles, "amount double"), {"amount": MONEY})
-    assert [row.amount for row in typed.collect()] == [Decimal("1.01"), Decimal("-2.68"), *[None] * 4]
+    assert [row.amount for row in typed.collect()] == [
+        Decimal("1.01"),
+        Decimal("-2.68"),
+        *[None] * 4,
+    ]
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -125,9 +130,13 @@ def test_casting_and_stamping_can_be_switched_off(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.none() | st.text(" \t-.0123456789ety", max_size=8)] * 4), max_size=30))
+@given(
+    st.lists(st.tuples(*[st.none() | st.text(" \t-.0123456789ety", max_size=8)] * 4), max_size=30)
+)
 def test_standardizing_keeps_every_row_and_is_idempotent(spark, rows):
-    df = local_frame(spark, rows, "customer_id string, amount string, is_active string, note string")
+    df = local_frame(
+        spark, rows, "customer_id string, amount string, is_active string, note string"
+    )
     once = standardize(df, Rules(trim=None), DAY)
     assert bag(once).total() == len(rows)
     assert bag(standardize(once, Rules(trim=None), DAY)) == bag(once)
@@ -153,5 +162,7 @@ def test_steps_run_in_order(spark):
 
 def test_only_exact_and_real_month_first_dates_are_accepted(spark):
     written = [("02/17/2026",), ("2026-02-16",), ("2/17/2026",), (" 02/17/2026",), ("02/30/2026",)]
-    days = local_frame(spark, written, "day string").select(to_date(month_first_to_iso(F.col("day"))))
+    days = local_frame(spark, written, "day string").select(
+        to_date(month_first_to_iso(F.col("day")))
+    )
     assert [day for (day,) in days.collect()] == [date(2026, 2, 17), date(2026, 2, 16), *[None] * 3]

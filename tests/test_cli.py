@@ -9,7 +9,7 @@ from lakeload import Rules, read_plan
 from lakeload.cli import main
 from lakeload.customers.masking import hash_email
 from lakeload.sources.archive import Archive
-from tests.support import write_files
+from tests.support import values, write_files
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 DATABASE = '[database]\nname = "db"\nwarehouse = "w"\n'
@@ -46,7 +46,11 @@ class TestPlanFiles:
         assert (plan.mode, plan.run_date, plan.steps) == ("append", date(2026, 3, 1), [hash_email])
         assert plan.rules == Rules(trim=None, casts={}, stamp=None)
         source = plan.source("people")
-        assert (source.name, source.path, source.schema) == ("people", "s3a://lake/in", {"id": "string"})
+        assert (source.name, source.path, source.schema) == (
+            "people",
+            "s3a://lake/in",
+            {"id": "string"},
+        )
 
     @pytest.mark.parametrize(
         ("line", "complaint"),
@@ -100,6 +104,23 @@ def test_daily_loads(spark, archive, tmp_path):
     assert spark.table("sales.order_updates").count() == archive.feed("order_feed").count()
 
 
+@pytest.mark.parametrize("feed", ["csv", "json"])
+def test_a_stream_loads_each_landed_file_once(spark, archive, tmp_path, feed):
+    archive.land_customers(str(tmp_path / "landing" / "customers"))
+    table, progress = f"customer_{feed}", tmp_path / "progress"
+    for _ in range(2):
+        assert run("stream", EXAMPLES / "customers.toml", table, "--checkpoint", progress) == 0
+    records = archive.customers().where(f"source_system = '{feed}'")
+    assert spark.table(f"customers.{table}").count() == records.count()
+
+
+def test_a_query_takes_its_settings_from_the_command_line(spark, archive, tmp_path):
+    query, output = ("query", "filter_load_date", archive.folder), str(tmp_path / "result")
+    assert run(*query, "--output", output, "--set", "day=2026-02-01") == 0
+    assert set(values(spark.read.parquet(output), "load_dt")) == {date(2026, 2, 1)}
+    assert run(*query, "--set", "month=2") == 1
+
+
 def test_single_loads_and_queries(spark, archive, tmp_path):
     customers = tmp_path / "landing" / "customers" / "parquet"
     assert run("query", "read_parquet", archive.folder, "--output", customers) == 0

@@ -24,7 +24,9 @@ def customers(spark):
 
     def build(names, rows):
         schema = {**CUSTOMER, "source_system": "string"}
-        return frame(spark, schema, [dict(zip(["customer_id", *names.split()], row)) for row in rows])
+        return frame(
+            spark, schema, [dict(zip(["customer_id", *names.split()], row)) for row in rows]
+        )
 
     return build
 
@@ -50,7 +52,12 @@ class TestRecords:
         )
 
     def test_nulls_padding_and_repeats_make_no_conflict(self, customers):
-        rows = [(1, "a", "x", "csv"), (1, " a", "X", "csv"), (1, "", None, "json"), (2, "b", "y", "json")]
+        rows = [
+            (1, "a", "x", "csv"),
+            (1, " a", "X", "csv"),
+            (1, "", None, "json"),
+            (2, "b", "y", "json"),
+        ]
         assert bag(records.source_conflicts(customers("city state source_system", rows))) == bag(
             [(1, 2, 1, 0, ["state"]), (2, 0, 1, 0, [])]
         )
@@ -68,7 +75,13 @@ class TestOrders:
         }
 
     def test_a_corrected_order_counts_for_its_latest_buyer_only(self, spark):
-        rows = [(1, 7, at(1), 5), (1, 8, at(2), 6), (2, 8, None, -2), (2, 8, None, -2), (None, 8, at(1), 9)]
+        rows = [
+            (1, 7, at(1), 5),
+            (1, 8, at(2), 6),
+            (2, 8, None, -2),
+            (2, 8, None, -2),
+            (None, 8, at(1), 9),
+        ]
         names = ("order_id", "customer_id", "updated_at", "amount")
         feed = frame(spark, {**RAW_ORDER, **ORDER_TYPES}, [dict(zip(names, row)) for row in rows])
         assert bag(orders.order_totals(feed)) == bag([(8, 2, 4, None, None)])
@@ -94,7 +107,9 @@ def test_history_ignores_resends_and_updates_that_change_nothing(spark):
         (5, "update", 1, "b", at(5), at(9)),
         (6, "insert", None, "c", at(1), at(9)),
     ]
-    history = customer_history(frame(spark, CUSTOMER_CHANGE, [dict(zip(names, row)) for row in log]))
+    history = customer_history(
+        frame(spark, CUSTOMER_CHANGE, [dict(zip(names, row)) for row in log])
+    )
     assert bag(history["change_id", "city", "valid_from", "valid_to", "is_current"]) == bag(
         [(1, "a", at(1), at(3), False), (3, "b", at(3), at(3), False), (5, "b", at(5), None, True)]
     )
@@ -178,8 +193,14 @@ class TestActivity:
         )
 
     @pytest.mark.parametrize("flag", [True, False, None])
-    def test_odd_inputs_and_one_sided_flags_still_give_probabilities(self, tmp_path, customers, flag):
-        rows = [(1, flag), (2, flag, Decimal("-9999999999999999.99"), date(1, 1, 1), ""), (3, flag, 0, date.max)]
+    def test_odd_inputs_and_one_sided_flags_still_give_probabilities(
+        self, tmp_path, customers, flag
+    ):
+        rows = [
+            (1, flag),
+            (2, flag, Decimal("-9999999999999999.99"), date(1, 1, 1), ""),
+            (3, flag, 0, date.max),
+        ]
         odd = customers("is_active amount registration_date country", rows)
         assert all(0 <= score <= 1 for score in values(self.scores(tmp_path, odd, odd), "p_active"))
 
@@ -187,7 +208,13 @@ class TestActivity:
 def test_columns_are_recognized_from_values_that_were_never_seen(spark):
     rows = [(f"user{n}@example.com", None, f"2024-01-{n:02}", f"{n}.50") for n in range(1, 29)]
     examples = local_frame(spark, rows, "email string, unused string, day string, amount string")
-    fields = [(1, "1999-12-31"), (1, "unknown"), (1, "2001-02-03"), (2, "who7@example.org"), (3, "77.25")]
+    fields = [
+        (1, "1999-12-31"),
+        (1, "unknown"),
+        (1, "2001-02-03"),
+        (2, "who7@example.org"),
+        (3, "77.25"),
+    ]
     recognized = ColumnRecognizer.train(examples).recognize(
         local_frame(spark, fields, "column_no int, value string"), ["column_no"]
     )

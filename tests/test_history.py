@@ -85,7 +85,9 @@ class TestSnapshots:
 
     def test_the_version_range_reaches_the_scan(self, spark, tmp_path, rows, commits):
         rows.write.parquet(str(tmp_path / "rows"))
-        plan = physical_plan(snapshots.snapshot(spark.read.parquet(str(tmp_path / "rows")), commits, 7))
+        plan = physical_plan(
+            snapshots.snapshot(spark.read.parquet(str(tmp_path / "rows")), commits, 7)
+        )
         assert "GreaterThanOrEqual(load_version,3), LessThanOrEqual(load_version,7)" in plan
 
     def test_the_history_accounts_for_every_row(self, rows, commits):
@@ -112,7 +114,9 @@ def test_events_see_the_table_as_it_stood(spark, monkeypatch, rows, commits, bro
     def lookup(key, moment):
         version = moment and version_at(moment)
         held = [row for row in replayed(version or 0) if key is not None and row[1] == key]
-        best = max(held, key=lambda row: (row[0], row[2] is not None, row[2] or ""), default=[None] * 3)
+        best = max(
+            held, key=lambda row: (row[0], row[2] is not None, row[2] or ""), default=[None] * 3
+        )
         return key, moment, version, best[0], best[2]
 
     df = local_frame(spark, events, "key bigint, at timestamp_ntz")
@@ -125,7 +129,9 @@ class TestVersionedTable:
     def table(self, request, database):
         return (database.table if request.param == "external" else database.managed_table)("items")
 
-    def test_a_stopped_load_is_invisible_and_its_retry_doubles_nothing(self, spark, monkeypatch, table):
+    def test_a_stopped_load_is_invisible_and_its_retry_doubles_nothing(
+        self, spark, monkeypatch, table
+    ):
         batches = [Batch("a", spark.range(2), "overwrite"), Batch("b", spark.range(2, 4), "append")]
         items = VersionedTable(spark, table)
         items.load_batches(batches[:1])
@@ -168,7 +174,9 @@ class TestVersionedTable:
         for version in (6, 9, 11):
             assert bag(items.snapshot(version).select(COLUMNS)) == content(version)
 
-    def test_an_expired_version_is_refused_instead_of_read_in_part(self, spark, table, rows, commits):
+    def test_an_expired_version_is_refused_instead_of_read_in_part(
+        self, spark, table, rows, commits
+    ):
         items = VersionedTable(spark, table)
         items.adopt(rows, commits)
         items.expire(timedelta(hours=50))

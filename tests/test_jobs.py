@@ -55,7 +55,9 @@ def plan(database, tmp_path):
         "csv/a.csv": "customer_id,email\n1, a@example.com \n1,\nbad,x\n",
         "json/a.json": '{"customer_id": 2}\n{"broken\n',
     }
-    sources = {f"from_{name}": Source(name, name, name, as_text(SCHEMA)) for name in ("csv", "json")}
+    sources = {
+        f"from_{name}": Source(name, name, name, as_text(SCHEMA)) for name in ("csv", "json")
+    }
     root = write_files(tmp_path / "landing", landed)
     return LoadPlan(sources, database, run_date=RUN_DATE, storage_root=root)
 
@@ -72,7 +74,10 @@ class TestIngest:
     def test_a_second_run_leaves_the_same_tables(self, spark, plan):
         for _ in range(2):
             reports = ingest(spark, plan)
-            assert [(each.status, each.rows_read) for each in reports] == [("loaded", 3), ("loaded", 2)]
+            assert [(each.status, each.rows_read) for each in reports] == [
+                ("loaded", 3),
+                ("loaded", 2),
+            ]
             assert bag(read_table(spark, plan.table("from_csv"))) == bag(
                 [(1, "a@example.com", RUN_DATE), (1, None, RUN_DATE), (None, "x", RUN_DATE)]
             )
@@ -97,14 +102,20 @@ class TestIngest:
         assert statuses == ["loaded", "skipped"]
 
     def test_steps_follow_the_rules_and_may_drop_rows(self, spark, plan):
-        report, _ = ingest(spark, replace(plan, steps=[lambda df: df.where("customer_id = 1").limit(1)]))
+        report, _ = ingest(
+            spark, replace(plan, steps=[lambda df: df.where("customer_id = 1").limit(1)])
+        )
         assert (report.rows_read, report.rows_transformed) == (3, 1)
 
     def test_consolidation_keeps_every_record_and_skips_missing_sources(self, spark, plan):
         sources = {**plan.sources, "gone": Source("gone", "csv", "absent")}
-        consolidate(spark, replace(plan, sources=sources, partition_by=["load_dt"]), "everyone", SCHEMA)
+        consolidate(
+            spark, replace(plan, sources=sources, partition_by=["load_dt"]), "everyone", SCHEMA
+        )
         rows = read_table(spark, plan.table("everyone")).select("customer_id", "source_system")
-        assert bag(rows) == bag([(1, "csv"), (1, "csv"), (None, "csv"), (2, "json"), (None, "json")])
+        assert bag(rows) == bag(
+            [(1, "csv"), (1, "csv"), (None, "csv"), (2, "json"), (None, "json")]
+        )
 
     def test_a_verified_load_trims_only_what_is_listed(self, spark, plan):
         arguments = (spark, "CSV", plan.source("from_csv").path, plan.database, "raw")
@@ -117,7 +128,9 @@ class TestIngest:
         with pytest.raises(ValueError, match="orc"):
             ingest_and_verify(spark, "orc", plan.storage_root, plan.database, "raw")
         with pytest.raises(LoadError):
-            ingest_and_verify(spark, "csv", f"{plan.storage_root}/absent", plan.database, "from_csv")
+            ingest_and_verify(
+                spark, "csv", f"{plan.storage_root}/absent", plan.database, "from_csv"
+            )
 
 
 class TestDailyLoads:
@@ -161,7 +174,16 @@ class TestResuming:
 
         runs = [resumable.backfill(spark, daily_plan, "ids", Ledger(spark, progress)) for _ in "ab"]
         assert runs == [[february(4), february(5)], []]
-        assert values(read_table(spark, daily_plan.table("ids")), "customer_id") == [1, 1, 2, 2, 4, 4, 5, 5]
+        assert values(read_table(spark, daily_plan.table("ids")), "customer_id") == [
+            1,
+            1,
+            2,
+            2,
+            4,
+            4,
+            5,
+            5,
+        ]
         assert values(Ledger(spark, progress).entries(), "attempt") == [1, 1, 2, 2]
         assert finished.items() <= files_under(daily_plan.table("ids").location).items()
 
@@ -184,21 +206,39 @@ class TestUpserts:
     def test_the_latest_change_decides_in_any_order_of_batches(self, spark, database):
         def change(number, key, kind, hour, city=None):
             times = {"changed_at": february(1, hour), "landed_at": february(2, 0)}
-            return {"change_id": number, "change_type": kind, "customer_id": key, "city": city, **times}
+            return {
+                "change_id": number,
+                "change_type": kind,
+                "customer_id": key,
+                "city": city,
+                **times,
+            }
 
         seed = [{"customer_id": key, "city": "old"} for key in (1, 1, 2, 3, 3, None)]
         batches = [
             [change(1, 1, "delete", 5), change(2, 2, "delete", 1), change(3, None, "insert", 1)],
-            [change(4, 1, "update", 4, "late"), change(5, 2, "update", 1), change(6, 4, "Delete", 1)],
+            [
+                change(4, 1, "update", 4, "late"),
+                change(5, 2, "update", 1),
+                change(6, 4, "Delete", 1),
+            ],
         ]
         for number, ordered in enumerate(permutations(batches)):
             table = upserts.merge_target(database, f"customers_{number}")
             upserts.seed_customers(frame(spark, CUSTOMER, seed), table)
             for batch in (*ordered, ordered[0]):
                 upserts.merge_customer_changes(frame(spark, CUSTOMER_CHANGE, batch), table)
-            current = upserts.current_customers(spark, table).select("customer_id", "city", "change_id")
+            current = upserts.current_customers(spark, table).select(
+                "customer_id", "city", "change_id"
+            )
             assert bag(current) == bag(
-                [(2, None, 5), (3, "old", None), (3, "old", None), (4, None, 6), (None, "old", None)]
+                [
+                    (2, None, 5),
+                    (3, "old", None),
+                    (3, "old", None),
+                    (4, None, 6),
+                    (None, "old", None),
+                ]
             )
 
     def test_a_late_older_order_loses_but_an_early_one_dates_the_order(self, spark, database):
@@ -207,7 +247,10 @@ class TestUpserts:
 
         batches = {
             "second": [order(1, february(3, 0), february(4, 0), Decimal(2))],
-            "first": [order(1, None, february(1, 0), Decimal(9)), order(None, None, february(1, 0), None)],
+            "first": [
+                order(1, None, february(1, 0), Decimal(9)),
+                order(None, None, february(1, 0), None),
+            ],
             "third": [order(1, february(2, 0), february(9, 0), Decimal(7))],
         }
         table, unkeyed = upserts.merge_target(database, "orders"), database.table("unkeyed")
@@ -221,14 +264,28 @@ class TestUpserts:
 
 def test_records_are_rejected_for_the_first_reason_that_applies(spark, database):
     schema = {"customer_id": "bigint", "amount": MONEY}
-    csv = {"1,": None, "2,3.5": None, "x": "malformed", "x,y": "bad_id", ",1": "bad_id", "3, ": "bad_value"}
-    json = {'{"customer_id": 4}': None, '{"customer_id": 5, "amount": ""}': "bad_value", "[]": "malformed"}
+    csv = {
+        "1,": None,
+        "2,3.5": None,
+        "x": "malformed",
+        "x,y": "bad_id",
+        ",1": "bad_id",
+        "3, ": "bad_value",
+    }
+    json = {
+        '{"customer_id": 4}': None,
+        '{"customer_id": 5, "amount": ""}': "bad_value",
+        "[]": "malformed",
+    }
 
     def lines(texts):
         numbered = [(1, number, text) for number, text in enumerate([*texts, " "])]
         return local_frame(spark, numbered, "file_id bigint, line_no bigint, line_text string")
 
-    sources = {"csv": parse_csv_lines(lines(csv), schema), "json": parse_json_lines(lines(json), schema)}
+    sources = {
+        "csv": parse_csv_lines(lines(csv), schema),
+        "json": parse_json_lines(lines(json), schema),
+    }
     table, quarantine = database.table("sound"), database.table("quarantine")
     load_with_quarantine(sources, schema, "customer_id", table, quarantine, RUN_DATE)
     assert values(read_table(spark, table), "customer_id") == [1, 2, 4]
@@ -254,7 +311,9 @@ def test_the_gate_holds_a_day_only_above_a_tenth_of_bad_rows(spark, database):
 
 def test_a_table_widens_only_for_approved_columns(spark, database):
     table = database.table("exports")
-    files = local_frame(spark, [(1, "id\n1"), (2, "Segment,postcode,ID\nhome,x,2")], "file_id int, file_text string")
+    files = local_frame(
+        spark, [(1, "id\n1"), (2, "Segment,postcode,ID\nhome,x,2")], "file_id int, file_text string"
+    )
     append_by_header(files.where("file_id = 1"), table, {"id": "bigint"})
     first_files = files_under(table.location)
     left_out = append_by_header(files.where("file_id = 2"), table, {"segment": "string"})
@@ -276,7 +335,9 @@ def test_deliveries_count_a_customer_as_new_only_once(spark, database):
 
 
 def test_setting_up_twice_changes_nothing_and_verifying_creates_nothing(spark, database):
-    assert bag(warehouse.verify_warehouse(spark, database, ["t"])) == bag([("t", False, *[None] * 3)])
+    assert bag(warehouse.verify_warehouse(spark, database, ["t"])) == bag(
+        [("t", False, *[None] * 3)]
+    )
     assert not Path(database.location).exists()
     existing = frame(spark, {**CUSTOMER, "load_dt": "date"}, [{"load_dt": RUN_DATE}])
     existing.write.parquet(database.table("customer_json").location)
@@ -286,6 +347,7 @@ def test_setting_up_twice_changes_nothing_and_verifying_creates_nothing(spark, d
         warehouse.create_warehouse(spark, database, versioned_format="orc")
     assert warehouse.describe_warehouse(spark, database).count() == 66
     assert files_under(database.location) == stored
-    assert bag(warehouse.verify_warehouse(spark, database, ["customer_json", "customer_delta"])) == bag(
+    verified = warehouse.verify_warehouse(spark, database, ["customer_json", "customer_delta"])
+    assert bag(verified) == bag(
         [("customer_json", True, 1, RUN_DATE, RUN_DATE), ("customer_delta", True, 0, None, None)]
     )

@@ -55,7 +55,9 @@ class TestSkew:
     @pytest.mark.parametrize("columns", [("id", "key"), ("key",)], ids=["distinct", "copies"])
     def test_a_salted_lookup_is_a_balanced_left_join(self, spark, plain_shuffles, skewed, columns):
         facts = skewed.select(*columns)
-        lookup = local_frame(spark, [(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key long, v string")
+        lookup = local_frame(
+            spark, [(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key long, v string"
+        )
         joined = skew.salted_lookup(facts, lookup, "key")
         assert bag(joined) == bag(facts.join(lookup, "key", "left").select(*columns, "v"))
         assert largest_partition_share(joined) < 0.15

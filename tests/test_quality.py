@@ -15,7 +15,11 @@ def day(number):
 
 
 def test_statistics_compare_values_in_their_own_type(spark):
-    rows = [(10, "", True, Decimal("9.5"), None), (9, "B", False, Decimal(10), None), (9, "a", None, None, None)]
+    rows = [
+        (10, "", True, Decimal("9.5"), None),
+        (9, "B", False, Decimal(10), None),
+        (9, "a", None, None, None),
+    ]
     df = local_frame(spark, rows, f"id bigint, name string, flag boolean, amount {MONEY}, day date")
     assert bag(columns.column_statistics(df)) == bag(
         [
@@ -38,7 +42,9 @@ def test_the_commonest_failure_is_reported_untrimmed_and_ties_go_to_the_least(sp
 
 
 def test_the_summary_tells_the_null_group_from_the_total(spark):
-    df = local_frame(spark, [("a", day(1)), (None, day(1)), (None, day(3))], "land string, load_dt date")
+    df = local_frame(
+        spark, [("a", day(1)), (None, day(1)), (None, day(3))], "land string, load_dt date"
+    )
     assert bag(loads.load_summary(df, ["land"])) == bag(
         [
             (False, "a", 1, day(1), day(1), 1),
@@ -60,7 +66,8 @@ def test_the_summary_scans_two_columns_once(spark, tmp_path):
 
 def test_lateness_may_be_negative_and_completeness_ends_at_one(spark):
     rows = [(day(2), day(1)), (day(2), day(5)), (day(2), day(5)), (day(2), day(5)), (None, day(5))]
-    assert bag(loads.late_arrivals(local_frame(spark, rows, "ordered date, load_dt date"), "ordered")) == bag(
+    orders = local_frame(spark, rows, "ordered date, load_dt date")
+    assert bag(loads.late_arrivals(orders, "ordered")) == bag(
         [(day(2), day(1), -1, 1, 1, 0.25), (day(2), day(5), 3, 3, 4, 1.0)]
     )
 
@@ -68,7 +75,8 @@ def test_lateness_may_be_negative_and_completeness_ends_at_one(spark):
 def test_a_day_is_judged_by_the_other_loaded_days_of_its_weekday(spark):
     volumes = {0: 10, 1: 3, 7: 4, 21: 11, 28: 16}
     rows = [(day(number),) for number, volume in volumes.items() for _ in range(volume)]
-    judged = {row[0]: row[1:] for row in loads.volume_anomalies(local_frame(spark, rows, "load_dt date")).collect()}
+    anomalies = loads.volume_anomalies(local_frame(spark, rows, "load_dt date"))
+    judged = {row[0]: row[1:] for row in anomalies.collect()}
     assert len(judged) == 29
     assert [judged[day(number)] for number in (0, 1, 2, 7, 14, 28)] == [
         (10, 11, "ok"),
@@ -89,7 +97,13 @@ def test_a_lost_row_unbalances_the_counts(spark):
 
 
 def test_copies_are_told_from_differing_versions(spark):
-    rows = [(1, None, day(1)), (1, None, day(2)), (1, None, day(2)), (2, "", day(1)), (2, None, day(1))]
+    rows = [
+        (1, None, day(1)),
+        (1, None, day(2)),
+        (1, None, day(2)),
+        (2, "", day(1)),
+        (2, None, day(1)),
+    ]
     rows += [(3, "a", day(1)), (None, "a", day(1)), (None, "a", day(1))]
     df = local_frame(spark, rows, "id int, name string, delivered_on date")
     assert bag(keys.duplicate_keys(df, "id", ["name"])) == bag(
@@ -106,7 +120,13 @@ def test_null_ids_neither_make_nor_hide_orphans(spark):
 
 
 def test_sketches_accumulate_across_runs_and_a_repeated_day_counts_once(spark, database):
-    rows = [(day(1), 1, 10), (day(1), 2, 11), (day(2), 2, 11), (day(2), 3, None), (day(3), None, None)]
+    rows = [
+        (day(1), 1, 10),
+        (day(1), 2, 11),
+        (day(2), 2, 11),
+        (day(2), 3, None),
+        (day(3), None, None),
+    ]
     orders = local_frame(spark, rows, "load_dt date, customer_id long, order_id long")
     table = database.table("sketches")
     for numbers in ([2], [1, 2], [3]):
@@ -119,5 +139,7 @@ def test_sketches_accumulate_across_runs_and_a_repeated_day_counts_once(spark, d
 def test_quantiles_keep_every_digit_and_skip_days_without_amounts(spark):
     largest = Decimal("9999999999999999.99")
     rows = [(day(1), largest), (day(1), -largest), (day(1), None), (day(2), None)]
-    estimates = sketches.amount_quantiles(local_frame(spark, rows, f"load_dt date, amount {MONEY}"), [1, 99])
+    estimates = sketches.amount_quantiles(
+        local_frame(spark, rows, f"load_dt date, amount {MONEY}"), [1, 99]
+    )
     assert bag(estimates) == bag([(day(1), 1, 2, -largest), (day(1), 99, 2, largest)])

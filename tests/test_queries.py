@@ -42,7 +42,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 def test_every_query_without_sql_has_a_test_of_its_own():
-    assert [name for name in QUERIES if name not in WITH_SQL and f"test_{name}" not in globals()] == []
+    assert {f"test_{name}" for name in QUERIES if name not in WITH_SQL} <= set(globals())
 
 
 def test_preview(spark, data_dir):
@@ -61,7 +61,8 @@ def test_run_metrics(spark, data_dir):
     }
     for row in stages:
         assert row.duration_ms > 0 and row.size_bytes > 0 and row.skew_ratio >= 1
-        assert row.min_partition_rows <= row.row_count / row.partition_count <= row.max_partition_rows
+        mean_rows = row.row_count / row.partition_count
+        assert row.min_partition_rows <= mean_rows <= row.max_partition_rows
 
 
 def test_repartition_by_key(spark, data_dir):
@@ -84,7 +85,9 @@ def test_repartition_evenly(spark, data_dir):
 
 def test_sample_for_testing(spark, data_dir):
     chosen = QUERIES["sample_for_testing"](spark, data_dir).collect()
-    customers, orders = (rows_per_customer(feed, data_dir) for feed in ("parquet_feed", "order_feed"))
+    customers, orders = (
+        rows_per_customer(feed, data_dir) for feed in ("parquet_feed", "order_feed")
+    )
     for key, customer_rows, order_rows in chosen:
         assert (customer_rows, order_rows) == (customers.get(key, 0), orders.get(key, 0))
     ids = sorted({*customers, *orders} - {None})
@@ -97,7 +100,8 @@ def test_approx_hot_keys(spark, large_data_dir):
     sizes = rows_per_customer("order_feed WHERE customer_id IS NOT NULL", large_data_dir)
     total = sum(sizes.values())
     found = QUERIES["approx_hot_keys"](spark, large_data_dir).collect()
-    assert {key for key in sizes if sizes[key] >= 0.01 * total} <= {row.customer_id for row in found}
+    heavy = {key for key in sizes if sizes[key] >= 0.01 * total}
+    assert heavy <= {row.customer_id for row in found}
     for key, estimate, total_rows in found:
         assert total_rows == total
         assert sizes[key] >= 0.005 * total
@@ -150,7 +154,8 @@ def test_predict_active_flag(spark, large_data_dir):
         large_data_dir,
     )
     assert abs(sum(scores) - sum(flags)) / len(held_out) < 0.03
-    assert area_under_curve(scores, flags) > area_under_curve(*by_amount.to_pydict().values()) + 0.04
+    baseline = area_under_curve(*by_amount.to_pydict().values())
+    assert area_under_curve(scores, flags) > baseline + 0.04
 
 
 def test_recognize_columns(spark, large_data_dir):
@@ -163,7 +168,9 @@ def test_recognize_columns(spark, large_data_dir):
 
 def test_match_similar_customers(spark, data_dir):
     pairs = QUERIES["match_similar_customers"](spark, data_dir).collect()
-    records = set(bag(Archive(spark, data_dir).customers()["customer_id", "customer_name", "address"]))
+    records = set(
+        bag(Archive(spark, data_dir).customers()["customer_id", "customer_name", "address"])
+    )
     assert len({(row.customer_id, row.duplicate_of) for row in pairs}) == len(pairs) > 0
     for row in pairs:
         assert row.duplicate_of < row.customer_id and row.name_similarity >= 0.5

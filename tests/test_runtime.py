@@ -17,7 +17,8 @@ def cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///work"})
+    assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
 

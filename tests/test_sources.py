@@ -30,6 +30,8 @@ CSV_LINES = {
     '5,"left open, to the end': ("5", "left open, to the end", None, True),
 }
 
+JSON_VALUES = st.text('a:"\\ 1.5,}é\n') | st.floats(allow_nan=False, allow_infinity=False)
+
 BROKEN_JSON = [
     '{"a": 1, "b":',
     '{"a": 1} and more',
@@ -113,7 +115,7 @@ class TestJson:
         assert bag(read(spark, source)) == bag((None, None, None, line) for line in BROKEN_JSON)
 
     @settings(max_examples=10, deadline=None, database=None)
-    @given(st.lists(st.dictionaries(st.sampled_from("abcd"), st.text('a:"\\ 1.5,}é\n') | st.floats(-9, 9))))
+    @given(st.lists(st.dictionaries(st.sampled_from("abcd"), JSON_VALUES)))
     def test_any_object_survives_being_written_and_read(self, spark, objects):
         records = parse_json_lines(lines(spark, map(json.dumps, objects)), ABC).select(*ABC)
         expected = ([str(each[key]) if key in each else None for key in ABC] for each in objects)
@@ -126,9 +128,15 @@ class TestJson:
 
     def test_nested_columns_keep_their_structure_or_become_null(self, spark):
         written = {
-            '{"tags": [" a", "", " a"], "loyalty": {"points": 3, "x": 1}}': ([" a", "", " a"], (None, 3)),
+            '{"tags": [" a", "", " a"], "loyalty": {"points": 3, "x": 1}}': (
+                [" a", "", " a"],
+                (None, 3),
+            ),
             '{"tags": [], "loyalty": {}}': ([], (None, None)),
-            '{"tags": "[\\"a\\"]", "loyalty": {"tier": "gold", "points": "many"}}': (None, ("gold", None)),
+            '{"tags": "[\\"a\\"]", "loyalty": {"tier": "gold", "points": "many"}}': (
+                None,
+                ("gold", None),
+            ),
             '{"tags": {"a": 1}, "loyalty": [1]}': (None, None),
             '{"tags": ["a"], "tags": 5, "loyalty": null}': (None, None),
         }
@@ -142,8 +150,17 @@ class TestJson:
             "empty_list": "[]",
             "blank": " \n",
         }
-        broken = ['[{"id": 1}, {"id"', '[{"id": 1}, 2]', '[{"id": 1}, null]', "{}, {}", "[{}] x", "3"]
-        folder = write_files(tmp_path, sound | {f"broken{n}": text for n, text in enumerate(broken)})
+        broken = [
+            '[{"id": 1}, {"id"',
+            '[{"id": 1}, 2]',
+            '[{"id": 1}, null]',
+            "{}, {}",
+            "[{}] x",
+            "3",
+        ]
+        folder = write_files(
+            tmp_path, sound | {f"broken{n}": text for n, text in enumerate(broken)}
+        )
         schema = {"id": "bigint", "amount": MONEY, "tags": "array<string>"}
         records = read(spark, Source("s", "json", folder, schema, {"multiLine": True}))
         objects = [(7, Decimal("1.01"), ["a"]), (8, None, []), (8, None, None), (None, None, None)]
@@ -152,7 +169,9 @@ class TestJson:
         )
 
     def test_later_filters_do_not_repeat_the_parsing(self, spark, tmp_path):
-        source = Source("s", "json", write_files(tmp_path, {"f": "{}"}), {"a": "bigint", "b": "date"})
+        source = Source(
+            "s", "json", write_files(tmp_path, {"f": "{}"}), {"a": "bigint", "b": "date"}
+        )
         filtered = read(spark, source).where("a > 0 AND b IS NOT NULL")
         assert physical_plan(filtered).count("from_json") == 1
 
@@ -170,7 +189,8 @@ class TestFormats:
 
     def test_only_a_missing_path_counts_as_absent(self, spark, tmp_path):
         write_files(tmp_path, {"in/a.csv": "a\n1\n"})
-        assert read_if_present(spark, Source("s", "csv", "in/*.csv").under(str(tmp_path))).count() == 1
+        present = Source("s", "csv", "in/*.csv").under(str(tmp_path))
+        assert read_if_present(spark, present).count() == 1
         assert read_if_present(spark, Source("s", "csv", "out").under(str(tmp_path))) is None
         with pytest.raises(Exception, match="nowhere"):
             read_if_present(spark, Source("s", "csv", "nowhere://bucket/in").under(str(tmp_path)))
@@ -178,7 +198,9 @@ class TestFormats:
 
 class TestDatedFolders:
     @pytest.mark.parametrize("layout", ["{year}/{month}/{day}", "d-{day}.{month}.{year}/in"])
-    @pytest.mark.parametrize(("source_format", "text"), [("csv", "a\n{}\n"), ("json", '{{"a": {}}}')])
+    @pytest.mark.parametrize(
+        ("source_format", "text"), [("csv", "a\n{}\n"), ("json", '{{"a": {}}}')]
+    )
     def test_only_the_requested_days_are_read(self, spark, tmp_path, layout, source_format, text):
         days = [date(2026, 1, 31), date(2026, 2, 1), date(2026, 2, 3)]
         contents = {f"{dated.folder_of(layout, day)}/f": text.format(day.day) for day in days}
@@ -190,6 +212,13 @@ class TestDatedFolders:
         assert bag(rows.select("a", "folder_day")) == bag([(1, days[1]), (3, days[2])])
         assert len(rows.inputFiles()) == 2
 
+    def test_a_template_may_hold_wildcards(self, spark, tmp_path):
+        contents = {"eu/2026/02/01/f": "a\n1\n", "americas/2026/02/20/f": "a\n20\n"}
+        root = write_files(tmp_path, contents)
+        source = Source("s", "csv", "*/{year}/{month}/{day}", {"a": "int"}).under(root)
+        rows = dated.read_days(spark, source, dated.day_range(date(2026, 1, 1), date(2026, 3, 1)))
+        assert bag(rows) == bag([(1, date(2026, 2, 1)), (20, date(2026, 2, 20))])
+
     def test_a_day_without_a_folder_gives_no_rows(self, spark, tmp_path, caplog):
         source = Source("s", "parquet", landing.DAY_FOLDERS, {"a": "int"}).under(str(tmp_path))
         rows = dated.read_day(spark, source, date(2026, 2, 11))
@@ -204,7 +233,8 @@ class TestDatedFolders:
 class TestHeaders:
     def test_the_first_verdict_that_applies_is_given(self, spark):
         texts = ["a,b\r\n1,2", "b,a\n", "a,x,b,x", "A,b \n", "\na,b", "a,b,a"]
-        assert sorted(map(tuple, headers.validate_headers(files(spark, texts), "ab").collect())) == [
+        verdicts = headers.validate_headers(files(spark, texts), "ab")
+        assert sorted(map(tuple, verdicts.collect())) == [
             (0, [], [], "ok"),
             (1, [], [], "reordered"),
             (2, [], ["x", "x"], "extra"),
@@ -239,7 +269,9 @@ class TestInference:
             "string unreal": ["2023-02-29", None],
             "string empty": [None, None],
         }
-        text = local_frame(spark, zip(*columns.values()), ", ".join(f"`{c}` string" for c in columns))
+        text = local_frame(
+            spark, zip(*columns.values()), ", ".join(f"`{c}` string" for c in columns)
+        )
         for row in inference.infer_csv_schema(text).collect():
             filled = sum(value is not None for value in columns[row.column_name])
             assert row[2:] == (2, filled, row.column_name.split()[0])
@@ -253,7 +285,8 @@ class TestInference:
             *BROKEN_JSON,
             " ",
         ]
-        assert {row[0]: row[1:] for row in inference.infer_json_schema(lines(spark, texts)).collect()} == {
+        fields = inference.infer_json_schema(lines(spark, texts))
+        assert {row[0]: row[1:] for row in fields.collect()} == {
             "id": (4, 2, "bigint"),
             "mixed": (4, 2, "string"),
             "big": (4, 2, "double"),

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeload import Source
 from lakeload.jobs.upserts import current_customers, merge_target
 from lakeload.schemas import CUSTOMER_CHANGE, FILE_LINE, RAW_ORDER
 from lakeload.streaming import loads
@@ -30,7 +31,7 @@ def deliver(spark, tmp_path):
     def land(schema, rows, feed="feed"):
         folder = str(tmp_path / feed)
         frame(spark, schema, rows).write.option("maxRecordsPerFile", 1).parquet(folder, "append")
-        return watch(spark, folder, schema, batch_bytes=1)
+        return watch(spark, Source(feed, "parquet", folder, schema), batch_bytes=1)
 
     return land
 
@@ -56,7 +57,9 @@ def test_orders_are_appended_exactly_once(spark, database, schedule, deliver):
     assert bag(read_table(spark, table)["order_id", "loaded_in_run"]) == {(1, 1): 2, (None, 2): 1}
 
 
-def test_a_file_with_an_old_modification_time_is_not_overlooked(spark, database, tmp_path, schedule, deliver):
+def test_a_file_with_an_old_modification_time_is_not_overlooked(
+    spark, database, tmp_path, schedule, deliver
+):
     table = database.table("orders")
     loads.append_orders(deliver(RAW_ORDER, [order(1)]), table, schedule, run=1)
     known = set((tmp_path / "feed").iterdir())
@@ -69,7 +72,9 @@ def test_a_file_with_an_old_modification_time_is_not_overlooked(spark, database,
 
 def test_both_customer_feeds_reach_one_table(spark, database, schedule, deliver):
     def lines(*texts):
-        return [{"line_no": n, "line_text": text, "landed_at": HOUR} for n, text in enumerate(texts, 1)]
+        return [
+            {"line_no": n, "line_text": text, "landed_at": HOUR} for n, text in enumerate(texts, 1)
+        ]
 
     table = database.table("customers", partition_by=["load_dt"])
     csv = deliver(FILE_LINE, lines("customer_id", "007", " "), "csv")
@@ -86,12 +91,18 @@ def test_redeliveries_go_however_late_and_corrections_stay(spark, database, sche
     forget_last_commit(schedule)
     again = [order(1, MUCH_LATER), order(1, name=""), undated]
     loads.drop_redelivered(deliver(RAW_ORDER, again), table, schedule)
-    assert bag(read_table(spark, table)["order_id", "name"]) == bag([(1, None), (1, ""), (None, None)])
+    assert bag(read_table(spark, table)["order_id", "name"]) == bag(
+        [(1, None), (1, ""), (None, None)]
+    )
 
 
 def test_only_a_newer_change_revives_a_deleted_customer(spark, database, schedule, deliver):
     def change(key, kind, hours):
-        return {"customer_id": key, "change_type": kind, "changed_at": HOUR + timedelta(hours=hours)}
+        return {
+            "customer_id": key,
+            "change_type": kind,
+            "changed_at": HOUR + timedelta(hours=hours),
+        }
 
     table = merge_target(database, "customers")
     deletes = [change(1, "delete", 5), change(2, "delete", 5)]

@@ -130,7 +130,9 @@ class TestLoad:
 
     def test_a_dominant_partition_is_written_by_several_tasks(self, spark, configure, database):
         configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-        rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 900 = 0, 1, 0) AS part")
+        rows = spark.range(90_000, numPartitions=8).selectExpr(
+            "id", "if(id % 900 = 0, 1, 0) AS part"
+        )
         table = database.table("rows", partition_by=["part"])
         load(rows, table)
         assert len(files_under(f"{table.location}/part=0")) > 3
@@ -214,7 +216,9 @@ class TestPartitions:
         assert "PartitionFilters: [isnotnull(day" in physical_plan(chosen)
 
     def test_a_filter_selects_exactly_the_named_partitions(self, spark):
-        rows = local_frame(spark, [(a, b) for a in (1, 2, None) for b in (1, 2, None)], "a int, b int")
+        rows = local_frame(
+            spark, [(a, b) for a in (1, 2, None) for b in (1, 2, None)], "a int, b int"
+        )
         named = [(1, 1), (1, None), (None, 2)]
         chosen = partitions.in_partitions({"a": a, "b": b} for a, b in named)
         assert bag(rows.where(chosen)) == bag(named)
@@ -226,7 +230,9 @@ class TestMerge:
     @pytest.fixture
     def versions(self, spark):
         def build(*rows):
-            return local_frame(spark, rows, "id int, version int").withColumn("part", F.expr("id % 2"))
+            return local_frame(spark, rows, "id int, version int").withColumn(
+                "part", F.expr("id % 2")
+            )
 
         return build
 
@@ -236,7 +242,13 @@ class TestMerge:
         odd = files_under(f"{table.location}/part=1")
         merge_into(versions((2, 2), (2, 3), (4, 1), (8, 1)), table, "id", self.newest)
         merge_into(versions(), table, "id", self.newest)
-        assert dict(read_table(spark, table).drop("part").collect()) == {1: 1, 2: 3, 4: 5, 6: 1, 8: 1}
+        assert dict(read_table(spark, table).drop("part").collect()) == {
+            1: 1,
+            2: 3,
+            4: 5,
+            6: 1,
+            8: 1,
+        }
         assert files_under(f"{table.location}/part=1") == odd
 
     def test_a_merge_that_fails_while_writing_changes_nothing(self, spark, database, versions):
@@ -262,7 +274,9 @@ class TestCompaction:
     @pytest.fixture
     def rows(self, spark):
         days = F.get(F.lit([MONDAY, TUESDAY, None]), (F.col("id") % 3).cast("int"))
-        return spark.range(6000, numPartitions=6).select(F.xxhash64("id").alias("id"), days.alias("day"))
+        return spark.range(6000, numPartitions=6).select(
+            F.xxhash64("id").alias("id"), days.alias("day")
+        )
 
     def file_counts(self, spark, table):
         return values(compaction.partition_sizes(spark, table), "file_count")
@@ -286,7 +300,9 @@ class TestCompaction:
         assert files_under(tidy) == untouched
 
     @pytest.mark.parametrize("storage_format", ["parquet", "orc"])
-    def test_a_stop_during_the_swap_loses_no_rows(self, spark, monkeypatch, daily, rows, storage_format):
+    def test_a_stop_during_the_swap_loses_no_rows(
+        self, spark, monkeypatch, daily, rows, storage_format
+    ):
         table = replace(daily, format=storage_format)
         load(rows, table, clustered=True)
 
