@@ -35,11 +35,12 @@ def expand_copies(counted: DataFrame) -> DataFrame:
     A large count is first cut into chunks that are dealt out over the cluster, so that no task has
     to produce all the copies of one row.
     """
-    chunks = F.sequence(F.col("copies"), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
-    chunk_size = F.least(F.col("_remaining"), F.lit(_COPIES_PER_CHUNK))
-    return (
-        counted.withColumn("_remaining", F.explode(chunks))
+    copies, chunk = F.col("copies"), F.lit(_COPIES_PER_CHUNK)
+    chunks = (
+        counted.where(copies > chunk)
+        .withColumn("copies", F.explode(F.sequence(copies, F.lit(1), -chunk)))
         .repartition(shuffle_width(counted.sparkSession))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .drop("copies", "_remaining", "_copy")
     )
+    pieces = counted.where(copies.between(1, chunk)).union(chunks)
+    repeats = F.sequence(F.lit(1), F.least(copies, chunk))
+    return pieces.withColumn("copies", F.explode(repeats)).drop("copies")

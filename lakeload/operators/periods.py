@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeload.runtime.frames import shuffle_width
 
-# Slices are hashed to tasks, which evens out only if each task gets several.
-_SLICES_PER_TASK = 4
-
 
 def validity_periods(
     changes: DataFrame,
@@ -29,9 +26,12 @@ def validity_periods(
     change in each slice depend on other slices, so only those are then brought together.
     """
     order = [time, *tiebreak]
-    slices = slices or _SLICES_PER_TASK * shuffle_width(changes.sparkSession)
-    ranged = changes.repartitionByRange(slices, key, *order)
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
+    ranges = [slices, key, *order] if slices else [key, *order]
+    sliced = (
+        changes.repartitionByRange(*ranges)
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(slices or shuffle_width(changes.sparkSession), "_slice")
+    )
 
     in_slice = Window.partitionBy("_slice", key).orderBy(*order)
     is_first = F.row_number().over(in_slice) == 1
@@ -43,12 +43,13 @@ def validity_periods(
     )
 
     is_settled = ~F.col("_is_first") & F.isnotnull("_next_in_slice")
-    across = Window.partitionBy(key, "_settled_in").orderBy(*order)
+    # Settled changes need no neighbours, and are scattered so that they do not crowd their key.
+    across = Window.partitionBy(key, "_scatter").orderBy(*order)
     continues = F.col("_is_first") & state.eqNullSafe(F.lag(state).over(across))
     first_real_change = F.when(F.col("_continues"), F.col("_next_in_slice")).otherwise(F.col(time))
     next_across = F.expr("lead(_first_real_change) IGNORE NULLS").over(across)
     return (
-        candidates.withColumn("_settled_in", F.when(is_settled, F.col("_slice")))
+        candidates.withColumn("_scatter", F.when(is_settled, F.hash(*order)))
         .withColumn("_continues", continues)
         .withColumn("_first_real_change", first_real_change)
         .withColumn("valid_to", F.coalesce("_next_in_slice", next_across))

@@ -54,12 +54,16 @@ class Scratch:
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self._spark = spark
         self._root = posixpath.join(parent or shared_folder(spark), unique_name("_scratch"))
+        self._is_irreplaceable = False
         self.folder = posixpath.join(self._root, "data")
 
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *error: object) -> None:
+    def __exit__(self, kind: object, error: BaseException | None, traceback: object) -> None:
+        if error is not None and self._is_irreplaceable:
+            error.add_note(f"The files that were not published yet remain in {self.folder}")
+            return
         file_system, root = storage.locate(self._spark, self._root)
         file_system.delete(root, True)
 
@@ -67,6 +71,10 @@ class Scratch:
         """Compute ``df`` once. The result is readable until the block ends."""
         return store(df, self.folder)
 
+    def keep_on_failure(self) -> None:
+        """From now on the folder may hold the only copy of its rows, so an error leaves it."""
+        self._is_irreplaceable = True
+
     def publish(self, destination: str, rename: Callable[[str], str] = str) -> None:
         """Hand what was written to :attr:`folder` over to the folder ``destination``.
 

@@ -66,7 +66,7 @@ def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact and loyalty details from the JSON feed, read with a schema that Spark infers."""
     source = Archive(spark, data_dir).land_json(Workspace(spark, "read_json_lines").folder("json"))
     inferred = read(spark, replace(source, schema=None))
-    if "loyalty" in inferred.columns:
+    if dict(inferred.dtypes).get("loyalty", "").startswith("struct"):
         inferred = inferred.select("*", "loyalty.*")
     details = {"customer_name": "string", "email": "string", "tier": "string", "points": "bigint"}
     return select_declared(inferred, details)

@@ -26,6 +26,8 @@ from lakeload.tables.merge import append_unseen, merge_into
 # A row is late if it lands more than this after the sender changed it.
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+_HOURLY_STATE_PARTITIONS = 8
+
 
 def load_continuously(
     spark: SparkSession, plan: LoadPlan, table_name: str, schedule: Schedule
@@ -75,7 +77,8 @@ def track_hourly_metrics(orders: DataFrame, table: Table, schedule: Schedule) ->
     """Keep a table of :func:`hourly_metrics` up to date, rewriting only the months that change."""
     month = F.trunc(F.col("hour_start").cast("date"), "month")
     hours = hourly_metrics(orders).withColumn("month", month)
-    apply_batches(hours, _merge_hours, replace(table, partition_by=["month"]), schedule)
+    monthly = replace(table, partition_by=["month"])
+    apply_batches(hours, _merge_hours, monthly, schedule, _HOURLY_STATE_PARTITIONS)
 
 
 def hourly_metrics(orders: DataFrame) -> DataFrame:

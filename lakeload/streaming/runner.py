@@ -11,6 +11,8 @@ from lakeload.sources.source import Source, read_paths
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -53,15 +55,28 @@ def append_to_table(stream: DataFrame, table: Table, schedule: Schedule) -> None
 
 
 def apply_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, Table], None], table: Table, schedule: Schedule
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Table], None],
+    table: Table,
+    schedule: Schedule,
+    state_partitions: int | None = None,
 ) -> None:
     """Call ``apply`` with the new or updated rows of each batch, and ``table``.
 
-    A batch may be replayed after a stop, so applying it twice must change nothing.
+    A batch may be replayed after a stop, so applying it twice must change nothing. Every state
+    partition writes a file per batch, so a small state should name fewer ``state_partitions`` than
+    the session shuffles with.
     """
+    spark = stream.sparkSession
     writer = _writer(stream, schedule).outputMode("update")
-    query = writer.foreachBatch(lambda batch, _: apply(batch, table)).start()
-    _await(query, stream.sparkSession, table)
+    session_width = spark.conf.get(_SHUFFLE_PARTITIONS)
+    # A stream takes a copy of the session's settings when it starts.
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or session_width)
+    try:
+        query = writer.foreachBatch(lambda batch, _: apply(batch, table)).start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, session_width)
+    _await(query, spark, table)
 
 
 def _writer(stream: DataFrame, schedule: Schedule) -> DataStreamWriter:

@@ -142,11 +142,16 @@ def describe_table(spark: SparkSession, table: Table) -> dict[str, Any]:
 
 
 def as_registered(spark: SparkSession, table: Table) -> Table:
-    """``table`` with the catalog's partitioning, which it may omit but not contradict."""
+    """``table`` completed from the catalog, whose layout it must not contradict."""
     details = describe_table(spark, table)
     if details["provider"].lower() != table.format.lower():
         raise ValueError(f"{table.qualified_name} is {details['provider']}, not {table.format}")
-    return _with_partitioning(table, details.get("partition_columns", []))
+    described = replace(
+        table,
+        comment=table.comment or details.get("comment"),
+        properties={**details.get("table_properties", {}), **table.properties},
+    )
+    return _with_partitioning(described, details.get("partition_columns", []))
 
 
 def table_location(spark: SparkSession, table: Table) -> str:

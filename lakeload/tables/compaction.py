@@ -2,20 +2,25 @@
 
 import logging
 import math
+from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.measures import row_count
-from lakeload.functions.quoting import column, identifier
+from lakeload.functions.quoting import identifier
 from lakeload.runtime.frames import local_frame
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
-from lakeload.tables.partitions import in_partitions, replace_partitions, truncate_table
+from lakeload.tables.partitions import Partition, in_partitions, replace_partitions, truncate_table
 from lakeload.tables.writer import load
 
 log = logging.getLogger(__name__)
 
+# Each partition to rewrite, with the number of files that it should get.
+FilePlan = list[tuple[Partition, int]]
+
 TARGET_FILE_BYTES = 128 * 2**20
 
 _SAFETY_COPY = "__compacting"
@@ -48,57 +53,81 @@ def compact(spark: SparkSession, table: Table, file_bytes: int = TARGET_FILE_BYT
     Swapping a partition's folder is not atomic, so the rows are first secured in a copy beside the
     table. After a stop at any point, running this again restores what is missing and finishes.
     """
+    _recover(spark, table)
     table = catalog.as_registered(spark, table)
-    safety_copy = table.sibling(_SAFETY_COPY)
-    if table.partition_by:
-        _restore_lost_partitions(spark, table, safety_copy)
     sizes = partition_sizes(spark, table)
-    partitions = sizes.collect()
-    wanted = [(row, math.ceil((row.size_bytes or 0) / file_bytes)) for row in partitions]
-    crowded = [(row, files) for row, files in wanted if files < row.file_count]
-    log.info("Compacting %d of %d partitions", len(crowded), len(partitions))
-
-    rows = catalog.read_table(spark, table)
-    if crowded and not table.partition_by:
-        load(rows.repartition(crowded[0][1]), table)
-    elif crowded:
-        plan = [({name: row[name] for name in table.partition_by}, files) for row, files in crowded]
-        load(rows.where(in_partitions(each for each, _ in plan)), safety_copy, clustered=True)
-        packed = _one_task_per_file(catalog.read_table(spark, safety_copy), plan)
-        replace_partitions(packed, table, clustered=True)
-        _discard(spark, safety_copy)
-    return local_frame(spark, partitions, sizes.schema)
-
-
-def _one_task_per_file(rows: DataFrame, plan: list[tuple[dict, int]]) -> DataFrame:
+    before = sizes.collect()
+    plan = [
+        ({name: row[name] for name in table.partition_by}, files)
+        for row in before
+        if (files := math.ceil((row.size_bytes or 0) / file_bytes)) < row.file_count
+    ]
+    log.info("Compacting %d of %d partitions of %s", len(plan), len(before), table.qualified_name)
+    if plan:
+        _rewrite(spark, table, plan)
+    return local_frame(spark, before, sizes.schema)
+
+
+def _rewrite(spark: SparkSession, table: Table, plan: FilePlan) -> None:
+    rows, safety_copy = catalog.read_table(spark, table), table.sibling(_SAFETY_COPY)
+    load(rows.where(in_partitions(each for each, _ in plan)), safety_copy, clustered=True)
+    _put_back(_one_task_per_file(catalog.read_table(spark, safety_copy), plan), table)
+    _discard(spark, safety_copy)
+
+
+def _one_task_per_file(rows: DataFrame, plan: FilePlan) -> DataFrame:
     """Deal each partition's rows out to as many tasks of its own as ``plan`` gives it files."""
-    names, tasks, layout = list(plan[0][0]), 0, []
-    for partition, files in plan:
-        layout.append((partition, tasks, files))
-        tasks += files
-    key = F.struct(*map(identifier, names))
-    key_columns = rows.select(*map(column, names)).schema.toDDL()
-    slots = local_frame(
-        rows.sparkSession, layout, f"_key struct<{key_columns}>, _first_task int, _files int"
+    partitions, file_counts = zip(*plan)
+    keys = list(map(identifier, partitions[0]))
+    if not keys:
+        return rows.repartition(file_counts[0])
+    layout = local_frame(
+        rows.sparkSession,
+        zip(partitions, accumulate(file_counts, initial=0), file_counts),
+        f"_key struct<{rows.select(keys).schema.toDDL()}>, _first_task int, _files int",
     )
     task = F.col("_first_task") + F.pmod(F.hash("_row"), "_files")
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    dealt = numbered.join(slots, key == F.col("_key")).repartitionById(tasks, task)
-    return dealt.select(*map(identifier, rows.columns))
+    return (
+        rows.withColumn("_row", F.monotonically_increasing_id())
+        .join(layout, F.struct(keys) == F.col("_key"))
+        .repartitionById(sum(file_counts), task)
+        .select(*map(identifier, rows.columns))
+    )
 
 
-def _restore_lost_partitions(spark: SparkSession, table: Table, safety_copy: Table) -> None:
-    rows = catalog.read_table(spark, table)
-    if not catalog.attach_table(spark, safety_copy, rows.schema):
+def _recover(spark: SparkSession, table: Table) -> None:
+    """If a stopped run left its safety copy, put back the partitions that now have fewer rows."""
+    exists, safety_copy = catalog.attach_table(spark, table), table.sibling(_SAFETY_COPY)
+    schema = catalog.read_table(spark, table).schema if exists else None
+    if not catalog.attach_table(spark, safety_copy, schema):
         return
-    secured, keys = catalog.read_table(spark, safety_copy), list(map(column, table.partition_by))
-    lost = [row.asDict() for row in secured.select(keys).subtract(rows.select(keys)).collect()]
-    if lost:
-        log.warning("Restoring %d partitions of %s after a stop", len(lost), table.qualified_name)
-        replace_partitions(secured.where(in_partitions(lost)), table, clustered=True)
+    safety_copy = catalog.as_registered(spark, safety_copy)
+    table = replace(table, partition_by=safety_copy.partition_by)
+    remaining = _rows_by_partition(spark, table) if exists else {}
+    damaged = [
+        dict(zip(table.partition_by, key))
+        for key, secured in _rows_by_partition(spark, safety_copy).items()
+        if secured > remaining.get(key, 0)
+    ]
+    if damaged:
+        log.warning("Restoring %d partitions of %s", len(damaged), table.qualified_name)
+        _put_back(catalog.read_table(spark, safety_copy).where(in_partitions(damaged)), table)
     _discard(spark, safety_copy)
 
 
+def _rows_by_partition(spark: SparkSession, table: Table) -> dict[tuple, int]:
+    spark.catalog.refreshTable(table.qualified_name)
+    sizes = partition_sizes(spark, table).collect()
+    return {row[: len(table.partition_by)]: row.row_count or 0 for row in sizes}
+
+
+def _put_back(rows: DataFrame, table: Table) -> None:
+    if table.partition_by:
+        replace_partitions(rows, table, clustered=True)
+    else:
+        load(rows, table, "overwrite")
+
+
 def _discard(spark: SparkSession, safety_copy: Table) -> None:
     truncate_table(spark, safety_copy)
     catalog.drop_table(spark, safety_copy)

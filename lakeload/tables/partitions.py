@@ -18,7 +18,7 @@ from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
 from lakeload.tables.writer import arrange, file_writer, load
 
-# The value of each partition column.
+# The value of each partition column. A table without such columns is one partition, with no values.
 Partition = Mapping[str, object]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -47,6 +47,8 @@ def in_partitions(partitions: Iterable[Partition]) -> Column:
     """A filter for the rows of ``partitions`` that lets Spark skip all other folders."""
     by_prefix: dict[tuple, list[object]] = {}
     for partition in partitions:
+        if not partition:
+            return F.lit(True)
         *prefix, (last_name, last_value) = partition.items()
         by_prefix.setdefault((tuple(prefix), last_name), []).append(last_value)
 

@@ -132,6 +132,7 @@ def _overwrite(rows: DataFrame, table: Table) -> None:
     location = table.location or catalog.table_location(spark, table)
     with Scratch(spark, posixpath.dirname(storage.qualify(spark, location))) as scratch:
         file_writer(rows, table).save(scratch.folder)
+        scratch.keep_on_failure()
         if table.location:
             nothing = file_writer(empty_frame(spark, rows.schema), table)
             nothing.mode("overwrite").save(table.location, partitionOverwriteMode="static")

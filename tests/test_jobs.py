@@ -7,6 +7,7 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload import LoadPlan, Rules, Source
@@ -16,6 +17,7 @@ from lakeload.jobs.drift import append_by_header
 from lakeload.jobs.gate import load_through_gate
 from lakeload.jobs.ingest import LoadError, consolidate, ingest, ingest_and_verify
 from lakeload.jobs.ledger import Ledger
+from lakeload.jobs.metrics import load_with_metrics
 from lakeload.jobs.quarantine import load_with_quarantine
 from lakeload.runtime.frames import local_frame
 from lakeload.schemas import CUSTOMER, CUSTOMER_CHANGE, MONEY, ORDER_TYPES, RAW_ORDER, as_text
@@ -325,6 +327,20 @@ def test_a_table_widens_only_for_approved_columns(spark, database):
     assert bag(read_table(spark, table)) == bag([(1, 1, None), (2, 2, "home")])
 
 
+def test_metrics_follow_each_source_through_its_stages(spark, plan):
+    write_files(plan.storage_root, {"empty/a.csv": "customer_id,email\n"})
+    sources = {
+        name: Source(name, "csv", name, as_text(SCHEMA)) for name in ("csv", "empty", "gone")
+    }
+    metrics = plan.database.table("metrics")
+    load_with_metrics(spark, replace(plan, sources=sources, steps=[DataFrame.dropna]), metrics)
+    assert bag(read_table(spark, metrics)["source_system", "stage", "row_count"]) == bag(
+        (name, stage, rows)
+        for name, counts in {"csv": (3, 1, 1), "empty": (0, 0, 0)}.items()
+        for stage, rows in zip(("read", "transform", "load"), counts)
+    )
+
+
 def test_deliveries_count_a_customer_as_new_only_once(spark, database):
     rows = [("007", "1", february(9)), (" 7", "x", february(2)), ("?", None, february(2))]
     bulk = local_frame(spark, rows, "customer_id string, amount string, delivered_on date")

@@ -60,6 +60,13 @@ class TestLoad:
         assert bag(read_table(spark, table)) == bag([(1, MONDAY)])
         assert [path.name for path in Path(table.database.location).iterdir()] == ["rows"]
 
+    def test_new_rows_survive_a_failure_after_the_old_are_gone(self, monkeypatch, table, batch):
+        load(batch((1, MONDAY)), table)
+        monkeypatch.setattr(catalog, "declare_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError, match="remain in"):
+            load(batch((2, MONDAY)), table)
+        assert any("_scratch" in str(path) for path in files_under(table.database.location))
+
     def test_a_failed_first_load_does_not_block_its_retry(self, spark, table, batch):
         with pytest.raises(Exception, match="made up"):
             load(failing(batch((1, MONDAY))), table, "ignore", clustered=True)
@@ -299,20 +306,28 @@ class TestCompaction:
         assert self.file_counts(spark, daily) == [1, 2, 2, 2]
         assert files_under(tidy) == untouched
 
-    @pytest.mark.parametrize("storage_format", ["parquet", "orc"])
+    @pytest.mark.parametrize("lost_files", [1, 100])
     def test_a_stop_during_the_swap_loses_no_rows(
-        self, spark, monkeypatch, daily, rows, storage_format
+        self, spark, monkeypatch, table, rows, lost_files
     ):
-        table = replace(daily, format=storage_format)
         load(rows, table, clustered=True)
 
-        def lose_a_partition(*_, **__):
-            partitions.remove_partitions(spark, table, [{"day": MONDAY}])
+        def lose_files_and_stop(*_):
+            for path in list(files_under(f"{table.database.location}/rows"))[:lost_files]:
+                path.unlink()
             raise RuntimeError("made up stop")
 
         with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-            patch.setattr(compaction, "replace_partitions", lose_a_partition)
+            patch.setattr(compaction, "_put_back", lose_files_and_stop)
             compaction.compact(spark, table)
         compaction.compact(spark, table)
         assert bag(read_table(spark, table)) == bag(rows)
-        assert self.file_counts(spark, table) == [1, 1, 1]
+        assert set(self.file_counts(spark, table)) == {1}
+
+    def test_format_and_description_survive(self, spark, database, rows):
+        table = database.table("rows", format="orc")
+        load(rows, replace(table, comment="Rows", properties={"feed": "x"}))
+        described = bag(catalog.table_metadata(spark, table))
+        compaction.compact(spark, table)
+        assert self.file_counts(spark, table) == [1]
+        assert bag(catalog.table_metadata(spark, table)) == described
