@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +10,18 @@ from pyspark.sql import functions as F
 from lakeload.customers import masking
 from lakeload.functions.casts import month_first_to_iso
 from lakeload.functions.measures import row_count, total_amount
-from lakeload.jobs import deliveries, incremental, ingest, upserts
+from lakeload.jobs import deliveries, incremental, ingest, upserts, warehouse
 from lakeload.jobs.drift import append_by_header
 from lakeload.jobs.gate import load_through_gate
 from lakeload.jobs.metrics import load_with_metrics
 from lakeload.jobs.quarantine import load_with_quarantine
-from lakeload.jobs.warehouse import (
-    CONSOLIDATED_TABLE,
-    ORDER_TABLE,
-    customer_plan,
-    order_plan,
-    read_order_table,
-)
+from lakeload.jobs.warehouse import CONSOLIDATED_TABLE, ORDER_TABLE, customer_plan, order_plan
 from lakeload.operators.cleaning import Rules, add_load_date, cast_columns
 from lakeload.plans.load_plan import LoadPlan
 from lakeload.quality.loads import landed_counts, reconcile
 from lakeload.runtime.frames import union_tagged
 from lakeload.runtime.scratch import store
+from lakeload.runtime.threads import run_concurrently
 from lakeload.schemas import CUSTOMER, ORDER_TYPES
 from lakeload.sources.archive import (
     CUTOFF,
@@ -37,7 +33,7 @@ from lakeload.sources.archive import (
     split_at,
 )
 from lakeload.sources.dated import available_days
-from lakeload.tables.catalog import read_table
+from lakeload.tables.catalog import declare_table, read_table
 from lakeload.tables.writer import load
 from lakeload.workspace import Workspace
 
@@ -133,7 +129,7 @@ def incremental_load(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
     days = [*available_days(spark, source.path), cutoff]
     incremental.load_days(spark, plan, ORDER_TABLE, min(days), cutoff - timedelta(days=1))
     incremental.load_days(spark, plan, ORDER_TABLE, cutoff, max(days))
-    return read_order_table(spark, plan)
+    return warehouse.read_order_table(spark, plan)
 
 
 def reload_one_day(spark: SparkSession, data_dir: str, day: date = date(2026, 2, 17)) -> DataFrame:
@@ -220,6 +216,29 @@ def upsert_orders(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) ->
     return upserts.current_orders(spark, table)
 
 
+def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse, declared after the stored customer loads were copied to their location."""
+    database = replace(Workspace(spark, "create_warehouse").database, comment="Customer warehouse")
+    existing = Archive(spark, data_dir).feed("customer_loads").drop("load_version")
+    existing.write.parquet(database.table("customer_parquet").location)
+    warehouse.create_warehouse(spark, database)
+    return warehouse.describe_warehouse(spark, database)
+
+
+def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check of a warehouse that has its typed feeds loaded, but not yet the text feeds."""
+    archive, database = Archive(spark, data_dir), Workspace(spark, "verify_warehouse").database
+    contents = {
+        ORDER_TABLE: add_load_date(archive.feed("order_feed"), landing_day()),
+        "customer_parquet": add_load_date(archive.feed("parquet_feed"), RUN_DATE),
+        "customer_delta": archive.feed("customer_loads"),
+    }
+    declare_table(spark, database.table("customer_csv"), {**CUSTOMER, "load_dt": "date"})
+    loads = (partial(load, rows, database.table(name)) for name, rows in contents.items())
+    run_concurrently(spark, *loads)
+    return warehouse.verify_warehouse(spark, database, [*contents, "customer_csv", "customer_json"])
+
+
 def _landed_customers(spark: SparkSession, data_dir: str, label: str) -> LoadPlan:
     """Unpack the three customer feeds into a new workspace, and plan their load."""
     workspace = Workspace(spark, label)

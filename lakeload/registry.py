@@ -15,6 +15,7 @@ from lakeload.operators import queries as operators
 from lakeload.quality import queries as quality
 from lakeload.sources import queries as sources
 from lakeload.streaming import queries as streaming
+from lakeload.tables import drills
 from lakeload.tables import queries as tables
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -25,7 +26,8 @@ _INCLUDE = re.compile(r"\{\{(?P<name>\w+)(?: (?P<argument>[^{}]+))?\}\}")
 
 def ready_made_queries() -> dict[str, Query]:
     """The queries of every package, by name."""
-    return queries_in([jobs, sources, tables, operators, quality, customers, history, streaming])
+    modules = [jobs, sources, tables, drills, operators, quality, customers, history, streaming]
+    return queries_in(modules)
 
 
 def queries_in(modules: Iterable[ModuleType]) -> dict[str, Query]:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import posixpath
 from dataclasses import replace
 from typing import Any
 from urllib.parse import unquote
@@ -142,10 +143,12 @@ def describe_table(spark: SparkSession, table: Table) -> dict[str, Any]:
 
 
 def as_registered(spark: SparkSession, table: Table) -> Table:
-    """``table`` completed from the catalog, whose layout it must not contradict."""
+    """``table`` completed from the catalog, after checking that files can be added to it."""
     details = describe_table(spark, table)
     if details["provider"].lower() != table.format.lower():
         raise ValueError(f"{table.qualified_name} is {details['provider']}, not {table.format}")
+    if storage.exists(spark, posixpath.join(details["location"], "_spark_metadata")):
+        raise ValueError(f"{table.qualified_name} shows only the files that its stream has written")
     described = replace(
         table,
         comment=table.comment or details.get("comment"),

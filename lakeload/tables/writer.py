@@ -11,6 +11,7 @@ import logging
 import posixpath
 import secrets
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 
@@ -129,8 +130,10 @@ def _overwrite(rows: DataFrame, table: Table) -> None:
         catalog.annotate_table(spark, table)
         return
 
-    location = table.location or catalog.table_location(spark, table)
-    with Scratch(spark, posixpath.dirname(storage.qualify(spark, location))) as scratch:
+    location = storage.qualify(spark, table.location or catalog.table_location(spark, table))
+    if PurePosixPath(storage.qualify(spark, table.database.location)).is_relative_to(location):
+        raise ValueError(f"Overwriting {location} would erase the whole of {table.database.name}")
+    with Scratch(spark, posixpath.dirname(location)) as scratch:
         file_writer(rows, table).save(scratch.folder)
         scratch.keep_on_failure()
         if table.location:

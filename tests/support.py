@@ -80,7 +80,7 @@ def failing(df):
 
 
 def frame(spark, schema, rows):
-    """A DataFrame from dictionaries that may leave columns out, spread over several partitions."""
+    """A DataFrame from dictionaries that may leave columns out."""
     table = [[row.get(name) for name in schema] for row in rows]
     return local_frame(spark, table, ddl(schema))
 

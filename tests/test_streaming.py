@@ -1,12 +1,15 @@
 """Continuous loads across restarts, replayed batches and very late rows."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from lakeload import Source
+from lakeload import Source, load
 from lakeload.jobs.upserts import current_customers, merge_target
 from lakeload.schemas import CUSTOMER_CHANGE, FILE_LINE, RAW_ORDER
 from lakeload.streaming import loads
@@ -70,6 +73,29 @@ def test_a_file_with_an_old_modification_time_is_not_overlooked(
     assert read_table(spark, table).count() == 2
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, database, schedule, deliver):
+    table, continuous = database.table("orders"), replace(schedule, every="0 seconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(loads.append_orders, deliver(RAW_ORDER, [order(1)]), table, continuous, 1)
+        while not (job.done() or Path(schedule.checkpoint, "commits", "0").exists()):
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            try:
+                deliver(RAW_ORDER, [order(2)])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        job.result()
+    assert read_table(spark, table).count() == 2
+
+
+def test_a_batch_load_into_a_streams_table_is_refused(spark, database, schedule, deliver):
+    table = database.table("orders")
+    loads.append_orders(deliver(RAW_ORDER, [order(1)]), table, schedule, run=1)
+    with pytest.raises(ValueError, match="stream"):
+        load(read_table(spark, table), table, "append")
+
+
 def test_both_customer_feeds_reach_one_table(spark, database, schedule, deliver):
     def lines(*texts):
         return [

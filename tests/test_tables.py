@@ -129,6 +129,12 @@ class TestLoad:
             load(batch((1, MONDAY)), database.table("rows", partition_by=["region"]))
         assert not Path(database.location).exists()
 
+    def test_an_overwrite_cannot_be_aimed_at_the_warehouse(self, spark, database, batch):
+        load(batch((1, MONDAY)), database.table("rows"))
+        with pytest.raises(ValueError, match="erase"):
+            load(batch((2, MONDAY)), Table(database, "misplaced", database.warehouse))
+        assert values(read_table(spark, database.table("rows")), "id") == [1]
+
     def test_an_unavailable_format_is_not_replaced(self, spark, database, batch):
         table = database.table("rows", format="delta")
         with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
