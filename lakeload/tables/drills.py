@@ -5,6 +5,7 @@ workspace of its own, on the feed archive in ``data_dir``, and returns what it l
 needs two batches, they are the rows that arrived before the archive's cutoff and the rest.
 """
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -25,6 +26,8 @@ from lakeload.tables.definitions import Table
 from lakeload.tables.writer import WRITE_MODES, TableExistsError, load
 from lakeload.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A partitioned table of early raw orders, overwritten by the later ones in other types."""
@@ -73,6 +76,21 @@ def load_external(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_concurrently(spark, *modes))
 
 
+def load_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders per month and load date, once partitioning by an absent column was refused."""
+    orders = Archive(spark, data_dir).orders()
+    monthly = orders.withColumn("order_month", F.trunc("order_date", "month"))
+    database, dates = Workspace(spark, "load_partitioned").database, ["order_month", "load_dt"]
+    try:
+        load(monthly, database.table("orders", partition_by=["region"]))
+    except ValueError as refusal:
+        log.warning("%s", refusal)
+    # This mode fails if the refused load has left anything behind.
+    table = database.table("orders", partition_by=dates)
+    load(monthly, table, "error")
+    return read_table(spark, table).groupBy(*dates).agg(row_count(), total_amount())
+
+
 def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition folders written past the catalog on two occasions, and discovered after each."""
     table = Workspace(spark, "recover").database.table("customer_loads", partition_by=["load_dt"])

@@ -1,16 +1,14 @@
 """Ready-made table loads and catalog reports over the feed archive in ``data_dir``."""
 
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
-from urllib.parse import unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.measures import row_count, total_amount
+from lakeload.functions.measures import row_count
 from lakeload.operators.cleaning import Rules, standardize
 from lakeload.runtime.frames import union_all
 from lakeload.runtime.threads import run_concurrently
@@ -23,8 +21,6 @@ from lakeload.tables.partitions import rows_loaded_on
 from lakeload.tables.writer import load, publish
 from lakeload.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def load_as_format(
     spark: SparkSession, data_dir: str, formats: Sequence[str] = ("parquet", "orc")
@@ -53,22 +49,6 @@ def load_managed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def load_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders loaded by month of order and load date, with the totals of each partition.
-
-    A feed that names a ``region`` is partitioned by that first.
-    """
-    orders = Archive(spark, data_dir).orders()
-    monthly = orders.withColumn("order_month", F.trunc("order_date", "month"))
-    database, dates = Workspace(spark, "load_partitioned").database, ["order_month", "load_dt"]
-    try:
-        stored = publish(monthly, database.table("orders", partition_by=["region", *dates]))
-    except ValueError as refusal:
-        log.warning("%s; partitioning by date alone", refusal)
-        stored = publish(monthly, database.table("orders", partition_by=dates))
-    return stored.groupBy(*dates).agg(row_count(), total_amount())
-
-
 def table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's description of the customer loads, stored by load date and then counted."""
     table = Workspace(spark, "table_metadata").database.table(
@@ -134,15 +114,16 @@ def table_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new database's comment, and the rows of a first table that lie at its location."""
+    """A new database's comment, and the place and rows of the first table that it manages."""
     database = replace(Workspace(spark, "create_database").database, comment="Customer warehouse")
     catalog.create_database(spark, database)
-    details = spark.catalog.getDatabase(database.name)
-    rows = publish(Archive(spark, data_dir).feed("bulk_feed"), database.managed_table("customers"))
-    lies_inside = F.url_decode("_metadata.file_path").startswith(unquote_plus(details.locationUri))
+    details, table = spark.catalog.getDatabase(database.name), database.managed_table("customers")
+    rows = publish(Archive(spark, data_dir).feed("bulk_feed"), table)
+    is_inside = catalog.table_location(spark, table).startswith(details.locationUri)
     return rows.agg(
         F.lit(details.description).alias("database_comment"),
-        F.count_if(lies_inside).alias("rows_at_location"),
+        F.lit(is_inside).alias("holds_table"),
+        row_count(),
     )
 
 

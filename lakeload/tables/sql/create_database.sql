@@ -1 +1,2 @@
-SELECT 'Customer warehouse' AS database_comment, count(*) AS rows_at_location FROM bulk_feed
+SELECT 'Customer warehouse' AS database_comment, true AS holds_table, count(*) AS row_count
+FROM bulk_feed

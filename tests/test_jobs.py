@@ -99,6 +99,12 @@ class TestIngest:
         with pytest.raises(LoadError, match="corrupt"):
             ingest(spark, replace(plan, sources=sources), strict=True)
 
+    def test_a_source_without_records_loads_into_a_partitioned_table(self, spark, plan):
+        write_files(plan.storage_root, {"empty/a.csv": "customer_id,email\n"})
+        sources = {"nobody": Source("empty", "csv", "empty", as_text(SCHEMA))}
+        (report,) = ingest(spark, replace(plan, sources=sources, partition_by=["email"]))
+        assert (report.status, report.rows_read, report.error_text) == ("loaded", 0, None)
+
     def test_an_ignored_load_is_reported_as_skipped(self, spark, plan):
         statuses = [ingest(spark, replace(plan, mode="ignore"))[0].status for _ in range(2)]
         assert statuses == ["loaded", "skipped"]
