@@ -182,6 +182,14 @@ def _existing_table(spark: SparkSession, arguments: Namespace) -> Table:
     return table
 
 
+def _query_overview() -> str:
+    lines = ["queries:"]
+    for name, query in sorted(ready_made_queries().items()):
+        summary = inspect.getdoc(query).splitlines()[0].replace("``", "")
+        lines.append(f"  {name:27}{summary}")
+    return "\n".join(lines)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeload", description=__doc__)
     parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING"))
@@ -193,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         "day": {**day, "help": "the day, as yyyy-mm-dd"},
         "format": {"help": "csv, json or parquet"},
         "path": {"help": "the source file or folder"},
-        "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
+        "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "see below"},
         "archive": {"help": "the folder that holds the archived feeds"},
         "--mode": {"type": str.lower, "choices": WRITE_MODES, "help": "the write mode"},
         "--run-date": {**day, "help": "the load date to stamp"},
@@ -208,8 +216,14 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "a new folder to write the result to, instead of showing it"},
     }
 
-    def add(name: str, command: Command, *option_names: str) -> None:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Command, *option_names: str, epilog: str | None = None) -> None:
+        subparser = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in option_names:
             subparser.add_argument(option, **options[option])
@@ -230,5 +244,5 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "plan", "table")
     add("truncate", _truncate, "plan", "table")
     add("drop", _drop, "plan", "table")
-    add("query", _query, "name", "archive", "--set", "--output")
+    add("query", _query, "name", "archive", "--set", "--output", epilog=_query_overview())
     return parser

@@ -23,7 +23,7 @@ _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
 # Words that number a part of a building, and so do not name a street.
 _UNIT_WORDS = ("apartment", "apt", "door", "flat", "floor", "gate", "room", "suite", "unit")
-# Shorter names are one slip away from too many others to count as evidence.
+# Shorter names are one slip away from too many others, and must be spelled alike.
 _MIN_NAME_LENGTH = 4
 _MAX_EDITS = 2
 
@@ -67,7 +67,7 @@ def _profiles(records: DataFrame) -> DataFrame:
     return (
         records.dropna(subset="customer_id")
         .withColumn("name", _comparable_name(F.col("customer_name")))
-        .withColumn("part", F.explode(F.when(F.length("name") >= _MIN_NAME_LENGTH, parts)))
+        .withColumn("part", F.explode(F.when(F.col("name") != "", parts)))
         .where((number != "") & ~street.isin("", *_UNIT_WORDS))
         .groupBy("customer_id", F.concat_ws("|", number, "name", street).alias("spelling"))
         .agg(F.min(F.struct("customer_id", "name", "customer_name", "address")).alias("record"))
@@ -82,7 +82,8 @@ def _one_slip_apart(firsts: DataFrame) -> DataFrame:
     """
     spelling = F.col("spelling")
     places = F.sequence(F.instr(spelling, "|") + 1, F.length(spelling) + 1)
-    shortened = firsts.select(spelling, F.explode(places).alias("place")).select(
+    eligible = firsts.where(F.length("first.name") >= _MIN_NAME_LENGTH)
+    shortened = eligible.select(spelling, F.explode(places).alias("place")).select(
         F.xxhash64(spelling).alias("member"),
         F.xxhash64(F.overlay(spelling, F.lit(""), "place", 1)).alias("variant"),
     )

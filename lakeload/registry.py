@@ -20,7 +20,7 @@ from lakeload.tables import queries as tables
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SHARED_SQL = Path(__file__).parent / "sources" / "sql" / "shared"
+_SHARED_SQL = Path(__file__).parent / "sql"
 _INCLUDE = re.compile(r"\{\{(?P<name>\w+)(?: (?P<argument>[^{}]+))?\}\}")
 
 
@@ -44,7 +44,7 @@ def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the archive's tables that gives the result of ``query``, if there is any.
 
     It lies in ``sql/<query>.sql`` beside the query's module. There, ``{{name argument}}`` stands
-    for the shared file of that name, with the argument in place of ``$1``.
+    for that file in the ``sql`` folder beside this module, with the argument in place of ``$1``.
     """
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return _with_includes(path.read_text(encoding="utf-8")) if path.exists() else None

@@ -4,14 +4,18 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.runtime import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CONCURRENT_MOVES = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -82,8 +86,12 @@ class Scratch:
         """
         file_system, staged = storage.locate(self._spark, self.folder)
         _, root = storage.locate(self._spark, destination)
-        for entry in storage.visible_entries(file_system, staged):
+
+        def move(entry: JavaObject) -> None:
             target = root.suffix("/" + rename(entry.getName()))
             file_system.mkdirs(target.getParent())
             if file_system.exists(target) or not file_system.rename(entry, target):
                 raise OSError(f"Could not move {entry.toString()} to {target.toString()}")
+
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(move, storage.visible_entries(file_system, staged)))

@@ -18,6 +18,8 @@ from lakeload.sources.parsing import RAW_RECORD, Reader, reader_options, with_pa
 
 # Spark reader options that apply unless a source overrides them.
 DEFAULT_OPTIONS = {"header": True, "inferSchema": True, "nullValue": "", "nanValue": "NaN"}
+# Spark fails a whole job on one record with more fields than this, by default about 20,000.
+_TOLERANT = {"maxColumns": "1000000"}
 
 
 def read_csv(
@@ -32,7 +34,7 @@ def read_csv(
     fields are null whether quoted or not, and blank lines are skipped. Without a schema, Spark
     infers the types in an extra pass, unless ``inferSchema`` is off.
     """
-    settings = reader_options(DEFAULT_OPTIONS, options)
+    settings = reader_options(_TOLERANT, DEFAULT_OPTIONS, options)
     settings.setdefault("emptyvalue", settings["nullvalue"])
     reader = reader.options(**settings)
     if schema is None:
@@ -61,9 +63,8 @@ def parse_csv_lines(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     The result keeps the columns of ``lines`` and adds ``is_malformed``, which marks records with
     too few or too many fields.
     """
-    fields = F.from_csv(
-        "line_text", ddl(as_text([*columns, RAW_RECORD])), {"columnNameOfCorruptRecord": RAW_RECORD}
-    )
+    options = {**_TOLERANT, "columnNameOfCorruptRecord": RAW_RECORD}
+    fields = F.from_csv("line_text", ddl(as_text([*columns, RAW_RECORD])), options)
     records = with_parsed(lines.where(~is_blank(F.col("line_text"))), "_fields", fields)
     return (
         records.select("*", "_fields.*")

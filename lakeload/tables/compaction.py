@@ -46,7 +46,7 @@ def partition_sizes(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def compact(spark: SparkSession, table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that have more files than their size needs, and no others.
+    """Rewrite the partitions that have at least twice the files that their size needs.
 
     Returns the :func:`partition_sizes` from before. Nothing else may write to the table meanwhile.
 
@@ -57,11 +57,11 @@ def compact(spark: SparkSession, table: Table, file_bytes: int = TARGET_FILE_BYT
     table = catalog.as_registered(spark, table)
     sizes = partition_sizes(spark, table)
     before = sizes.collect()
-    plan = [
-        ({name: row[name] for name in table.partition_by}, files)
-        for row in before
-        if (files := math.ceil((row.size_bytes or 0) / file_bytes)) < row.file_count
-    ]
+    plan: FilePlan = []
+    for row in before:
+        needed = math.ceil((row.size_bytes or 1) / file_bytes)
+        if row.file_count >= 2 * needed:
+            plan.append(({name: row[name] for name in table.partition_by}, needed))
     log.info("Compacting %d of %d partitions of %s", len(plan), len(before), table.qualified_name)
     if plan:
         _rewrite(spark, table, plan)

@@ -7,6 +7,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -60,7 +61,10 @@ def in_partitions(partitions: Iterable[Partition]) -> Column:
         for name, value in prefix:
             test &= column(name).eqNullSafe(value)
         tests.append(test)
-    return reduce(operator.or_, tests, F.lit(False))
+    # Combined in pairs, thousands of tests stay a shallow expression.
+    while len(tests) > 1:
+        tests = [reduce(operator.or_, pair) for pair in batched(tests, 2)]
+    return tests[0] if tests else F.lit(False)
 
 
 def rows_loaded_on(df: DataFrame, day: date | None = None, stamp: str = "load_dt") -> DataFrame:

@@ -157,6 +157,10 @@ class TestMatching:
         pairs = self.pairs(customers, [(key, *person) for key, person in enumerate(people)])
         assert groups_of(pairs) == [list(range(len(variants) + 1))]
 
+    def test_short_names_match_only_when_equal(self, customers):
+        rows = [(key, name, "3 Mill Way") for key, name in enumerate(["李 明", "李明", "李 月"])]
+        assert self.pairs(customers, rows) == [(0, 1)]
+
     def test_a_shared_contact_excludes_a_pair_unless_it_is_a_placeholder(self, customers):
         linked = [(key, "Ivo Brandel", "1 Quay Row", "ivo@example.com") for key in (1, 2)]
         crowd = [(key, "Sena Orlund", "2 Quay Row", "none@example.com") for key in range(10, 40)]

@@ -28,6 +28,7 @@ CSV_LINES = {
     "#3,short": ("#3", "short", None, True),
     "4,b,c,": ("4", "b", "c", True),
     '5,"left open, to the end': ("5", "left open, to the end", None, True),
+    "6" + "," * 30_000: ("6", None, None, True),
 }
 
 JSON_VALUES = st.text('a:"\\ 1.5,}é\n') | st.floats(allow_nan=False, allow_infinity=False)

@@ -233,7 +233,8 @@ class TestPartitions:
             spark, [(a, b) for a in (1, 2, None) for b in (1, 2, None)], "a int, b int"
         )
         named = [(1, 1), (1, None), (None, 2)]
-        chosen = partitions.in_partitions({"a": a, "b": b} for a, b in named)
+        absent = [(a, 1) for a in range(3, 3000)]
+        chosen = partitions.in_partitions({"a": a, "b": b} for a, b in named + absent)
         assert bag(rows.where(chosen)) == bag(named)
 
 
