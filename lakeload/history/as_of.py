@@ -1,18 +1,16 @@
 """Joining events to a versioned table as it stood when each event happened."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.measures import row_count
-from lakeload.history.snapshots import with_epochs
+from lakeload.history import snapshots
 from lakeload.operators.ranking import greatest_per_key
 from lakeload.operators.skew import salted_lookup
 
-# The most rows of the commit calendar (five numbers each) that are sent to every executor.
-BROADCAST_CALENDAR_ROWS = 500_000
-
 
 def join_as_of(
     events: DataFrame,
@@ -31,13 +29,17 @@ def join_as_of(
     No snapshot is built. Each stored row is given the range of versions in which it is its key's
     latest, and one join finds the range that an event's version lies in.
     """
-    epochs = with_epochs(commits)
+    epochs = snapshots.with_epochs(commits)
+    calendar = _calendar(epochs)
+    size, final_day = calendar.agg(row_count(), F.max("_day")).first()
+    epoch_of_version = snapshots.broadcast_if_short(epochs.select("load_version", "epoch"), size)
+
     per_version = [key, "load_version"]
-    best = greatest_per_key(rows.select(*per_version, *values), per_version, values)
     # After the aggregation a key has at most one row per commit, which bounds this window.
     in_epoch = Window.partitionBy(key, "epoch").orderBy("load_version")
     ranges = (
-        best.join(epochs.select("load_version", "epoch"), "load_version")
+        greatest_per_key(rows.select(*per_version, *values), per_version, values)
+        .join(epoch_of_version, "load_version")
         .withColumn("_successor", F.lead("load_version").over(in_epoch))
         .withColumnRenamed("epoch", "_row_epoch")
     )
@@ -47,29 +49,32 @@ def join_as_of(
         & (version >= F.col("load_version"))
         & (F.isnull("_successor") | (version < F.col("_successor")))
     )
-    joined = salted_lookup(_with_version(events, time, epochs), ranges, key, is_current, events)
+    versioned = _with_version(events, F.col(time), calendar, size, final_day)
+    joined = salted_lookup(versioned, ranges, key, is_current, fact_keys=events)
     return joined.select(*events.columns, "as_of_version", "load_version", *values)
 
 
-def _with_version(events: DataFrame, time: str, epochs: DataFrame) -> DataFrame:
-    """Add the ``as_of_version`` and ``epoch`` that were current at each event's ``time``.
-
-    The period of each version is listed under every day that it touches, which turns the search
-    into a join on the day. Events after the last commit's day look under that day.
-    """
+def _calendar(epochs: DataFrame) -> DataFrame:
+    """The period in which each version was current, listed under every day that it touches."""
     by_time = Window.orderBy("load_ts", "load_version")
     last_day = F.coalesce("_until", "_since").cast("date")
-    calendar = epochs.select(
+    return epochs.select(
         F.max("load_version").over(by_time).alias("as_of_version"),
         F.max("epoch").over(by_time).alias("epoch"),
         F.col("load_ts").alias("_since"),
         F.lead("load_ts").over(by_time).alias("_until"),
     ).withColumn("_day", F.explode(F.sequence(F.col("_since").cast("date"), last_day)))
-    size, final_day = calendar.agg(row_count(), F.max("_day")).first()
 
-    moment = F.col(time)
+
+def _with_version(
+    events: DataFrame, moment: Column, calendar: DataFrame, size: int, final_day: date | None
+) -> DataFrame:
+    """Add the ``as_of_version`` and ``epoch`` that were current at each event's ``moment``.
+
+    This is a join on the day. Events after the calendar's ``final_day`` look under that day.
+    """
     dated = events.withColumn("_day", F.least(moment.cast("date"), F.lit(final_day).cast("date")))
     is_inside = (moment >= F.col("_since")) & (F.isnull("_until") | (moment < F.col("_until")))
-    if size > BROADCAST_CALENDAR_ROWS:
+    if size > snapshots.BROADCAST_LOG_ROWS:
         return salted_lookup(dated, calendar, "_day", is_inside)
     return dated.join(F.broadcast(calendar), [dated["_day"] == calendar["_day"], is_inside], "left")

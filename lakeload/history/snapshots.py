@@ -5,6 +5,7 @@ Windows here run over the commit log alone, which has one row per load whatever
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,24 @@ from lakeload.functions.measures import row_count
 from lakeload.functions.quoting import identifier
 from lakeload.operators.multiset import as_changes, expand_copies, net_copies
 
+# The most rows derived from the commit log, a few numbers each, that are sent to every executor.
+BROADCAST_LOG_ROWS = 500_000
+
+
+class _Span(NamedTuple):
+    """A range of versions: a test on ``load_version``, and a bound on the commits in it."""
+
+    contains: Column
+    commit_count: int
+
 
 def snapshot(rows: DataFrame, commits: DataFrame, version: int | None = None) -> DataFrame:
     """The table as it stood after ``version`` or the nearest commit below, by default the last.
 
     The range of versions reaches the scan as a filter, so other versions' files are not read.
     """
-    return _committed(rows.where(_is_in_snapshot(commits, version)), commits)
+    span = _span(commits, version)
+    return _committed(rows, commits, span.contains, span.commit_count)
 
 
 def snapshot_at_time(rows: DataFrame, commits: DataFrame, moment: datetime) -> DataFrame:
@@ -67,8 +79,9 @@ def snapshot_changes(
 
     Versions that both snapshots share cancel out and are not read. The others are read in one scan.
     """
-    in_old, in_new = (_is_in_snapshot(commits, version) for version in (old, new))
-    differing = _committed(rows.where((in_old & ~in_new) | (in_new & ~in_old)), commits)
+    (in_old, old_count), (in_new, new_count) = _span(commits, old), _span(commits, new)
+    in_just_one = (in_old & ~in_new) | (in_new & ~in_old)
+    differing = _committed(rows, commits, in_just_one, old_count + new_count)
     weighted = differing.withColumn("copies", F.when(in_new, 1).otherwise(-1))
     return expand_copies(as_changes(net_copies(weighted, columns)))
 
@@ -89,9 +102,10 @@ def change_feed(
         .selectExpr("load_version", "stack(2, load_version, 1, hidden_by, -1) AS (commit, copies)")
         .where(F.isnotnull("commit") if after is None else F.col("commit") > after)
     )
-    oldest, newest = effects.agg(F.min("load_version"), F.max("load_version")).first()
+    extent = effects.agg(F.min("load_version"), F.max("load_version"), row_count())
+    oldest, newest, size = extent.first()
     needed = rows.where(F.col("load_version").between(F.lit(oldest), F.lit(newest)))
-    weighted = needed.join(effects, "load_version").select(
+    weighted = needed.join(broadcast_if_short(effects, size), "load_version").select(
         F.col("commit").alias("load_version"), *map(identifier, columns), "copies"
     )
     return as_changes(net_copies(weighted, ["load_version", *columns]))
@@ -127,19 +141,28 @@ def retention_plan(rows: DataFrame, commits: DataFrame, retention: timedelta) ->
     return versions.select(version, status.alias("status"), "row_count").fillna(0, "row_count")
 
 
+def broadcast_if_short(log_rows: DataFrame, size: int) -> DataFrame:
+    """Mark ``size`` rows of the log for broadcast, unless they are too many.
+
+    Beyond that the join shuffles, and Spark splits the partitions of large versions by itself.
+    """
+    return F.broadcast(log_rows) if size <= BROADCAST_LOG_ROWS else log_rows
+
+
 def _overwrites() -> Column:
     return F.col("load_mode") == "overwrite"
 
 
-def _is_in_snapshot(commits: DataFrame, version: int | None) -> Column:
-    """A test for the range of versions from the last overwrite at or below ``version`` up to it."""
+def _span(commits: DataFrame, version: int | None) -> _Span:
+    """The versions from the last overwrite at or below ``version`` up to it."""
     number = F.col("load_version")
     reached = commits if version is None else commits.where(number <= version)
     start = F.coalesce(F.max(F.when(_overwrites(), number)), F.min(number))
-    first, last = reached.agg(start, F.max(number)).first()
-    return F.lit(False) if last is None else number.between(first, last)
+    first, last, count = reached.agg(start, F.max(number), row_count()).first()
+    return _Span(number.between(first, last) if count else F.lit(False), count)
 
 
-def _committed(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    visible = rows.join(commits.select("load_version"), "load_version", "left_semi")
+def _committed(rows: DataFrame, commits: DataFrame, is_wanted: Column, size: int) -> DataFrame:
+    versions = broadcast_if_short(commits.where(is_wanted).select("load_version"), size)
+    visible = rows.where(is_wanted).join(versions, "load_version", "left_semi")
     return visible.select(*map(identifier, rows.columns))

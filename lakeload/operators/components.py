@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     to shared storage, where they survive the loss of an executor. It also makes both sides of each
     join plain scans, whose skewed partitions Spark splits by itself.
     """
-    edges = links.toDF("a", "b").dropna()
     with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(links.toDF("a", "b").dropna())
         passes: list[DataFrame] = []
         while True:
             passes.append(scratch.store(_choose_neighbours(edges, seed=len(passes))))

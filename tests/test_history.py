@@ -90,6 +90,14 @@ class TestSnapshots:
         )
         assert "GreaterThanOrEqual(load_version,3), LessThanOrEqual(load_version,7)" in plan
 
+    @pytest.mark.parametrize("limit", [0, 1000])
+    def test_only_a_short_log_is_broadcast(self, configure, monkeypatch, rows, commits, limit):
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr(snapshots, "BROADCAST_LOG_ROWS", limit)
+        found = snapshots.snapshot(rows, commits, 7)
+        assert ("BroadcastHashJoin" in physical_plan(found)) == bool(limit)
+        assert bag(found) == bag(replayed(7))
+
     def test_the_history_accounts_for_every_row(self, rows, commits):
         held = 0
         for load in sorted(snapshots.load_history(rows, commits).collect()):
@@ -107,7 +115,7 @@ class TestSnapshots:
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_events_see_the_table_as_it_stood(spark, monkeypatch, rows, commits, broadcast_limit):
-    monkeypatch.setattr(as_of, "BROADCAST_CALENDAR_ROWS", broadcast_limit)
+    monkeypatch.setattr(snapshots, "BROADCAST_LOG_ROWS", broadcast_limit)
     moments = [None, *(START + timedelta(hours=hours) for hours in (-50, 5, 31, 99, 125, 135, 900))]
     events = [(key, moment) for key in (1, 1, 2, 3, 4, None) for moment in moments]
 

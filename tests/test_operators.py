@@ -82,6 +82,12 @@ class TestMultiset:
         assert dict(expanded.groupBy("value").count().collect()) == {"a": 160_001, "b": 10_000}
         assert largest_partition_share(expanded) < 0.25
 
+    def test_expanding_does_not_repeat_the_comparison(self, spark):
+        old, new = spark.range(5), spark.range(30_000).selectExpr("least(id, 9) AS id")
+        changes = multiset.expand_copies(multiset.as_changes(multiset.difference(old, new)))
+        assert len(changes.collect()) == 29_995
+        assert "ReusedExchange" in physical_plan(changes)
+
 
 class TestPeriods:
     @staticmethod
