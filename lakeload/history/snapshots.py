@@ -36,11 +36,16 @@ def snapshot(rows: DataFrame, commits: DataFrame, version: int | None = None) ->
 
 def snapshot_at_time(rows: DataFrame, commits: DataFrame, moment: datetime) -> DataFrame:
     """The table as it stood at ``moment``. A commit at exactly that time counts."""
-    earlier = commits.where(F.col("load_ts") <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
-    version = earlier.agg(F.max("load_version")).first()[0]
+    version = version_at(commits, moment)
     return rows.limit(0) if version is None else snapshot(rows, commits, version)
 
 
+def version_at(commits: DataFrame, moment: datetime) -> int | None:
+    """The greatest version committed at or before ``moment``, if any."""
+    earlier = commits.where(F.col("load_ts") <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    return earlier.agg(F.max("load_version")).first()[0]
+
+
 def with_epochs(commits: DataFrame) -> DataFrame:
     """Add each commit's ``epoch``: how many overwrites there are up to and including it.
 

@@ -72,6 +72,16 @@ class VersionedTable:
                 raise ValueError(f"Version {version} of {self._rows.qualified_name} has expired")
         return snapshots.snapshot(self.rows, self.commits, version)
 
+    def snapshot_at_time(self, moment: datetime) -> DataFrame:
+        """The table as it stood at ``moment``, which is in UTC unless it names its zone."""
+        in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+        version = snapshots.version_at(self.commits, in_utc)
+        return self.rows.limit(0) if version is None else self.snapshot(version)
+
+    def history(self) -> DataFrame:
+        """Each commit, with the rows that it wrote and removed and the table's size after it."""
+        return snapshots.load_history(self.rows, self.commits)
+
     def declare(self, schema: Schema) -> None:
         """Fix the table's columns, so that it can be read before its first load."""
         catalog.declare_table(self._spark, self._rows, {**schema, "load_version": "bigint"})

@@ -80,6 +80,7 @@ def cast_columns(df: DataFrame, casts: Schema) -> DataFrame:
             continue
         try:
             value = lenient_cast(column(name), current[name], T.DataType.fromDDL(type_name))
+            # Analyzing each rule by itself exposes an impossible cast, without running a job.
             df.select(value)
         except AnalysisException as error:
             log.warning("Not casting %s to %s: %s", name, type_name, error.getCondition())

@@ -1,7 +1,7 @@
 """Versioned tables against a replay of their loads in Python."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -192,6 +192,15 @@ class TestVersionedTable:
             with pytest.raises(ValueError, match="expired"):
                 read_it(7)
 
+    def test_a_moment_in_any_zone_finds_its_version(self, spark, database):
+        items = VersionedTable(spark, database.table("items"))
+        items.load(spark.range(2), "overwrite")
+        between = datetime.now(timezone(timedelta(hours=9)))
+        items.load(spark.range(3), "append")
+        assert items.snapshot_at_time(datetime.min).count() == 0
+        assert items.snapshot_at_time(between).count() == 2
+        assert values(items.history(), "snapshot_rows") == [2, 5]
+
     def test_the_table_is_found_by_its_path_alone(self, spark, database, rows, commits):
         table = database.table("items")
         VersionedTable(spark, table).adopt(rows, commits)
