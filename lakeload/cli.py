@@ -7,7 +7,7 @@ import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,10 +96,11 @@ def _daily(spark: SparkSession, arguments: Namespace) -> object:
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> str:
-    """Load every daily folder that is not finished yet. Safe to restart."""
+    """Load the unfinished daily folders, by default up to yesterday's. Safe to restart."""
     plan = _plan(arguments)
     ledger = Ledger(spark, plan.database.table(f"{arguments.table}_ledger"))
-    days = resumable.backfill(spark, plan, arguments.table, ledger, arguments.through or date.max)
+    through = arguments.through or date.today() - timedelta(days=1)
+    days = resumable.backfill(spark, plan, arguments.table, ledger, through)
     return f"Loaded {len(days)} days"
 
 

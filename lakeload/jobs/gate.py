@@ -48,7 +48,7 @@ def load_through_gate(
     is_held = in_partitions({"load_dt": day} for day in held)
     run_concurrently(
         raw.sparkSession,
-        lambda: load(cast_columns(raw.where(~is_held.eqNullSafe(True)), types), table, "append"),
+        lambda: load(cast_columns(raw.where(~is_held), types), table, "append"),
         lambda: load(raw.where(is_held), holding, "append"),
     )
     return local_frame(raw.sparkSession, verdicts, judged.schema)

@@ -64,8 +64,9 @@ def backfill(
 ) -> list[date]:
     """Load the pending daily folders up to the day ``through``, and return their days.
 
-    Finished days are neither read nor rewritten. Each step is one job: more ``days_per_step`` keep
-    a large cluster busy, and fewer lose less work to a stop.
+    Finished days are neither read nor rewritten, so ``through`` should exclude a folder that is
+    still filling. Each step is one job: more ``days_per_step`` keep a large cluster busy, and fewer
+    lose less work to a stop.
     """
     table, source = daily_table(plan, table_name), plan.source(table_name)
     pending = [day for day in pending_days(spark, plan, table_name, ledger) if day <= through]

@@ -98,9 +98,17 @@ def add_load_date(
 
 
 def select_declared(df: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the columns of ``schema``, in its order and types. Those ``df`` lacks are null."""
-    absent = {name: F.lit(None).cast(schema[name]) for name in schema if name not in df.columns}
-    return cast_columns(df.withColumns(absent).select(*map(identifier, schema)), schema)
+    """Exactly the columns of ``schema``, in its order and types. Those ``df`` lacks are null.
+
+    A column is also found if its name differs in case.
+    """
+    found = {name.lower(): name for name in df.columns}
+    found |= {name.lower(): name for name in df.columns if name in schema}
+    values = (
+        identifier(found[name.lower()]) if name.lower() in found else F.lit(None).cast(type_name)
+        for name, type_name in schema.items()
+    )
+    return cast_columns(df.select(*values).toDF(*schema), schema)
 
 
 def apply_steps(df: DataFrame, steps: Iterable[Step]) -> DataFrame:

@@ -15,6 +15,7 @@ from lakeload.runtime import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _CONCURRENT_MOVES = 16
+_UNIQUE_DIGITS = 12
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unique_name(label: str) -> str:
     """A name for a folder or database that no other run uses."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
+    return f"{label}_{uuid.uuid4().hex[:_UNIQUE_DIGITS]}"
 
 
 def store(df: DataFrame, parent: str | None = None) -> DataFrame:
@@ -55,9 +56,11 @@ class Scratch:
     It is the only thing that this library deletes by itself.
     """
 
-    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, parent: str | None = None, label: str = "scratch"
+    ) -> None:
         self._spark = spark
-        self._root = posixpath.join(parent or shared_folder(spark), unique_name("_scratch"))
+        self._root = posixpath.join(parent or shared_folder(spark), unique_name(f"_{label}"))
         self._is_irreplaceable = False
         self.folder = posixpath.join(self._root, "data")
 
@@ -95,3 +98,8 @@ class Scratch:
 
         with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
             list(pool.map(move, storage.visible_entries(file_system, staged)))
+
+
+def leftovers(spark: SparkSession, parent: str, label: str) -> list[str]:
+    """The :class:`Scratch` folders with ``label`` that stopped runs have left under ``parent``."""
+    return storage.glob(spark, posixpath.join(parent, f"_{label}_" + "[0-9a-f]" * _UNIQUE_DIGITS))

@@ -42,6 +42,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``, unless something is there."""
+    file_system, marker = locate(spark, path)
+    file_system.createNewFile(marker)
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether a reader would find a file anywhere under ``folder``."""
     return bool(first_data_file(spark, folder))

@@ -2,18 +2,27 @@
 
 import logging
 import math
-from dataclasses import replace
+import posixpath
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.measures import row_count
-from lakeload.functions.quoting import identifier
+from lakeload.functions.quoting import column, identifier
+from lakeload.runtime import storage
 from lakeload.runtime.frames import local_frame
+from lakeload.runtime.scratch import Scratch, leftovers
+from lakeload.schemas import as_text, ddl
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
-from lakeload.tables.partitions import Partition, in_partitions, replace_partitions, truncate_table
+from lakeload.tables.partitions import (
+    Partition,
+    in_partitions,
+    list_partitions,
+    partition_key,
+    replace_partitions,
+)
 from lakeload.tables.writer import load
 
 log = logging.getLogger(__name__)
@@ -23,8 +32,6 @@ FilePlan = list[tuple[Partition, int]]
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_SAFETY_COPY = "__compacting"
-
 
 def data_files(spark: SparkSession, table: Table) -> DataFrame:
     """One row per file with rows: its partition, ``file_path``, ``file_size`` and ``row_count``.
@@ -48,77 +55,102 @@ def partition_sizes(spark: SparkSession, table: Table) -> DataFrame:
 def compact(spark: SparkSession, table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have at least twice the files that their size needs.
 
-    Returns the :func:`partition_sizes` from before. Nothing else may write to the table meanwhile.
+    Returns the :func:`partition_sizes` from before.
 
     Swapping a partition's folder is not atomic, so the rows are first secured in a copy beside the
     table. After a stop at any point, running this again restores what is missing and finishes.
+    Nothing else may write to the table until a run has finished.
     """
     _recover(spark, table)
+    catalog.attach_table(spark, table)
     table = catalog.as_registered(spark, table)
     sizes = partition_sizes(spark, table)
-    before = sizes.collect()
+    before = sizes.withColumn("_key", partition_key(table.partition_by)).collect()
     plan: FilePlan = []
     for row in before:
         needed = math.ceil((row.size_bytes or 1) / file_bytes)
         if row.file_count >= 2 * needed:
-            plan.append(({name: row[name] for name in table.partition_by}, needed))
+            plan.append((row["_key"].asDict() if table.partition_by else {}, needed))
     log.info("Compacting %d of %d partitions of %s", len(plan), len(before), table.qualified_name)
     if plan:
+        _check_folder_names(spark, table)
         _rewrite(spark, table, plan)
-    return local_frame(spark, before, sizes.schema)
+    return local_frame(spark, [row[:-1] for row in before], sizes.schema)
+
+
+def _check_folder_names(spark: SparkSession, table: Table) -> None:
+    """Refuse folders like ``month=02`` for an integer. Spark would write ``month=2`` beside it."""
+    if not table.partition_by:
+        return
+    rows = catalog.read_table(spark, table)
+    listed = [tuple(partition.values()) for partition in list_partitions(spark, table)]
+    types = {name: rows.schema[name].dataType for name in table.partition_by}
+    text = local_frame(spark, listed, ddl(as_text(types)))
+    typed = text.withColumns({name: column(name).cast(types[name]) for name in types})
+    respelled = [tuple(key) for (key,) in typed.select(partition_key(types)).collect()]
+    if unusual := set(listed) - set(respelled):
+        raise ValueError(f"{table.qualified_name} has folders not named by Spark: {unusual.pop()}")
 
 
 def _rewrite(spark: SparkSession, table: Table, plan: FilePlan) -> None:
-    rows, safety_copy = catalog.read_table(spark, table), table.sibling(_SAFETY_COPY)
-    load(rows.where(in_partitions(each for each, _ in plan)), safety_copy, clustered=True)
-    _put_back(_one_task_per_file(catalog.read_table(spark, safety_copy), plan), table)
-    _discard(spark, safety_copy)
+    crowded = catalog.read_table(spark, table).where(in_partitions(each for each, _ in plan))
+    with Scratch(spark, *_safety_place(table)) as scratch:
+        safety_copy = scratch.store(crowded)
+        scratch.keep_on_failure()
+        _put_back(_one_task_per_file(safety_copy, plan), table)
 
 
 def _one_task_per_file(rows: DataFrame, plan: FilePlan) -> DataFrame:
     """Deal each partition's rows out to as many tasks of its own as ``plan`` gives it files."""
     partitions, file_counts = zip(*plan)
-    keys = list(map(identifier, partitions[0]))
-    if not keys:
+    names = list(partitions[0])
+    if not names:
         return rows.repartition(file_counts[0])
     layout = local_frame(
         rows.sparkSession,
         zip(partitions, accumulate(file_counts, initial=0), file_counts),
-        f"_key struct<{rows.select(keys).schema.toDDL()}>, _first_task int, _files int",
+        f"_key struct<{ddl(as_text(names))}>, _first_task int, _files int",
     )
     task = F.col("_first_task") + F.pmod(F.hash("_row"), "_files")
     return (
         rows.withColumn("_row", F.monotonically_increasing_id())
-        .join(layout, F.struct(keys) == F.col("_key"))
+        .join(layout, partition_key(names) == F.col("_key"))
         .repartitionById(sum(file_counts), task)
         .select(*map(identifier, rows.columns))
     )
 
 
 def _recover(spark: SparkSession, table: Table) -> None:
-    """If a stopped run left its safety copy, put back the partitions that now have fewer rows."""
-    exists, safety_copy = catalog.attach_table(spark, table), table.sibling(_SAFETY_COPY)
-    schema = catalog.read_table(spark, table).schema if exists else None
-    if not catalog.attach_table(spark, safety_copy, schema):
-        return
-    safety_copy = catalog.as_registered(spark, safety_copy)
-    table = replace(table, partition_by=safety_copy.partition_by)
-    remaining = _rows_by_partition(spark, table) if exists else {}
+    """Use, once, each safety copy that a stopped run left. Deleting it is up to the operator."""
+    for folder in leftovers(spark, *_safety_place(table)):
+        marker = posixpath.join(folder, "_RECOVERED")
+        if storage.holds_data(spark, folder) and not storage.exists(spark, marker):
+            _restore(spark.read.parquet(folder, recursiveFileLookup=True), table)
+            storage.touch(spark, marker)
+        log.warning("%s is left from a stopped compaction, and is no longer needed", folder)
+
+
+def _restore(safety_copy: DataFrame, table: Table) -> None:
+    """Put back the partitions that now have fewer rows than were secured."""
+    spark, remaining = safety_copy.sparkSession, {}
+    if catalog.attach_table(spark, table, safety_copy.schema):
+        table = catalog.as_registered(spark, table)
+        spark.catalog.refreshTable(table.qualified_name)
+        remaining = _rows_by_partition(catalog.read_table(spark, table), table)
     damaged = [
         dict(zip(table.partition_by, key))
-        for key, secured in _rows_by_partition(spark, safety_copy).items()
+        for key, secured in _rows_by_partition(safety_copy, table).items()
         if secured > remaining.get(key, 0)
     ]
     if damaged:
         log.warning("Restoring %d partitions of %s", len(damaged), table.qualified_name)
-        _put_back(catalog.read_table(spark, safety_copy).where(in_partitions(damaged)), table)
-    _discard(spark, safety_copy)
+        _put_back(safety_copy.where(in_partitions(damaged)), table)
 
 
-def _rows_by_partition(spark: SparkSession, table: Table) -> dict[tuple, int]:
-    spark.catalog.refreshTable(table.qualified_name)
-    sizes = partition_sizes(spark, table).collect()
-    return {row[: len(table.partition_by)]: row.row_count or 0 for row in sizes}
+def _rows_by_partition(rows: DataFrame, table: Table) -> dict[tuple, int]:
+    counts = rows.groupBy(*map(identifier, table.partition_by)).agg(row_count("_rows"))
+    keyed = counts.select(partition_key(table.partition_by), "_rows")
+    return {tuple(key): count for key, count in keyed.collect()}
 
 
 def _put_back(rows: DataFrame, table: Table) -> None:
@@ -128,6 +160,8 @@ def _put_back(rows: DataFrame, table: Table) -> None:
         load(rows, table, "overwrite")
 
 
-def _discard(spark: SparkSession, safety_copy: Table) -> None:
-    truncate_table(spark, safety_copy)
-    catalog.drop_table(spark, safety_copy)
+def _safety_place(table: Table) -> tuple[str, str]:
+    """The parent folder and the label of the table's safety copies."""
+    location = table.location or table.database.table(table.name).location
+    parent, name = posixpath.split(location.rstrip("/"))
+    return parent or ".", f"compacting_{name}"

@@ -3,11 +3,8 @@
 Rows are removed by Spark's own table statements, never by deleting paths.
 """
 
-import operator
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
-from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,9 +31,14 @@ def list_partitions(spark: SparkSession, table: Table) -> list[Partition]:
     return partitions
 
 
+def partition_key(names: Iterable[str]) -> Column:
+    """A struct of the partition columns ``names``, each spelled as in the name of its folder."""
+    return F.struct(*(F.expr(_folder_text(name)).alias(name) for name in names))
+
+
 def partition_values(table: Table) -> Column:
     """An aggregate, named ``partitions``, of the partitions of ``table`` that rows belong to."""
-    return F.collect_set(F.struct(*map(identifier, table.partition_by))).alias("partitions")
+    return F.collect_set(partition_key(table.partition_by)).alias("partitions")
 
 
 def observed_partitions(observation: Observation) -> list[Partition]:
@@ -46,25 +48,13 @@ def observed_partitions(observation: Observation) -> list[Partition]:
 
 def in_partitions(partitions: Iterable[Partition]) -> Column:
     """A filter for the rows of ``partitions`` that lets Spark skip all other folders."""
-    by_prefix: dict[tuple, list[object]] = {}
-    for partition in partitions:
-        if not partition:
-            return F.lit(True)
-        *prefix, (last_name, last_value) = partition.items()
-        by_prefix.setdefault((tuple(prefix), last_name), []).append(last_value)
-
-    tests = []
-    for (prefix, last_name), values in by_prefix.items():
-        test = column(last_name).isin([value for value in values if value is not None])
-        if None in values:
-            test |= column(last_name).isNull()
-        for name, value in prefix:
-            test &= column(name).eqNullSafe(value)
-        tests.append(test)
-    # Combined in pairs, thousands of tests stay a shallow expression.
-    while len(tests) > 1:
-        tests = [reduce(operator.or_, pair) for pair in batched(tests, 2)]
-    return tests[0] if tests else F.lit(False)
+    wanted = [_spelled(partition) for partition in partitions]
+    if not wanted:
+        return F.lit(False)
+    # As lists, partitions of any depth take one set lookup, and null equals null.
+    actual = ", ".join(map(_folder_text, wanted[0]))
+    choices = (f"array({', '.join(map(literal, partition.values()))})" for partition in wanted)
+    return F.expr(f"array({actual}) IN ({', '.join(choices)})")
 
 
 def rows_loaded_on(df: DataFrame, day: date | None = None, stamp: str = "load_dt") -> DataFrame:
@@ -152,6 +142,19 @@ def _fit_to_table(df: DataFrame, table: Table) -> DataFrame:
     return df.to(schema)
 
 
+def _folder_text(name: str) -> str:
+    return f"nullif(string({identifier(name)}), '')"
+
+
+def _spelled(partition: Partition) -> dict[str, str | None]:
+    """Values that a caller gave as dates, integers or flags, as Spark spells them."""
+
+    def spell(value: object) -> str:
+        return str(value).lower() if isinstance(value, bool) else str(value)
+
+    return {name: None if value is None else spell(value) for name, value in partition.items()}
+
+
 def _clause(partition: Partition) -> str:
-    values = (f"{identifier(name)} = {literal(value)}" for name, value in partition.items())
+    values = (f"{identifier(name)} = {literal(text)}" for name, text in _spelled(partition).items())
     return f"PARTITION ({', '.join(values)})"

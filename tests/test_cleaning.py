@@ -149,7 +149,7 @@ def test_standardizing_needs_neither_a_shuffle_nor_python(spark):
 
 
 def test_declared_columns_are_ordered_typed_and_completed(spark):
-    df = local_frame(spark, [("x", "1")], "surplus string, id string")
+    df = local_frame(spark, [("x", "1")], "surplus string, ID string")
     declared = select_declared(df, {"absent": "date", "id": "bigint"})
     assert declared.dtypes == [("absent", "date"), ("id", "bigint")]
     assert bag(declared) == bag([(None, 1)])

@@ -98,7 +98,7 @@ def test_daily_loads(spark, archive, tmp_path):
     plan = EXAMPLES / "daily_orders.toml"
     archive.land_orders(str(tmp_path / "landing" / "orders"))
     assert run("daily", plan, "order_updates", "2026-02-01", "--through", "2026-02-02") == 0
-    assert run("backfill", plan, "order_updates") == 0
+    assert run("backfill", plan, "order_updates", "--through", "2026-12-31") == 0
     assert run("reload", plan, "order_updates", "2026-02-03") == 0
     assert run("reload", plan, "order_updates", "1999-01-01") == 1
     assert spark.table("sales.order_updates").count() == archive.feed("order_feed").count()

@@ -214,6 +214,19 @@ class TestPartitions:
         catalog.recover_partitions(spark, daily)
         assert values(read_table(spark, daily), "id") == [2]
 
+    def test_partitions_of_any_type_are_registered_under_their_folders(self, spark, database):
+        table = database.table("rows", partition_by=["flag", "at", "note"])
+        rows = spark.range(4).selectExpr(
+            "id",
+            "id % 2 = 0 AS flag",
+            "timestamp_millis(id * 100) AS at",
+            "if(id < 3, 'a/b=c%', '') AS note",
+        )
+        for least in (3, 0, 0):
+            partitions.replace_partitions(rows.where(f"id >= {least}"), table)
+        assert values(read_table(spark, table), "id") == [0, 1, 2, 3]
+        assert len(partitions.list_partitions(spark, table)) == 4
+
     def test_rows_of_another_shape_replace_nothing(self, spark, daily, batch):
         load(batch((1, MONDAY)), daily)
         with pytest.raises(ValueError, match="surplus"):
@@ -228,6 +241,13 @@ class TestPartitions:
         assert values(chosen, "id") == [2]
         assert "PartitionFilters: [isnotnull(day" in physical_plan(chosen)
 
+    def test_files_of_other_partitions_are_never_opened(self, spark, daily, batch):
+        load(batch((1, MONDAY), (2, TUESDAY), (3, None)), daily)
+        for path in files_under(f"{daily.database.location}/rows/day={MONDAY}"):
+            path.write_text("deliberately corrupted for the test")
+        chosen = partitions.in_partitions([{"day": TUESDAY}, {"day": None}])
+        assert values(read_table(spark, daily).where(chosen), "id") == [2, 3]
+
     def test_a_filter_selects_exactly_the_named_partitions(self, spark):
         rows = local_frame(
             spark, [(a, b) for a in (1, 2, None) for b in (1, 2, None)], "a int, b int"
@@ -301,7 +321,7 @@ class TestCompaction:
         assert set(values(before, "file_count")) == {6}
         assert set(self.file_counts(spark, table)) == {1}
         assert bag(read_table(spark, table)) == bag(rows)
-        assert catalog.list_tables(spark, table.database) == ["rows"]
+        assert [path.name for path in Path(table.database.location).iterdir()] == ["rows"]
 
     def test_large_partitions_get_several_files_and_tidy_ones_stay(self, spark, daily, rows, batch):
         load(rows, daily, clustered=True)
@@ -331,6 +351,18 @@ class TestCompaction:
         assert bag(read_table(spark, table)) == bag(rows)
         assert set(self.file_counts(spark, table)) == {1}
 
+        partitions.truncate_table(spark, table)
+        compaction.compact(spark, table)
+        assert read_table(spark, table).count() == 0
+        assert len(list(Path(table.database.location).glob("_compacting_*"))) == 1
+
+    def test_folders_that_a_rewrite_would_double_are_refused(self, spark, database, rows):
+        table = database.table("rows")
+        rows.withColumn("month", F.lit("02")).write.parquet(table.location, partitionBy="month")
+        with pytest.raises(ValueError, match="02"):
+            compaction.compact(spark, table)
+        assert read_table(spark, table).count() == rows.count()
+
     def test_format_and_description_survive(self, spark, database, rows):
         table = database.table("rows", format="orc")
         load(rows, replace(table, comment="Rows", properties={"feed": "x"}))
