@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +120,7 @@ def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_database(spark, database)
     details, table = spark.catalog.getDatabase(database.name), database.managed_table("customers")
     rows = publish(Archive(spark, data_dir).feed("bulk_feed"), table)
-    is_inside = catalog.table_location(spark, table).startswith(details.locationUri)
+    is_inside = catalog.table_location(spark, table).startswith(unquote(details.locationUri))
     return rows.agg(
         F.lit(details.description).alias("database_comment"),
         F.lit(is_inside).alias("holds_table"),
