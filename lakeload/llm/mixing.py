@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.functions.quoting import identifier
-from lakeload.llm.steps import materialize
+from lakeload.llm.steps import attach, materialize
 from lakeload.llm.words import WORD_PATTERN
 
-_PLAN_COLUMNS = ("source_size", "target", "rate")
 _DRAW_BITS = 53
 
 
@@ -62,15 +60,8 @@ def draw_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     hash of ``seed``, id and text, so reruns and retried tasks agree, rows without an id draw by
     their text, and repeated rows draw alike. A source that ``plan`` lacks gets no copies.
     """
-    rows = docs.drop(*_PLAN_COLUMNS)
-    planned = (
-        rows.alias("own")
-        .join(plan.alias("plan"), F.col("own.source").eqNullSafe(F.col("plan.source")), "left")
-        .select(
-            *(f"own.{identifier(name)}" for name in rows.columns),
-            *(f"plan.{name}" for name in _PLAN_COLUMNS),
-        )
-    )
+    rates = plan.select("source", "source_size", "target", "rate")
+    planned = attach(docs, rates, source=F.col("source"))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
     whole = F.floor("rate")
     is_lucky = bits / float(2**_DRAW_BITS) < F.col("rate") - whole

@@ -3,7 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import mixing, secret_scan, tables
+from lakeload.llm import mixing, near_duplicates, repeats, secret_scan, tables
+from lakeload.llm.minhash import Similarity
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group at a Jaccard similarity of 0.85 between sets of three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return near_duplicates.near_duplicate_groups(tables.documents(spark, data_dir), similarity)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 200 bytes go, and what is left."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(tables.documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def secrets_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.llm.steps import attach, materialize
+from lakeload.llm.steps import attach, materialize, row_key
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     Null and empty texts have no findings. A null owner or repository counts as one more of its
     kind. Repeated rows each get their findings and do not raise the counts.
     """
-    found = attach(docs, _findings(docs, ownership))
+    found = attach(docs, _findings(docs, ownership), **row_key())
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
@@ -150,8 +150,7 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     """One row per match, with its length and that of the ``gap`` since the last of its kind."""
     matches = docs.select(
         F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        F.hash("text").alias("text_hash"),
+        *(key.alias(name) for name, key in row_key().items()),
         F.xxhash64(ownership.repository).alias("repository"),
         F.xxhash64(ownership.owner).alias("owner"),
         F.concat(*(_matches(number, kind) for number, kind in enumerate(KINDS))).alias("matches"),

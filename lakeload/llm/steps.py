@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeload.functions.quoting import identifier
+from lakeload.functions.quoting import column
 from lakeload.llm.arrays import run_offsets, slices
 from lakeload.runtime.scratch import store
 
@@ -106,21 +106,22 @@ def _map(
     return df.mapInArrow(run, schema)
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of ``results`` to the rows of ``docs`` with their ``doc_id`` and ``text_hash``.
+def attach(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
+    """Add the other columns of ``results`` to the ``rows`` for which its ``keys`` were computed.
 
-    ``text_hash`` is Spark's ``hash`` of the text. It tells apart rows whose id is null or repeated.
+    Each key names a column of ``results`` and gives its value for a row. Null equals null.
     """
-    added = [name for name in results.columns if name not in ("doc_id", "text_hash")]
-    rows = docs.drop(*added)
-    same_row = F.col("own.doc_id").eqNullSafe(F.col("found.doc_id")) & (
-        F.hash("own.text") == F.col("found.text_hash")
-    )
-    return (
-        rows.alias("own")
-        .join(results.alias("found"), same_row, "left")
-        .select(
-            *(f"own.{identifier(name)}" for name in rows.columns),
-            *(f"found.{name}" for name in added),
-        )
+    added = [name for name in results.columns if name not in keys]
+    carried = {f"carried_{place}": name for place, name in enumerate(rows.drop(*added).columns)}
+    own = rows.select(
+        *(column(name).alias(stand_in) for stand_in, name in carried.items()),
+        *(key.alias(f"own_{name}") for name, key in keys.items()),
     )
+    same = [F.col(f"own_{name}").eqNullSafe(F.col(name)) for name in keys]
+    restored = (F.col(stand_in).alias(name) for stand_in, name in carried.items())
+    return own.join(results, same, "left").select(*restored, *added)
+
+
+def row_key() -> dict[str, Column]:
+    """What identifies a document. The hash tells apart rows whose id is null or repeated."""
+    return {"doc_id": F.col("doc_id"), "text_hash": F.hash("text")}
