@@ -3,8 +3,35 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import mixing, near_duplicates, repeats, secret_scan, tables
+from lakeload.llm import (
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+    tables,
+    toxicity,
+)
 from lakeload.llm.minhash import Similarity
+from lakeload.llm.piece_model import default_model_path, read_model
+from lakeload.llm.samples import ids_labelled
+
+_DECISION_THRESHOLD = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that has not seen the held-out labels."""
+    docs = tables.documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, tables.training_labels(spark, data_dir, "toxic"))
+    return _decisions(toxicity.score_toxicity(docs, model), "toxic")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the good documents among the training labels alone."""
+    docs = tables.documents(spark, data_dir)
+    trusted = ids_labelled(tables.training_labels(spark, data_dir, "quality"), 1)
+    return _decisions(quality.score_quality(docs, quality.fit_quality(docs, trusted)), "quality")
 
 
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +52,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document as SentencePiece ids, and whether decoding them gives its text back."""
+    model = read_model(model_path or default_model_path())
+    return pieces.encode(tables.documents(spark, data_dir), model).select(
+        "doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), "restores_text"
+    )
+
+
 def secrets_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document. A source counts as an owner, a document as a repository."""
 
@@ -56,3 +91,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.draw_copies(docs, plan).select(
         "doc_id", "size", "source_size", "target", taken, "source", "copies"
     )
+
+
+def _decisions(scored: DataFrame, label: str) -> DataFrame:
+    predicted = (F.col("score") >= _DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", tables.is_held_out(label).alias("held_out"), "score", predicted)

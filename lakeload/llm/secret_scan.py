@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.steps import attach, materialize, row_key
+from lakeload.runtime.scratch import unique_name
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,31 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
-def redact(found: DataFrame, mask: str = "[SECRET]", keep_examples: bool = False) -> DataFrame:
-    """Replace each run of overlapping ``secrets`` in ``text`` by ``mask``. Other texts stay."""
-    secrets = F.col("secrets")
-    if keep_examples:
-        secrets = F.filter(secrets, lambda each: each.verdict != "example")
+def mask_secrets(
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    mask: str = "[SECRET]",
+    keep_examples: bool = False,
+    length_column: str | None = None,
+) -> DataFrame:
+    """The same rows and columns, with each run of overlapping findings in ``text`` made ``mask``.
 
+    ``length_column``, if given, counts the characters of a text and is corrected where it changes.
+    """
+    found = unique_name("secrets")
+    findings = _findings(docs, ownership).withColumnRenamed("secrets", found)
+    secrets = F.filter(found, lambda each: (each.verdict != "example") | F.lit(not keep_examples))
+    is_changed = F.size(secrets) > 0
+    masked = attach(docs, findings, **row_key()).withColumn(
+        "text", F.when(is_changed, _masked(secrets, mask)).otherwise(F.col("text"))
+    )
+    if length_column:
+        length = F.when(is_changed, F.length("text")).otherwise(F.col(length_column))
+        masked = masked.withColumn(length_column, length)
+    return masked.drop(found)
+
+
+def _masked(secrets: Column, mask: str) -> Column:
     def cut(characters: Column) -> Column:
         def keep_until(done: Column, secret: Column) -> Column:
             gap = F.array_join(F.slice(characters, done.end + 1, secret.start - done.end), "")
@@ -103,8 +123,7 @@ def redact(found: DataFrame, mask: str = "[SECRET]", keep_examples: bool = False
         return F.struct(text.alias("text"), end.alias("end"))
 
     # Slicing an array of characters takes no scan from the start, as slicing UTF-8 does.
-    redacted = F.transform(F.array(F.split("text", "")), cut)[0]
-    return found.withColumn("text", F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text")))
+    return F.transform(F.array(F.split("text", "")), cut)[0]
 
 
 def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:

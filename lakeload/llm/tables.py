@@ -5,6 +5,9 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# For each label, the remainder and divisor of the CRC-32 of the ids that are held out.
+_HELD_OUT_FOLDS = {"toxic": (2, 4), "quality": (0, 5)}
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -16,12 +19,13 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, "embeddings.parquet"))
 
 
-def training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``doc_id`` and, as ``label``, the 0/1 column ``name`` of the labels that are not held out."""
     labels = spark.read.parquet(posixpath.join(data_dir, "labels.parquet"))
-    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+    return labels.where(~is_held_out(name)).select("doc_id", F.col(name).alias("label"))
 
 
-def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. False for null."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+def is_held_out(name: str) -> Column:
+    """Whether a document's label ``name`` is kept from training. False without an id."""
+    remainder, folds = _HELD_OUT_FOLDS[name]
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)
