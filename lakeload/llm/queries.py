@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import (
+    embedding_duplicates,
     mixing,
     near_duplicates,
+    passages,
+    permutation_index,
     pieces,
     quality,
     repeats,
@@ -60,6 +63,18 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that nearly repeat an earlier document's."""
+    lengths = F.transform("passages", lambda each: each.end - each.start)
+    return passages.remove_repeated_passages(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("passages").cast("long").alias("n_spans"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        "passages",
+        "kept_text",
+    )
+
+
 def secrets_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document. A source counts as an owner, a document as a repository."""
 
@@ -93,6 +108,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its group at a cosine of 0.9."""
+    return embedding_duplicates.embedding_groups(tables.embeddings(spark, data_dir), threshold=0.9)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors to each one whose id is divisible by 50."""
+    vectors = tables.embeddings(spark, data_dir)
+    return permutation_index.nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def _decisions(scored: DataFrame, label: str) -> DataFrame:
     predicted = (F.col("score") >= _DECISION_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", tables.is_held_out(label).alias("held_out"), "score", predicted)
