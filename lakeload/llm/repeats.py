@@ -56,8 +56,9 @@ def _digest(data: Column) -> Column:
 def _marks(texts: DataFrame, min_bytes: int, anchor_bytes: list[int], shard_bytes: int) -> DataFrame:
     """Ranges of repeated bytes, as ``text_id`` and ``mark``, in texts with a number of ``copies``."""
     segments = materialize(_segments(texts, min_bytes, anchor_bytes[0]))
-    counted = segments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-    shared = materialize(segments.join(materialize(counted.select("anchor")), "anchor"))
+    occurrences = F.sum(F.col("copies") + F.col("echoes")).alias("n")
+    recurring = segments.groupBy("anchor").agg(occurrences).where("n > 1").select("anchor")
+    shared = materialize(segments.join(materialize(recurring), "anchor").drop("echoes"))
 
     holder = F.min(F.struct("text_id", "start", "length")).alias("holder")
     variants = materialize(
@@ -89,14 +90,17 @@ def _segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Columns:
         data, offsets = raw_bytes(batch["data"])
         starts, ends, anchors = cut_segments(data, offsets, min_bytes, anchor_bytes)
-        view = memoryview(data)
-        bounds = zip(starts.tolist(), ends.tolist(), strict=True)
-        digests = np.array([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in bounds], np.uint64)
+        raw, bounds = data.tobytes(), list(zip(starts.tolist(), ends.tolist(), strict=True))
+        digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in bounds], np.uint64)
+        # If two strings of one segment are equal, the part that all of them hold occurs again.
+        echoes = [raw[b - min_bytes : a + min_bytes] in raw[b - min_bytes + 1 : b] for a, b in bounds]
         rows = np.searchsorted(offsets, starts, "right") - 1
         own = batch.select(["text_id", "copies"]).take(rows).columns
-        return *own, starts - offsets[rows], ends - starts, anchors, digests.view(np.int64)
+        return *own, starts - offsets[rows], ends - starts, anchors, digests.view(np.int64), echoes
 
-    schema = "text_id binary, copies int, start int, length int, anchor long, digest long"
+    schema = (
+        "text_id binary, copies int, start int, length int, anchor long, digest long, echoes int"
+    )
     return map_slices(texts.where(F.octet_length("data") >= min_bytes), cut, schema, "data")
 
 
