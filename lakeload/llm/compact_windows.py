@@ -21,9 +21,9 @@ def compact_windows(
     """``left``, ``centre`` and exclusive ``right`` of each subtree of at least ``width`` tokens.
 
     ``hashes`` holds texts of ``counts`` tokens one after another, and each has its own tree. Of
-    equal hashes the leftmost is the ancestor. These subtrees are the top of the tree, and they are
-    found without building the rest: a node's subtree is the union of the runs of ``width`` tokens
-    whose minimum the node is.
+    equal hashes the leftmost is the ancestor. A subtree is cut off ``width - 1`` tokens either side
+    of its centre, which leaves the union of the runs of ``width`` tokens whose minimum the centre
+    is. That is how this top of the tree is found without building the rest.
     """
     starts = ranges(offsets_of(counts)[:-1], np.maximum(counts - width + 1, 0))
     ordered = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)

@@ -115,6 +115,7 @@ def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
         .where(place != F.col("source"))
         .select(
             *_ROW,
+            "value",
             F.col("source.doc_id").alias("source_id"),
             F.col("source.text_hash").alias("source_hash"),
             (F.col("source.centre") - F.col("centre")).alias("shift"),
@@ -122,6 +123,7 @@ def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
             (F.col("centre") + F.col("after") - matching.width + 1).alias("stop"),
         )
         .distinct()
+        .drop("value")
     )
 
 
