@@ -20,10 +20,8 @@ NUMBER = rf"{DECIMAL_DIGITS}(?:[eE][+-]?\d++)?"
 INTEGER = r"[+-]?\d++"
 
 _DATE = r"(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?s:[ T].*)?)?)?"
-# Rescaling a number like 1e-999999999 would occupy a task for minutes, so numbers that are zero at
-# any scale are recognized by their spelling.
-_MODERATE_NUMBER = rf"{DECIMAL_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?"
-_VANISHING_NUMBER = rf"{DECIMAL_DIGITS}[eE]-0*+\d{{5,}}|[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++"
+# No decimal type has more digits than this on either side of its point.
+_DECIMAL_REACH = 38
 
 # Accepted spellings of a flag, in any case.
 _TRUE_WORDS = ("t", "true", "y", "yes", "1")
@@ -44,10 +42,8 @@ def to_integer(text: Column, data_type: T.DataType | str = "bigint") -> Column:
 
 def to_decimal(text: Column, data_type: T.DataType | str) -> Column:
     """A decimal number with an optional exponent. Halves go away from zero."""
-    return F.coalesce(
-        F.when(is_spelled(text, _MODERATE_NUMBER), text).try_cast(data_type),
-        F.when(is_spelled(text, _VANISHING_NUMBER), 0).cast(data_type),
-    )
+    plain = F.when(is_spelled(text, DECIMAL_DIGITS), text)
+    return plain.when(is_spelled(text, NUMBER), _with_small_exponent(text)).try_cast(data_type)
 
 
 def to_date(text: Column) -> Column:
@@ -91,3 +87,18 @@ def any_bad(types: Mapping[str, str]) -> Column:
 def month_first_to_iso(text: Column) -> Column:
     """Respell dates written exactly as MM/dd/yyyy year first, and leave other text alone."""
     return F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$1-$2")
+
+
+def _with_small_exponent(number: Column) -> Column:
+    """Respell a number by its magnitude: null if no decimal can hold it, 0 if none can see it.
+
+    Rescaling 1e-999999999 as it is written would occupy a task for minutes.
+    """
+    digits = F.regexp_replace(number, r"\A[\s+0.-]*+|\.|(?s:[eE].*)", "")
+    decimals = F.length(F.regexp_extract(number, r"\.(\d*+)", 1))
+    exponent = F.regexp_extract(number, r"[eE](\S++)", 1).try_cast("double")
+    magnitude = exponent + F.length(digits) - decimals
+    sign = F.regexp_extract(number, r"\A\s*+(-?)", 1)
+    respelled = F.format_string("%s0.%se%d", sign, digits, magnitude.try_cast("int"))
+    is_zero = (digits == "") | (magnitude < -_DECIMAL_REACH)
+    return F.when(is_zero, "0").when(magnitude <= _DECIMAL_REACH, respelled)

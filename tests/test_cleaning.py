@@ -166,3 +166,11 @@ def test_only_exact_and_real_month_first_dates_are_accepted(spark):
         to_date(month_first_to_iso(F.col("day")))
     )
     assert [day for (day,) in days.collect()] == [date(2026, 2, 17), date(2026, 2, 16), *[None] * 3]
+
+
+def test_an_amount_is_judged_by_its_magnitude_and_not_by_its_exponent(spark):
+    zeros = "0" * 10_000
+    amounts = {f"5{zeros}e-10000": 5, f" -0.{zeros}7E+10001 ": -7, "0e99999999999999999999": 0}
+    amounts |= {"1e-99999999999999999999": 0, "1e99999999999999999999": None, "00.0250e2": 2.5}
+    texts = local_frame(spark, [(text, text) for text in amounts], "text string, amount string")
+    assert dict(cast_columns(texts, {"amount": "decimal(18,2)"}).collect()) == amounts
