@@ -4,6 +4,8 @@ Declared columns are read as text and typed afterwards. Zip codes thus keep thei
 and a bad value costs only itself.
 """
 
+import re
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,10 @@ from lakeload.sources.parsing import RAW_RECORD, Reader, reader_options, with_pa
 
 # Spark reader options that apply unless a source overrides them.
 DEFAULT_OPTIONS = {"header": True, "inferSchema": True, "nullValue": "", "nanValue": "NaN"}
-# Spark fails a whole job on one record with more fields than this, by default about 20,000.
-_TOLERANT = {"maxColumns": "1000000"}
+# Options that make Spark's own parser judge whole files or records.
+_JUDGING_OPTIONS = ("mode", "enforceschema", "columnnameofcorruptrecord")
+# Spark's parser fails a whole job on one record with more fields than it has made room for.
+_PARSER_FIELDS = 20_480
 
 
 def read_csv(
@@ -33,8 +37,11 @@ def read_csv(
     Fields map to ``schema`` by position; missing ones are null and surplus ones are dropped. Empty
     fields are null whether quoted or not, and blank lines are skipped. Without a schema, Spark
     infers the types in an extra pass, unless ``inferSchema`` is off.
+
+    A declared record on one line may have any number of fields. With inference, ``multiLine`` or an
+    option such as ``mode``, Spark's own limit applies, which the option ``maxColumns`` raises.
     """
-    settings = reader_options(_TOLERANT, DEFAULT_OPTIONS, options)
+    settings = reader_options(DEFAULT_OPTIONS, options)
     settings.setdefault("emptyvalue", settings["nullvalue"])
     reader = reader.options(**settings)
     if schema is None:
@@ -46,8 +53,10 @@ def read_csv(
         records = reader.schema(ddl(as_text([*schema, RAW_RECORD]))).csv(paths)
         is_blank_line = is_blank(column(records.columns[0])) & is_blank(F.col(RAW_RECORD))
         text = records.where(~is_blank_line.eqNullSafe(True)).drop(RAW_RECORD)
-    else:
+    elif any(name in settings for name in _JUDGING_OPTIONS):
         text = reader.schema(ddl(as_text(schema))).csv(paths)
+    else:
+        text = _read_line_by_line(reader, paths, list(schema), settings)
 
     floats = {
         name: _float_text(column(name), settings["nanvalue"])
@@ -63,8 +72,8 @@ def parse_csv_lines(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     The result keeps the columns of ``lines`` and adds ``is_malformed``, which marks records with
     too few or too many fields.
     """
-    options = {**_TOLERANT, "columnNameOfCorruptRecord": RAW_RECORD}
-    fields = F.from_csv("line_text", ddl(as_text([*columns, RAW_RECORD])), options)
+    options = {"columnnameofcorruptrecord": RAW_RECORD}
+    fields = _parsed(F.col("line_text"), [*columns, RAW_RECORD], options)
     records = with_parsed(lines.where(~is_blank(F.col("line_text"))), "_fields", fields)
     return (
         records.select("*", "_fields.*")
@@ -73,6 +82,61 @@ def parse_csv_lines(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
+def split_fields(line: Column) -> Column:
+    """All fields of a comma-separated line, as written. See :func:`field_value`."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_field_pattern({})}),"), 1)
+
+
+def field_value(field: Column) -> Column:
+    """What one of :func:`split_fields` stands for, without its quotes. An empty one is null."""
+    unquoted = F.from_csv(field, "value string", {"maxColumns": "8"})["value"]
+    is_quoted = field.startswith('"')
+    return F.when(~field.isin("", '"'), F.when(is_quoted, unquoted).otherwise(field))
+
+
+def _read_line_by_line(
+    reader: Reader, paths: str | list[str], columns: list[str], settings: Mapping[str, str]
+) -> DataFrame:
+    """Have Spark's reader skip the headers and deliver whole lines, and split those separately.
+
+    The reader makes room for its most fields anew for every file, so that room has to stay small.
+    """
+    nowhere = "\uffff" + secrets.token_hex(8)
+    whole_lines = {"sep": nowhere, "quote": "", "nullValue": nowhere, "maxColumns": 1}
+    lines = reader.options(**whole_lines).schema("_line string").csv(paths)
+    # Folders named like column=value supply columns that are not in the files.
+    from_folders = [name for name in lines.columns if name != "_line"]
+    in_files = [name for name in columns if name not in from_folders]
+    fields = _parsed(F.col("_line"), in_files, settings)
+    return with_parsed(lines, "_fields", fields).select("_fields.*", *map(column, from_folders))
+
+
+def _parsed(line: Column, columns: list[str], settings: Mapping[str, str]) -> Column:
+    """The text ``columns`` of a line, which is first rid of what Spark's parser gets wrong."""
+    separator, quote, _ = _dialect(settings)
+    field = f"(?:{_field_pattern(settings)}{re.escape(separator)})"
+    declared = F.regexp_substr(line, F.lit(rf"\A{field}{{{len(columns)}}}+"))
+    mended = F.when(F.octet_length(line) >= _PARSER_FIELDS, declared)
+    if quote:
+        ends_open = line.endswith(quote) & line.rlike(rf"\A{field}*+{re.escape(quote)}\z")
+        mended = F.coalesce(mended, F.when(ends_open, F.concat(line, F.lit(quote))))
+    options = {**settings, "maxcolumns": str(_PARSER_FIELDS + len(columns))}
+    return F.from_csv(F.coalesce(mended, line), ddl(as_text(columns)), options)
+
+
+def _dialect(settings: Mapping[str, str]) -> tuple[str, str, str]:
+    separator = settings.get("sep", settings.get("delimiter", ","))
+    return separator.replace(r"\t", "\t"), settings.get("quote", '"'), settings.get("escape", "\\")
+
+
+def _field_pattern(settings: Mapping[str, str]) -> str:
+    """One field: a quoted part, which may run to the end, and anything up to the separator."""
+    separator, quote, escape = map(re.escape, _dialect(settings))
+    escaped = quote * 2 if escape in ("", quote) else f"{escape}.?"
+    quoted = f"(?:{quote}(?:[^{quote}{escape}]++|{escaped})*+)?+" if quote else ""
+    return f"(?s:{quoted}(?:(?!{separator}).)*+)"
+
+
 def _float_text(text: Column, nan_token: str) -> Column:
     """Keep numbers, and let only the dialect's own token stand for not-a-number."""
     return F.when(text == nan_token, "NaN").when(is_spelled(text, NUMBER), text)

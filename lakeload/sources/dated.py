@@ -72,10 +72,15 @@ def read_days(spark: SparkSession, source: Source, days: Iterable[date]) -> Data
 
 
 def read_day(spark: SparkSession, source: Source, day: date) -> DataFrame:
-    """One day's rows as delivered. A day without a folder gives no rows."""
+    """One day's rows as delivered.
+
+    A day without a folder gives no rows, under the declared columns or else the latest day's.
+    """
     rows = read_days(spark, source, [day])
     if rows is not None:
         return rows.drop(FOLDER_DAY)
+    if not source.schema and (others := available_days(spark, source.path)):
+        return read_day(spark, source, others[-1]).limit(0)
     return select_declared(spark.range(0), source.schema or {})
 
 

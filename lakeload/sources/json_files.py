@@ -6,6 +6,8 @@ accept an object followed by garbage, and spread a list over several rows or non
 sources are read as text and checked here.
 """
 
+import re
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +30,11 @@ _STRING = f'"{STRING_CONTENT}"'
 _FLOAT = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 # Numbers that a double spells in the same way, which spares most lines the exact search below.
 _PLAIN_FLOAT = r"-?[1-9]\d{0,6}+\.\d{0,7}[1-9](?![\deE])"
-# A list or an object, nested up to six deep.
-_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * 6 + "(?!)" + r")*+[\]}]" * 6
-_NO_FLOAT_MEMBER = rf'[^":]++|{_STRING}|:\s*+(?:{_CONTAINER}|(?!{_FLOAT}))'
-_UP_TO_FLOAT_MEMBER = rf"\G((?:{_NO_FLOAT_MEMBER})*+:\s*+)({_FLOAT})"
+_UP_TO_FLOAT_MEMBER = rf'\G((?:[^":]++|{_STRING}|:\s*+(?!{_FLOAT}))*+:\s*+)({_FLOAT})'
+# A bracket, or everything up to the next one that is not inside a string.
+_PIECE = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})++|.'
+# The characters of valid JSON that need an escape inside a string.
+_ESCAPES = {"\\": r"\\", '"': r"\"", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 # How a JSON value of each nested Spark type begins.
 _OPENERS = {"array": "[", "struct": "{", "map": "{"}
 
@@ -66,15 +69,15 @@ def read_json(
 def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Extract the keys in ``schema`` from each non-blank ``line_text``.
 
-    Scalar columns come back as text, for the caller to type: a number as it was written, and a list
-    or object as compact JSON. Nested columns come back as declared, or null where the value has
-    another shape. The result keeps the columns of ``lines`` and adds ``is_malformed``, which marks
-    lines that are not one whole object.
+    Scalar columns come back as text, for the caller to type: a number, list or object as it was
+    written. Nested columns come back as declared, or null where the value has another shape. The
+    result keeps the columns of ``lines`` and adds ``is_malformed``, which marks lines that are not
+    one whole object.
     """
     line, record = F.col("line_text"), F.col("_record")
-    records = with_whole_json(
-        lines.where(~is_blank(line)), "_record", _quote_floats(line), _text_struct(schema)
-    )
+    quoted = _with_members_quoted(line, schema, depth=1)
+    filled = lines.where(~is_blank(line))
+    records = with_whole_json(filled, "_record", line, _text_struct(schema), quoted)
     values = {name: record[name] for name in schema}
     if nested := _nested_columns(schema):
         records = with_parsed(records, "_nested", F.from_json(line, ddl(nested), _STRICT))
@@ -94,8 +97,9 @@ def parse_json_documents(files: DataFrame, schema: Schema) -> DataFrame:
     documents = with_whole_json(
         files.where(~is_blank(text)),
         "_objects",
-        _quote_floats(as_list),
+        as_list,
         f"array<{_text_struct(schema)}>",
+        _with_members_quoted(as_list, schema, depth=2),
     )
     values = {name: record[name] for name in schema}
     if nested := _nested_columns(schema):
@@ -110,23 +114,61 @@ def parse_json_documents(files: DataFrame, schema: Schema) -> DataFrame:
     return records.withColumns(values).drop("_objects", "_nested", "_position", "_record")
 
 
-def with_whole_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+def with_whole_json(
+    df: DataFrame, name: str, text: Column, data_type: str, respelled: Column | None = None
+) -> DataFrame:
     """Add ``text`` parsed as ``data_type``, or null unless all of it is one such JSON value.
 
+    Where ``respelled`` is not null it supplies the value, but ``text`` still has to be sound.
+
     The parser stops after the first value and ignores the rest. The text is therefore parsed as the
-    first of two list items: the second is reached only if nothing is missing or left over.
+    only item of a list in a map, before a key that it cannot know. Whatever it lacks or adds either
+    hides that key or changes a count.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    wrapper = F.from_json(wrapped, f"items array<{data_type}>, {RAW_RECORD} string", _STRICT)
-    items, fault = F.col(name)["items"], F.col(name)[RAW_RECORD]
-    is_whole = fault.isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    return with_parsed(df, name, wrapper).withColumn(name, F.when(is_whole, F.get(items, 0)))
+    last_key = secrets.token_hex(16)
+    stand_in = F.lit("") if respelled is None else F.coalesce(respelled, F.lit(""))
+    wrapped = F.concat(
+        F.lit('{"lists":{"text":['), text, F.lit(f'],"{last_key}":['), stand_in, F.lit("]}}")
+    )
+    layout = f"lists map<string, array<{data_type}>>, {RAW_RECORD} string"
+    lists, fault = F.col(name)["lists"], F.col(name)[RAW_RECORD]
+    given, replaced = lists["text"], lists[last_key]
+    is_whole = fault.isNull() & (F.size(lists) == 2) & (F.size(given) == 1) & replaced.isNotNull()
+    value = F.when(is_whole, F.coalesce(F.get(replaced, 0), F.get(given, 0)))
+    return with_parsed(df, name, F.from_json(wrapped, layout, _STRICT)).withColumn(name, value)
 
 
-def _quote_floats(text: Column) -> Column:
-    """Quote members with a fraction or exponent, which would else lose digits in a double."""
-    is_at_risk = text.rlike(rf":\s*+(?=[-\d])(?!{_PLAIN_FLOAT})(?:{_FLOAT})")
-    return F.when(is_at_risk, F.regexp_replace(text, _UP_TO_FLOAT_MEMBER, '$1"$2"')).otherwise(text)
+def _with_members_quoted(text: Column, schema: Schema, depth: int) -> Column:
+    """``text`` with the floats, lists and objects that lie ``depth`` deep turned into strings.
+
+    The parser would respell them, and lose digits in a double. This is null for the usual text, in
+    which no scalar column is at that risk.
+    """
+
+    def append(done: Column, piece: Column) -> Column:
+        after = done.level + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        escaped = piece
+        for plain, escape in _ESCAPES.items():
+            escaped = F.replace(escaped, F.lit(plain), F.lit(escape))
+        written = (
+            F.when((done.level > depth) & (after > depth), escaped)
+            .when(after > depth, F.concat(F.lit('"'), piece))
+            .when(done.level > depth, F.concat(piece, F.lit('"')))
+            .otherwise(F.regexp_replace(piece, _UP_TO_FLOAT_MEMBER, '$1"$2"'))
+        )
+        return progress(after, F.concat(done.text, written))
+
+    def progress(level: Column, written: Column) -> Column:
+        return F.struct(level.alias("level"), written.alias("text"))
+
+    scalars = [re.escape(name) for name in schema if not _opener(schema[name])]
+    # A key with an escape in it may spell any name.
+    keys = "|".join([*scalars, r'[^"\\]*+\\[^"]*+'])
+    is_at_risk = text.rlike(rf":\s*+(?=[-\d])(?!{_PLAIN_FLOAT})(?:{_FLOAT})") | (
+        text.rlike(r":\s*+[\[{]") & text.rlike(rf'"(?:{keys})"\s*+:\s*+[\[{{]')
+    )
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    return F.when(is_at_risk, F.aggregate(pieces, progress(F.lit(0), F.lit("")), append)["text"])
 
 
 def _text_struct(schema: Schema) -> str:

@@ -44,6 +44,12 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     content.repartitionById(shards, "shard").write.partitionBy("shard", "file_id").text(folder)
 
 
+def unpacked_file_id() -> Column:
+    """The ``file_id`` of a row from :func:`unpack_files`, without a partition for each file."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "file_id=", -1), "/", 1)
+    return folder.cast("bigint")
+
+
 def unpack_by_day(rows: DataFrame, day: Column, root: str) -> str:
     """Write ``rows`` as Parquet into year/month/day folders, and return their path template."""
     by_day = rows.withColumn("day_folder", day).hint("rebalance", "day_folder")

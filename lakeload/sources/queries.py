@@ -33,14 +33,12 @@ MULTILINE_DIALECT = {"multiLine": True, "quote": '"', "escape": "\\"}
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidy exports, read with no schema so that Spark names and types their columns.
 
-    Only the id, the name and the typed columns are returned. Inference takes zip codes for numbers
-    and drops their leading zeros, which is why loads declare their columns instead.
+    Inference takes zip codes for numbers and drops their leading zeros, which is why loads declare
+    their columns instead.
     """
     folder = Workspace(spark, "read_csv").folder("tidy")
     landing.unpack_csv(lines_of(Archive(spark, data_dir).exports("tidy")), folder, CUSTOMER)
-    columns = ("customer_id", "customer_name", "registration_date", "is_active", "amount")
-    inferred = read(spark, Source("tidy", "csv", folder))
-    return select_declared(inferred, {name: CUSTOMER[name] for name in columns})
+    return read(spark, Source("tidy", "csv", folder))
 
 
 def read_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +54,20 @@ def read_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports whose quoted fields span lines, read against the declared customer columns."""
-    folder = Workspace(spark, "read_csv_typed").folder("multiline")
-    landing.unpack_files(Archive(spark, data_dir).exports("multiline"), folder)
-    records = read(spark, Source("multiline", "csv", folder, CUSTOMER, MULTILINE_DIALECT))
-    return select_declared(records, {"file_id": "bigint", **CUSTOMER})
+    source = Source("multiline", "csv", "multiline", CUSTOMER, MULTILINE_DIALECT)
+    return _read_exports(spark, data_dir, source).select("file_id", *CUSTOMER)
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contact and loyalty details from the JSON feed, read with a schema that Spark infers."""
-    source = Archive(spark, data_dir).land_json(Workspace(spark, "read_json_lines").folder("json"))
+    """The JSON feed under the schema that Spark infers, broken lines in ``_corrupt_record``."""
+    workspace = Workspace(spark, "read_json_lines")
+    source = Archive(spark, data_dir).land_json(workspace.folder("json"))
     inferred = read(spark, replace(source, schema=None))
-    if dict(inferred.dtypes).get("loyalty", "").startswith("struct"):
-        inferred = inferred.select("*", "loyalty.*")
-    details = {"customer_name": "string", "email": "string", "tier": "string", "points": "bigint"}
-    return select_declared(inferred, details)
+    if set(inferred.columns) - {"_corrupt_record"}:
+        return inferred
+    # Spark refuses to return a result in which it has found no column at all.
+    lines = read(spark, source)
+    return lines.select(F.col("corrupt_record").alias("_corrupt_record"))
 
 
 def read_json_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +79,9 @@ def read_json_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers in the exports that are one JSON document each. A broken file gives one row."""
-    folder = Workspace(spark, "read_json_multiline").folder("pretty_json")
-    landing.unpack_files(Archive(spark, data_dir).exports("pretty_json"), folder)
-    records = read(spark, Source("pretty_json", "json", folder, CUSTOMER, {"multiLine": True}))
-    flagged = records.withColumn("is_broken", F.isnotnull("corrupt_record"))
-    return select_declared(flagged, {"file_id": "bigint", **CUSTOMER, "is_broken": "boolean"})
+    source = Source("pretty_json", "json", "pretty_json", CUSTOMER, {"multiLine": True})
+    is_broken = F.isnotnull("corrupt_record").alias("is_broken")
+    return _read_exports(spark, data_dir, source).select("file_id", *CUSTOMER, is_broken)
 
 
 def read_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +156,11 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of each drifting export, checked against the customer columns."""
     return validate_headers(Archive(spark, data_dir).exports("drift"), list(CUSTOMER))
+
+
+def _read_exports(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    """Land the exports of the folder that ``source`` names, and read each with its ``file_id``."""
+    landed = source.under(Workspace(spark, source.name).root)
+    landing.unpack_files(Archive(spark, data_dir).exports(source.path), landed.path)
+    records = read(spark, replace(landed, options={**source.options, "recursiveFileLookup": True}))
+    return records.withColumn("file_id", landing.unpacked_file_id())

@@ -7,7 +7,8 @@ import pytest
 
 from lakeload.registry import equivalent_sql, ready_made_queries
 from lakeload.schemas import CUSTOMER
-from lakeload.sources.archive import Archive
+from lakeload.sources.archive import Archive, csv_records, json_records
+from lakeload.sources.parsing import lines_of
 from tests.support import assert_matches_sql, bag, run_sql
 
 QUERIES = ready_made_queries()
@@ -51,6 +52,24 @@ def test_preview(spark, data_dir):
     assert shown <= bag(Archive(spark, data_dir).feed("order_feed"))
 
 
+def test_read_csv(spark, data_dir):
+    rows = QUERIES["read_csv"](spark, data_dir)
+    inferred = {"zip_code": "int", "registration_date": "date", "is_active": "boolean"}
+    assert rows.columns == list(CUSTOMER)
+    assert (inferred | {"amount": "double", "city": "string"}).items() <= dict(rows.dtypes).items()
+    lines = lines_of(Archive(spark, data_dir).exports("tidy"))
+    assert rows.count() == csv_records(lines).count()
+
+
+def test_read_json_lines(spark, data_dir):
+    rows = QUERIES["read_json_lines"](spark, data_dir)
+    nested = {"tags": "array<string>", "loyalty": "struct<points:bigint,tier:string>"}
+    assert set(rows.columns) == {*CUSTOMER, *nested, "_corrupt_record"}
+    assert nested.items() <= dict(rows.dtypes).items()
+    records = json_records(Archive(spark, data_dir).feed("json_feed"))
+    assert bag(rows.select("city")) == bag(records.select("city"))
+
+
 def test_run_metrics(spark, data_dir):
     stages = QUERIES["run_metrics"](spark, data_dir).collect()
     loads = run_sql(equivalent_sql(QUERIES["ingest_sources"]), data_dir).to_pylist()

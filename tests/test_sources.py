@@ -29,10 +29,15 @@ CSV_LINES = {
     "4,b,c,": ("4", "b", "c", True),
     '5,"left open, to the end': ("5", "left open, to the end", None, True),
     "6" + "," * 30_000: ("6", None, None, True),
+    '7,"a,b",c' + "," * 1_100_000: ("7", "a,b", "c", True),
+    '8,"': ("8", None, None, True),
+    '9,b,"ends with,"': ("9", "b", "ends with,", False),
 }
 
 JSON_VALUES = st.text('a:"\\ 1.5,}é\n') | st.floats(allow_nan=False, allow_infinity=False)
 
+DEEP = '{"a":1.50,"b":[' * 40 + "]}" * 40
+
 BROKEN_JSON = [
     '{"a": 1, "b":',
     '{"a": 1} and more',
@@ -40,6 +45,10 @@ BROKEN_JSON = [
     '{"a": 1}, {"a": 2}',
     '{"a": 1}]}',
     '{"a": 1}, null',
+    '{"a": 2},null]} junk',
+    '{"a": 2}]}} junk',
+    '{"a": 2}],"other":[',
+    '{"a": [1,, 2.50]}',
     '[{"a": 1}]',
     "[]",
     "null",
@@ -106,7 +115,9 @@ class TestJson:
             '{"a": ": 1.50, ", "b": "\\": 2.50", "A": 3}': (": 1.50, ", '": 2.50', None),
             '{"a": 1, "a": 2, "b": 1, "b": null, "c": ""}': ("2", None, ""),
             ' {"other": {"a": 1.5}} ': (None, None, None),
-            '{"a": {"x": [1.5, "y"], "z": 2.5}}': ('{"x":[1.5,"y"],"z":2.5}', None, None),
+            '{"a": {"x": [1.5, "y"], "z": 2.5}}': ('{"x": [1.5, "y"], "z": 2.5}', None, None),
+            '{"\\u0061": [1,\t2.50, 1e3, "]\\""]}': ('[1,\t2.50, 1e3, "]\\""]', None, None),
+            f'{{"a": {DEEP}, "other": {DEEP}, "b": 2.50}}': (DEEP, "2.50", None),
         }
         records = parse_json_lines(lines(spark, [*written, "", " \x0c"]), ABC)
         assert bag(records) == bag((line, *fields, False) for line, fields in written.items())
@@ -157,6 +168,7 @@ class TestJson:
             '[{"id": 1}, null]',
             "{}, {}",
             "[{}] x",
+            '[{"id": 1}],null]}',
             "3",
         ]
         folder = write_files(
@@ -226,6 +238,12 @@ class TestDatedFolders:
         assert (rows.dtypes, rows.count()) == ([("a", "int")], 0)
         assert "Skipping 2026-02-11" in caplog.text
 
+    def test_without_a_schema_a_missing_day_has_the_columns_of_another(self, spark, tmp_path):
+        root = write_files(tmp_path, {"2026/02/01/f": "a\n1\n"})
+        source = Source("s", "csv", landing.DAY_FOLDERS).under(root)
+        rows = dated.read_day(spark, source, date(2026, 2, 11))
+        assert (rows.dtypes, rows.count()) == ([("a", "int")], 0)
+
     def test_a_template_needs_all_three_placeholders(self, spark):
         with pytest.raises(ValueError, match="placeholders"):
             dated.available_days(spark, "orders/{year}/{month}")
@@ -251,6 +269,15 @@ class TestHeaders:
         )
         assert bag(headers.unmatched_names(files(spark, texts), "ab")) == bag([("x", 1)])
 
+    def test_a_quoted_comma_in_a_header_shifts_nothing(self, spark):
+        quoted = files(spark, ['a,"note, \\"free\\"",b\n1,"x,y",2\n'])
+        assert bag(headers.records_by_header(quoted, "ab")) == bag([(0, "1", "2")])
+
+    def test_a_wide_file_does_not_widen_the_others(self, spark):
+        wide = ",".join(map(str, range(30_000)))
+        fields = headers.fields_by_position(files(spark, ["a\n1", f"{wide}\n{wide}"]))
+        assert dict(fields.groupBy("file_id").count().collect()) == {0: 1, 1: 30_000}
+
     def test_fields_beyond_the_header_and_empty_ones_are_not_listed(self, spark, tmp_path):
         folder = write_files(tmp_path, {"narrow": "a\n1,2\n", "wide": "b,c\n,3\n"})
         fields = headers.fields_by_position(headers.read_whole_files(spark, folder))
