@@ -1,13 +1,15 @@
 """Finding customers who were entered twice, by name and address, when no contact links them.
 
-Two records are similar if they have the same house number and, once case, accents, punctuation and
-"last, first" order are evened out, their name and street differ by at most one slip: a letter
-added, dropped, replaced or swapped with its neighbour.
+Case, accents, punctuation, "last, first" order, usual abbreviations and flat numbers are evened out
+first. Two records then become candidates if their name and street differ by at most one slip (a
+letter added, dropped, replaced or swapped) and their house numbers are equal, or if name and street
+are equal and one has no number. A candidate is accepted if both its names and its streets are alike
+for their length, and the other numbers in its addresses do not contradict each other.
 
 Records are never compared pair by pair. Equal spellings are grouped, and near ones meet through
 their deletion neighbourhoods (Bocek, Hunt and Stiller, "Fast similarity search in large
-dictionaries", 2007). Each member of a group is paired with the group's first only, so the work and
-the result grow linearly even if one name is on a third of all records.
+dictionaries", 2007). A record is paired with only one member of a group, so the work and the result
+grow linearly even if one name is on a third of all records.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,92 +17,155 @@ from pyspark.sql import functions as F
 
 from lakeload.customers.identities import shared_contacts
 from lakeload.operators.ranking import greatest_per_key
-from lakeload.operators.skew import salted_lookup
 from lakeload.runtime.scratch import store
 
+MIN_SIMILARITY = 0.75
+
 # Accented Latin letters, and the plain letter that each is compared as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
-# Words that number a part of a building, and so do not name a street.
-_UNIT_WORDS = ("apartment", "apt", "door", "flat", "floor", "gate", "room", "suite", "unit")
-# Shorter names are one slip away from too many others, and must be spelled alike.
-_MIN_NAME_LENGTH = 4
-_MAX_EDITS = 2
+# Words that number a part of a site, and so do not name a street.
+_UNIT_WORDS = "apartment|apt|block|building|door|flat|floor|gate|room|suite|unit"
+# Usual abbreviations in street names, and the words that they stand for.
+_ABBREVIATIONS = {
+    "ave": "avenue",
+    "blvd": "boulevard",
+    "ct": "court",
+    "dr": "drive",
+    "ln": "lane",
+    "pl": "place",
+    "rd": "road",
+    "sq": "square",
+    "st": "street",
+}
 
 
 def similar_customers(records: DataFrame) -> DataFrame:
     """Pairs of a ``customer_id`` and the lesser id that it seems to be a ``duplicate_of``.
 
     Each pair shows the two names and addresses that matched, with similarities from 0 to 1. Pairs
-    that share an email or a phone are left to :mod:`lakeload.customers.identities`.
+    that share an email or a phone are left to :mod:`lakeload.customers.identities`. A record needs
+    an id, a name and an address, which may have any shape.
     """
-    profiles = store(_profiles(records))
-    firsts = profiles.groupBy("spelling").agg(F.min("record").alias("first"))
-    same = salted_lookup(profiles, firsts, "spelling").select("record", "first")
-    pairs = same.union(_one_slip_apart(firsts)).select(
-        F.greatest("record", "first").alias("new"), F.least("record", "first").alias("old")
+    records = store(records.select("customer_id", "customer_name", "address", "email", "phone"))
+    profiles, contacts = store(_profiles(records)), store(_contacts(records))
+    # Among that many members of a group, at least one shares no contact with a given customer.
+    needed = (contacts.agg(F.max(F.size("contacts"))).first()[0] or 1) + 1
+    place = F.row_number().over(Window.partitionBy("group").orderBy("customer_id"))
+    firsts = store(
+        profiles.withColumn("place", place)
+        .where(F.col("place") <= needed)
+        .groupBy("group")
+        .agg(F.first("spelling").alias("spelling"), F.sort_array(F.collect_list("record")))
+        .toDF("group", "spelling", "firsts")
     )
 
-    scored = pairs.where(F.col("new.customer_id") != F.col("old.customer_id")).select(
-        "new.customer_id",
-        F.col("old.customer_id").alias("duplicate_of"),
-        "new.customer_name",
-        F.col("old.customer_name").alias("other_name"),
-        "new.address",
-        F.col("old.address").alias("other_address"),
-        _edit_similarity(F.col("new.name"), F.col("old.name")).alias("name_similarity"),
-        _word_overlap(F.col("new.address"), F.col("old.address")).alias("address_similarity"),
+    def is_stranger(other: Column) -> Column:
+        known = F.coalesce("contacts", F.array("customer_id"))
+        is_due = (F.col("group") != F.col("hub")) | (other.customer_id < F.col("customer_id"))
+        return is_due & ~F.array_contains(known, other.customer_id)
+
+    partnered = (
+        profiles.drop("spelling")
+        .join(store(_alike(firsts)), "group")
+        .join(firsts.select(F.col("group").alias("hub"), "firsts"), "hub")
+        .join(contacts, "customer_id", "left")
+        .withColumn("partner", F.get(F.filter("firsts", is_stranger), 0))
+        .where(F.isnotnull("partner"))
     )
-    best = greatest_per_key(
-        scored, ["customer_id", "duplicate_of"], ["name_similarity", "address_similarity"]
+    new, old = F.greatest("record", "partner"), F.least("record", "partner")
+    scores = ["name_similarity", "address_similarity"]
+    pairs = partnered.select(
+        new.customer_id.alias("customer_id"),
+        old.customer_id.alias("duplicate_of"),
+        new.customer_name.alias("customer_name"),
+        old.customer_name.alias("other_name"),
+        new.address.alias("address"),
+        old.address.alias("other_address"),
+        *scores,
     )
-    linked = shared_contacts(records).select(F.explode("ids").alias("holder"), "ids")
-    is_shared = F.array_contains("ids", F.col("duplicate_of"))
-    return best.join(linked, (F.col("customer_id") == F.col("holder")) & is_shared, "left_anti")
+    return greatest_per_key(pairs, ["customer_id", "duplicate_of"], scores)
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """One ``record`` per customer and ``spelling`` of house number, name and street."""
-    parts = F.split(_folded(F.col("address")), r'[,;"\r\n]')
-    number = F.regexp_replace("part", r"\D+", "")
-    street = F.regexp_replace("part", r"\P{L}+", "")
+    """One ``record`` per customer and ``spelling`` of name, street and numbers.
+
+    Every part of an address with digits and letters may be the street. If none has both, the whole
+    address is.
+    """
+    plain = F.col("plain")
+    parts = F.split(plain, r'[,;"\r\n]')
+    numbered = F.filter(parts, lambda part: part.rlike(r"\d") & part.rlike(r"\p{L}"))
+    streets = F.when(F.size(numbered) > 0, numbered).otherwise(F.array(plain))
+    spelling = F.struct(
+        "name",
+        F.regexp_replace("part", r"\P{L}+", "").alias("street"),
+        F.regexp_replace("part", r"\D+", "").alias("number"),
+        F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\d+"), 0)).alias("numbers"),
+    )
     return (
         records.dropna(subset="customer_id")
+        .where(F.col("address").rlike(r"[\p{L}\d]"))
         .withColumn("name", _comparable_name(F.col("customer_name")))
-        .withColumn("part", F.explode(F.when(F.col("name") != "", parts)))
-        .where((number != "") & ~street.isin("", *_UNIT_WORDS))
-        .groupBy("customer_id", F.concat_ws("|", number, "name", street).alias("spelling"))
-        .agg(F.min(F.struct("customer_id", "name", "customer_name", "address")).alias("record"))
+        .where(F.col("name") != "")
+        .withColumn("plain", _comparable_address(F.col("address")))
+        .withColumn("part", F.explode(streets))
+        .groupBy("customer_id", spelling.alias("spelling"))
+        .agg(F.min(F.struct("customer_id", "customer_name", "address")).alias("record"))
+        .withColumn("group", F.unhex(F.md5(F.to_json("spelling"))))
     )
 
 
-def _one_slip_apart(firsts: DataFrame) -> DataFrame:
-    """Pairs of first records whose spellings are equal once each has dropped at most a letter.
-
-    A shortened spelling can only stem from as many spellings as there are ways to add one letter,
-    which bounds the window.
-    """
-    spelling = F.col("spelling")
-    places = F.sequence(F.instr(spelling, "|") + 1, F.length(spelling) + 1)
-    eligible = firsts.where(F.length("first.name") >= _MIN_NAME_LENGTH)
-    shortened = eligible.select(spelling, F.explode(places).alias("place")).select(
-        F.xxhash64(spelling).alias("member"),
-        F.xxhash64(F.overlay(spelling, F.lit(""), "place", 1)).alias("variant"),
-    )
-    links = (
-        shortened.select("member", F.min("member").over(Window.partitionBy("variant")).alias("hub"))
-        .where(F.col("member") != F.col("hub"))
-        .distinct()
+def _contacts(records: DataFrame) -> DataFrame:
+    """For each customer who shares a contact, the ids of all who hold one of theirs."""
+    holders = shared_contacts(records).select(F.explode("ids").alias("customer_id"), "ids")
+    known = F.array_distinct(F.flatten(F.collect_set("ids")))
+    return holders.groupBy("customer_id").agg(known.alias("contacts"))
+
+
+def _alike(groups: DataFrame) -> DataFrame:
+    """Each ``group`` with itself and with the ``hub`` of each of its keys that it is like."""
+    letters = F.concat_ws("|", "spelling.name", "spelling.street")
+    shortened = F.transform(_deletions(letters), lambda each: F.xxhash64("spelling.number", each))
+    keys = F.array_append(shortened, F.xxhash64(F.lit("any number"), letters))
+    filed = store(groups.select("group", F.explode(F.array_distinct(keys)).alias("key")))
+    hubs = filed.groupBy("key").agg(F.min("group").alias("hub"), F.count("*").alias("members"))
+    links = filed.join(store(hubs.where("members > 1")), "key").select("group", "hub")
+    ours, theirs = F.col("spelling"), F.col("other")
+    spellings = groups.select("group", "spelling")
+    is_contradicted = (F.size(F.array_except(ours.numbers, theirs.numbers)) > 0) & (
+        F.size(F.array_except(theirs.numbers, ours.numbers)) > 0
     )
-    known = firsts.select(F.xxhash64(spelling), spelling, "first")
     return (
-        links.join(known.toDF("member", "spelling", "record"), "member")
-        .join(known.toDF("hub", "hub_spelling", "first"), "hub")
-        .where(F.levenshtein("spelling", "hub_spelling", _MAX_EDITS) >= 0)
-        .select("record", "first")
+        links.union(groups.select("group", "group"))
+        .distinct()
+        .join(spellings, "group")
+        .join(spellings.toDF("hub", "other"), "hub")
+        .where(~is_contradicted)
+        .select(
+            "group",
+            "hub",
+            _similarity(ours["name"], theirs["name"]).alias("name_similarity"),
+            _similarity(ours.street, theirs.street).alias("address_similarity"),
+        )
+        .where(F.least("name_similarity", "address_similarity") >= MIN_SIMILARITY)
     )
 
 
+def _deletions(text: Column) -> Column:
+    """The text itself, and the text without each one of its characters."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+
+
+def _similarity(one: Column, other: Column) -> Column:
+    """One less the slips per character of the longer text."""
+    length = F.greatest(F.length(one), F.length(other))
+    is_one_slip = F.arrays_overlap(_deletions(one), _deletions(other))
+    slips = F.when(is_one_slip, 1).otherwise(F.levenshtein(one, other))
+    return F.when(one == other, 1.0).otherwise(1 - slips / length)
+
+
 def _folded(text: Column) -> Column:
     return F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), _ACCENTED, _UNACCENTED)
 
@@ -111,10 +176,12 @@ def _comparable_name(name: Column) -> Column:
     return F.regexp_replace(given_first, r'"[^"]*+"|\P{L}', "")
 
 
-def _edit_similarity(one: Column, other: Column) -> Column:
-    return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))
-
-
-def _word_overlap(one: Column, other: Column) -> Column:
-    words = [F.regexp_extract_all(_folded(text), F.lit(r"[\p{L}\d]+"), 0) for text in (one, other)]
-    return F.size(F.array_intersect(*words)) / F.size(F.array_union(*words))
+def _comparable_address(address: Column) -> Column:
+    """An address in full words, without units, and with a lone number joined to its street."""
+    folded = _folded(address)
+    plain = F.regexp_replace(folded, rf"\b(?:{_UNIT_WORDS})\b[ .#]*+\d\w*+", "")
+    plain = F.when(plain.rlike(r"[\p{L}\d]"), plain).otherwise(folded)
+    plain = F.regexp_replace(plain, r"\A(\s*+\d++\s*+),|,(?=\s*+\d++\p{L}?\s*+(?:,|\z))", "$1 ")
+    for short, word in _ABBREVIATIONS.items():
+        plain = F.regexp_replace(plain, rf"\b{short}\b", word)
+    return plain

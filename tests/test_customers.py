@@ -161,6 +161,49 @@ class TestMatching:
         rows = [(key, name, "3 Mill Way") for key, name in enumerate(["李 明", "李明", "李 月"])]
         assert self.pairs(customers, rows) == [(0, 1)]
 
+    @pytest.mark.parametrize("name", ["Mara Tolvik", "王小明"])
+    def test_addresses_of_any_shape(self, customers, name):
+        alike = [
+            ("12 Harbour Road", "12 Harbor Road"),
+            ("Calle Mayor, 12", "Calle Mayor 12"),
+            ("Rose Cottage, Mill Lane", "Rose Cottage, Mill Lane"),
+            ("9 Elm Street", "9 Elm St."),
+            ("4 Weir Close", "Weir Close"),
+            ("Flat 3", "flat 3"),
+        ]
+        unlike = [
+            ("5 North Road, Building 2", "880 Quay Street, Building 2"),
+            ("6 Oak Way, 10115 Berlin", "77 Birch Row, 10115 Berlin"),
+        ]
+        rows = [(key, name, address) for key, address in enumerate(sum(alike + unlike, ()))]
+        assert self.pairs(customers, rows) == [(2 * n, 2 * n + 1) for n in range(len(alike))]
+
+    def test_two_who_each_share_a_contact_with_a_third_are_still_a_pair(self, customers):
+        emails = [(11, "a@example.com"), (11, "b@example.com"), (12, "a@example.com")]
+        emails.append((13, "b@example.com"))
+        rows = [(key, "Ivo Brandel", "1 Quay Row", email) for key, email in emails]
+        assert self.pairs(customers, rows) == [(12, 13)]
+
+    def test_recall_and_precision_on_planted_duplicates(self, customers):
+        pick = random.Random(3)
+        words = ["".join(pick.choices("abdeiklmnorstu", k=6)).title() for _ in range(12)]
+
+        def slip(text):
+            place = pick.randrange(len(text) - 1)
+            return text[:place] + pick.choice(["", "x", text[place] * 2]) + text[place + 1 :]
+
+        people = {(*pick.choices(words, k=3), pick.randint(1, 60)) for _ in range(600)}
+        rows = []
+        for key, (given, family, street, number) in enumerate(sorted(people)):
+            again = [
+                (f"{slip(given)} {family}", f"{number} {street} Rd, Flat 2"),
+                (f"{family.upper()}, {given}", f"{slip(street)} Road, {number}"),
+            ]
+            rows.append((key, f"{given} {family}", f"{number} {street} Road"))
+            rows += [(1000 + key, *again[key % 2])] * (key < 200)
+        found, planted = set(self.pairs(customers, rows)), {(n, 1000 + n) for n in range(200)}
+        assert len(found & planted) >= 0.98 * max(len(found), len(planted))
+
     def test_a_shared_contact_excludes_a_pair_unless_it_is_a_placeholder(self, customers):
         linked = [(key, "Ivo Brandel", "1 Quay Row", "ivo@example.com") for key in (1, 2)]
         crowd = [(key, "Sena Orlund", "2 Quay Row", "none@example.com") for key in range(10, 40)]
