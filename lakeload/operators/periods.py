@@ -4,8 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lakeload.runtime.frames import shuffle_width
+from lakeload.runtime.scratch import store
+
+_SAMPLES_PER_SLICE = 100
 
 
 def validity_periods(
@@ -22,37 +26,57 @@ def validity_periods(
     ends the current period and starts none. A change that repeats the current state is ignored.
 
     A window per key would sort the whole log of a busy key in one task. Instead, the ordered log is
-    cut into ``slices`` of equal size that are resolved independently. Only a key's first and last
-    change in each slice depend on other slices, so only those are then brought together.
+    cut into ``slices`` of equal size that are resolved independently. Only the first and last
+    change in each slice of a key that is cut depend on other slices, and only those move again.
     """
     order = [time, *tiebreak]
-    ranges = [slices, key, *order] if slices else [key, *order]
-    sliced = (
-        changes.repartitionByRange(*ranges)
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(slices or shuffle_width(changes.sparkSession), "_slice")
-    )
+    slices = slices or shuffle_width(changes.sparkSession)
+    cuts = _cuts(changes.select(key, *order), slices)
+    sliced = changes.withColumn("_slice", _cuts_below(F.struct(key, *order), cuts, slices))
 
     in_slice = Window.partitionBy("_slice", key).orderBy(*order)
     is_first = F.row_number().over(in_slice) == 1
     repeats = state.eqNullSafe(F.lag(state).over(in_slice))
-    candidates = (
-        sliced.withColumns({"_is_first": is_first, "_repeats": repeats})
+    is_cut = F.array_contains(F.slice(cuts, F.greatest("_slice", F.lit(1)), 2)[key], F.col(key))
+    is_edge = F.coalesce(is_cut, F.lit(True)) & (F.col("_is_first") | F.isnull("valid_to"))
+    candidates = store(
+        sliced.repartitionById(slices, "_slice")
+        .withColumns({"_is_first": is_first, "_repeats": repeats})
         .where(F.col("_is_first") | ~F.col("_repeats"))
-        .withColumn("_next_in_slice", F.lead(time).over(in_slice))
+        .withColumn("valid_to", F.lead(time).over(in_slice))
+        .withColumn("_is_edge", is_edge)
     )
 
-    is_settled = ~F.col("_is_first") & F.isnotnull("_next_in_slice")
-    # Settled changes need no neighbours, and are scattered so that they do not crowd their key.
-    across = Window.partitionBy(key, "_scatter").orderBy(*order)
+    across = Window.partitionBy(key).orderBy(*order)
     continues = F.col("_is_first") & state.eqNullSafe(F.lag(state).over(across))
-    first_real_change = F.when(F.col("_continues"), F.col("_next_in_slice")).otherwise(F.col(time))
+    first_real_change = F.when(F.col("_continues"), F.col("valid_to")).otherwise(F.col(time))
     next_across = F.expr("lead(_first_real_change) IGNORE NULLS").over(across)
-    return (
-        candidates.withColumn("_scatter", F.when(is_settled, F.hash(*order)))
+    columns = [*changes.columns, "valid_to"]
+    edges = (
+        candidates.where("_is_edge")
         .withColumn("_continues", continues)
         .withColumn("_first_real_change", first_real_change)
-        .withColumn("valid_to", F.coalesce("_next_in_slice", next_across))
-        .where(~F.col("_continues") & state.isNotNull())
-        .select(*changes.columns, "valid_to")
+        .withColumn("valid_to", F.coalesce("valid_to", next_across))
+        .where(~F.col("_continues"))
     )
+    settled = candidates.where("NOT _is_edge")
+    return settled.select(columns).union(edges.select(columns)).where(state.isNotNull())
+
+
+def _cuts(places: DataFrame, slices: int) -> Column:
+    """A sorted array of fewer than ``slices`` rows that divide all ``places`` about evenly."""
+    drawn = places.orderBy(F.xxhash64(*places.columns)).limit(_SAMPLES_PER_SLICE * slices)
+    sample = drawn.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
+    chosen = [sample[len(sample) * cut // slices] for cut in range(1, slices) if sample]
+    rows = (F.struct(*map(F.lit, row)).cast(places.schema.toNullable()) for row in chosen)
+    return F.sort_array(F.array(*rows).cast(ArrayType(places.schema.toNullable())))
+
+
+def _cuts_below(place: Column, cuts: Column, slices: int) -> Column:
+    """How many of the ``cuts`` lie at or below ``place``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(slices.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

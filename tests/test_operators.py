@@ -110,7 +110,7 @@ class TestPeriods:
         log = spark.range(50_000).selectExpr("1 AS key", "0 AS time", "id")
         periods = validity_periods(log, "key", "time", ["id"], F.col("id"))
         assert periods.count() == 50_000
-        assert physical_plan(periods).count(") Exchange") == 3
+        assert physical_plan(periods).count(") Exchange") == 1
         assert largest_partition_share(periods) < 0.2
 
 
