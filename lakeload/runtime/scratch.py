@@ -17,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_MOVES = 16
 _UNIQUE_DIGITS = 12
 
+# Matches what :func:`unique_name` adds to a label.
+UNIQUE_GLOB = "_" + "[0-9a-f]" * _UNIQUE_DIGITS
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -69,7 +72,7 @@ class Scratch:
 
     def __exit__(self, kind: object, error: BaseException | None, traceback: object) -> None:
         if error is not None and self._is_irreplaceable:
-            error.add_note(f"The files that were not published yet remain in {self.folder}")
+            error.add_note(f"A copy of the rows remains in {self.folder}")
             return
         file_system, root = storage.locate(self._spark, self._root)
         file_system.delete(root, True)
@@ -78,9 +81,9 @@ class Scratch:
         """Compute ``df`` once. The result is readable until the block ends."""
         return store(df, self.folder)
 
-    def keep_on_failure(self) -> None:
-        """From now on the folder may hold the only copy of its rows, so an error leaves it."""
-        self._is_irreplaceable = True
+    def keep_on_failure(self, is_irreplaceable: bool = True) -> None:
+        """Say whether the folder may hold the only copy of its rows, so that an error leaves it."""
+        self._is_irreplaceable = is_irreplaceable
 
     def publish(self, destination: str, rename: Callable[[str], str] = str) -> None:
         """Hand what was written to :attr:`folder` over to the folder ``destination``.
@@ -102,4 +105,4 @@ class Scratch:
 
 def leftovers(spark: SparkSession, parent: str, label: str) -> list[str]:
     """The :class:`Scratch` folders with ``label`` that stopped runs have left under ``parent``."""
-    return storage.glob(spark, posixpath.join(parent, f"_{label}_" + "[0-9a-f]" * _UNIQUE_DIGITS))
+    return storage.glob(spark, posixpath.join(parent, f"_{label}{UNIQUE_GLOB}"))

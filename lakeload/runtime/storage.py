@@ -48,6 +48,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(marker)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(file_system.makeQualified(new).getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``, or 0 if it does not exist."""
+    file_system, root = locate(spark, folder)
+    return file_system.getContentSummary(root).getLength() if file_system.exists(root) else 0
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether a reader would find a file anywhere under ``folder``."""
     return bool(first_data_file(spark, folder))

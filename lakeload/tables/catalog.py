@@ -3,7 +3,9 @@
 import json
 import logging
 import posixpath
+from collections.abc import Mapping
 from dataclasses import replace
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -58,6 +60,8 @@ def declare_table(spark: SparkSession, table: Table, schema: Schema | StructType
     create_database(spark, table.database)
     columns = schema.toNullable().toDDL() if isinstance(schema, StructType) else ddl(schema)
     clauses = [f"({columns}) USING {identifier(table.format)}"]
+    if table.options:
+        clauses.append(_pairs_clause("OPTIONS", table.options))
     if table.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))})")
     if table.location:
@@ -65,7 +69,7 @@ def declare_table(spark: SparkSession, table: Table, schema: Schema | StructType
     if table.comment:
         clauses.append(f"COMMENT {literal(table.comment)}")
     if table.properties:
-        clauses.append(_properties_clause(table))
+        clauses.append(_pairs_clause("TBLPROPERTIES", table.properties))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table.qualified_name} {' '.join(clauses)}")
     recover_partitions(spark, table)
 
@@ -75,7 +79,8 @@ def annotate_table(spark: SparkSession, table: Table) -> None:
     if table.comment:
         spark.sql(f"COMMENT ON TABLE {table.qualified_name} IS {literal(table.comment)}")
     if table.properties:
-        spark.sql(f"ALTER TABLE {table.qualified_name} SET {_properties_clause(table)}")
+        properties = _pairs_clause("TBLPROPERTIES", table.properties)
+        spark.sql(f"ALTER TABLE {table.qualified_name} SET {properties}")
 
 
 def has_files(spark: SparkSession, table: Table) -> bool:
@@ -100,7 +105,8 @@ def attach_table(spark: SparkSession, table: Table, expected: StructType | None
     if expected and table.is_plain_files and table.format.lower() not in _SELF_DESCRIBING_FORMATS:
         schema = expected
     else:
-        stored = spark.read.load(table.location, table.format, mergeSchema=True).schema
+        reader = spark.read.options(mergeSchema=True, **table.options)
+        stored = reader.load(table.location, table.format).schema
         known = {each.name: each for each in expected or () if each.name in table.partition_by}
         schema = StructType([known.get(each.name, each) for each in stored])
     declare_table(spark, table, schema)
@@ -149,12 +155,16 @@ def as_registered(spark: SparkSession, table: Table) -> Table:
         raise ValueError(f"{table.qualified_name} is {details['provider']}, not {table.format}")
     if storage.exists(spark, posixpath.join(details["location"], "_spark_metadata")):
         raise ValueError(f"{table.qualified_name} shows only the files that its stream has written")
-    described = replace(
+    return _with_partitioning(with_notes(table, details), details.get("partition_columns", []))
+
+
+def with_notes(table: Table, details: Mapping[str, Any]) -> Table:
+    """``table`` with the comment and properties in its ``details``, unless it sets its own."""
+    return replace(
         table,
         comment=table.comment or details.get("comment"),
         properties={**details.get("table_properties", {}), **table.properties},
     )
-    return _with_partitioning(described, details.get("partition_columns", []))
 
 
 def table_location(spark: SparkSession, table: Table) -> str:
@@ -162,6 +172,12 @@ def table_location(spark: SparkSession, table: Table) -> str:
     return describe_table(spark, table)["location"]
 
 
+def lies_in_warehouse(spark: SparkSession, table: Table) -> bool:
+    """Whether the catalog has ``table`` in a folder under its database's warehouse."""
+    location = PurePosixPath(storage.qualify(spark, table_location(spark, table)))
+    return location.is_relative_to(storage.qualify(spark, table.database.warehouse))
+
+
 def table_metadata(spark: SparkSession, table: Table) -> DataFrame:
     """The catalog's description of ``table`` as ``section``, ``entry_name`` and ``entry_value``.
 
@@ -197,6 +213,6 @@ def _with_partitioning(table: Table, found: list[str]) -> Table:
     return replace(table, partition_by=found)
 
 
-def _properties_clause(table: Table) -> str:
-    pairs = (f"{literal(name)} = {literal(value)}" for name, value in table.properties.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
+def _pairs_clause(keyword: str, values: Mapping[str, str]) -> str:
+    pairs = (f"{literal(name)} = {literal(value)}" for name, value in values.items())
+    return f"{keyword} ({', '.join(pairs)})"

@@ -2,7 +2,6 @@
 
 import logging
 import math
-import posixpath
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.measures import row_count
 from lakeload.functions.quoting import column, identifier
-from lakeload.runtime import storage
 from lakeload.runtime.frames import local_frame
-from lakeload.runtime.scratch import Scratch, leftovers
 from lakeload.schemas import as_text, ddl
-from lakeload.tables import catalog
+from lakeload.tables import catalog, rewriting
 from lakeload.tables.definitions import Table
-from lakeload.tables.partitions import (
-    Partition,
-    in_partitions,
-    list_partitions,
-    partition_key,
-    replace_partitions,
-)
-from lakeload.tables.writer import load
+from lakeload.tables.partitions import Partition, in_partitions, list_partitions, partition_key
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +51,7 @@ def compact(spark: SparkSession, table: Table, file_bytes: int = TARGET_FILE_BYT
     table. After a stop at any point, running this again restores what is missing and finishes.
     Nothing else may write to the table until a run has finished.
     """
-    _recover(spark, table)
+    rewriting.recover(spark, table)
     catalog.attach_table(spark, table)
     table = catalog.as_registered(spark, table)
     sizes = partition_sizes(spark, table)
@@ -74,7 +64,8 @@ def compact(spark: SparkSession, table: Table, file_bytes: int = TARGET_FILE_BYT
     log.info("Compacting %d of %d partitions of %s", len(plan), len(before), table.qualified_name)
     if plan:
         _check_folder_names(spark, table)
-        _rewrite(spark, table, plan)
+        crowded = catalog.read_table(spark, table).where(in_partitions(each for each, _ in plan))
+        rewriting.rewrite(crowded, table, lambda rows: _one_task_per_file(rows, plan))
     return local_frame(spark, [row[:-1] for row in before], sizes.schema)
 
 
@@ -92,14 +83,6 @@ def _check_folder_names(spark: SparkSession, table: Table) -> None:
         raise ValueError(f"{table.qualified_name} has folders not named by Spark: {unusual.pop()}")
 
 
-def _rewrite(spark: SparkSession, table: Table, plan: FilePlan) -> None:
-    crowded = catalog.read_table(spark, table).where(in_partitions(each for each, _ in plan))
-    with Scratch(spark, *_safety_place(table)) as scratch:
-        safety_copy = scratch.store(crowded)
-        scratch.keep_on_failure()
-        _put_back(_one_task_per_file(safety_copy, plan), table)
-
-
 def _one_task_per_file(rows: DataFrame, plan: FilePlan) -> DataFrame:
     """Deal each partition's rows out to as many tasks of its own as ``plan`` gives it files."""
     partitions, file_counts = zip(*plan)
@@ -118,50 +101,3 @@ def _one_task_per_file(rows: DataFrame, plan: FilePlan) -> DataFrame:
         .repartitionById(sum(file_counts), task)
         .select(*map(identifier, rows.columns))
     )
-
-
-def _recover(spark: SparkSession, table: Table) -> None:
-    """Use, once, each safety copy that a stopped run left. Deleting it is up to the operator."""
-    for folder in leftovers(spark, *_safety_place(table)):
-        marker = posixpath.join(folder, "_RECOVERED")
-        if storage.holds_data(spark, folder) and not storage.exists(spark, marker):
-            _restore(spark.read.parquet(folder, recursiveFileLookup=True), table)
-            storage.touch(spark, marker)
-        log.warning("%s is left from a stopped compaction, and is no longer needed", folder)
-
-
-def _restore(safety_copy: DataFrame, table: Table) -> None:
-    """Put back the partitions that now have fewer rows than were secured."""
-    spark, remaining = safety_copy.sparkSession, {}
-    if catalog.attach_table(spark, table, safety_copy.schema):
-        table = catalog.as_registered(spark, table)
-        spark.catalog.refreshTable(table.qualified_name)
-        remaining = _rows_by_partition(catalog.read_table(spark, table), table)
-    damaged = [
-        dict(zip(table.partition_by, key))
-        for key, secured in _rows_by_partition(safety_copy, table).items()
-        if secured > remaining.get(key, 0)
-    ]
-    if damaged:
-        log.warning("Restoring %d partitions of %s", len(damaged), table.qualified_name)
-        _put_back(safety_copy.where(in_partitions(damaged)), table)
-
-
-def _rows_by_partition(rows: DataFrame, table: Table) -> dict[tuple, int]:
-    counts = rows.groupBy(*map(identifier, table.partition_by)).agg(row_count("_rows"))
-    keyed = counts.select(partition_key(table.partition_by), "_rows")
-    return {tuple(key): count for key, count in keyed.collect()}
-
-
-def _put_back(rows: DataFrame, table: Table) -> None:
-    if table.partition_by:
-        replace_partitions(rows, table, clustered=True)
-    else:
-        load(rows, table, "overwrite")
-
-
-def _safety_place(table: Table) -> tuple[str, str]:
-    """The parent folder and the label of the table's safety copies."""
-    location = table.location or table.database.table(table.name).location
-    parent, name = posixpath.split(location.rstrip("/"))
-    return parent or ".", f"compacting_{name}"

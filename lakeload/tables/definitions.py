@@ -12,6 +12,32 @@ from lakeload.functions.quoting import identifier
 # keeps track of its own partitions and replaces its content in its own transactions.
 FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
+# The tables that the library keeps beside a user's table end like this.
+COMMITS_SUFFIX = "_commits"
+EXPIRED_SUFFIX = "_commits_expired"
+PENDING_SUFFIX = "_pending"
+BOOKKEEPING_SUFFIXES = (COMMITS_SUFFIX, EXPIRED_SUFFIX, PENDING_SUFFIX)
+
+# What the text formats need to give back every value. By default they cut times to milliseconds,
+# and CSV trims text, confuses empty text with null and splits rows at line breaks.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+_LOSSLESS_OPTIONS = {
+    "json": _EXACT_TIMES,
+    "csv": {
+        **_EXACT_TIMES,
+        "multiLine": "true",
+        "lineSep": "\n",
+        "quoteAll": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "nullValue": "\N{SYMBOL FOR NULL}",
+    },
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -58,6 +84,17 @@ class Table:
         """The quoted name by which SQL finds the table."""
         return f"{identifier(self.database.name)}.{identifier(self.name)}"
 
+    @property
+    def folder(self) -> str:
+        """The ``location``, or where the catalog places a managed table."""
+        managed = posixpath.join(self.database.location, self.name.lower())
+        return (self.location or managed).rstrip("/")
+
+    @property
+    def options(self) -> Mapping[str, str]:
+        """The options with which the table's files are written and read."""
+        return _LOSSLESS_OPTIONS.get(self.format.lower(), {})
+
     @property
     def is_plain_files(self) -> bool:
         """Whether the format is one of :data:`FILE_FORMATS`."""

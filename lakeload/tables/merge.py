@@ -1,20 +1,30 @@
 """Merging batches into a stored table that holds the current row of each key."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.functions.quoting import column
+from lakeload.runtime import storage
+from lakeload.runtime.frames import local_frame
 from lakeload.runtime.scratch import Scratch
-from lakeload.tables import catalog
-from lakeload.tables.definitions import Table
+from lakeload.tables import catalog, rewriting
+from lakeload.tables.definitions import PENDING_SUFFIX, Table
 from lakeload.tables.partitions import (
+    Partition,
     in_partitions,
     observed_partitions,
+    partition_key,
     partition_values,
     replace_partitions,
+    truncate_table,
 )
-from lakeload.tables.writer import load
+from lakeload.tables.writer import arrange, load
+
+# Reduces rows to one per key, whatever their order and however often they repeat.
+Resolver = Callable[[DataFrame], DataFrame]
 
 KEY_BUCKET = "key_bucket"
 ROW_DIGEST = "row_digest"
@@ -38,47 +48,109 @@ def key_bucket(key: str) -> Column:
     return F.pmod(F.hash(F.shiftright(key, _NEIGHBOUR_BITS)), F.lit(_BUCKETS))
 
 
-def merge_into(
-    batch: DataFrame, table: Table, key: str, resolve: Callable[[DataFrame], DataFrame]
-) -> None:
+def merge_into(batch: DataFrame, table: Table, key: str, resolve: Resolver) -> None:
     """Merge ``batch`` into ``table``, whose partition columns must follow from ``key``.
 
-    ``resolve`` reduces rows to one per key. It is applied to the batch first, which removes any
-    skew before the table is touched, and then to the batch with the stored rows of the same keys.
-    If repeats and order mean nothing to it, neither do repeated or reordered batches.
-
-    Only the partitions that the batch has keys in are read and rewritten, and a merge that fails
-    leaves the previous rows readable.
+    The batch is resolved first, which removes any skew before the table is touched, and then with
+    the stored rows of its keys. Winners that are stored already are dropped, and only partitions
+    that still have a winner are rewritten, so a batch that is sent again rewrites nothing. A merge
+    that fails loses no row, and repeating it finishes the work.
     """
     spark = batch.sparkSession
+    rewriting.recover(spark, table)
     if not catalog.attach_table(spark, table, batch.schema):
         replace_partitions(resolve(batch), table)
         return
 
+    stored = catalog.read_table(spark, table)
     with Scratch(spark) as scratch:
-        seen = Observation()
-        incoming = scratch.store(resolve(batch).observe(seen, partition_values(table)))
-        touched = observed_partitions(seen)
+        incoming, touched = _store_with_partitions(resolve(batch), table, scratch)
         if not touched:
             return
-        stored = catalog.read_table(spark, table).where(in_partitions(touched))
-        keys = incoming.select(key)
-        contested = stored.join(keys, key, "left_semi").unionByName(incoming)
-        unchanged = stored.join(keys, key, "left_anti")
-        replace_partitions(unchanged.unionByName(resolve(contested)), table)
+        rivals = stored.where(in_partitions(touched)).join(incoming.select(key), key, "left_semi")
+        rivals = scratch.store(rivals)
+        winners = _unless_stored(resolve(rivals.unionByName(incoming)), rivals, key)
+        changes, changed = _store_with_partitions(winners, table, scratch)
+
+        def apply_changes(rows: DataFrame) -> DataFrame:
+            merged = rows.join(changes.select(key), key, "left_anti").unionByName(changes)
+            return arrange(merged, table, clustered=False)
+
+        if changed:
+            rewriting.rewrite(stored.where(in_partitions(changed)), table, apply_changes)
+
+
+def merge_lazily(
+    batch: DataFrame, table: Table, key: str, resolve: Resolver, fold_share: float = 0.2
+) -> None:
+    """Like :func:`merge_into`, for frequent batches whose keys are scattered over the table.
+
+    Resolved batches wait in the table ``<name>_pending``, where :func:`merged_rows` sees them at
+    once. They are folded in when they reach ``fold_share`` of the table's bytes, so over time the
+    bytes rewritten are a fixed multiple of those that arrive.
+    """
+    spark, pending = batch.sparkSession, _pending(table)
+    if not catalog.attach_table(spark, table, batch.schema):
+        merge_into(batch, table, key, resolve)
+        return
+    load(resolve(batch), pending, "append")
+    if storage.size(spark, pending.folder) >= fold_share * storage.size(spark, table.folder):
+        merge_into(catalog.read_table(spark, pending), table, key, resolve)
+        truncate_table(spark, pending)
+
 
+def merged_rows(spark: SparkSession, table: Table, key: str, resolve: Resolver) -> DataFrame:
+    """The current rows of ``table``, including what :func:`merge_lazily` has not folded in yet."""
+    stored = catalog.read_table(spark, table)
+    if not catalog.attach_table(spark, _pending(table), stored.schema):
+        return stored
+    spark.catalog.refreshTable(_pending(table).qualified_name)
+    waiting = catalog.read_table(spark, _pending(table))
+    contested = stored.join(waiting.select(key), key, "left_semi").unionByName(waiting)
+    return stored.join(waiting.select(key), key, "left_anti").unionByName(resolve(contested))
 
-def append_unseen(batch: DataFrame, table: Table) -> None:
+
+def append_unseen(batch: DataFrame, table: Table, narrow_by: str | None = None) -> None:
     """Append the distinct rows of ``batch`` that the partitioned ``table`` does not hold yet.
 
-    Rows are stored with a SHA-256 digest of their values. Only that column is read back, and only
-    from the partitions that the batch has rows for.
+    Rows are stored with a SHA-256 digest of their values. Digests are read back only from the
+    partitions that the batch has rows for, and within each only for the batch's range of the column
+    ``narrow_by``. A few late rows thus meet few stored ones.
     """
     spark = batch.sparkSession
     digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
     unseen = batch.withColumn(ROW_DIGEST, digest).dropDuplicates([ROW_DIGEST])
     if catalog.attach_table(spark, table, unseen.schema):
-        touched = [row.asDict() for row in batch.agg(partition_values(table)).first().partitions]
-        stored = catalog.read_table(spark, table).where(in_partitions(touched))
-        unseen = unseen.join(stored.select(ROW_DIGEST), ROW_DIGEST, "left_anti")
+        value = column(narrow_by) if narrow_by else F.lit(0)
+        partition = partition_key(table.partition_by)
+        spans = batch.groupBy(partition.alias("_partition")).agg(
+            F.min(value).alias("_least"), F.max(value).alias("_greatest")
+        )
+        touched = spans.collect()
+        nearby = (
+            catalog.read_table(spark, table)
+            .where(in_partitions(row["_partition"].asDict() for row in touched))
+            .join(local_frame(spark, touched, spans.schema), partition == F.col("_partition"))
+            .where(value.isNull() | value.between(F.col("_least"), F.col("_greatest")))
+        )
+        unseen = unseen.join(nearby.select(ROW_DIGEST), ROW_DIGEST, "left_anti")
     load(unseen, table, "append")
+
+
+def _store_with_partitions(
+    rows: DataFrame, table: Table, scratch: Scratch
+) -> tuple[DataFrame, list[Partition]]:
+    seen = Observation()
+    return scratch.store(rows.observe(seen, partition_values(table))), observed_partitions(seen)
+
+
+def _unless_stored(winners: DataFrame, rivals: DataFrame, key: str) -> DataFrame:
+    """The ``winners`` that are not already the one and only stored row of their key."""
+    row = F.struct(*map(column, winners.columns))
+    alone = rivals.groupBy(key).agg(F.when(F.count("*") == 1, F.first(row)).alias("_stored"))
+    compared = winners.join(alone, key, "left")
+    return compared.where(~row.eqNullSafe(F.col("_stored"))).drop("_stored")
+
+
+def _pending(table: Table) -> Table:
+    return replace(table.sibling(PENDING_SUFFIX), partition_by=())

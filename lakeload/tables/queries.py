@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.measures import row_count
-from lakeload.operators.cleaning import Rules, standardize
+from lakeload.operators.cleaning import Rules, select_declared, standardize
 from lakeload.runtime.frames import union_all
 from lakeload.runtime.threads import run_concurrently
 from lakeload.schemas import CUSTOMER
-from lakeload.sources.archive import FEEDS, RUN_DATE, Archive
+from lakeload.sources.archive import CUTOFF, FEEDS, RUN_DATE, Archive, split_at
 from lakeload.tables import catalog
 from lakeload.tables.compaction import partition_sizes
 from lakeload.tables.definitions import Table
+from lakeload.tables.migration import migrate
 from lakeload.tables.partitions import rows_loaded_on
 from lakeload.tables.writer import load, publish
 from lakeload.workspace import Workspace
@@ -40,6 +41,18 @@ def load_as_format(
     return union_all(run_concurrently(spark, *(partial(stored_as, name) for name in formats)))
 
 
+def migrate_table_schema(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The bulk deliveries, stored untyped up to ``cutoff``, then migrated and continued typed."""
+    early, late = split_at(Archive(spark, data_dir).feed("bulk_feed"), cutoff, "delivered_on")
+    table = Workspace(spark, "migrate").database.table("customers", partition_by=["delivered_on"])
+    declared = {**CUSTOMER, "source_system": "string", "delivered_on": "date"}
+    load(early, table)
+    migrate(spark, table, declared)
+    tagged = late.withColumn("source_system", F.lit("bulk"))
+    load(select_declared(tagged, declared), table, "append")
+    return catalog.read_table(spark, table)
+
+
 def load_managed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk feed under the default rules, loaded into a table whose files the catalog owns."""
     customers = Archive(spark, data_dir).feed("bulk_feed").select(*CUSTOMER)

@@ -4,7 +4,7 @@ Two things differ from a bare ``saveAsTable``, which deletes files at the table'
 catalog does not know the table, and empties a table before it starts to compute the new rows:
 
 * Files at an external table's location count as an existing table.
-* An overwrite keeps the old rows until the new ones are completely written.
+* An overwrite that fails at any step leaves the old rows; see :mod:`lakeload.tables.swap`.
 """
 
 import logging
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from lakeload.functions.measures import row_count
 from lakeload.functions.quoting import column
 from lakeload.runtime import storage
-from lakeload.runtime.frames import empty_frame
 from lakeload.runtime.scratch import Scratch
-from lakeload.tables import catalog
+from lakeload.tables import catalog, swap
 from lakeload.tables.definitions import Table
+from lakeload.tables.fidelity import refusing_changed_values
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,7 @@ def load(
     See :func:`arrange` for ``clustered``.
     """
     spark, mode = df.sparkSession, write_mode(mode)
+    swap.settle(spark, table)
     exists = catalog.table_exists(spark, table) or catalog.has_files(spark, table)
     if exists and mode == "error":
         raise TableExistsError(f"{table.qualified_name} already exists")
@@ -107,7 +108,7 @@ def arrange(df: DataFrame, table: Table, clustered: bool) -> DataFrame:
 
 def file_writer(df: DataFrame, table: Table) -> DataFrameWriter:
     """A writer of ``df`` in the format and partitioning of ``table``."""
-    writer = df.write.format(table.format)
+    writer = refusing_changed_values(df, table).write.format(table.format).options(**table.options)
     return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
 
@@ -130,20 +131,17 @@ def _overwrite(rows: DataFrame, table: Table) -> None:
         catalog.annotate_table(spark, table)
         return
 
-    location = storage.qualify(spark, table.location or catalog.table_location(spark, table))
+    location = storage.qualify(spark, table.folder)
     if PurePosixPath(storage.qualify(spark, table.database.location)).is_relative_to(location):
         raise ValueError(f"Overwriting {location} would erase the whole of {table.database.name}")
+    if catalog.table_exists(spark, table):
+        details = catalog.describe_table(spark, table)
+        table = catalog.with_notes(table, details)
+        if details["type"] == "MANAGED" and storage.qualify(spark, details["location"]) != location:
+            raise ValueError(f"{table.qualified_name} is managed at {details['location']}")
     with Scratch(spark, posixpath.dirname(location)) as scratch:
         file_writer(rows, table).save(scratch.folder)
-        scratch.keep_on_failure()
-        if table.location:
-            nothing = file_writer(empty_frame(spark, rows.schema), table)
-            nothing.mode("overwrite").save(table.location, partitionOverwriteMode="static")
-        catalog.drop_table(spark, table)
-        catalog.declare_table(spark, table, rows.schema)
-        scratch.publish(catalog.table_location(spark, table))
-    catalog.recover_partitions(spark, table)
-    spark.catalog.refreshTable(table.qualified_name)
+        swap.swap_in(spark, table, scratch.folder, rows.schema)
 
 
 def _table_writer(rows: DataFrame, table: Table) -> DataFrameWriter:

@@ -1,5 +1,7 @@
 """Write modes, partition maintenance, merges and compaction."""
 
+import re
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -11,10 +13,13 @@ from pyspark.sql import functions as F
 
 from lakeload import Table, load
 from lakeload.operators.ranking import greatest_per_key
+from lakeload.runtime import storage
 from lakeload.runtime.frames import local_frame
-from lakeload.tables import catalog, compaction, partitions
+from lakeload.tables import catalog, compaction, partitions, rewriting, swap
 from lakeload.tables.catalog import read_table
-from lakeload.tables.merge import append_unseen, merge_into
+from lakeload.tables.erasure import erase_keys
+from lakeload.tables.merge import append_unseen, merge_into, merge_lazily, merged_rows
+from lakeload.tables.migration import migrate
 from lakeload.tables.writer import WRITE_MODES, LoadResult, TableExistsError
 from tests.support import bag, failing, files_under, physical_plan, values
 
@@ -38,6 +43,22 @@ def batch(spark):
     return lambda *rows: local_frame(spark, rows, "id bigint, day date")
 
 
+@contextmanager
+def stopping_in_the_swap(monkeypatch, table, stop, lost_files=100):
+    """Lets the next rewrite delete files of the table, and then end with ``stop``."""
+    put_back = rewriting._put_back
+
+    def lose_files_and_stop(*_):
+        monkeypatch.setattr(rewriting, "_put_back", put_back)
+        for path in list(files_under(table.folder))[:lost_files]:
+            path.unlink()
+        raise stop("made up stop")
+
+    monkeypatch.setattr(rewriting, "_put_back", lose_files_and_stop)
+    with pytest.raises(stop, match="made up stop"):
+        yield
+
+
 class TestLoad:
     @pytest.mark.parametrize("mode", WRITE_MODES)
     def test_every_mode_creates_an_absent_table(self, spark, database, batch, mode):
@@ -60,12 +81,59 @@ class TestLoad:
         assert bag(read_table(spark, table)) == bag([(1, MONDAY)])
         assert [path.name for path in Path(table.database.location).iterdir()] == ["rows"]
 
-    def test_new_rows_survive_a_failure_after_the_old_are_gone(self, monkeypatch, table, batch):
+    @pytest.mark.parametrize("fatal", ["replacing_rows$", "/data .*/rows$", "replaced/", "declare"])
+    def test_a_failure_at_any_step_of_the_swap_keeps_the_old_rows(
+        self, spark, monkeypatch, table, batch, fatal
+    ):
+        load(batch((1, MONDAY)), table)
+        move, changed = storage.move, batch((2, TUESDAY)).withColumn("id", F.lit("new"))
+
+        def fail_or_move(spark, source, target):
+            assert not re.search(fatal, f"{source} {target}"), "made up"
+            move(spark, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises((AssertionError, ZeroDivisionError)):
+            patch.setattr(storage, "move", fail_or_move)
+            if fatal == "declare":
+                patch.setattr(catalog, "declare_table", lambda *_: 1 / 0)
+            load(changed, table)
+        assert bag(read_table(spark, table)) == bag([(1, MONDAY)])
+        load(changed, table)
+        assert bag(read_table(spark, table)) == bag([("new", TUESDAY)])
+
+    def test_rows_that_a_killed_swap_set_aside_come_back(self, spark, table, batch):
         load(batch((1, MONDAY)), table)
-        monkeypatch.setattr(catalog, "declare_table", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError, match="remain in"):
-            load(batch((2, MONDAY)), table)
-        assert any("_scratch" in str(path) for path in files_under(table.database.location))
+        Path(table.folder).rename(Path(table.folder).with_name("_replacing_rows"))
+        load(batch((2, MONDAY)), table, "append")
+        assert values(read_table(spark, table), "id") == [1, 2]
+
+    def test_an_overwrite_moves_folders_and_keeps_the_notes(self, spark, monkeypatch, database):
+        table, moves, move = database.table("rows"), [], storage.move
+        load(spark.range(1), replace(table, comment="Rows", properties={"feed": "x"}))
+        described = bag(catalog.table_metadata(spark, table))
+        monkeypatch.setattr(storage, "move", lambda *paths: moves.append(move(*paths)))
+        load(spark.range(20, numPartitions=20), table)
+        assert (len(moves), len(swap.retired_folders(spark, table))) == (3, 1)
+        assert bag(catalog.table_metadata(spark, table)) == described
+
+    @pytest.mark.parametrize("storage_format", ["parquet", "orc", "json", "csv"])
+    def test_every_format_gives_its_values_back(self, spark, database, storage_format):
+        moment = datetime(2026, 2, 2, 3, 4, 5, 678901)
+        texts = [" padded\t", "", None, "two\nlines", "a\r\nb\rc", "#", "NULL"]
+        texts += ['a "b", \\"c\\', '""']
+        rows = local_frame(spark, [(text, moment) for text in texts], "a string, b timestamp_ntz")
+        rows = rows.withColumn("c", F.col("b").cast("timestamp"))
+        for table in (database.table("rows"), database.managed_table("managed")):
+            for mode in ("overwrite", "append"):
+                load(rows, replace(table, format=storage_format), mode)
+            assert bag(read_table(spark, table)) == bag(rows.union(rows))
+
+    @pytest.mark.parametrize(
+        ("storage_format", "value"), [("orc", "array(struct(DATE '1582-10-10'))"), ("csv", "'␀'")]
+    )
+    def test_a_value_that_would_change_is_refused(self, spark, database, storage_format, value):
+        with pytest.raises(Exception, match="cannot store"):
+            load(spark.sql(f"SELECT {value} AS a"), database.table("rows", format=storage_format))
 
     def test_a_failed_first_load_does_not_block_its_retry(self, spark, table, batch):
         with pytest.raises(Exception, match="made up"):
@@ -293,6 +361,39 @@ class TestMerge:
             merge_into(versions((1, 2)), table, "id", lambda rows: next(steps)(rows))
         assert dict(read_table(spark, table).drop("part").collect()) == {1: 1, 2: 1}
 
+    @pytest.mark.parametrize("stop", [OSError, KeyboardInterrupt])
+    def test_a_stop_in_the_swap_loses_no_bucket(self, spark, monkeypatch, database, versions, stop):
+        table = database.table("rows", partition_by=["part"])
+        merge_into(versions((1, 1), (3, 1)), table, "id", self.newest)
+        with stopping_in_the_swap(monkeypatch, table, stop):
+            merge_into(versions((1, 2)), table, "id", self.newest)
+        if stop is OSError:
+            assert dict(read_table(spark, table).drop("part").collect()) == {1: 1, 3: 1}
+        merge_into(versions((1, 2)), table, "id", self.newest)
+        assert dict(read_table(spark, table).drop("part").collect()) == {1: 2, 3: 1}
+
+    def test_rows_that_change_nothing_rewrite_no_file(self, database, versions):
+        table = database.table("rows", partition_by=["part"])
+        merge_into(versions((1, 2), (2, 2)), table, "id", self.newest)
+        stored = files_under(table.location)
+        merge_into(versions((1, 2), (2, 1)), table, "id", self.newest)
+        assert files_under(table.location) == stored
+
+    def test_small_batches_wait_until_they_are_worth_a_rewrite(self, spark, database, versions):
+        table = database.table("rows", partition_by=["part"])
+        merge_lazily(versions(*((key, 1) for key in range(30_000))), table, "id", self.newest)
+        stored = files_under(table.location)
+
+        def changed(rows):
+            return dict(rows.where("version > 1").drop("part").collect()), rows.count()
+
+        merge_lazily(versions((1, 2), (29_998, 2), (5, 0)), table, "id", self.newest)
+        assert files_under(table.location) == stored
+        assert changed(merged_rows(spark, table, "id", self.newest)) == ({1: 2, 29_998: 2}, 30_000)
+        merge_lazily(versions((1, 3)), table, "id", self.newest, fold_share=0)
+        assert changed(read_table(spark, table)) == ({1: 3, 29_998: 2}, 30_000)
+        assert read_table(spark, table.sibling("_pending")).count() == 0
+
     def test_rows_are_unseen_if_they_differ_at_all(self, spark, database):
         noon = datetime(2026, 2, 2, 12)
         rows = [("a", None, noon, 1), (None, "a", noon, 1), ("a", "", noon, None)]
@@ -300,10 +401,40 @@ class TestMerge:
         table = database.table("rows", partition_by=["part"])
         for delivered in (rows * 2, [*rows, later], []):
             columns = "x string, y string, at timestamp_ntz, part int"
-            append_unseen(local_frame(spark, delivered, columns), table)
+            append_unseen(local_frame(spark, delivered, columns), table, narrow_by="x")
         assert bag(read_table(spark, table).drop("row_digest")) == bag([*rows, later])
 
 
+class TestErasure:
+    def test_keys_leave_every_file_and_other_partitions_stay(self, spark, daily, batch):
+        load(batch((1, MONDAY), (1, MONDAY), (None, MONDAY), (1, TUESDAY), (2, WEDNESDAY)), daily)
+        untouched = files_under(f"{daily.folder}/day={WEDNESDAY}")
+        keys = batch((1, None), (None, None)).select("id")
+        assert dict(erase_keys(keys, daily).collect()) == {MONDAY: 2, TUESDAY: 1, WEDNESDAY: 0}
+        files = spark.read.parquet(*map(str, files_under(daily.database.location)))
+        assert bag(files.select("id")) == bag([(None,), (2,)])
+        assert files_under(f"{daily.folder}/day={WEDNESDAY}") == untouched
+        assert set(values(erase_keys(keys, daily), "rows_erased")) == {0}
+
+    def test_a_retry_after_a_stop_loses_nobody_else(self, spark, monkeypatch, table, batch):
+        load(batch((1, MONDAY), (2, MONDAY)), table)
+        with stopping_in_the_swap(monkeypatch, table, KeyboardInterrupt):
+            erase_keys(spark.range(2), table)
+        erase_keys(spark.range(2), table)
+        assert values(read_table(spark, table), "id") == [2]
+
+
+def test_a_migration_happens_once_and_drops_no_column_unasked(spark, daily):
+    load(local_frame(spark, [(" 7", MONDAY), ("?", TUESDAY)], "id string, day date"), daily)
+    with pytest.raises(ValueError, match="drop"):
+        migrate(spark, daily, {"other": "int", "day": "date"})
+    declared = {"id": "BIGINT", "note": "string", "day": "date"}
+    assert migrate(spark, daily, declared) == [("id", "string", "bigint"), ("note", None, "string")]
+    assert bag(read_table(spark, daily)) == bag([(7, None, MONDAY), (None, None, TUESDAY)])
+    migrated = files_under(daily.folder)
+    assert migrate(spark, daily, declared) == [] and files_under(daily.folder) == migrated
+
+
 class TestCompaction:
     @pytest.fixture
     def rows(self, spark):
@@ -338,14 +469,7 @@ class TestCompaction:
         self, spark, monkeypatch, table, rows, lost_files
     ):
         load(rows, table, clustered=True)
-
-        def lose_files_and_stop(*_):
-            for path in list(files_under(f"{table.database.location}/rows"))[:lost_files]:
-                path.unlink()
-            raise RuntimeError("made up stop")
-
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-            patch.setattr(compaction, "_put_back", lose_files_and_stop)
+        with stopping_in_the_swap(monkeypatch, table, KeyboardInterrupt, lost_files):
             compaction.compact(spark, table)
         compaction.compact(spark, table)
         assert bag(read_table(spark, table)) == bag(rows)
@@ -354,7 +478,7 @@ class TestCompaction:
         partitions.truncate_table(spark, table)
         compaction.compact(spark, table)
         assert read_table(spark, table).count() == 0
-        assert len(list(Path(table.database.location).glob("_compacting_*"))) == 1
+        assert len(list(Path(table.database.location).glob("_rewriting_*"))) == 1
 
     def test_folders_that_a_rewrite_would_double_are_refused(self, spark, database, rows):
         table = database.table("rows")
