@@ -7,10 +7,12 @@ import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeload.history import inspection
+from lakeload.history.versioned import VersionedTable, is_versioned
 from lakeload.jobs import incremental, ingest, resumable, warehouse
 from lakeload.jobs.ingest import LoadError
 from lakeload.jobs.ledger import Ledger
@@ -21,7 +23,7 @@ from lakeload.registry import ready_made_queries
 from lakeload.schemas import CUSTOMER
 from lakeload.sources.dated import FOLDER_DAY, read_days
 from lakeload.streaming.loads import load_continuously
-from lakeload.streaming.runner import Schedule
+from lakeload.streaming.runner import DEFAULT_BATCH_BYTES, Schedule
 from lakeload.tables import catalog, compaction, partitions
 from lakeload.tables.definitions import Database, Table
 from lakeload.tables.writer import WRITE_MODES, TableExistsError
@@ -62,7 +64,7 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
 def _consolidate(spark: SparkSession, arguments: Namespace) -> object:
     """Load all customer sources of a plan into one table, tagged by source."""
     plan = _plan(arguments)
-    if plan.rules.stamp and not plan.partition_by:
+    if plan.rules.stamp and not (plan.partition_by or plan.versioned):
         plan = replace(plan, partition_by=[plan.rules.stamp])
     return ingest.consolidate(spark, plan, arguments.table, CUSTOMER)
 
@@ -81,7 +83,7 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
         spark,
         arguments.format,
         arguments.path,
-        Database(arguments.database, arguments.warehouse),
+        _database(arguments),
         arguments.table,
         arguments.mode or "overwrite",
         arguments.trim,
@@ -115,7 +117,7 @@ def _reload(spark: SparkSession, arguments: Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Load the files that have landed since the last run, or keep loading them as they land."""
-    schedule = Schedule(arguments.checkpoint, arguments.every)
+    schedule = Schedule(arguments.checkpoint, arguments.every, arguments.batch_bytes)
     load_continuously(spark, _plan(arguments), arguments.table, schedule)
 
 
@@ -142,7 +144,32 @@ def _describe(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _preview(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Show a few rows of a table."""
-    return catalog.read_table(spark, _existing_table(spark, arguments)).limit(ingest.PREVIEW_ROWS)
+    table = _existing_table(spark, arguments)
+    return _plan(arguments).content(spark, table.name).limit(ingest.PREVIEW_ROWS)
+
+
+def _tables(spark: SparkSession, arguments: Namespace) -> str:
+    """List the tables of a database, whether or not the catalog knows them."""
+    return "\n".join(
+        f"{table.name}\t{'versioned' if is_versioned(spark, table) else 'plain'}\t{table.folder}"
+        for table in inspection.stored_tables(spark, _database(arguments))
+    )
+
+
+def _history(spark: SparkSession, arguments: Namespace) -> None:
+    """Show every version of a table, with the rows that it wrote and removed."""
+    history = _versioned_table(spark, arguments).history()
+    history.orderBy("load_version").show(history.count(), truncate=False)
+
+
+def _snapshot(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Read a table as of a version or a moment, by default as it is now."""
+    if arguments.at and arguments.version is not None:
+        raise ValueError("Give either a version or a moment")
+    table = _versioned_table(spark, arguments)
+    moment, version = arguments.at, arguments.version
+    rows = table.snapshot_at_time(moment) if moment else table.snapshot(version)
+    return rows.write.parquet(arguments.output) if arguments.output else rows
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
@@ -152,7 +179,11 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
 
 def _truncate(spark: SparkSession, arguments: Namespace) -> None:
     """Remove all rows of a table, and keep its definition."""
-    partitions.truncate_table(spark, _existing_table(spark, arguments))
+    plan, table = _plan(arguments), _existing_table(spark, arguments)
+    if plan.versioned:
+        replace(plan, mode="overwrite").load(plan.content(spark, table.name).limit(0), table.name)
+    else:
+        partitions.truncate_table(spark, table)
 
 
 def _drop(spark: SparkSession, arguments: Namespace) -> None:
@@ -173,7 +204,23 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
 def _plan(arguments: Namespace) -> LoadPlan:
     overrides = {name: vars(arguments).get(name) for name in ("mode", "run_date")}
     given = {name: value for name, value in overrides.items() if value}
-    return replace(read_plan(arguments.plan), **given)
+    plan, placed = read_plan(arguments.plan), (each.partition("=") for each in arguments.location)
+    locations = {**plan.locations, **{name: folder for name, _, folder in placed}}
+    return replace(plan, locations=locations, **given)
+
+
+def _database(arguments: Namespace) -> Database:
+    return Database(arguments.database, arguments.warehouse)
+
+
+def _versioned_table(spark: SparkSession, arguments: Namespace) -> VersionedTable:
+    if arguments.folder:
+        table = Table(_database(arguments), arguments.table, arguments.folder)
+    else:
+        table = inspection.find_table(spark, _database(arguments), arguments.table)
+    if not is_versioned(spark, table):
+        raise LoadError(f"{table.qualified_name} keeps no versions")
+    return VersionedTable(spark, table)
 
 
 def _existing_table(spark: SparkSession, arguments: Namespace) -> Table:
@@ -212,6 +259,11 @@ def _parser() -> argparse.ArgumentParser:
         "--trim": {"default": "", "help": "the columns to trim, separated by commas"},
         "--checkpoint": {"required": True, "help": "the folder in which progress is kept"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+        "--batch-bytes": {"type": int, "default": DEFAULT_BATCH_BYTES, "help": "input per batch"},
+        "--location": {"action": "append", "default": [], "help": "a place, as in table=folder"},
+        "--folder": {"help": "where the table lies, if not under the warehouse"},
+        "--version": {"type": int, "help": "the version to read"},
+        "--at": {"type": datetime.fromisoformat, "help": "the moment to read, by default in UTC"},
         "--set": {"nargs": "+", "default": [], "help": "the query's settings, as in version=16"},
         "--versioned-format": {"default": "parquet", "help": "the format of the versioned table"},
         "--output": {"help": "a new folder to write the result to, instead of showing it"},
@@ -226,22 +278,25 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)
-        for option in option_names:
+        for option in (*option_names, "--location") if "plan" in option_names else option_names:
             subparser.add_argument(option, **options[option])
 
-    stamping = ("--mode", "--run-date")
+    stamping, database = ("--mode", "--run-date"), ("--database", "--warehouse")
     add("ingest", _ingest, "plan", *stamping)
     add("consolidate", _consolidate, "plan", "table", *stamping)
     add("measure", _measure, "plan", "table", *stamping)
-    add("load", _load, "format", "path", "table", "--database", "--warehouse", "--trim", *stamping)
+    add("load", _load, "format", "path", "table", *database, "--trim", *stamping)
     add("daily", _daily, "plan", "table", "day", "--through")
     add("backfill", _backfill, "plan", "table", "--through")
     add("reload", _reload, "plan", "table", "day")
-    add("stream", _stream, "plan", "table", "--checkpoint", "--every")
+    add("stream", _stream, "plan", "table", "--checkpoint", "--every", "--batch-bytes")
     add("setup", _setup, "plan", "--versioned-format")
     add("verify", _verify, "plan")
     add("describe", _describe, "plan", "table")
     add("preview", _preview, "plan", "table")
+    add("tables", _tables, *database)
+    add("history", _history, "table", *database, "--folder")
+    add("snapshot", _snapshot, "table", *database, "--folder", "--version", "--at", "--output")
     add("compact", _compact, "plan", "table")
     add("truncate", _truncate, "plan", "table")
     add("drop", _drop, "plan", "table")

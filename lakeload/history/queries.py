@@ -1,17 +1,27 @@
 """Ready-made history queries over the versioned customer table in the archive at ``data_dir``."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeload.functions.measures import row_count
-from lakeload.history import snapshots
+from lakeload.functions.measures import row_count, total_amount
+from lakeload.history import inspection, snapshots
 from lakeload.history.as_of import join_as_of
 from lakeload.history.replica import Replica
 from lakeload.history.versioned import VersionedTable, read_latest
-from lakeload.schemas import CUSTOMER
-from lakeload.sources.archive import Archive
+from lakeload.jobs.upserts import deleted_customers
+from lakeload.operators.cleaning import add_load_date, cast_columns
+from lakeload.runtime.frames import union_all
+from lakeload.runtime.scratch import store
+from lakeload.runtime.threads import run_concurrently
+from lakeload.schemas import CUSTOMER, MONEY
+from lakeload.sources.archive import Archive, landing_day
+from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
+from lakeload.tables.erasure import erase_keys
+from lakeload.tables.writer import load
 from lakeload.workspace import Workspace
 
 
@@ -85,6 +95,48 @@ def expire_versions(spark: SparkSession, data_dir: str, hours: int = 168) -> Dat
     return plan.join(remaining, "load_version", "left").fillna(0, "rows_after")
 
 
+def inspect_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a versioned and a plain table, found after the catalog forgot them."""
+    database = Workspace(spark, "inspect_warehouse").database
+    plain = Archive(spark, data_dir).feed("parquet_feed")
+    run_concurrently(
+        spark,
+        lambda: _working_copy(spark, data_dir, database.table("customer_versions")),
+        lambda: load(plain, database.table("customer_parquet")),
+    )
+    for name in catalog.list_tables(spark, database):
+        catalog.drop_table(spark, database.table(name))
+    summary = inspection.summarize_tables(spark, database, "customer_id")
+    return summary.withColumnRenamed("distinct_keys", "distinct_customers")
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the deleted customers from copies of all versions and orders; what each part lost."""
+    archive, database = Archive(spark, data_dir), Workspace(spark, "erase_customers").database
+    customers = database.table("customers", partition_by=["load_version"])
+    orders = database.table("orders", partition_by=["load_dt"])
+    typed = cast_columns(archive.feed("order_feed"), {"amount": MONEY})
+    deleted, *_ = run_concurrently(
+        spark,
+        lambda: store(deleted_customers(archive.feed("customer_updates"))),
+        lambda: _working_copy(spark, data_dir, customers),
+        lambda: load(add_load_date(typed, landing_day()), orders),
+    )
+
+    def erase(table: Table) -> DataFrame:
+        (part,), erased = table.partition_by, erase_keys(deleted, table)
+        left = catalog.read_table(spark, table).groupBy(part).agg(row_count(), total_amount())
+        return erased.join(left, part, "left").select(
+            F.lit(table.name).alias("table_name"),
+            F.col(part).cast("string").alias("partition_value"),
+            "rows_erased",
+            F.coalesce("row_count", F.lit(0)).alias("rows_left"),
+            "total_amount",
+        )
+
+    return union_all(run_concurrently(spark, partial(erase, customers), partial(erase, orders)))
+
+
 def _rows_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     archive = Archive(spark, data_dir)
     return archive.feed("customer_loads"), archive.feed("load_audit")

@@ -19,13 +19,12 @@ from lakeload.runtime import storage
 from lakeload.runtime.frames import local_frame
 from lakeload.schemas import COMMIT, Schema, ddl
 from lakeload.tables import catalog
-from lakeload.tables.definitions import Table
+from lakeload.tables.definitions import COMMITS_SUFFIX, EXPIRED_SUFFIX, Table
 from lakeload.tables.partitions import list_partitions, remove_partitions, replace_partition
 from lakeload.tables.writer import load, write_mode
 
 # A commit may carry the label of the batch that it loaded, by which a retry recognizes it.
 _LABELLED_COMMIT = {**COMMIT, "batch_label": "string"}
-_COMMITS_SUFFIX = "_commits"
 
 
 @dataclass(frozen=True)
@@ -43,14 +42,16 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, table: Table) -> None:
         self._spark = spark
         self._rows = replace(table, partition_by=("load_version",))
-        self._commits = replace(table.sibling(_COMMITS_SUFFIX), format="parquet", partition_by=())
-        self._expired = self._commits.sibling("_expired")
+        log = replace(table, format="parquet", partition_by=())
+        self._commits, self._expired = log.sibling(COMMITS_SUFFIX), log.sibling(EXPIRED_SUFFIX)
         catalog.attach_table(spark, self._rows, StructType.fromDDL("load_version bigint"))
 
     @property
     def rows(self) -> DataFrame:
         """Every stored row, committed or not."""
-        return catalog.read_table(self._spark, self._rows)
+        if catalog.table_exists(self._spark, self._rows):
+            return catalog.read_table(self._spark, self._rows)
+        return local_frame(self._spark, [], "load_version bigint")
 
     @property
     def commits(self) -> DataFrame:
@@ -152,6 +153,16 @@ class VersionedTable:
         return applied
 
 
+def is_versioned(spark: SparkSession, table: Table) -> bool:
+    """Whether ``table`` has a commit log, or the rows of a first version that never committed."""
+    commits = table.sibling(COMMITS_SUFFIX)
+    return (
+        catalog.table_exists(spark, commits)
+        or catalog.has_files(spark, commits)
+        or storage.exists(spark, posixpath.join(table.folder, "load_version=*"))
+    )
+
+
 def read_latest(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """The current content of the transaction-log table at ``path``, without using the catalog.
 
@@ -161,6 +172,6 @@ def read_latest(spark: SparkSession, path: str, schema: Schema | None = None) ->
     if storage.exists(spark, posixpath.join(path, "_delta_log")):
         return spark.read.format("delta").load(path)
     columns = ddl({**schema, "load_version": "bigint"}) if schema else None
-    commits = spark.read.schema(ddl(COMMIT)).parquet(path.rstrip("/") + _COMMITS_SUFFIX)
+    commits = spark.read.schema(ddl(COMMIT)).parquet(path.rstrip("/") + COMMITS_SUFFIX)
     rows = spark.read.load(path, "parquet", columns)
     return snapshots.snapshot(rows, commits).drop("load_version")

@@ -46,7 +46,7 @@ def daily_table(plan: LoadPlan, table_name: str) -> Table:
     """The plan's table, which must have exactly one partition per load date."""
     if list(plan.partition_by) != [plan.rules.stamp]:
         raise ValueError(f"Daily loads need a table partitioned by its stamp, {plan.rules.stamp}")
-    return plan.table(table_name)
+    return plan.plain_table(table_name)
 
 
 def stamp_days(raw: DataFrame, plan: LoadPlan) -> DataFrame:

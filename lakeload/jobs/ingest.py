@@ -1,6 +1,7 @@
 """Full loads: read each source, standardize it and write it to its table."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
@@ -19,13 +20,14 @@ from lakeload.schemas import Schema
 from lakeload.sources.source import Source, read_if_present
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Database
-from lakeload.tables.writer import LoadResult, load
+from lakeload.tables.writer import LoadResult
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
 _VERIFIED_FORMATS = ("csv", "json", "parquet")
+_STACK_FRAME = re.compile(r"\s+(at |\.\.\. \d+ more)")
 _REPORT_COLUMNS = (
     "source_system string, table_name string, status string, rows_read bigint, "
     "rows_transformed bigint, source_schema string, error_text string"
@@ -86,8 +88,7 @@ def load_source(spark: SparkSession, plan: LoadPlan, table_name: str) -> SourceR
     seen = Observation()
     # A user's step may read its input partly or repeatedly, which would falsify an observed count.
     counted = records if plan.steps else records.observe(seen, row_count())
-    table, clustered = plan.table(table_name), plan.keeps_partitions_together
-    result = load(plan.transform(counted), table, plan.mode, clustered=clustered)
+    result = plan.load(plan.transform(counted), table_name)
     if result.outcome == "skipped":
         return SourceReport(source.name, table_name, "skipped")
     rows_read = records.count() if plan.steps else seen.get["row_count"]
@@ -108,7 +109,7 @@ def audit_loads(
     audited = report_frame(spark, reports)
     tables = [plan.table(report.table_name) for report in reports]
     figures = [
-        catalog.read_table(spark, table).agg(F.lit(table.name).alias("table_name"), *measures)
+        plan.content(spark, table.name).agg(F.lit(table.name).alias("table_name"), *measures)
         for table in tables
         if catalog.table_exists(spark, table)
     ]
@@ -128,8 +129,7 @@ def consolidate(spark: SparkSession, plan: LoadPlan, table_name: str, schema: Sc
     present = [records for records in tagged if records is not None]
     if not present:
         return LoadResult("skipped")
-    table, clustered = plan.table(table_name), plan.keeps_partitions_together
-    return load(union_all(present), table, plan.mode, clustered=clustered)
+    return plan.load(union_all(present), table_name)
 
 
 def tagged_records(
@@ -193,6 +193,16 @@ def _load_or_report(spark: SparkSession, plan: LoadPlan, table_name: str) -> Sou
         return load_source(spark, plan, table_name)
     except Exception as error:
         log.debug("Traceback of the failed load", exc_info=True)
-        summary = " ".join(str(error).splitlines()[:2]) or type(error).__name__
+        summary = _messages(error)
         log.error("Loading %s failed: %s", name, summary)
         return SourceReport(name, table_name, "failed", error_text=summary)
+
+
+def _messages(error: BaseException | None) -> str:
+    """Every distinct message from ``error`` down to its root cause, without the stack frames."""
+    lines = []
+    while error is not None:
+        lines += (str(error) or type(error).__name__).splitlines() + getattr(error, "__notes__", [])
+        error = error.__cause__
+    messages = (line.strip() for line in lines if not _STACK_FRAME.match(line))
+    return " ".join(filter(None, dict.fromkeys(messages)))

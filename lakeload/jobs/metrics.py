@@ -1,16 +1,17 @@
 """A diagnostic run of a load plan that shows which stage is slow or unbalanced."""
 
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.measures import row_count
-from lakeload.functions.quoting import column
 from lakeload.plans.load_plan import LoadPlan
 from lakeload.runtime.frames import local_frame
+from lakeload.runtime.scratch import Scratch
 from lakeload.sources.source import read_if_present
-from lakeload.tables.compaction import data_files
+from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
 from lakeload.tables.writer import load
 
@@ -24,54 +25,55 @@ _COLUMNS = (
 def load_with_metrics(spark: SparkSession, plan: LoadPlan, metrics: Table) -> None:
     """Run ``plan``, and append a row to ``metrics`` for each stage of each present source.
 
-    Spark fuses reading, transforming and writing, so each stage is timed by running the load up to
-    it: a stage's ``duration_ms`` includes the stages before it. Sources run one at a time, so as
-    not to distort each other.
+    Spark would fuse reading, transforming and writing, so here each stage writes its result and the
+    next starts from that. A ``duration_ms`` is thus the stage's own, and a source is parsed once.
+    Sources run one at a time, so as not to distort each other.
 
-    For 'read' and 'transform', partitions are the non-empty tasks and sizes those of the values as
-    text. For 'load' they are the table's files. ``skew_ratio`` divides the rows of the largest
-    partition by the mean.
+    A stage's partitions are the files with rows that its tasks wrote in this run. ``skew_ratio``
+    divides the rows of the largest by the mean.
     """
-    entries = []
-    for name in plan.sources:
-        records = read_if_present(spark, plan.source(name))
-        if records is None:
-            continue
-        rows, table = plan.transform(records), plan.table(name)
-        stages = {"read": _measure_tasks(records), "transform": _measure_tasks(rows)}
-        started = time.perf_counter()
-        load(rows, table, plan.mode, clustered=plan.keeps_partitions_together)
-        stages["load"] = (_milliseconds_since(started), *_measure_files(spark, table))
-        entries += [
-            (plan.run_date, plan.sources[name].name, number, stage, *figures)
-            for number, (stage, figures) in enumerate(stages.items(), 1)
-        ]
+    entries = [
+        (plan.run_date, source.name, number, *figures)
+        for name, source in plan.sources.items()
+        for number, figures in enumerate(_measure_stages(spark, plan, name), 1)
+    ]
     load(local_frame(spark, entries, _COLUMNS).coalesce(1), metrics, "append")
 
 
-def _measure_tasks(df: DataFrame) -> tuple:
-    """Compute every value of ``df``; return the time that took and the balance of its tasks."""
-    as_text = F.concat_ws("", *(column(name).cast("string") for name in df.columns))
-    tasks = df.groupBy(F.spark_partition_id()).agg(
-        row_count(), F.sum(F.octet_length(as_text)).alias("size")
-    )
-    started = time.perf_counter()
-    balance = _balance(tasks)
-    return _milliseconds_since(started), *balance
+def _measure_stages(spark: SparkSession, plan: LoadPlan, table_name: str) -> Iterator[tuple]:
+    table, started = plan.table(table_name), time.perf_counter()
+    records = read_if_present(spark, plan.source(table_name))
+    if records is None:
+        return
+    with Scratch(spark) as scratch:
+        records = scratch.store(records)
+        yield "read", _milliseconds_since(started), *_balance(_files(records))
+
+        started = time.perf_counter()
+        rows = scratch.store(plan.transform(records))
+        yield "transform", _milliseconds_since(started), *_balance(_files(rows))
+
+        earlier = local_frame(spark, [], "file_path string")
+        if catalog.attach_table(spark, table, rows.schema):
+            earlier = scratch.store(_files(catalog.read_table(spark, table)))
+        started = time.perf_counter()
+        plan.load(rows, table_name)
+        duration, files = _milliseconds_since(started), _files(catalog.read_table(spark, table))
+        yield "load", duration, *_balance(files.join(earlier, "file_path", "left_anti"))
 
 
-def _measure_files(spark: SparkSession, table: Table) -> Row:
-    return _balance(data_files(spark, table).withColumnRenamed("file_size", "size"))
+def _files(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("_metadata.file_path", "_metadata.file_size").agg(row_count())
 
 
-def _balance(partitions: DataFrame) -> Row:
-    return partitions.agg(
+def _balance(files: DataFrame) -> Row:
+    return files.agg(
         row_count(),
         F.coalesce(F.sum("row_count"), F.lit(0)),
         F.min("row_count"),
         F.max("row_count"),
-        F.sum("size"),
-        F.max("size"),
+        F.sum("file_size"),
+        F.max("file_size"),
         F.max("row_count") / F.avg("row_count"),
     ).first()
 

@@ -11,6 +11,7 @@ from lakeload.functions.casts import any_bad, to_integer
 from lakeload.jobs.ingest import LoadError
 from lakeload.operators.cleaning import Rules, standardize
 from lakeload.runtime.frames import union_tagged
+from lakeload.runtime.scratch import Scratch
 from lakeload.runtime.threads import run_concurrently
 from lakeload.schemas import Schema
 from lakeload.tables.definitions import Table
@@ -43,22 +44,23 @@ def load_with_quarantine(
     loaded and the rejected records add up to those read.
     """
     records = union_tagged(sources, "source_system")
-    judged = records.withColumn("reason", rejection_reason(schema, key))
     read, loaded, rejected = Observation(), Observation(), Observation()
-    counts = _counts_by_source(sources)
-
-    sound = judged.observe(read, *counts).where(F.isnull("reason")).select(*schema, "source_system")
-    typed = standardize(sound, Rules(casts=schema), run_date).observe(loaded, *counts)
-    unsound = (
-        judged.where(F.isnotnull("reason"))
-        .select("source_system", "file_id", "line_no", "reason", "line_text")
-        .observe(rejected, *counts)
-    )
-    run_concurrently(
-        judged.sparkSession,
-        lambda: load(typed, table, "append"),
-        lambda: load(unsound, quarantine, "append"),
+    spark, counts = records.sparkSession, _counts_by_source(sources)
+    reasons = records.withColumn("reason", rejection_reason(schema, key)).withColumn(
+        "line_text", F.when(F.isnotnull("reason"), F.col("line_text"))
     )
+    with Scratch(spark) as scratch:
+        judged = scratch.store(reasons.observe(read, *counts))
+        sound = judged.where(F.isnull("reason")).select(*schema, "source_system")
+        typed = standardize(sound, Rules(casts=schema), run_date).observe(loaded, *counts)
+        unsound = (
+            judged.where(F.isnotnull("reason"))
+            .select("source_system", "file_id", "line_no", "reason", "line_text")
+            .observe(rejected, *counts)
+        )
+        run_concurrently(
+            spark, lambda: load(typed, table, "append"), lambda: load(unsound, quarantine, "append")
+        )
 
     for name in sources:
         total, good, bad = (observation.get[name] for observation in (read, loaded, rejected))

@@ -19,7 +19,7 @@ from lakeload.jobs.warehouse import CONSOLIDATED_TABLE, ORDER_TABLE, customer_pl
 from lakeload.operators.cleaning import Rules, add_load_date, cast_columns
 from lakeload.plans.load_plan import LoadPlan
 from lakeload.quality.loads import landed_counts, reconcile
-from lakeload.runtime.frames import union_tagged
+from lakeload.runtime.frames import union_all, union_tagged
 from lakeload.runtime.scratch import store
 from lakeload.runtime.threads import run_concurrently
 from lakeload.schemas import CUSTOMER, ORDER_TYPES
@@ -33,7 +33,7 @@ from lakeload.sources.archive import (
     split_at,
 )
 from lakeload.sources.dated import available_days
-from lakeload.tables.catalog import declare_table, read_table
+from lakeload.tables.catalog import declare_table, lies_in_warehouse, read_table
 from lakeload.tables.writer import load
 from lakeload.workspace import Workspace
 
@@ -81,6 +81,33 @@ def ingest_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_to_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the customer feeds twice, two of them into places of their own, and locate the rows."""
+    workspace = Workspace(spark, "ingest_to_locations")
+    sources = Archive(spark, data_dir).land_customers(workspace.folder("landing"))
+    plan = replace(
+        customer_plan(sources, workspace.database, RUN_DATE - timedelta(days=1)),
+        storage_root=workspace.root,
+        locations={
+            "customer_json": workspace.folder("shared", "customers"),
+            "customer_parquet": "curated/customers",
+        },
+    )
+    ingest.ingest(spark, plan, strict=True)
+    ingest.ingest(spark, replace(plan, mode="append", run_date=RUN_DATE), strict=True)
+    return union_all(
+        read_table(spark, table)
+        .agg(row_count(), total_amount(), F.count_distinct("load_dt").alias("load_days"))
+        .select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(lies_in_warehouse(spark, table)).alias("in_warehouse"),
+            spark.read.parquet(table.location).agg(row_count()).scalar().alias("rows_at_location"),
+            "*",
+        )
+        for table in map(plan.table, plan.sources)
+    )
+
+
 def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet customers, loaded through steps that mask their contact details."""
     plan = LoadPlan(

@@ -29,7 +29,7 @@ def append_sources_once(
     The table is partitioned by load date and ``source_system``. Returns the sources that this
     attempt loaded. A missing source stays pending.
     """
-    table = replace(plan.table(table_name), partition_by=(plan.rules.stamp, "source_system"))
+    table = replace(plan.plain_table(table_name), partition_by=(plan.rules.stamp, "source_system"))
     loaded = []
     for source in map(plan.source, plan.sources):
         unit = source_unit(plan.run_date, source.name)

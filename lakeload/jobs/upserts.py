@@ -14,7 +14,7 @@ from lakeload.runtime.threads import run_concurrently
 from lakeload.schemas import CUSTOMER, CUSTOMER_CHANGE
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Database, Table
-from lakeload.tables.merge import KEY_BUCKET, key_bucket, merge_into
+from lakeload.tables.merge import KEY_BUCKET, key_bucket, merge_into, merge_lazily, merged_rows
 from lakeload.tables.partitions import replace_partition
 from lakeload.tables.writer import load
 
@@ -34,23 +34,31 @@ def seed_customers(customers: DataFrame, table: Table) -> None:
     load(rows.withColumn(KEY_BUCKET, key_bucket("customer_id")), table, "error")
 
 
-def merge_customer_changes(changes: DataFrame, table: Table) -> None:
+def merge_customer_changes(changes: DataFrame, table: Table, lazily: bool = False) -> None:
     """Merge inserts, updates and deletes. Changes without a ``customer_id`` are ignored.
 
     A delete stays in the table as a marker, so that an older change that arrives late cannot
-    revive the customer.
+    revive the customer. Merging ``lazily`` suits small, frequent batches.
     """
     keyed = changes.dropna(subset="customer_id").withColumn(KEY_BUCKET, key_bucket("customer_id"))
-    merge_into(keyed, table, "customer_id", _deciding_changes)
+    merge = merge_lazily if lazily else merge_into
+    merge(keyed, table, "customer_id", _deciding_changes)
 
 
 def current_customers(spark: SparkSession, table: Table) -> DataFrame:
     """The customers that are not deleted, with the id and time of their deciding change."""
-    rows = catalog.read_table(spark, table)
+    rows = merged_rows(spark, table, "customer_id", _deciding_changes)
     alive = rows.where(~F.col("change_type").eqNullSafe("delete"))
     return alive.select(*CUSTOMER, "change_id", "changed_at")
 
 
+def deleted_customers(changes: DataFrame) -> DataFrame:
+    """The ``customer_id`` of each customer whose deciding change is a delete."""
+    keyed = changes.dropna(subset="customer_id")
+    deciding = _deciding_changes(keyed.select("customer_id", *CHANGE_PRECEDENCE, "change_type"))
+    return deciding.where(F.col("change_type") == "delete").select("customer_id")
+
+
 def merge_orders(orders: DataFrame, batch_label: str, table: Table, unkeyed: Table) -> None:
     """Merge a batch of typed order rows, which may be new, corrected or sent again.
 

@@ -1,15 +1,21 @@
 """The settings of one load run."""
 
+import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lakeload.functions.measures import row_count
+from lakeload.history.versioned import VersionedTable
 from lakeload.operators.cleaning import Rules, Step, apply_steps, standardize
+from lakeload.runtime import storage
 from lakeload.sources.source import Source
-from lakeload.tables.definitions import Database, Table
-from lakeload.tables.writer import write_mode
+from lakeload.tables import catalog
+from lakeload.tables.definitions import COMMITS_SUFFIX, Database, Table
+from lakeload.tables.writer import LoadResult, TableExistsError, load, write_mode
 
 
 @dataclass(frozen=True)
@@ -26,7 +32,9 @@ class LoadPlan:
         steps: The user's own transformations, applied in order after the standard one.
         partition_by: The partition columns of the tables.
         managed: Whether the catalog owns the tables' files.
-        storage_root: The folder under which relative source paths lie.
+        storage_root: The folder under which relative source paths and locations lie.
+        locations: The folders of those tables that do not lie under the warehouse, by their names.
+        versioned: Whether each load commits a new version and earlier ones stay readable.
     """
 
     sources: Mapping[str, Source]
@@ -39,9 +47,18 @@ class LoadPlan:
     partition_by: Sequence[str] = ()
     managed: bool = False
     storage_root: str | None = None
+    locations: Mapping[str, str] = field(default_factory=dict)
+    versioned: bool = False
 
     def __post_init__(self) -> None:
         write_mode(self.mode)
+        if self.versioned and self.partition_by:
+            raise ValueError("Versioned tables are partitioned by their version alone")
+        for name, location in self.locations.items():
+            folder = PurePosixPath(posixpath.normpath(storage.resolve(self.storage_root, location)))
+            paths = (posixpath.normpath(self.source(each).path) for each in self.sources)
+            if not location or any(PurePosixPath(path).is_relative_to(folder) for path in paths):
+                raise ValueError(f"The location {location!r} of {name} would hold a source")
 
     def source(self, table_name: str) -> Source:
         """The source of a table, with its path resolved."""
@@ -50,7 +67,42 @@ class LoadPlan:
     def table(self, name: str) -> Table:
         """The table called ``name``, in this plan's database, format and partitioning."""
         define = self.database.managed_table if self.managed else self.database.table
-        return define(name, format=self.storage_format, partition_by=self.partition_by)
+        table = define(name, format=self.storage_format, partition_by=self.partition_by)
+        if name in self.locations:
+            return replace(table, location=storage.resolve(self.storage_root, self.locations[name]))
+        return table
+
+    def plain_table(self, name: str) -> Table:
+        """Like :meth:`table`, for a job that writes past any commit log."""
+        if self.versioned:
+            raise ValueError(f"{name} is versioned, and takes only whole loads")
+        return self.table(name)
+
+    def load(self, rows: DataFrame, table_name: str) -> LoadResult:
+        """Write ``rows`` to a table in this plan's mode, as a new version if it keeps them."""
+        spark, table, mode = rows.sparkSession, self.table(table_name), write_mode(self.mode)
+        if not self.versioned:
+            if catalog.has_files(spark, table.sibling(COMMITS_SUFFIX)):
+                raise ValueError(f"{table.qualified_name} is versioned, but the plan is not")
+            return load(rows, table, mode, clustered=self.keeps_partitions_together)
+
+        target, written = self.versions(spark, table_name), Observation()
+        if mode in ("ignore", "error") and target.latest_version() is not None:
+            if mode == "error":
+                raise TableExistsError(f"{table.qualified_name} already exists")
+            return LoadResult("skipped")
+        target.load(rows.observe(written, row_count()), mode if mode == "append" else "overwrite")
+        return LoadResult("loaded", written.get["row_count"])
+
+    def versions(self, spark: SparkSession, table_name: str) -> VersionedTable:
+        """The history of one of a versioned plan's tables."""
+        return VersionedTable(spark, self.table(table_name))
+
+    def content(self, spark: SparkSession, table_name: str) -> DataFrame:
+        """The current rows of one of this plan's tables."""
+        if self.versioned:
+            return self.versions(spark, table_name).snapshot().drop("load_version")
+        return catalog.read_table(spark, self.table(table_name))
 
     def transform(self, records: DataFrame, load_date: date | Column | None = None) -> DataFrame:
         """Apply the rules, stamping ``load_date`` or else the run date, and then the steps."""

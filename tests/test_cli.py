@@ -94,6 +94,35 @@ def test_declared_tables_accept_appends_of_their_feeds(spark, archive, tmp_path)
     assert spark.table("customers.customer_consolidated").count() == archive.customers().count()
 
 
+def test_a_versioned_plan_keeps_its_earlier_runs(spark, archive, tmp_path, capsys):
+    plan, landing = EXAMPLES / "versioned_customers.toml", tmp_path / "landing" / "customers"
+    for email in ("first@example.com", "second@example.com"):
+        write_files(landing, {"csv/export.csv": f"id,name,email\n1,Made Up,{email}\n"})
+        assert run("ingest", plan) == 0
+    assert run("ingest", plan, "--mode", "error") == run("ingest", EXAMPLES / "customers.toml") == 1
+    for name in ("customer_csv", "customer_csv_commits"):
+        spark.sql(f"DROP TABLE customers.{name}")
+    capsys.readouterr()
+
+    database = ("--database", "customers", "--warehouse", tmp_path / "warehouse")
+    assert run("tables", *database) == 0
+    assert capsys.readouterr().out.split()[:-1] == ["customer_csv", "versioned"]
+    assert run("history", "customer_csv", *database) == 0
+    assert capsys.readouterr().out.count("overwrite") == 2
+    for choice, name in [(("--version", 0), "first"), (("--at", "2999-01-01"), "second")]:
+        assert run("snapshot", "customer_csv", *database, *choice, "--output", tmp_path / name) == 0
+        assert values(spark.read.parquet(str(tmp_path / name)), "email") == [f"{name}@example.com"]
+
+
+def test_a_table_may_have_a_location_of_its_own(spark, archive, tmp_path):
+    archive.land_customers(str(tmp_path / "landing" / "customers"))
+    ingest = ("ingest", EXAMPLES / "customers.toml", "--location")
+    assert run(*ingest, "customer_csv=customers") == 1
+    assert run(*ingest, "customer_csv=curated/csv") == 0
+    assert spark.read.parquet(str(tmp_path / "landing" / "curated" / "csv")).count() > 0
+    assert not (tmp_path / "warehouse" / "customers" / "customer_csv").exists()
+
+
 def test_daily_loads(spark, archive, tmp_path):
     plan = EXAMPLES / "daily_orders.toml"
     archive.land_orders(str(tmp_path / "landing" / "orders"))

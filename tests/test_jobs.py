@@ -14,6 +14,7 @@ from lakeload import LoadPlan, Rules, Source
 from lakeload.jobs import incremental, resumable, upserts, warehouse
 from lakeload.jobs.deliveries import account_for_deliveries, append_deliveries
 from lakeload.jobs.drift import append_by_header
+from lakeload.jobs.drift import append_by_header
 from lakeload.jobs.gate import load_through_gate
 from lakeload.jobs.ingest import LoadError, consolidate, ingest, ingest_and_verify
 from lakeload.jobs.ledger import Ledger
@@ -94,7 +95,7 @@ class TestIngest:
         }
         reports = ingest(spark, replace(plan, sources=sources))
         assert [each.status for each in reports] == ["skipped", "failed", "loaded"]
-        assert "a.json" in reports[1].error_text
+        assert "a.json" in reports[1].error_text and "not a Parquet file" in reports[1].error_text
         assert stored.items() <= files_under(plan.database.location).items()
         with pytest.raises(LoadError, match="corrupt"):
             ingest(spark, replace(plan, sources=sources), strict=True)
@@ -347,6 +348,21 @@ def test_metrics_follow_each_source_through_its_stages(spark, plan):
     )
 
 
+def test_metrics_of_an_append_cover_only_its_own_files(spark, plan):
+    metrics = plan.database.table("metrics")
+    ingest(spark, plan)
+    load_with_metrics(spark, replace(plan, mode="append"), metrics)
+    counts = bag(read_table(spark, metrics)["source_system", "row_count"])
+    assert set(counts.values()) == {3}
+
+
+def test_every_header_name_that_is_left_out_is_stored(spark, database):
+    names = [f"extra_{number:02}" for number in range(30)]
+    files = local_frame(spark, [(1, ",".join(["id", *names]))], "file_id long, file_text string")
+    append_by_header(files, database.table("rows"), {"id": "int"})
+    assert values(read_table(spark, database.table("rows_left_out")), "header_name") == names
+
+
 def test_deliveries_count_a_customer_as_new_only_once(spark, database):
     rows = [("007", "1", february(9)), (" 7", "x", february(2)), ("?", None, february(2))]
     bulk = local_frame(spark, rows, "customer_id string, amount string, delivered_on date")
