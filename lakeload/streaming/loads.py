@@ -26,15 +26,14 @@ from lakeload.tables.merge import append_unseen, merge_into
 # A row is late if it lands more than this after the sender changed it.
 LATE_AFTER = "INTERVAL 1 HOUR"
 
-_HOURLY_STATE_PARTITIONS = 8
-
 
 def load_continuously(
     spark: SparkSession, plan: LoadPlan, table_name: str, schedule: Schedule
 ) -> None:
     """Append each file of a plan's source once, stamped with the day on which it is picked up."""
-    rows = plan.transform(watch(spark, plan.source(table_name)), F.current_date())
-    append_to_table(rows, plan.table(table_name), schedule)
+    records = watch(spark, plan.source(table_name), schedule.batch_bytes)
+    rows = plan.transform(records, F.current_date())
+    append_to_table(rows, plan.plain_table(table_name), schedule)
 
 
 def consolidate_customers(
@@ -60,17 +59,16 @@ def drop_redelivered(orders: DataFrame, table: Table, schedule: Schedule) -> Non
     """Store each distinct order row once, whenever its copies land. Corrections all stay.
 
     The table itself remembers what was seen, so the stream holds no state that grows. Copies agree
-    in ``updated_at``, and a batch is therefore compared only with the weeks that it touches.
+    in ``updated_at``, and a batch is therefore compared only with its own days and order ids.
     """
-    week = F.trunc(F.col("updated_at").cast("date"), "week")
-    deliveries = orders.drop("landed_at").withColumn("updated_week", week)
-    weekly = replace(table, partition_by=["updated_week"])
-    apply_batches(deliveries, append_unseen, weekly, schedule)
+    deliveries = orders.drop("landed_at").withColumn("updated_on", F.col("updated_at").cast("date"))
+    daily = replace(table, partition_by=["updated_on"])
+    apply_batches(deliveries, partial(append_unseen, narrow_by="order_id"), daily, schedule)
 
 
 def upsert_customers(changes: DataFrame, table: Table, schedule: Schedule) -> None:
-    """Merge the streamed change log into the customer table, batch by batch."""
-    apply_batches(changes, merge_customer_changes, table, schedule)
+    """Merge the streamed change log into the customer table, without rewriting it every batch."""
+    apply_batches(changes, partial(merge_customer_changes, lazily=True), table, schedule)
 
 
 def track_hourly_metrics(orders: DataFrame, table: Table, schedule: Schedule) -> None:
@@ -78,7 +76,7 @@ def track_hourly_metrics(orders: DataFrame, table: Table, schedule: Schedule) ->
     month = F.trunc(F.col("hour_start").cast("date"), "month")
     hours = hourly_metrics(orders).withColumn("month", month)
     monthly = replace(table, partition_by=["month"])
-    apply_batches(hours, _merge_hours, monthly, schedule, _HOURLY_STATE_PARTITIONS)
+    apply_batches(hours, _merge_hours, monthly, schedule)
 
 
 def hourly_metrics(orders: DataFrame) -> DataFrame:

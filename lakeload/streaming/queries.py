@@ -45,7 +45,7 @@ class _Replay:
                 for rows, source in zip(wave, sources)
             )
             run_concurrently(spark, *deliveries)
-            yield [watch(spark, source) for source in sources]
+            yield [watch(spark, source, self.schedule.batch_bytes) for source in sources]
 
 
 def stream_consolidate_sources(
@@ -74,7 +74,7 @@ def stream_drop_redelivered(spark: SparkSession, data_dir: str, cutoff: date = C
     table = replay.database.table("order_deliveries")
     for (orders,) in replay.waves("order_feed"):
         loads.drop_redelivered(orders, table, replay.schedule)
-    return read_table(spark, table).drop(ROW_DIGEST, "updated_week")
+    return read_table(spark, table).drop(ROW_DIGEST, "updated_on")
 
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -10,8 +10,10 @@ from lakeload.runtime import storage
 from lakeload.sources.source import Source, read_paths
 from lakeload.tables import catalog
 from lakeload.tables.definitions import Table
+from lakeload.tables.fidelity import refusing_changed_values
+from lakeload.tables.writer import arrange
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 @dataclass(frozen=True)
@@ -22,19 +24,20 @@ class Schedule:
         checkpoint: A folder on shared storage. A stream restarted with the same one resumes.
         every: The interval between batches, such as '5 minutes', for a stream that runs until it is
             stopped. By default a stream loads what has landed and then ends.
+        batch_bytes: About how much input a batch takes, so that a backlog is loaded in steps.
     """
 
     checkpoint: str
     every: str | None = None
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
 
-def watch(spark: SparkSession, source: Source, batch_bytes: int | None = None) -> DataFrame:
+def watch(spark: SparkSession, source: Source, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The records of the files that land at ``source``, taken about ``batch_bytes`` at a time."""
     if not source.schema:
         raise ValueError(f"Source {source.name} must declare its schema to be read as a stream")
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     # By default Spark would ignore a file that is copied in with an old modification time.
-    reader = spark.readStream.options(maxFileAge="36500d", **limit)
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     return read_paths(reader, source, source.path)
 
 
@@ -42,11 +45,13 @@ def append_to_table(stream: DataFrame, table: Table, schedule: Schedule) -> None
     """Append ``stream`` to ``table`` exactly once. Nothing else may write to that table.
 
     Spark's file sink logs the files of each batch, so a batch that is replayed after a stop is
-    stored once and readers never see a partial one.
+    stored once and readers never see a partial one. Rows are grouped by partition first, so the
+    number of files follows the size of a batch and not the number of its inputs.
     """
     spark = stream.sparkSession
     catalog.create_database(spark, table.database)
-    writer = _writer(stream, schedule).format(table.format)
+    rows = arrange(refusing_changed_values(stream, table), table, clustered=False)
+    writer = _writer(rows, schedule).format(table.format).options(**table.options)
     if table.partition_by:
         writer.partitionBy(*table.partition_by)
     if table.location:
@@ -55,28 +60,15 @@ def append_to_table(stream: DataFrame, table: Table, schedule: Schedule) -> None
 
 
 def apply_batches(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, Table], None],
-    table: Table,
-    schedule: Schedule,
-    state_partitions: int | None = None,
+    stream: DataFrame, apply: Callable[[DataFrame, Table], None], table: Table, schedule: Schedule
 ) -> None:
     """Call ``apply`` with the new or updated rows of each batch, and ``table``.
 
-    A batch may be replayed after a stop, so applying it twice must change nothing. Every state
-    partition writes a file per batch, so a small state should name fewer ``state_partitions`` than
-    the session shuffles with.
+    A batch may be replayed after a stop, so applying it twice must change nothing.
     """
-    spark = stream.sparkSession
     writer = _writer(stream, schedule).outputMode("update")
-    session_width = spark.conf.get(_SHUFFLE_PARTITIONS)
-    # A stream takes a copy of the session's settings when it starts.
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or session_width)
-    try:
-        query = writer.foreachBatch(lambda batch, _: apply(batch, table)).start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, session_width)
-    _await(query, spark, table)
+    query = writer.foreachBatch(lambda batch, _: apply(batch, table)).start()
+    _await(query, stream.sparkSession, table)
 
 
 def _writer(stream: DataFrame, schedule: Schedule) -> DataStreamWriter:
