@@ -33,7 +33,11 @@ def compact_windows(
 
 
 def similarities(
-    ours: np.ndarray, our_starts: np.ndarray, theirs: np.ndarray, their_starts: np.ndarray, width: int
+    ours: np.ndarray,
+    our_starts: np.ndarray,
+    theirs: np.ndarray,
+    their_starts: np.ndarray,
+    width: int,
 ) -> np.ndarray:
     """The exact Jaccard similarity of the sets of ``width`` tokens from each pair of starts."""
 

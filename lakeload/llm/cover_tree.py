@@ -88,7 +88,8 @@ class CoverTree:
         levels.append(np.arange(len(ids) + 1))
         points, radii = points[order], []
         for offsets in levels:
-            away = np.linalg.norm(points - points[np.repeat(offsets[:-1], np.diff(offsets))], axis=1)
+            centres = np.repeat(offsets[:-1], np.diff(offsets))
+            away = np.linalg.norm(points - points[centres], axis=1)
             radii.append(np.maximum.reduceat(away, offsets[:-1]))
         return cls(ids[order], weights[order], vectors[order], levels, radii)
 
@@ -141,7 +142,8 @@ def linked_nodes(
                 yield level, a[is_linked], b[is_linked]
             a, b = (each[~is_linked & ~are_single] for each in (a, b))
             for start, end in pairwise(run_offsets(a)):
-                below = ours.children(level, a[start : start + 1]), theirs.children(level, b[start:end])
+                node, partners = a[start : start + 1], b[start:end]
+                below = ours.children(level, node), theirs.children(level, partners)
                 pending.append((level + 1, *below))
 
 

@@ -87,8 +87,10 @@ def embedding_groups(
     )
 
 
-def _traverse(distinct: DataFrame, threshold: float, block_rows: int, sample_rows: int) -> DataFrame:
-    """For each ``point`` and pair of blocks: the weight ``linked`` with it, and a linked ``label``."""
+def _traverse(
+    distinct: DataFrame, threshold: float, block_rows: int, sample_rows: int
+) -> DataFrame:
+    """Per ``point`` and pair of blocks: the weight ``linked`` with it, and a linked ``label``."""
     placed, cells = _place(distinct, threshold, block_rows, sample_rows)
 
     def plant(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
@@ -123,9 +125,11 @@ def _place(
         away = np.linalg.norm(points - centres[cell], axis=1)
         return pa.StructArray.from_arrays([cell, away], ["cell", "away"])
 
-    housed = distinct.withColumn("home", F.arrow_udf(nearest, "cell long, away double")("embedding"))
+    home = F.arrow_udf(nearest, "cell long, away double")("embedding")
+    housed = distinct.withColumn("home", home)
     sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-    for cell, size, radius in housed.groupBy("home.cell").agg(F.count("*"), F.max("home.away")).collect():
+    extents = housed.groupBy("home.cell").agg(F.count("*"), F.max("home.away"))
+    for cell, size, radius in extents.collect():
         sizes[cell], radii[cell] = size, radius
     blocks = offsets_of(-(-sizes // block_rows))
     first, stop = (F.lit(blocks)[F.col("home.cell") + step] for step in (0, 1))

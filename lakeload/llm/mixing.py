@@ -46,7 +46,8 @@ def plan_mix(sources: DataFrame, budget: float = 1.0, max_repeats: float = 3.0)
 
     words, weights = left_over(F.col("source_size") * budget, ceiling), left_over(weight, weight)
     plan = (
-        sources.select("source", "source_size", "weight", F.try_divide(words, weights).alias("unit"))
+        sources.select("source", "source_size", "weight")
+        .withColumn("unit", F.try_divide(words, weights))
         .withColumn("target", F.least(ceiling, weight * F.max("unit").over(everything)))
         .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     )

@@ -49,7 +49,8 @@ class InvertedFiles:
         self._size, self._length = prefixes.shape
         rows, positions = np.divmod(np.argsort(prefixes, axis=None, kind="stable"), self._length)
         bounds = offsets_of(np.bincount(prefixes.ravel(), minlength=pivots))[1:-1]
-        self._rows, self._positions = np.split(rows, bounds), np.split(positions.astype(float), bounds)
+        self._rows = np.split(rows, bounds)
+        self._positions = np.split(positions.astype(float), bounds)
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Each row's sum of position differences. An absent pivot stands just past the end."""
@@ -57,7 +58,8 @@ class InvertedFiles:
         # positions i and j replaces two absences by |i - j|, which saves 2 (length - max(i, j)).
         lists = [self._rows[pivot] for pivot in prefix]
         later = np.concatenate([self._positions[pivot] for pivot in prefix])
-        np.maximum(later, np.repeat(np.arange(len(lists), dtype=float), list(map(len, lists))), later)
+        own = np.repeat(np.arange(len(lists), dtype=float), [len(rows) for rows in lists])
+        np.maximum(later, own, out=later)
         saved = np.bincount(np.concatenate(lists), self._length - later, self._size)
         return self._length * (self._length + 1) - 2 * saved.astype(np.int64)
 
@@ -116,7 +118,8 @@ def nearest_neighbours(
 
 def _spread_pivots(candidates: DataFrame, search: Search) -> np.ndarray:
     """Sampled vectors, each the farthest from those before it, so that no cluster hogs them."""
-    drawn = candidates.orderBy(F.xxhash64("vec_id", "embedding")).limit(search.sample_rows).toArrow()
+    shuffled = candidates.orderBy(F.xxhash64("vec_id", "embedding"))
+    drawn = shuffled.limit(search.sample_rows).toArrow()
     if not len(drawn):
         return np.empty((0, 0), np.float32)
     points = unit(matrix(drawn["embedding"].combine_chunks())).astype(np.float32)

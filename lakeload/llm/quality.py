@@ -41,7 +41,7 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A network over :func:`.text_features`. Without one, every text with words scores ``prior``."""
+    """A network over :func:`.text_features`. Without one, any text with words scores ``prior``."""
 
     prior: float
     weights: Weights | None = None
@@ -99,7 +99,8 @@ def best_bin_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     )
     is_reached = above_positive > 0
     above_positive, above_unlabelled = above_positive[is_reached], above_unlabelled[is_reached]
-    slack = sum(np.sqrt(np.log(4 / _BIN_RISK) / (2 * each.sum())) for each in (positives, unlabelled))
+    sizes = np.array([positives.sum(), unlabelled.sum()])
+    slack = np.sqrt(np.log(4 / _BIN_RISK) / (2 * sizes)).sum()
     best = np.argmin((above_unlabelled + slack) / above_positive)
     return float(np.clip(above_unlabelled[best] / above_positive[best], *_PRIOR_RANGE))
 

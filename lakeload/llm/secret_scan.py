@@ -32,7 +32,8 @@ class Kind:
 KINDS = (
     Kind(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         certain=True,
         group=2,
         min_length=8,
@@ -129,8 +130,9 @@ def _masked(secrets: Column, mask: str) -> Column:
 def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
     candidates = materialize(_candidates(docs, ownership))
     earlier = Window.partitionBy("row", "kind_no").orderBy("place")
+    end = F.sum(F.col("gap") + F.col("length")).over(earlier).cast("int")
     located = (
-        candidates.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(earlier).cast("int"))
+        candidates.withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
         .where("is_long_enough")
     )

@@ -40,11 +40,12 @@ def text_features(texts: pa.Array) -> np.ndarray:
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
     kinds = [(lengths >= least) & (lengths <= most) for least, most in _WORD_LENGTHS]
     for shape in _WORD_SHAPES:
-        kinds.append(pc.match_substring_regex(words.vocabulary, shape).to_numpy(zero_copy_only=False))
+        kinds.append(np.asarray(pc.match_substring_regex(words.vocabulary, shape)))
     totals = [np.add.reduceat(kind[codes], starts, dtype=np.int64) for kind in kinds]
 
     for distance in (1, 2):
-        repeats = (codes[distance:] == codes[:-distance]) & (text_of[distance:] == text_of[:-distance])
+        in_one_text = text_of[distance:] == text_of[:-distance]
+        repeats = (codes[distance:] == codes[:-distance]) & in_one_text
         totals.append(np.bincount(text_of[distance:][repeats], minlength=len(counts)))
 
     runs = run_offsets(np.sort(text_of * len(lengths) + codes))

@@ -13,13 +13,14 @@ and the one surviving path is the BPE segmentation.
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 from lakeload.llm.piece_model import PieceModel
 
 _UNKNOWN_PENALTY = 10.0
 _MAX_REMEMBERED_PAIRS = 400_000
 
-# A moment while a piece is merged from its characters: first symbol, last symbol, next merge's score.
+# A moment in merging a piece from its characters: first symbol, last symbol, next merge's score.
 _Moment = tuple[str, str, float]
 
 
@@ -64,9 +65,9 @@ class Segmenter:
             previous = word
 
     def _move(self, text: str) -> tuple[str, list[str]]:
-        """The longest end of ``text`` that starts a piece, and the pieces that end it, longest first.
+        """The longest end of ``text`` that starts a piece, and the pieces that end it.
 
-        The last character always counts as a piece, if only an unknown one.
+        They come longest first, and the last character always counts, if only as an unknown piece.
         """
         ends = [text[start:] for start in range(len(text))]
         state = next((end for end in ends if end in self._prefixes), "")
@@ -125,7 +126,7 @@ class Segmenter:
         """Merge the characters of ``piece``: the best pair first, and of equals the leftmost."""
         symbols, scores, moments = list(piece), self._model.scores, []
         while True:
-            offers = [scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:], strict=False)]
+            offers = [scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
             best = max(offers, default=-math.inf)
             moments.append((symbols[0], symbols[-1], best))
             if best == -math.inf:

@@ -67,7 +67,8 @@ class WordVectors:
         is_kept = holders.sum(axis=0) >= _MIN_DOCUMENTS
         surely = _lower_bound(holders[1, is_kept], holders[:, is_kept].sum(axis=0))
         table = random.normal(0, 0.01, (width, is_kept.sum() + 1)).astype(np.float32)
-        table[0, :-1] = _EVIDENCE_SCALE * np.maximum(surely - labels.mean(), 0) / (1 - labels.mean())
+        evidence = np.maximum(surely - labels.mean(), 0) / (1 - labels.mean())
+        table[0, :-1] = _EVIDENCE_SCALE * evidence
         table[:, -1] = 0
         return cls(keys[is_kept], table)
 

@@ -15,7 +15,8 @@ UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"
 def clustered(count, dimensions, seed=0):
     random = np.random.default_rng(seed)
     centres = random.normal(size=(9, dimensions))[random.integers(0, 9, count)]
-    return centres + random.normal(size=centres.shape) * random.choice([0, 0.02, 0.3, 2], (count, 1))
+    noise = random.normal(size=centres.shape)
+    return centres + noise * random.choice([0, 0.02, 0.3, 2], (count, 1))
 
 
 def tree_of(vectors):
@@ -46,7 +47,7 @@ def test_groups_match_all_pairs(spark, dimensions, threshold):
 
 
 def test_odd_vectors_in_groups(spark):
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1e300, 2e300]), (3, [-1.0, 0.0]), (None, [1.0, 2.0])]
+    rows = [(key, [1.0, 2.0]) for key in (1, 1, None)] + [(2, [1e300, 2e300]), (3, [-1.0, 0.0])]
     vectors = embeddings(spark, rows + list(enumerate(UNUSABLE * 2, start=10)))
     groups = embedding_groups(with_clashing_columns(vectors, "digest", "n_links", "weight"))
     linked = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
@@ -67,7 +68,7 @@ def test_recall_is_above_nine_tenths_and_scores_are_exact(spark, crowd):
     table = embeddings(spark, enumerate(vectors))
     found = nearest_neighbours(table.where("vec_id % 50 = 0"), table, 5, Search(shard_rows=3000))
     found, cosines = found.collect(), cosine_matrix(vectors) - 3 * np.eye(6000)
-    best = {(query, other) for query in range(0, 6000, 50) for other in cosines[query].argsort()[-5:]}
+    best = {(row, other) for row in range(0, 6000, 50) for other in cosines[row].argsort()[-5:]}
     assert len(found) == len(best)
     assert len(best & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(best)
     assert all(abs(row.score - cosines[row.query_id, row.vec_id]) < 1e-14 for row in found)
@@ -83,4 +84,5 @@ def test_odd_vectors_in_a_search(spark):
 
 def test_no_rows(spark):
     nothing = embeddings(spark, [])
-    assert embedding_groups(nothing).collect() == nearest_neighbours(nothing, nothing).collect() == []
+    assert embedding_groups(nothing).collect() == []
+    assert nearest_neighbours(nothing, nothing).collect() == []

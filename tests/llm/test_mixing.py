@@ -33,19 +33,22 @@ def test_targets_are_capped_and_the_excess_is_reshared(spark):
     rows = [(1, "word\n" * size, source) for source, size in sizes.items()] + [(2, None, "b")]
     plan = planned(documents(spark, rows, ", source string")).collect()
     assert {row.source: row.weight for row in plan} == weights
-    assert {row.source: row.target for row in plan} == pytest.approx(reshared_targets(sizes, weights))
+    targets = reshared_targets(sizes, weights)
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
 
 
 def test_a_source_without_weight_gets_nothing(spark):
     rows = [("a", 10, 0.0), ("b", 10, None), ("c", 10, 2.0), ("d", 10, 6.0)]
-    plan = mixing.plan_mix(local_frame(spark, rows, "source string, source_size long, weight double"))
+    sources = local_frame(spark, rows, "source string, source_size long, weight double")
+    plan = mixing.plan_mix(sources)
     assert bag(plan.select("source", "rate")) == bag(zip("abcd", [0.0, 0.0, 1.0, 3.0], strict=True))
 
 
 def test_copies_follow_the_rates_whatever_the_partitioning(spark):
     sources = ["a"] * 6000 + ["b"] * 2500 + [None] * 100
     rows = [(key, "two words", source) for key, source in enumerate(sources)] + [(None, None, None)]
-    docs = with_clashing_columns(documents(spark, rows, ", source string"), "rate", "copies", "copy")
+    docs = documents(spark, rows, ", source string")
+    docs = with_clashing_columns(docs, "rate", "copies", "copy")
     plan = planned(docs)
     mixed = mixing.mix(docs, plan)
     taken = Counter(mixed.select("doc_id", "source", "rate").collect())

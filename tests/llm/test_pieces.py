@@ -26,7 +26,9 @@ def toy_model(path, model_type, byte_fallback):
     model.pieces.add(piece="<unk>", type="UNKNOWN")
     for byte in range(256 * byte_fallback):
         model.pieces.add(piece=f"<0x{byte:02X}>", type="BYTE")
-    longer = {draw.choice("▁aeht") + "".join(draw.choices("aehnt", k=n % 3 + 1)) for n in range(150)}
+    longer = {
+        draw.choice("▁aeht") + "".join(draw.choices("aehnt", k=n % 3 + 1)) for n in range(150)
+    }
     for piece in [*"▁aehnt", *sorted(longer)]:
         model.pieces.add(piece=piece, score=-draw.randint(1, 40) / 4)
     path.write_bytes(model.SerializeToString())
@@ -36,7 +38,7 @@ def toy_model(path, model_type, byte_fallback):
 @pytest.fixture(scope="module", params=[None, ("BPE", True), ("UNIGRAM", True), ("UNIGRAM", False)])
 def tokenizer(request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("model")
-    path = toy_model(folder / "toy.model", *request.param) if request.param else default_model_path()
+    path = toy_model(folder / "toy", *request.param) if request.param else default_model_path()
     model = read_model(path)
     return model, Segmenter(model), sentencepiece.SentencePieceProcessor(model_file=path)
 

@@ -51,7 +51,7 @@ def test_removal_matches_counting(spark, size, shard_bytes):
     texts = [
         *(edited(base, seed % 6, seed) for seed in range(8)),
         *(f"{prose(seed, seed % 50)} {shared} {prose(-seed, 40)}" for seed in range(100, 140)),
-        *[long, long[7000:7400], f"<{exact[:200]}>", f"[{exact[:200]}]", exact[-199:], exact[-199:]],
+        *[long, long[7000:7400], f"<{exact[:200]}>", f"[{exact[:200]}]", *[exact[-199:]] * 2],
         *["z" * 201, "y" * 200, "xw" * 3000, "q" * 150, "q" * 150, "é" + "語" * 70, "ũ" + "語" * 70],
         *[None, ""],
     ]

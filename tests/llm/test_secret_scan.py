@@ -30,7 +30,7 @@ def sourced(spark, rows):
 
 
 def test_positions_match_a_plain_search(spark):
-    parts = ["PassWord", "token", "api_key", "ſecret", "=", "=", ":", " ", '"', "short", "longenough"]
+    parts = ["PassWord", "token", "api_key", "ſecret", *'==: "', "short", "longenough"]
     parts += [ACCESS_KEY, ACCESS_KEY[:15], HEX_KEY, HEX_KEY[:31], "𝔸é", "\n"]
     texts = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(200)]
     texts += [None, "", "token=secret: longenough", f"{HEX_KEY} é " * 3000 + prose(1, 50_000)]
@@ -48,7 +48,8 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows = [(key, f"{COPIED_TOKEN} {ACCESS_KEY}", f"owner{key % 3}") for key in range(6)]
     rows += [(key, f"see {OWN_TOKEN}", "alone") for key in range(10, 30)]
     rows += [(40, HEX_KEY, "one"), (41, HEX_KEY, None), (42, "password=your_password", "one")]
-    rows += [(43, "db://admin:h7Gk29xQ@host", "one"), (44, "src/main/Http2ClientFactoryTest", "one")]
+    rows += [(43, "db://admin:h7Gk29xQ@host", "one")]
+    rows += [(44, "src/main/Http2ClientFactoryTest", "one")]
     found = {
         row.doc_id: [(s.kind, s.verdict, s.n_repositories, s.n_owners) for s in row.secrets]
         for row in find_secrets(sourced(spark, rows * 2)).collect()

@@ -43,5 +43,6 @@ def test_groups_stay_whole_across_batches(spark, configure):
 
 def test_stars_and_long_chains_get_their_smallest_id(spark):
     links = [(n, n + 1) for n in range(-5, 40)] + [(100, n) for n in range(90, 120)]
-    names = smallest_reachable(local_frame(spark, [*links, (7, None), (500, 500)], "a long, b long"))
+    rows = [*links, (7, None), (500, 500)]
+    names = smallest_reachable(local_frame(spark, rows, "a long, b long"))
     assert dict(names.collect()) == smallest_ids([], links)
