@@ -20,7 +20,8 @@ from lakeload.llm import cover_tree
 from lakeload.llm.arrays import merge_labels, offsets_of
 from lakeload.llm.components import smallest_reachable
 from lakeload.llm.cover_tree import CoverTree
-from lakeload.llm.steps import Columns, attach, map_groups, map_slices, materialize
+from lakeload.llm.samples import draw
+from lakeload.llm.steps import Columns, attach, map_groups, materialize
 from lakeload.llm.vectors import matrix, unit, usable
 
 _ROWS_AT_ONCE = 1024
@@ -116,7 +117,7 @@ def _place(
     distinct: DataFrame, threshold: float, block_rows: int, sample_rows: int
 ) -> tuple[DataFrame, _Cells]:
     """Give every vector a ``block`` in the cell of its nearest centre."""
-    centres = _centres(distinct, threshold, distinct.count() / block_rows, sample_rows)
+    centres = _centres(distinct, threshold, block_rows, sample_rows)
 
     def nearest(embeddings: pa.Array) -> pa.Array:
         points = unit(matrix(embeddings))
@@ -137,16 +138,19 @@ def _place(
     return housed.select("point", "weight", "embedding", block), _Cells(centres, radii, blocks)
 
 
-def _centres(distinct: DataFrame, threshold: float, most: float, sample_rows: int) -> np.ndarray:
+def _centres(
+    distinct: DataFrame, threshold: float, block_rows: int, sample_rows: int
+) -> np.ndarray:
     """The finest cover of a sample that leaves each cell about a block of vectors or more."""
-    sample = distinct.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
+    count = distinct.count()
+    sample = draw(distinct.select("embedding"), count, sample_rows).toArrow()
     if not len(sample):
         return np.empty((0, 0))
     points = unit(matrix(sample["embedding"].combine_chunks()))
     chosen = [0]
     for radius in cover_tree.level_radii(threshold):
         finer = np.unique(cover_tree.cover(points, radius))
-        if len(finer) > most:
+        if len(finer) > count / block_rows:
             break
         chosen = finer
     return points[chosen]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import offsets_of
+from lakeload.llm.samples import draw
 from lakeload.llm.steps import Columns, map_groups
 from lakeload.llm.vectors import cosines, matrix, unit, usable
 
@@ -82,15 +83,16 @@ def nearest_neighbours(
     """
     is_usable = usable(vectors)
     candidates, asked = (
-        each.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+        each.where(is_usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
         for each in (vectors, queries)
     )
-    pivots = _spread_pivots(candidates, search)
-    shards = max(math.ceil(candidates.count() / search.shard_rows), 1)
+    count = candidates.count()
+    pivots = _spread_pivots(draw(candidates, count, search.sample_rows).toArrow(), search)
+    shards = max(math.ceil(count / search.shard_rows), 1)
     blocks = max(math.ceil(asked.count() / search.block_queries), 1)
 
     def dealt(rows: DataFrame, own: str, own_count: int, met: str, met_count: int) -> DataFrame:
-        return rows.distinct().select(
+        return rows.select(
             "*",
             F.lit(own == "block").alias("is_query"),
             F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)).alias(own),
@@ -116,10 +118,8 @@ def nearest_neighbours(
     )
 
 
-def _spread_pivots(candidates: DataFrame, search: Search) -> np.ndarray:
+def _spread_pivots(drawn: pa.Table, search: Search) -> np.ndarray:
     """Sampled vectors, each the farthest from those before it, so that no cluster hogs them."""
-    shuffled = candidates.orderBy(F.xxhash64("vec_id", "embedding"))
-    drawn = shuffled.limit(search.sample_rows).toArrow()
     if not len(drawn):
         return np.empty((0, 0), np.float32)
     points = unit(matrix(drawn["embedding"].combine_chunks())).astype(np.float32)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.learning import Adam, Weights, sigmoid
+from lakeload.llm.samples import draw
 from lakeload.llm.steps import Columns, map_slices, materialize, text_slices
 from lakeload.llm.text_features import FEATURE_COUNT, text_features
 
@@ -66,7 +67,7 @@ def fit_quality(
     known = described.join(trusted.select("doc_id"), "doc_id", "left_semi")
     positives = _sample(known, training.max_positives, training.seed)
     unlabelled = _sample(described, training.max_unlabelled, training.seed + 1)
-    if len(positives) < 2:
+    if len(positives) < 2 or not len(unlabelled):
         return QualityModel(0.5)
     # A first model only has to rank. The positives that it has not seen then measure the prior.
     ranking = QualityModel(0.5, minimize_risk(positives[::2], unlabelled, 0.5, training))
@@ -168,7 +169,7 @@ def _described(docs: DataFrame) -> DataFrame:
 
 
 def _sample(described: DataFrame, most: int, seed: int) -> np.ndarray:
-    drawn = described.orderBy(F.xxhash64(F.lit(seed), "doc_id", "features")).limit(most)
+    drawn = draw(described, described.count(), most, seed)
     return _matrix(drawn.select("features").toArrow()["features"].combine_chunks())
 
 

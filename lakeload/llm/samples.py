@@ -1,8 +1,10 @@
-"""Bounded, repeatable samples of labelled documents to fit a model on."""
+"""Bounded, repeatable samples to fit a model or an index on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SPARE_ROWS = 100
+
 
 def ids_labelled(labels: DataFrame, label: int) -> DataFrame:
     """The distinct ``doc_id`` whose labels all say ``label``. Null ids and labels are ignored."""
@@ -11,7 +13,12 @@ def ids_labelled(labels: DataFrame, label: int) -> DataFrame:
     return agreed.where("agreed").select(F.col("doc_id").cast("long"))
 
 
-def draw_ids(ids: DataFrame, most: int, seed: int) -> list[int]:
-    """At most ``most`` values of ``doc_id``, drawn evenly and whatever the partitioning."""
-    drawn = ids.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most)
-    return [row.doc_id for row in drawn.collect()]
+def draw(rows: DataFrame, count: int, most: int, seed: int = 0) -> DataFrame:
+    """At most ``most`` of the ``count`` rows, drawn evenly by a hash of their values.
+
+    Tasks first drop the rows whose hash is far too high to be drawn. Otherwise each would send its
+    own ``most`` rows to the task that picks the lowest.
+    """
+    lot = F.xxhash64(F.lit(seed), *rows.columns)
+    share = (2 * most + _SPARE_ROWS) / max(count, 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(most)

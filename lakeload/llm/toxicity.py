@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeload.llm import recurrent
 from lakeload.llm.arrays import offsets_of, owners, ranges
 from lakeload.llm.learning import Adam, Weights, sigmoid
-from lakeload.llm.samples import draw_ids, ids_labelled
+from lakeload.llm.samples import draw, ids_labelled
 from lakeload.llm.steps import text_slices
 from lakeload.llm.word_vectors import Spelling, WordVectors
 from lakeload.llm.words import Words, shingle_hashes
@@ -148,12 +148,11 @@ def _scorer(model: ToxicityModel) -> Column:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Table, float]:
-    clean, toxic = ids_labelled(labels, 0), ids_labelled(labels, 1)
-    drawn = [
-        (doc_id, label)
-        for label, ids, most in ((0, clean, training.max_clean), (1, toxic, training.max_toxic))
-        for doc_id in draw_ids(ids, most, training.seed)
-    ]
+    counts, drawn = [], []
+    for label, most in enumerate((training.max_clean, training.max_toxic)):
+        ids = ids_labelled(labels, label)
+        counts.append(ids.count())
+        drawn += [(key, label) for (key,) in draw(ids, counts[-1], most, training.seed).collect()]
     wanted = local_frame(docs.sparkSession, drawn, "doc_id long, label int")
     order = [F.xxhash64("doc_id"), "doc_id", "text"]
     sample = (
@@ -164,8 +163,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
         .withColumn("filled", F.sum(F.octet_length("text")).over(Window.orderBy(*order)))
         .where(F.col("filled") <= training.max_bytes)
     )
-    toxic_count = toxic.count()
-    return sample.toArrow(), toxic_count / max(toxic_count + clean.count(), 1)
+    return sample.toArrow(), counts[1] / max(sum(counts), 1)
 
 
 def _one_of_each_copy(texts: pa.Array) -> np.ndarray:
