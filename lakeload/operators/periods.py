@@ -65,7 +65,7 @@ def validity_periods(
 
 def _cuts(places: DataFrame, slices: int) -> Column:
     """A sorted array of fewer than ``slices`` rows that divide all ``places`` about evenly."""
-    drawn = places.orderBy(F.xxhash64(*places.columns)).limit(_SAMPLES_PER_SLICE * slices)
+    drawn = places.sample(min(_SAMPLES_PER_SLICE * slices / max(places.count(), 1), 1.0), seed=0)
     sample = drawn.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
     chosen = [sample[len(sample) * cut // slices] for cut in range(1, slices) if sample]
     rows = (F.struct(*map(F.lit, row)).cast(places.schema.toNullable()) for row in chosen)
