@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.arrays import mix, owners, ranges, slices
+from lakeload.llm.arrays import mix, owners, ranges, run_offsets, slices
 from lakeload.llm.steps import Columns, map_groups, map_slices, materialize
 from lakeload.llm.words import raw_bytes
 
@@ -44,7 +44,10 @@ def shared_buckets(signatures: DataFrame, radius: int) -> DataFrame:
 
 
 def nearby_leaders(buckets: DataFrame, signatures: DataFrame, radius: int) -> DataFrame:
-    """Each ``doc_id`` that has a leader within the radius, with the smallest as ``anchor``."""
+    """Each ``doc_id`` that has a leader within the radius, with an ``anchor`` to gather around.
+
+    That is the smallest such leader, or that leader's own, which draws in the fringe of a crowd.
+    """
 
     def keep_close(batch: pa.RecordBatch) -> Columns:
         distances = (_symbols(batch["signature"]) != _symbols(batch["other"])).sum(axis=1)
@@ -59,22 +62,23 @@ def nearby_leaders(buckets: DataFrame, signatures: DataFrame, radius: int) -> Da
         .join(signatures.toDF("leader", "other"), "leader")
     )
     close = map_slices(offers, keep_close, "doc_id long, leader long")
-    return close.groupBy("doc_id").agg(F.min("leader").alias("anchor"))
+    led = materialize(close.groupBy("doc_id").agg(F.min("leader").alias("leader")))
+    followed = led.join(led.toDF("leader", "above"), "leader", "left")
+    return followed.select("doc_id", F.coalesce("above", "leader").alias("anchor"))
 
 
-def nearby_blocks(buckets: DataFrame, members: DataFrame, radius: int, side: int) -> DataFrame:
+def nearby_blocks(buckets: DataFrame, signatures: DataFrame, radius: int, side: int) -> DataFrame:
     """Each ``doc_id`` and ``block`` with every ``other_block`` that holds a partner of it.
 
-    ``members`` has ``doc_id``, ``signature``, ``block`` and ``label``. Partners are within the
-    radius and share neither block nor label. Naming blocks instead of partners keeps the result
-    small where many signatures are close to each other.
+    ``buckets`` has ``key``, ``doc_id``, ``block`` and ``label``. Partners are within the radius and
+    share a bucket, but in it neither block nor label. Naming blocks instead of partners keeps the
+    result small where many signatures are close to each other.
 
-    A bucket is cut into slices of about ``side`` members, and each pair of slices is compared on
-    its own. The bearers of a bucket's most common label get slices that never meet each other, so a
-    crowd that is already known to belong together costs no comparisons.
+    A bucket's blocks are dealt into slices of about ``side`` members, and each pair of slices is
+    compared on its own. The bearers of a bucket's most common label get slices that never meet each
+    other, so a crowd that is already known to belong together costs no comparisons.
     """
-    labelled = buckets.join(members.select("doc_id", "block", "label"), "doc_id")
-    by_label = labelled.groupBy("key", "label").agg(
+    by_label = buckets.groupBy("key", "label").agg(
         F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")
     )
     undecided = (
@@ -88,12 +92,12 @@ def nearby_blocks(buckets: DataFrame, members: DataFrame, radius: int, side: int
         .where("spans_blocks AND other_slices > 0")
     )
     is_main, others = F.col("label") == F.col("main_label"), F.col("other_slices")
-    draw = F.xxhash64("key", "doc_id")
+    draw = F.xxhash64("key", "block")
     own = F.when(is_main, others + F.pmod(draw, "main_slices")).otherwise(F.pmod(draw, others))
     met = F.sequence(F.lit(0), others + F.when(is_main, 0).otherwise(F.col("main_slices")) - 1)
     tiles = (
         buckets.join(materialize(undecided), "key")
-        .join(members, "doc_id")
+        .join(signatures.select("doc_id", "signature"), "doc_id")
         .withColumn("own", own)
         .withColumn("met", F.explode(met))
         .select(
@@ -102,27 +106,38 @@ def nearby_blocks(buckets: DataFrame, members: DataFrame, radius: int, side: int
             *("doc_id", "signature", "block", "label"),
         )
     )
-    schema = "doc_id long, block long, other_block long"
-    return map_groups(tiles, ["tile"], lambda *tile: _compare(*tile, radius), schema).distinct()
+    schema = "block long, other_block long, doc_ids array<long>"
+    return (
+        map_groups(tiles, ["tile"], lambda *tile: _compare(*tile, radius), schema)
+        .groupBy("block", "other_block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("doc_ids"))).alias("doc_ids"))
+        .select(F.explode("doc_ids").alias("doc_id"), "block", "other_block")
+    )
 
 
 def _compare(batch: pa.RecordBatch, offsets: np.ndarray, radius: int) -> Columns:
     """Within each tile, compare its two halves, or all rows if it pairs a slice with itself."""
-    symbols, half, label = _symbols(batch["signature"]), batch["half"], batch["label"]
-    half, label = half.to_numpy(), label.to_numpy()
+    batch = batch.sort_by([("tile", "ascending"), ("half", "ascending"), ("block", "ascending")])
+    symbols = _symbols(batch["signature"])
+    tile, half, label = (batch[name].to_numpy() for name in ("tile", "half", "label"))
     names, block = np.unique(batch["block"].to_numpy(), return_inverse=True)
     rows = np.arange(len(batch))
-    later = np.repeat(offsets[1:], np.diff(offsets)) - rows - 1
+    # A row's partners start after its half or, in a tile with only one, after its block.
+    peers = run_offsets(tile, half, block * (half == 0))
+    firsts = np.repeat(peers[1:], np.diff(peers))
+    later = np.repeat(offsets[1:], np.diff(offsets)) - firsts
     found = [rows[:0]]
     for part in slices(later, _PAIRS_AT_ONCE):
-        a, b = owners(later[part]) + part.start, ranges(rows[part] + 1, later[part])
-        is_open = (half[a] == -half[b]) & (label[a] != label[b]) & (block[a] != block[b])
+        a, b = owners(later[part]) + part.start, ranges(firsts[part], later[part])
+        is_open = (label[a] != label[b]) & (block[a] != block[b])
         a, b = a[is_open], b[is_open]
         is_close = (symbols[a] != symbols[b]).sum(axis=1, dtype=np.uint16) <= radius
         a, b = a[is_close], b[is_close]
         found.append(np.unique(np.append(block[b] * len(rows) + a, block[a] * len(rows) + b)))
     other, row = np.divmod(np.unique(np.concatenate(found)), len(rows))
-    return batch["doc_id"].take(row), names[block[row]], names[other]
+    lists = run_offsets(other, block[row])
+    doc_ids = pa.LargeListArray.from_arrays(lists, batch["doc_id"].take(row))
+    return names[block[row[lists[:-1]]]], names[other[lists[:-1]]], doc_ids
 
 
 def _symbols(signatures: pa.Array) -> np.ndarray:

@@ -24,6 +24,7 @@ from lakeload.llm.steps import Columns, map_groups, map_slices, materialize
 
 _BLOCK_BYTES = 1 << 21
 _WITNESSES = 8
+_TILE = ("tile_row", "tile_column")
 
 
 def near_duplicate_groups(
@@ -77,29 +78,18 @@ def _components(
     texts = materialize(texts.join(buckets.select("doc_id").distinct(), "doc_id").distinct())
 
     anchored = hamming_join.nearby_leaders(buckets, distinct, radius)
-    seats = materialize(_seats(anchored, distinct, block_rows))
-    first_wave = materialize(_confirm(seats, texts, similarity))
+    first_wave = materialize(_confirm(_seats(anchored, distinct, block_rows), texts, similarity))
 
-    placed = first_wave.groupBy("doc_id").agg(F.min("tile").alias("tile"), F.min("label").alias("to"))
-    members = distinct.join(placed, "doc_id", "left").select(
-        "doc_id",
-        "signature",
-        F.coalesce("tile", F.xxhash64("digest")).alias("block"),
-        F.coalesce("to", "doc_id").alias("label"),
-    )
-    partners = hamming_join.nearby_blocks(buckets, materialize(members), radius, block_rows)
+    still_open = materialize(_open_buckets(buckets, first_wave))
+    partners = hamming_join.nearby_blocks(still_open, distinct, radius, block_rows)
     ends = ("block", "other_block")
-    meetings = partners.select(
-        F.xxhash64(F.least(*ends), F.greatest(*ends)).alias("tile"),
-        "doc_id",
-        F.lit(False).alias("is_witness"),
-    )
-    second_wave = _confirm(meetings, texts, similarity)
-    return smallest_reachable(copies.union(first_wave.union(second_wave).drop("tile")))
+    meetings = partners.select(F.least(*ends), F.greatest(*ends), "doc_id", F.lit(False))
+    second_wave = materialize(_confirm(meetings, texts, similarity))
+    return smallest_reachable(copies.union(first_wave.union(second_wave).select("doc_id", "label")))
 
 
 def _seats(anchored: DataFrame, distinct: DataFrame, block_rows: int) -> DataFrame:
-    """The ``tile`` of each anchored document, and every tile of its anchor for each witness."""
+    """Deal each anchor's crowd into blocks, and seat its witnesses in all of them."""
     anchored = materialize(anchored.join(distinct.select("doc_id", "bytes"), "doc_id"))
     drawn = (F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_WITNESSES))
     blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("bytes") / _BLOCK_BYTES))
@@ -113,29 +103,45 @@ def _seats(anchored: DataFrame, distinct: DataFrame, block_rows: int) -> DataFra
         .where(~F.array_contains("witnesses", F.col("doc_id")))
         .select("anchor", F.pmod(F.xxhash64("doc_id"), "blocks"), "doc_id", F.lit(False))
     )
-    witnesses = crowds.select(
-        "anchor", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "witnesses"
-    ).select("anchor", "block", F.explode("witnesses").alias("doc_id"), F.lit(True).alias("is_witness"))
-    return witnesses.union(guests).select(
-        F.xxhash64("anchor", "block").alias("tile"), "doc_id", "is_witness"
+    every_block = crowds.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return guests.union(every_block.select("anchor", "block", F.explode("witnesses"), F.lit(True)))
+
+
+def _open_buckets(buckets: DataFrame, first_wave: DataFrame) -> DataFrame:
+    """The buckets of the second wave, with a ``label`` for members that need not be compared.
+
+    A crowd fills many buckets at once. It bears one label in all of them, and its members meet only
+    once, in a bucket of its own.
+    """
+    seat = F.struct(F.xxhash64(*_TILE).alias("block"), F.col(_TILE[0]).alias("anchor"), "label")
+    seated = first_wave.groupBy("doc_id").agg(F.min(seat).alias("seat")).select("doc_id", "seat.*")
+    across = buckets.join(seated, "doc_id", "left").select(
+        "key",
+        "doc_id",
+        F.coalesce("block", F.xxhash64("doc_id")).alias("block"),
+        F.coalesce("anchor", "doc_id").alias("label"),
     )
+    return across.union(seated.select(F.xxhash64("anchor"), "doc_id", "block", "label"))
 
 
 def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full shingle sets within each ``tile``, and ``label`` what is linked alike.
+    """Compare the full shingle sets within each tile, and ``label`` what is linked alike.
 
-    A label is a witness where there is one, so that the blocks of one anchor agree on it.
+    A seat is the two numbers of a tile, a document and whether it is a witness. A label is a
+    witness where there is one, so that the blocks of one anchor agree on it.
     """
 
     def label(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        order = [("tile", "ascending"), ("is_witness", "descending"), ("doc_id", "ascending")]
-        batch = batch.sort_by(order)
+        order = dict.fromkeys([*_TILE, "is_witness", "doc_id"], "ascending")
+        batch = batch.sort_by(list((order | {"is_witness": "descending"}).items()))
         linked = similarity.linked_pairs(batch["text"], offsets)
         labels = [
             start + merge_labels(np.arange(end - start), *pairs.nonzero())
             for (start, end), pairs in zip(pairwise(offsets), linked, strict=True)
         ]
-        return batch["tile"], batch["doc_id"], batch["doc_id"].take(np.concatenate(labels))
+        seated = batch.select([*_TILE, "doc_id"]).columns
+        return *seated, batch["doc_id"].take(np.concatenate(labels))
 
-    schema = "tile long, doc_id long, label long"
-    return map_groups(seats.join(texts, "doc_id"), ["tile"], label, schema, "text")
+    present = seats.toDF(*_TILE, "doc_id", "is_witness").join(texts, "doc_id")
+    schema = ", ".join(f"{name} long" for name in (*_TILE, "doc_id", "label"))
+    return map_groups(present, _TILE, label, schema, "text")

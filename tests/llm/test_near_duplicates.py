@@ -47,7 +47,8 @@ def test_the_tiled_join_finds_exactly_the_pairs_within_the_radius(spark):
     labels = [0 if key % 2 else key for key in range(90)]
     rows = [(key, row.tobytes(), key, labels[key]) for key, row in enumerate(symbols)]
     members = local_frame(spark, rows, "doc_id long, signature binary, block long, label long")
-    found = hamming_join.nearby_blocks(hamming_join.shared_buckets(members, 3), members, 3, side=2)
+    buckets = hamming_join.shared_buckets(members, 3).join(members.drop("signature"), "doc_id")
+    found = hamming_join.nearby_blocks(buckets, members, 3, side=2)
     close = np.argwhere((symbols[:, None] != symbols).sum(axis=2) <= 3).tolist()
     assert bag(found) == bag((a, a, b) for a, b in close if labels[a] != labels[b])
 
