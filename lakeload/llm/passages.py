@@ -13,7 +13,6 @@ A *subsequence* here is ``min_words`` consecutive words, and its tokens are thei
    repeat undetected.
 """
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
 from lakeload.llm.compact_windows import compact_windows, similarities
-from lakeload.llm.steps import Columns, attach, map_groups, map_slices, materialize, row_key
-from lakeload.llm.words import WORD_PATTERN, Words, raw_bytes, shingle_hashes
+from lakeload.llm.steps import Columns, attach, map_groups, map_slices, materialize, row_key, text_slices
+from lakeload.llm.words import Words, raw_bytes, shingle_hashes, word_starts
 
 _ROW = ("doc_id", "text_hash")
 _ROW_SCHEMA = "doc_id long, text_hash int"
@@ -59,10 +58,20 @@ class Matching:
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The shingle hashes of all texts that hold a subsequence, and their number per text."""
         words = Words.split(texts)
-        shingles, counts = shingle_hashes(words.hashes(), words.counts, self.shingle_words)
-        is_long = words.counts >= self.min_words
+        places = self.telling_places(words)
+        lengths = np.diff(places.searchsorted(words.offsets))
+        shingles, counts = shingle_hashes(words.hashes()[places], lengths, self.shingle_words)
+        is_long = lengths >= self.min_words
         return shingles[np.repeat(is_long, counts)], counts * is_long
 
+    def telling_places(self, words: Words) -> np.ndarray:
+        """The places of all words but those that prolong a stutter beyond a whole subsequence.
+
+        These only repeat the subsequence before them, share its fate, and would each take a window.
+        """
+        runs = arrays.run_offsets(words.codes, arrays.owners(words.counts))
+        return arrays.ranges(runs[:-1], np.minimum(np.diff(runs), self.min_words))
+
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add the repeated ``passages`` of each text, and the rest of it as ``kept_text``.
@@ -84,7 +93,11 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     marks = found.groupBy(*_ROW).agg(
         F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("passages")
     )
-    cut = F.arrow_udf(_cut, f"passages {_SPANS}, kept string")(F.make_valid_utf8("text"), "passages")
+
+    def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[part], spans[part], matching) for part in text_slices(texts)])
+
+    cut = F.arrow_udf(cut_all, f"passages {_SPANS}, kept string")(F.make_valid_utf8("text"), "passages")
     marked = attach(docs, materialize(marks), **row_key())
     return marked.withColumns({"passages": cut["passages"], "kept_text": cut["kept"]})
 
@@ -164,9 +177,10 @@ def _side_by_side(stop: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, int
 
 def _merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each union of touching intervals, the interval that opens it and where it ends."""
-    order = np.argsort(starts)
+    order = np.argsort(starts, kind="stable")
     reach = np.maximum.accumulate(ends[order])
-    is_last = np.append(starts[order][1:] > reach[:-1], True)
+    is_last = np.ones(len(starts), bool)
+    is_last[:-1] = starts[order][1:] > reach[:-1]
     return order[np.roll(is_last, 1)], reach[is_last]
 
 
@@ -256,28 +270,27 @@ def _verbatim(doubtful: DataFrame) -> DataFrame:
     )
 
 
-def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-    """Merge each text's sorted marks into passages, and take those out of it."""
-    word, passages, kept = re.compile(WORD_PATTERN), [], []
-    is_marked = marks.is_valid()
-    for text, own_marks in zip(texts.filter(is_marked), marks.filter(is_marked), strict=True):
-        merged = []
-        for mark in own_marks.as_py():
-            if merged and mark["start"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], mark["end"])
-                merged[-1]["source_id"] = min(merged[-1]["source_id"], mark["source_id"])
-            else:
-                merged.append(mark)
-        whole = text.as_py()
-        places = [match.start() for match in word.finditer(whole)] + [len(whole)]
-        edges = [0, *(places[each[end]] for each in merged for end in ("start", "end")), len(whole)]
-        kept.append("".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-        passages.append(merged)
-    slots = np.where(is_marked, np.cumsum(is_marked), 0)
-    return pa.StructArray.from_arrays(
-        [
-            pa.array([[], *passages], marks.type).take(slots),
-            pc.replace_with_mask(texts, is_marked, pa.array(kept, texts.type)),
-        ],
-        ["passages", "kept"],
+def _cut(texts: pa.Array, marks: pa.Array, matching: Matching) -> pa.Array:
+    """Merge each text's sorted marks on its telling words into passages, and take those out."""
+    words, (data, offsets) = Words.split(texts), raw_bytes(texts)
+    row = arrays.owners(marks.value_lengths().fill_null(0))
+    start, end, source = (field.to_numpy() for field in marks.flatten().flatten())
+    places, last = np.append(matching.telling_places(words), len(words.codes)), matching.min_words - 1
+    base = places.searchsorted(words.offsets)[row]
+    start, end = places[base + start + last] - last, places[base + end]
+    # Adding the row keeps the passages of neighbouring texts apart.
+    heads, end = _merge_intervals(start + row, end + row)
+    row, start, end = row[heads], start[heads], end - row[heads]
+    fields = start - words.offsets[row], end - words.offsets[row], np.minimum.reduceat(source, heads)
+    passages = pa.ListArray.from_arrays(
+        row.searchsorted(np.arange(len(texts) + 1)),
+        pa.StructArray.from_arrays(fields, ["start", "end", "source_id"]),
     )
+
+    byte_of = np.append(word_starts(data, offsets), len(data))
+    sizes = np.minimum(byte_of[end], offsets[row + 1]) - byte_of[start]
+    rest = np.delete(data, arrays.ranges(byte_of[start], sizes))
+    bounds = offsets - arrays.offsets_of(sizes)[passages.offsets]
+    kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(rest))
+    kept = pc.if_else(texts.is_null(), None, kept.cast(texts.type))
+    return pa.StructArray.from_arrays([passages.cast(marks.type), kept], ["passages", "kept"])

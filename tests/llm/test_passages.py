@@ -67,6 +67,7 @@ def test_all_verbatim_and_nearly_all_near_repeats_go_and_nothing_else(spark):
         texts.append(" ".join([*words(100 + seed, seed % 3 * 40), *passage, *words(200 + seed, seed)]))
     texts += [f"{prose(seed, 70)} {prose(7, 60)}" for seed in range(300, 320)]
     texts += [f"{prose(seed, 70)} {prose(400, 30)} {prose(-seed, 9)}" for seed in range(401, 410)]
+    texts += [f"{prose(500, 30)} {'la ' * count}{prose(501, 70)}" for count in (35, 200, 51, 90)]
     cleaned = remove_repeated_passages(documents(spark, texts)).collect()
     found, verbatim, near = removed_words(cleaned), repeated_words(texts, 1), repeated_words(texts, 0.8)
     assert verbatim <= found <= near
