@@ -38,7 +38,7 @@ class Search:
     prefix: int = 128
     sample_rows: int = 4096
     rerank_share: float = 0.05
-    min_rerank: int = 64
+    min_rerank: int = 128
     shard_rows: int = 8192
     block_queries: int = 2048
 
