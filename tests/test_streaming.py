@@ -15,7 +15,7 @@ from lakeload.schemas import CUSTOMER_CHANGE, FILE_LINE, RAW_ORDER
 from lakeload.streaming import loads
 from lakeload.streaming.runner import Schedule, watch
 from lakeload.tables.catalog import read_table
-from tests.support import bag, frame
+from tests.support import bag, files_under, frame
 
 # In New York this hour does not exist, which must not matter for times without a zone.
 HOUR = datetime(2026, 3, 8, 2)
@@ -60,6 +60,24 @@ def test_orders_are_appended_exactly_once(spark, database, schedule, deliver):
     assert bag(read_table(spark, table)["order_id", "loaded_in_run"]) == {(1, 1): 2, (None, 2): 1}
 
 
+def test_a_batch_of_mixed_files_writes_one_file_per_day(spark, database, tmp_path, schedule):
+    rows = [order(key, HOUR + timedelta(days=key % 5)) for key in range(160)]
+    source = Source("feed", "parquet", str(tmp_path / "feed"), RAW_ORDER)
+    frame(spark, RAW_ORDER, rows).repartition(16).write.parquet(source.path)
+    table = database.table("orders", partition_by=["load_dt"])
+    loads.append_orders(watch(spark, source), table, schedule, run=1)
+    assert len(files_under(table.location)) == 5
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, configure, database, tmp_path, schedule):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    source = Source("feed", "parquet", str(tmp_path / "feed"), RAW_ORDER)
+    spark.range(90_000, numPartitions=8).toDF("order_id").write.parquet(source.path)
+    table = database.table("orders", partition_by=["load_dt"])
+    loads.append_orders(watch(spark, source), table, schedule, run=1)
+    assert len(files_under(table.location)) > 3
+
+
 def test_a_file_with_an_old_modification_time_is_not_overlooked(
     spark, database, tmp_path, schedule, deliver
 ):
