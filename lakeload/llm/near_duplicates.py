@@ -3,8 +3,8 @@
 A group of copies has quadratically many links but needs only a spanning tree of them. So the pairs
 of the Hamming join are confirmed in two waves, neither of which lists them:
 
-1. Documents within the radius of the same bucket leader are confirmed in blocks of bounded size. A
-   few witnesses attend all blocks of a leader, so a group of any size ends up under one label.
+1. The *crowd* of signatures around a bucket leader is confirmed in blocks of bounded size. A few
+   witnesses attend all its blocks, so a group of any size ends up under one label.
 2. Every pair within the radius that still differs in block and label is found by comparing
    signatures tile by tile, and confirmed with the other pairs between the same two blocks.
 """
@@ -24,6 +24,8 @@ from lakeload.llm.steps import Columns, map_groups, map_slices, materialize
 
 _BLOCK_BYTES = 1 << 21
 _WITNESSES = 8
+# A crowd reaches beyond the radius. A stray at its edge would else meet all of it in many buckets.
+_CROWD_RADII = 1.75
 _TILE = ("tile_row", "tile_column")
 
 
@@ -77,7 +79,7 @@ def _components(
     texts = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S"))
     texts = materialize(texts.join(buckets.select("doc_id").distinct(), "doc_id").distinct())
 
-    anchored = hamming_join.nearby_leaders(buckets, distinct, radius)
+    anchored = hamming_join.nearby_leaders(buckets, distinct, int(_CROWD_RADII * radius))
     first_wave = materialize(_confirm(_seats(anchored, distinct, block_rows), texts, similarity))
 
     still_open = materialize(_open_buckets(buckets, first_wave))
