@@ -20,7 +20,7 @@ from lakeload.llm.steps import text_slices
 from lakeload.llm.viterbi import Segmenter
 from lakeload.llm.words import raw_bytes
 
-_TRIE_BYTES = 1 << 24
+_TRIE_BYTES = 10 << 20
 _IDS_AT_ONCE = 1 << 19
 _SPACE = ord(" ")
 
@@ -38,8 +38,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         for batch in batches:
             for texts in (batch[part] for part in text_slices(batch, _TRIE_BYTES)):
                 ids = encode_texts(texts, model, segmenter)
-                restored = pc.equal(decode_ids(ids, model), texts).fill_null(True)
-                yield pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+                for part in text_slices(texts):
+                    restored = pc.equal(decode_ids(ids[part], model), texts[part]).fill_null(True)
+                    yield pa.StructArray.from_arrays([ids[part], restored], ["ids", "restored"])
 
     encoded = F.arrow_udf(run, "ids array<int>, restored boolean")(F.make_valid_utf8("text"))
     restores = encoded["restored"] & F.coalesce(F.is_valid_utf8("text"), F.lit(True))
