@@ -82,7 +82,8 @@ def decode_ids(ids: pa.ListArray, model: PieceModel) -> pa.Array:
     surfaces, bounds = raw_bytes(pa.array(model.surfaces, pa.binary()))
     lengths = np.diff(bounds)
     has_prefix = np.zeros(len(lengths), bool)
-    has_prefix[[number for piece, number in model.ids.items() if piece[0] == MARK]] = model.adds_prefix
+    marked = [number for piece, number in model.ids.items() if piece.startswith(MARK)]
+    has_prefix[marked] = model.adds_prefix
     counts, texts = ids.value_lengths().fill_null(0).to_numpy(), []
     for part in slices(counts, _IDS_AT_ONCE):
         flat = ids[part].flatten().fill_null(-1).to_numpy()
@@ -107,7 +108,7 @@ def _marked_words(texts: pa.Array, adds_prefix: bool) -> tuple[pa.DictionaryArra
     is_start[1:] &= ~is_start[:-1]
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
-    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
     return words.dictionary_encode(), starts.searchsorted(offsets)
 
 

@@ -65,7 +65,7 @@ def test_groups_match_all_pairs(spark, similarity):
         *(f"{shared} {prose(seed, seed % 30)}" for seed in range(100, 160)),
         *chain,
         *[long, edited(long, 200, 0), base.upper(), base.replace(" ", "\t\n"), base, base],
-        *[None, None, "", " \n", "one", "ONE", "one two", "two one", "É", "é", "a a a a", "a a a a a"],
+        *[None, None, "", " \n", "one", "ONE", "one two", "two one", "É", "é", "a " * 4, "a " * 5],
     ]
     groups = near_duplicate_groups(documents(spark, texts), similarity, block_rows=8)
     assert bag(groups) == all_pairs(texts, similarity)

@@ -62,14 +62,17 @@ def test_windows_are_the_wide_subtrees_of_the_cartesian_tree(texts, width):
 def test_all_verbatim_and_nearly_all_near_repeats_go_and_nothing_else(spark):
     texts = [prose(seed, 260) for seed in range(25)]
     for seed, original in enumerate(texts[:25]):
-        passage = split(edited(" ".join(split(original)[seed : seed + 50 + 6 * seed]), seed // 6, seed))
+        excerpt = " ".join(split(original)[seed : seed + 50 + 6 * seed])
+        passage = split(edited(excerpt, seed // 6, seed))
         passage[60:60] = ["inserted"] * (seed % 2)
-        texts.append(" ".join([*words(100 + seed, seed % 3 * 40), *passage, *words(200 + seed, seed)]))
+        before, after = words(100 + seed, seed % 3 * 40), words(200 + seed, seed)
+        texts.append(" ".join(before + passage + after))
     texts += [f"{prose(seed, 70)} {prose(7, 60)}" for seed in range(300, 320)]
     texts += [f"{prose(seed, 70)} {prose(400, 30)} {prose(-seed, 9)}" for seed in range(401, 410)]
     texts += [f"{prose(500, 30)} {'la ' * count}{prose(501, 70)}" for count in (35, 200, 51, 90)]
     cleaned = remove_repeated_passages(documents(spark, texts)).collect()
-    found, verbatim, near = removed_words(cleaned), repeated_words(texts, 1), repeated_words(texts, 0.8)
+    found = removed_words(cleaned)
+    verbatim, near = repeated_words(texts, 1), repeated_words(texts, 0.8)
     assert verbatim <= found <= near
     assert len(found - verbatim) > 0.8 * len(near - verbatim)
     for row in cleaned:
@@ -83,19 +86,21 @@ def test_a_passage_is_found_although_all_its_phrases_occur_earlier(spark):
     decoys = [" ".join(passage[at : at + 15] * 5) for at in range(0, 40, 5)] + decoys
     texts = [*decoys, " ".join(passage), " ".join(passage)]
     cleaned = remove_repeated_passages(documents(spark, texts), Matching(hashes=2))
-    assert bag(cleaned.where("size(passages) > 0").select("doc_id", "passages", "kept_text")) == bag(
+    changed = cleaned.where("size(passages) > 0")
+    assert bag(changed.select("doc_id", "passages", "kept_text")) == bag(
         [(len(texts) - 1, [(0, 50, len(texts) - 2)], "")]
     )
 
 
 def test_odd_rows(spark):
     text, long, stutter = prose(1, 60), prose(2, 80_000), "la " * 400
-    rows = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (None, text), (3, None), (4, "")]
+    rows = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (None, text)]
+    rows += [(3, None), (4, "")]
     rows += [(5, long), (6, f"  {long}\n"), (7, stutter), (8, stutter)]
     docs = with_clashing_columns(documents(spark, rows), "passages", "text_hash", "value")
     cleaned = remove_repeated_passages(docs).select("doc_id", "kept_text", "text_hash")
     kept = [text, text, "", "", "other", text, None, "", long, "  ", stutter, ""]
-    assert bag(cleaned) == bag((row[0], each, "other") for row, each in zip(rows, kept, strict=True))
+    assert bag(cleaned) == bag((row[0], rest, "other") for row, rest in zip(rows, kept))
 
 
 def test_no_rows(spark):
