@@ -5,7 +5,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), n -> array_to_string(words[n:n + 2], ' '))) AS shingle
+        range(1, greatest(len(words) - 1, 2)),
+        lambda n: array_to_string(words[n:n + 2], ' '))) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
