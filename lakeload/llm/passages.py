@@ -13,6 +13,7 @@ A *subsequence* here is ``min_words`` consecutive words, and its tokens are thei
    repeat undetected.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,15 @@ from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
 from lakeload.llm.compact_windows import compact_windows, similarities
-from lakeload.llm.steps import Columns, attach, map_groups, map_slices, materialize, row_key, text_slices
+from lakeload.llm.steps import (
+    Columns,
+    attach,
+    map_groups,
+    map_slices,
+    materialize,
+    row_key,
+    text_slices,
+)
 from lakeload.llm.words import Words, raw_bytes, shingle_hashes, word_starts
 
 _ROW = ("doc_id", "text_hash")
@@ -94,16 +103,18 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
         F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("passages")
     )
 
-    def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(texts[part], spans[part], matching) for part in text_slices(texts)])
+    def cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            yield from (_cut(texts[part], spans[part], matching) for part in text_slices(texts))
 
-    cut = F.arrow_udf(cut_all, f"passages {_SPANS}, kept string")(F.make_valid_utf8("text"), "passages")
+    cutter = F.arrow_udf(cut_all, f"passages {_SPANS}, kept string")
+    cut = cutter(F.make_valid_utf8("text"), "passages")
     marked = attach(docs, materialize(marks), **row_key())
     return marked.withColumns({"passages": cut["passages"], "kept_text": cut["kept"]})
 
 
 def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
-    """The windows that have an earlier one, with the range ``first`` to ``stop`` of their starts."""
+    """The windows that have an earlier one, with their range of starts, ``first`` to ``stop``."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         tokens, counts = matching.tokens(batch["text"])
@@ -128,7 +139,8 @@ def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
         .where(place != F.col("source"))
         .select(
             *_ROW,
-            "value",
+            # Grouping by the join's own key would keep Spark from splitting its hot values.
+            F.hash("value").alias("value"),
             F.col("source.doc_id").alias("source_id"),
             F.col("source.text_hash").alias("source_hash"),
             (F.col("source.centre") - F.col("centre")).alias("shift"),
@@ -156,7 +168,8 @@ def _candidates(matched: DataFrame, matching: Matching) -> DataFrame:
         sizes = ends - (first + by_group)[rows]
         rows, starts = np.repeat(rows, sizes), arrays.ranges(first[rows], sizes)
         shared = depth[starts + by_text[rows]]
-        rows, starts, shared = (each[shared >= matching.min_shared] for each in (rows, starts, shared))
+        is_enough = shared >= matching.min_shared
+        rows, starts, shared = rows[is_enough], starts[is_enough], shared[is_enough]
 
         runs = arrays.run_offsets(rows, starts - np.arange(len(starts)))
         depths = pa.ListArray.from_arrays(runs.astype(np.int32), shared == matching.hashes)
@@ -170,7 +183,7 @@ def _candidates(matched: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _side_by_side(stop: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, int]:
-    """Shifts that put the intervals of each group on their own stretch of one line, and its length."""
+    """Shifts that give each group's intervals their own stretch of one line, and its length."""
     bases = arrays.offsets_of(np.maximum.reduceat(stop, groups[:-1]) + 1)
     return np.repeat(bases[:-1], np.diff(groups)), bases[-1]
 
@@ -208,7 +221,8 @@ def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataF
         content = np.zeros(len(doubtful), np.uint64)
         for place in range(width):
             content = arrays.mix(content + ours[places[doubtful] + place])
-        contents = pa.concat_arrays([pa.nulls(len(heads), pa.int64()), pa.array(content.view("i8"))])
+        hashed = pa.array(content.view(np.int64))
+        contents = pa.concat_arrays([pa.nulls(len(heads), hashed.type), hashed])
         heads, tails = np.append(heads, doubtful), np.append(tails, doubtful)
         own = batch.select([*_ROW, "source_id"]).take(row[heads]).columns
         return *own, start[heads], start[tails] + matching.min_words, contents
@@ -221,7 +235,8 @@ def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataF
         (F.col("first") + F.col("shift")).alias("first"),
         count.alias("count"),
     )
-    excerpts = materialize(_excerpts(candidates.select(F.inline(F.array(ours, theirs))), rows, matching))
+    wanted = candidates.select(F.inline(F.array(ours, theirs)))
+    excerpts = materialize(_excerpts(wanted, rows, matching))
     paired = (
         candidates.join(excerpts.toDF("our_range", "ours"), ours == F.col("our_range"))
         .join(excerpts.toDF("their_range", "theirs"), theirs == F.col("their_range"))
@@ -275,13 +290,15 @@ def _cut(texts: pa.Array, marks: pa.Array, matching: Matching) -> pa.Array:
     words, (data, offsets) = Words.split(texts), raw_bytes(texts)
     row = arrays.owners(marks.value_lengths().fill_null(0))
     start, end, source = (field.to_numpy() for field in marks.flatten().flatten())
-    places, last = np.append(matching.telling_places(words), len(words.codes)), matching.min_words - 1
+    places = np.append(matching.telling_places(words), len(words.codes))
+    last = matching.min_words - 1
     base = places.searchsorted(words.offsets)[row]
     start, end = places[base + start + last] - last, places[base + end]
     # Adding the row keeps the passages of neighbouring texts apart.
     heads, end = _merge_intervals(start + row, end + row)
     row, start, end = row[heads], start[heads], end - row[heads]
-    fields = start - words.offsets[row], end - words.offsets[row], np.minimum.reduceat(source, heads)
+    first_word = words.offsets[row]
+    fields = start - first_word, end - first_word, np.minimum.reduceat(source, heads)
     passages = pa.ListArray.from_arrays(
         row.searchsorted(np.arange(len(texts) + 1)),
         pa.StructArray.from_arrays(fields, ["start", "end", "source_id"]),

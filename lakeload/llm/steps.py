@@ -102,6 +102,8 @@ def _map(
         for columns in function(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), names=layout.names).cast(layout)
+        # Workers are reused, and would else carry their largest task's memory through all others.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
