@@ -1,7 +1,7 @@
 """Passage removal against comparing all subsequences."""
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeload.llm.compact_windows import compact_windows
@@ -43,6 +43,7 @@ def removed_words(cleaned):
     }
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1), st.integers(1, 6))
 def test_windows_are_the_wide_subtrees_of_the_cartesian_tree(texts, width):
     values, counts = sum(texts, []), np.array([len(text) for text in texts])

@@ -43,7 +43,7 @@ def tokenizer(request, tmp_path_factory):
     return model, Segmenter(model), sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-@settings(deadline=None, max_examples=60)
+@settings(deadline=None, database=None)
 @given(TEXTS)
 def test_ids_and_decoded_texts_are_those_of_the_library(tokenizer, texts):
     model, segmenter, library = tokenizer

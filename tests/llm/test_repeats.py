@@ -6,7 +6,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeload.llm.repeats import remove_repeats
@@ -29,6 +29,7 @@ def by_counting(rows, size):
         yield doc_id, [(run[0], run[-1] + 1) for run in runs], kept
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.text("ab\x00", max_size=14), min_size=1, max_size=5))
 def test_matching_statistics_give_the_longest_match_elsewhere(strings):
     index = RunLengthIndex.build(*raw_bytes(pa.array(strings)))

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from tests.llm.support import smallest_ids, split
 from tests.support import bag
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text(" \t\n\x0b\x1f\xa0aé", max_size=9), min_size=2))
 def test_words_are_split_at_ascii_white_space_only(texts):
     words = Words.split(pa.array(texts, pa.string())[1:])
@@ -23,6 +24,7 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert found == [split(text) for text in texts[1:]]
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19))))
 def test_merged_labels_are_the_smallest_of_each_group(links):
     left, right = np.array(links, np.int64).reshape(-1, 2).T
