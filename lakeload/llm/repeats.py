@@ -11,8 +11,6 @@ indexed. Of identical segments, two are indexed. The segments of an anchor that
 as at the edge of a passage that very many documents share, are cut again by longer anchors.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,11 +19,10 @@ from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
 from lakeload.llm.run_length_index import RunLengthIndex
-from lakeload.llm.steps import Columns, attach, map_groups, map_slices, materialize, text_slices
+from lakeload.llm.steps import Columns, attach, map_groups, map_slices, materialize
 from lakeload.llm.words import raw_bytes
 
 _INDEX_BYTES = 1 << 17
-_CUT_SCHEMA = "struct<spans: array<struct<start: long, end: long>>, kept: binary>"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
@@ -42,19 +39,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(_digest(data).alias("text_id"), data.alias("data"), F.lit(1).alias("copies"))
     anchor_bytes = sorted({-(-min_bytes // 3), min_bytes - min_bytes // 12, min_bytes})
-    marks = _marks(texts, min_bytes, anchor_bytes, shard_bytes)
-    by_text = materialize(marks.groupBy("text_id").agg(F.collect_set("mark").alias("spans")))
-    cut = F.arrow_udf(_cut, _CUT_SCHEMA)(data, F.coalesce("spans", F.array()))
-    marked = attach(docs, by_text, text_id=_digest(data))
-    return marked.withColumns({"spans": cut["spans"], "kept": cut["kept"]})
+    found = materialize(_spans(texts, min_bytes, anchor_bytes, shard_bytes))
+    spans = F.coalesce("spans", F.array())
+    marked = attach(docs, found, text_id=_digest(data))
+    return marked.withColumns({"spans": spans, "kept": _without(data, spans)})
 
 
 def _digest(data: Column) -> Column:
     return F.substring(F.unhex(F.sha1(data)), 1, 16)
 
 
-def _marks(texts: DataFrame, min_bytes: int, anchor_bytes: list[int], shard_bytes: int) -> DataFrame:
-    """Ranges of repeated bytes, as ``text_id`` and ``mark``, in texts with a number of ``copies``."""
+def _spans(texts: DataFrame, min_bytes: int, anchor_bytes: list[int], shard_bytes: int) -> DataFrame:
+    """The repeated ``spans`` of each ``text_id``, for texts with a number of ``copies``."""
     segments = materialize(_segments(texts, min_bytes, anchor_bytes[0]))
     occurrences = F.sum(F.col("copies") + F.col("echoes")).alias("n")
     recurring = segments.groupBy("anchor").agg(occurrences).where("n > 1").select("anchor")
@@ -74,14 +70,40 @@ def _marks(texts: DataFrame, min_bytes: int, anchor_bytes: list[int], shard_byte
     found = _long_matches(pieces.where("is_crowded IS NULL"), min_bytes)
     if not crowded.isEmpty():
         again = pieces.where("is_crowded").select(_segment_id().alias("text_id"), "data", "copies")
-        found = found.union(_marks(again, min_bytes, anchor_bytes[1:], shard_bytes))
-    found = materialize(found.toDF("segment_id", "mark"))
+        found = materialize(found).union(_spans(again, min_bytes, anchor_bytes[1:], shard_bytes))
+    found = materialize(found.toDF("segment_id", "marks"))
     moved = F.struct(*((F.col("start") + F.col("mark")[end]).alias(end) for end in ("start", "end")))
-    return shared.join(found, _segment_id() == F.col("segment_id")).select(
-        "text_id", moved.alias("mark")
+    return _merged(
+        shared.join(found, _segment_id() == F.col("segment_id"))
+        .withColumn("mark", F.explode("marks"))
+        .groupBy("text_id")
+        .agg(F.collect_set(moved).alias("marks"))
     )
 
 
+def _merged(marked: DataFrame) -> DataFrame:
+    """Unite overlapping and touching ``marks``. A span ends where as many have closed as opened."""
+    starts, ends = F.col("starts"), F.col("ends")
+    opening = F.filter(starts, lambda start, n: (n == 0) | (start > F.get(ends, n - 1)))
+    closing = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
+    return marked.select(
+        "text_id", *(F.sort_array(f"marks.{end}").alias(f"{end}s") for end in ("start", "end"))
+    ).select("text_id", F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"))
+
+
+def _without(data: Column, spans: Column) -> Column:
+    def keep_gaps(whole: Column) -> Column:
+        gaps = F.zip_with(
+            F.array_prepend(spans["end"], 0),
+            F.array_append(spans["start"], F.octet_length(whole)),
+            lambda start, end: F.substring(whole, start + 1, end - start).cast("string"),
+        )
+        return F.array_join(gaps, "").cast("binary")
+
+    # As the argument of a function, the text is converted to bytes once and not for every gap.
+    return F.transform(F.array(data), keep_gaps)[0]
+
+
 def _segment_id() -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(name), 16, "0") for name in ("anchor", "digest"))))
 
@@ -160,30 +182,10 @@ def _long_matches(pieces: DataFrame, min_bytes: int) -> DataFrame:
         starts, stops = arrays.true_runs(matched[: bounds[-1]] >= min_bytes)
         rows = np.searchsorted(bounds, starts, "right") - 1
         ends = [starts - bounds[rows], stops + min_bytes - 1 - bounds[rows]]
-        return batch["text_id"].take(rows), pa.StructArray.from_arrays(ends, ["start", "end"])
+        lists = arrays.run_offsets(rows)
+        marks = pa.ListArray.from_arrays(lists, pa.StructArray.from_arrays(ends, ["start", "end"]))
+        return batch["text_id"].take(rows[lists[:-1]]), marks
 
     indexed = pieces.select("anchor", _segment_id().alias("text_id"), "copies", "data")
-    schema = "text_id binary, mark struct<start: int, end: int>"
+    schema = "text_id binary, spans array<struct<start: int, end: int>>"
     return map_groups(indexed, ["anchor"], mark, schema, "data", _INDEX_BYTES)
-
-
-def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-    """Merge each text's marks into maximal spans, and take those out of it."""
-    results = []
-    for part in text_slices(texts):
-        data, offsets = raw_bytes(texts[part])
-        flat, counts = marks[part].flatten(), marks[part].value_lengths().to_numpy()
-        # A gap after each text keeps the spans of neighbouring texts apart.
-        spaced = offsets + np.arange(len(offsets))
-        ends = (flat.field(end).to_numpy() + np.repeat(spaced[:-1], counts) for end in (0, 1))
-        is_removed = arrays.coverage(*ends, spaced[-1]) > 0
-        starts, stops = arrays.true_runs(is_removed)
-        base = spaced[np.searchsorted(spaced, starts, "right") - 1]
-        spans = pa.ListArray.from_arrays(
-            np.searchsorted(starts, spaced),
-            pa.StructArray.from_arrays([starts - base, stops - base], ["start", "end"]),
-        )
-        is_kept = ~np.delete(is_removed, spaced[1:] - 1)
-        kept = [data[a:b][is_kept[a:b]].tobytes() for a, b in pairwise(offsets)]
-        results.append(pa.StructArray.from_arrays([spans, pa.array(kept)], ["spans", "kept"]))
-    return pa.concat_arrays(results)
