@@ -22,7 +22,9 @@ from lakeload.llm.run_length_index import RunLengthIndex
 from lakeload.llm.steps import Columns, attach, map_groups, map_slices, materialize
 from lakeload.llm.words import raw_bytes
 
-_INDEX_BYTES = 1 << 17
+# So little text is cut or indexed at once that its working arrays stay in the processor's cache.
+_CUT_BYTES = 1 << 17
+_INDEX_BYTES = 1 << 15
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
@@ -37,7 +39,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(_digest(data).alias("text_id"), data.alias("data"), F.lit(1).alias("copies"))
+    texts = docs.select(_digest(data), data, F.lit(1)).toDF("text_id", "data", "copies")
     anchor_bytes = sorted({-(-min_bytes // 3), min_bytes - min_bytes // 12, min_bytes})
     found = materialize(_spans(texts, min_bytes, anchor_bytes, shard_bytes))
     spans = F.coalesce("spans", F.array())
@@ -49,7 +51,9 @@ def _digest(data: Column) -> Column:
     return F.substring(F.unhex(F.sha1(data)), 1, 16)
 
 
-def _spans(texts: DataFrame, min_bytes: int, anchor_bytes: list[int], shard_bytes: int) -> DataFrame:
+def _spans(
+    texts: DataFrame, min_bytes: int, anchor_bytes: list[int], shard_bytes: int
+) -> DataFrame:
     """The repeated ``spans`` of each ``text_id``, for texts with a number of ``copies``."""
     segments = materialize(_segments(texts, min_bytes, anchor_bytes[0]))
     occurrences = F.sum(F.col("copies") + F.col("echoes")).alias("n")
@@ -72,7 +76,7 @@ def _spans(texts: DataFrame, min_bytes: int, anchor_bytes: list[int], shard_byte
         again = pieces.where("is_crowded").select(_segment_id().alias("text_id"), "data", "copies")
         found = materialize(found).union(_spans(again, min_bytes, anchor_bytes[1:], shard_bytes))
     found = materialize(found.toDF("segment_id", "marks"))
-    moved = F.struct(*((F.col("start") + F.col("mark")[end]).alias(end) for end in ("start", "end")))
+    moved = F.struct(*(F.expr(f"start + mark.{end} AS {end}") for end in ("start", "end")))
     return _merged(
         shared.join(found, _segment_id() == F.col("segment_id"))
         .withColumn("mark", F.explode("marks"))
@@ -115,7 +119,9 @@ def _segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
         raw, bounds = data.tobytes(), list(zip(starts.tolist(), ends.tolist(), strict=True))
         digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in bounds], np.uint64)
         # If two strings of one segment are equal, the part that all of them hold occurs again.
-        echoes = [raw[b - min_bytes : a + min_bytes] in raw[b - min_bytes + 1 : b] for a, b in bounds]
+        echoes = [
+            raw[b - min_bytes : a + min_bytes] in raw[b - min_bytes + 1 : b] for a, b in bounds
+        ]
         rows = np.searchsorted(offsets, starts, "right") - 1
         own = batch.select(["text_id", "copies"]).take(rows).columns
         return *own, starts - offsets[rows], ends - starts, anchors, digests.view(np.int64), echoes
@@ -123,7 +129,8 @@ def _segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     schema = (
         "text_id binary, copies int, start int, length int, anchor long, digest long, echoes int"
     )
-    return map_slices(texts.where(F.octet_length("data") >= min_bytes), cut, schema, "data")
+    long_enough = texts.where(F.octet_length("data") >= min_bytes)
+    return map_slices(long_enough, cut, schema, "data", _CUT_BYTES)
 
 
 def cut_segments(

@@ -45,12 +45,13 @@ def map_slices(
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
     sized_by: str | None = None,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to batches of rows, kept small by the bytes in column ``sized_by``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in filter(len, batches):
-            parts = text_slices(batch[sized_by]) if sized_by else [slice(None)]
+            parts = text_slices(batch[sized_by], slice_bytes) if sized_by else [slice(None)]
             yield from (function(batch[part]) for part in parts)
 
     return _map(df, cut, schema)
