@@ -92,8 +92,10 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     Words are compared as written. Texts that are null or shorter than a subsequence, and rows
     without an id, stay as they are. Rows that share an id never count as each other's source.
     """
+    # Every window carries this key, and its hash only has to tell apart the texts of one id.
+    keys = row_key(F.hash)
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        *(key.alias(name) for name, key in row_key().items()), "text"
+        *(key.alias(name) for name, key in keys.items()), "text"
     )
     candidates = materialize(_candidates(_matched_windows(rows, matching), matching))
     verdicts = materialize(_verify(candidates, rows, matching))
@@ -109,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
     cutter = F.arrow_udf(cut_all, f"passages {_SPANS}, kept string")
     cut = cutter(F.make_valid_utf8("text"), "passages")
-    marked = attach(docs, materialize(marks), **row_key())
+    marked = attach(docs, materialize(marks), **keys)
     return marked.withColumns({"passages": cut["passages"], "kept_text": cut["kept"]})
 
 

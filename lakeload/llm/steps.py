@@ -125,6 +125,6 @@ def attach(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
     return own.join(results, same, "left").select(*restored, *added)
 
 
-def row_key() -> dict[str, Column]:
-    """What identifies a document. The hash tells apart rows whose id is null or repeated."""
-    return {"doc_id": F.col("doc_id"), "text_hash": F.hash("text")}
+def row_key(digest: Callable[[str], Column] = F.xxhash64) -> dict[str, Column]:
+    """What identifies a document. A ``digest`` tells apart texts whose id is null or repeated."""
+    return {"doc_id": F.col("doc_id"), "text_hash": digest("text")}
