@@ -121,13 +121,11 @@ def fit_toxicity(
     Null ids, null labels, ids with conflicting labels and texts without words are not learned from.
     Unless both labels remain, the model gives every text the share of toxic labels.
     """
-    sample, base_rate = _sample(docs, labels, training)
-    texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    originals = _one_of_each_copy(texts)
-    texts, targets = texts.take(originals), targets[originals]
+    words, targets, base_rate = _sample(docs, labels, training)
+    pa.default_memory_pool().release_unused()
     if len(set(targets)) < 2:
         return ToxicityModel(training, base_rate)
-    return _train(Words.split(texts), targets, base_rate, training)
+    return _train(words, targets, base_rate, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,7 +145,10 @@ def _scorer(model: ToxicityModel) -> Column:
     return F.arrow_udf(score, "double")(F.make_valid_utf8("text"))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Table, float]:
+def _sample(
+    docs: DataFrame, labels: DataFrame, training: Training
+) -> tuple[Words, np.ndarray, float]:
+    """The texts to learn from, their labels, and the toxic share of all labels."""
     counts, drawn = [], []
     for label, most in enumerate((training.max_clean, training.max_toxic)):
         ids = ids_labelled(labels, label)
@@ -162,17 +163,23 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
         .distinct()
         .withColumn("filled", F.sum(F.octet_length("text")).over(Window.orderBy(*order)))
         .where(F.col("filled") <= training.max_bytes)
+        .toArrow()
     )
-    return sample.toArrow(), counts[1] / max(sum(counts), 1)
+    texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    originals = _one_of_each_copy(texts)
+    return Words.split(texts.take(originals)), targets[originals], counts[1] / max(sum(counts), 1)
 
 
 def _one_of_each_copy(texts: pa.Array) -> np.ndarray:
     """One text for each least shingle hash. Copies would make their every word look telling."""
-    words = Words.split(texts)
-    shingles, counts = shingle_hashes(words.hashes(), words.counts, 5)
-    filled = np.flatnonzero(counts)
-    least = np.minimum.reduceat(shingles, offsets_of(counts)[filled])
-    return filled[np.unique(least, return_index=True)[1]]
+    originals = {}
+    for part in text_slices(texts):
+        words = Words.split(texts[part])
+        shingles, counts = shingle_hashes(words.hashes(), words.counts, 5)
+        filled = np.flatnonzero(counts)
+        least = np.minimum.reduceat(shingles, offsets_of(counts)[filled])
+        originals.update(zip(least, part.start + filled, strict=True))
+    return np.fromiter(originals.values(), np.int64)
 
 
 def _train(words: Words, labels: np.ndarray, base_rate: float, training: Training) -> ToxicityModel:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import Self
 
@@ -10,10 +11,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakeload.llm.arrays import offsets_of, owners, ranges
+from lakeload.llm.arrays import offsets_of, owners, ranges, run_offsets
+from lakeload.llm.steps import text_slices
 from lakeload.llm.words import Words, hash_strings, raw_bytes
 
 _GRAM_BYTES = (4, 5, 6)
+_BYTES_AT_ONCE = 1 << 17
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”‘’…"
 _MIN_DOCUMENTS = 3
 _CONFIDENCE_SIGMAS = 3.0
@@ -57,8 +60,9 @@ class WordVectors:
         whole text of which few words matter, and this start tells the network where to look.
         """
         normal = _normalized(words.vocabulary)
-        found = [hash_strings(normal), *(pd.unique(grams) for grams in _grams(normal))]
-        keys = pd.Index(pd.unique(np.concatenate(found)))
+        found = (pd.unique(grams.ravel()) for grams in _grams(normal))
+        keys = np.sort(np.concatenate([hash_strings(normal), *found]))
+        keys = pd.Index(keys[run_offsets(keys)[:-1]])
         spelling = cls(keys, np.empty(0)).spell(words.vocabulary)
         holders = np.zeros((2, len(keys)), np.int32)
         for label, (start, end) in zip(labels, pairwise(words.offsets), strict=True):
@@ -75,17 +79,22 @@ class WordVectors:
     def spell(self, vocabulary: pa.Array) -> Spelling:
         """Look up each word and its n-grams, whatever their case and surrounding punctuation."""
         normal = _normalized(vocabulary)
-        grams = [self.keys.get_indexer(each).astype(np.int32) for each in _grams(normal)]
+        grams = [
+            self.keys.get_indexer(each.ravel()).astype(np.int32).reshape(each.shape)
+            for each in _grams(normal)
+        ]
         rows = self.keys.get_indexer(hash_strings(normal))
-        return Spelling(rows, np.stack(grams), raw_bytes(normal)[1])
+        return Spelling(rows, np.hstack(grams), raw_bytes(normal)[1])
 
     def embed(self, spelling: Spelling) -> np.ndarray:
         """One vector for each word."""
-        pooled = [
-            np.maximum.reduceat(component[spelling.grams].max(axis=0), spelling.offsets[:-1])
-            for component in self.table
-        ]
-        return np.ascontiguousarray(np.concatenate([self.table[:, spelling.words], pooled]).T)
+        width = len(self.table)
+        vectors = np.empty((len(spelling.words), 2 * width), self.table.dtype)
+        for place, component in enumerate(self.table):
+            by_byte = reduce(np.maximum, (component[grams] for grams in spelling.grams))
+            vectors[:, place] = component[spelling.words]
+            vectors[:, width + place] = np.maximum.reduceat(by_byte, spelling.offsets[:-1])
+        return vectors
 
     def descend(self, spelling: Spelling, steps: np.ndarray) -> None:
         """Subtract ``steps`` from the words' vectors, through the entries that made them."""
@@ -109,12 +118,15 @@ def _normalized(vocabulary: pa.Array) -> pa.Array:
 
 
 def _grams(normal: pa.Array) -> Iterator[np.ndarray]:
-    """For each size, the bytes from every position as one integer, cut off at the word's end."""
-    data, offsets = raw_bytes(normal)
-    ahead = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-    left = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))).clip(max=8)
-    for size in _GRAM_BYTES:
-        yield ahead << (64 - 8 * np.minimum(left, size)).astype(np.uint8)
+    """For some words at a time: by size and position, the bytes from there as one integer.
+
+    An n-gram is cut off at the end of its word.
+    """
+    for part in text_slices(normal, _BYTES_AT_ONCE):
+        data, offsets = raw_bytes(normal[part])
+        ahead = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+        yield ahead << (64 - 8 * np.minimum.outer(_GRAM_BYTES, left)).astype(np.uint8)
 
 
 def _lower_bound(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
