@@ -8,9 +8,8 @@ A *subsequence* here is ``min_words`` consecutive words, and its tokens are thei
 3. The matched windows of a text are joined as intervals. Subsequences that lie in enough of them
    are candidates, and each match says which words of which document to align them with.
 4. Candidates are verified on their full shingle sets.
-5. The earliest window may share a mere phrase. So the subsequences that are matched under every
-   hash and still unconfirmed are compared with each other by content, which leaves no verbatim
-   repeat undetected.
+5. The earliest window may share a mere phrase. So every subsequence that is still unconfirmed is
+   looked for in all distinct earlier windows of its min-hashes, in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -19,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
@@ -33,11 +32,17 @@ from lakeload.llm.steps import (
     row_key,
     text_slices,
 )
+from lakeload.llm.window_search import Windows, first_matches
 from lakeload.llm.words import Words, raw_bytes, shingle_hashes, word_starts
+from lakeload.runtime.scratch import Scratch
 
 _ROW = ("doc_id", "text_hash")
 _ROW_SCHEMA = "doc_id long, text_hash int"
 _SPANS = "array<struct<start: int, end: int, source_id: long>>"
+_MARK_SCHEMA = f"{_ROW_SCHEMA}, source_id long, start int, end int"
+_BLOCK_WINDOWS = 4096
+_SEARCH_BYTES = 1 << 19
+_SEARCH_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
     A passage is a maximal run of words in subsequences that match one in a document with a smaller
     id, so the first occurrence stays. It has a ``start`` and an exclusive ``end`` in words from 0,
-    and the smallest such id as ``source_id``. It is cut out with the white space that follows it.
+    and the smallest id that confirmed it as ``source_id``. It is cut out with the white space that
+    follows it.
 
     Words are compared as written. Texts that are null or shorter than a subsequence, and rows
     without an id, stay as they are. Rows that share an id never count as each other's source.
@@ -97,10 +103,14 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         *(key.alias(name) for name, key in keys.items()), "text"
     )
-    candidates = materialize(_candidates(_matched_windows(rows, matching), matching))
-    verdicts = materialize(_verify(candidates, rows, matching))
-    confirmed = verdicts.where("content IS NULL").drop("content")
-    found = confirmed.unionByName(_verbatim(verdicts.where("content IS NOT NULL")))
+    windows = _shared_windows(rows, matching)
+    candidates = materialize(_candidates(_matched_windows(windows), matching))
+    confirmed = _verify(candidates, rows, matching)
+    doubtful = _doubtful_windows(windows, confirmed, matching)
+    excerpts = materialize(_excerpts(doubtful, rows, matching).select("range.*", "tokens"))
+    found = confirmed
+    for tiles in _tiles(excerpts):
+        found = found.unionByName(materialize(_search(tiles, matching)))
     marks = found.groupBy(*_ROW).agg(
         F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("passages")
     )
@@ -115,8 +125,11 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     return marked.withColumns({"passages": cut["passages"], "kept_text": cut["kept"]})
 
 
-def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
-    """The windows that have an earlier one, with their range of starts, ``first`` to ``stop``."""
+def _shared_windows(rows: DataFrame, matching: Matching) -> DataFrame:
+    """The windows whose min-hash has several ``holders``, with their starts, ``first`` to ``stop``.
+
+    The earliest holder is their ``source``.
+    """
 
     def describe(batch: pa.RecordBatch) -> Columns:
         tokens, counts = matching.tokens(batch["text"])
@@ -131,14 +144,26 @@ def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
         return *own, values, centre - offsets[row], centre - left, right - centre
 
     schema = f"{_ROW_SCHEMA}, value long, centre int, before int, after int"
-    windows = materialize(map_slices(rows, describe, schema, "text"))
-    repeated = materialize(windows.groupBy("value").count().where("count > 1").select("value"))
-    shared = materialize(windows.join(repeated, "value"))
+    with Scratch(rows.sparkSession) as scratch:
+        windows = materialize(map_slices(rows, describe, schema, "text"), scratch.folder)
+        repeated = windows.groupBy("value").count().where("count > 1").select("value")
+        shared = materialize(windows.join(materialize(repeated, scratch.folder), "value"))
     place = F.struct(*_ROW, "centre")
-    earliest = materialize(shared.groupBy("value").agg(F.min(place).alias("source")))
+    summary = F.min(place).alias("source"), F.count("*").alias("holders")
+    earliest = materialize(shared.groupBy("value").agg(*summary))
+    return shared.join(earliest, "value").withColumns(
+        {
+            "first": F.col("centre") - F.col("before"),
+            "stop": F.col("centre") + F.col("after") - matching.width + 1,
+            "has_earlier": place != F.col("source"),
+        }
+    )
+
+
+def _matched_windows(windows: DataFrame) -> DataFrame:
+    """The windows that have an earlier one, with the ``shift`` that aligns them with the first."""
     return (
-        shared.join(earliest, "value")
-        .where(place != F.col("source"))
+        windows.where("has_earlier")
         .select(
             *_ROW,
             # Grouping by the join's own key would keep Spark from splitting its hot values.
@@ -146,8 +171,8 @@ def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
             F.col("source.doc_id").alias("source_id"),
             F.col("source.text_hash").alias("source_hash"),
             (F.col("source.centre") - F.col("centre")).alias("shift"),
-            (F.col("centre") - F.col("before")).alias("first"),
-            (F.col("centre") + F.col("after") - matching.width + 1).alias("stop"),
+            "first",
+            "stop",
         )
         .distinct()
         .drop("value")
@@ -155,7 +180,7 @@ def _matched_windows(rows: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _candidates(matched: DataFrame, matching: Matching) -> DataFrame:
-    """Ranges of starts to align with a source at a ``shift``, with each start's shared hashes."""
+    """Ranges of ``count`` starts from ``first``, to align with a source at a ``shift``."""
     alignment = [*_ROW, "source_id", "source_hash", "shift"]
 
     def join_intervals(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
@@ -169,18 +194,14 @@ def _candidates(matched: DataFrame, matching: Matching) -> DataFrame:
         rows, ends = _merge_intervals(first + by_group, stop + by_group)
         sizes = ends - (first + by_group)[rows]
         rows, starts = np.repeat(rows, sizes), arrays.ranges(first[rows], sizes)
-        shared = depth[starts + by_text[rows]]
-        is_enough = shared >= matching.min_shared
-        rows, starts, shared = rows[is_enough], starts[is_enough], shared[is_enough]
+        is_enough = depth[starts + by_text[rows]] >= matching.min_shared
+        rows, starts = rows[is_enough], starts[is_enough]
 
         runs = arrays.run_offsets(rows, starts - np.arange(len(starts)))
-        depths = pa.ListArray.from_arrays(runs.astype(np.int32), shared == matching.hashes)
-        return *batch.select(alignment).take(rows[runs[:-1]]).columns, starts[runs[:-1]], depths
+        own = batch.select(alignment).take(rows[runs[:-1]]).columns
+        return *own, starts[runs[:-1]], np.diff(runs)
 
-    schema = (
-        f"{_ROW_SCHEMA}, source_id long, source_hash int, shift int, first int, "
-        "shares_all array<boolean>"
-    )
+    schema = f"{_ROW_SCHEMA}, source_id long, source_hash int, shift int, first int, count int"
     return map_groups(matched, _ROW, join_intervals, schema)
 
 
@@ -200,11 +221,11 @@ def _merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
 
 
 def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataFrame:
-    """Confirmed ranges of words, and with a hash of their ``content`` the doubtful subsequences."""
+    """The ranges of words in which the candidates are like their source."""
     width = matching.width
 
     def compare(batch: pa.RecordBatch) -> Columns:
-        sizes = batch["shares_all"].value_lengths().to_numpy()
+        sizes = batch["count"].to_numpy()
         row, step = arrays.owners(sizes), arrays.ranges(0 * sizes, sizes)
         start = batch["first"].to_numpy()[row] + step
         (ours, our_bounds), (theirs, their_bounds) = (_tokens(batch[n]) for n in ("ours", "theirs"))
@@ -218,18 +239,10 @@ def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataF
 
         runs = arrays.run_offsets(row, is_confirmed)
         heads, tails = (each[is_confirmed[runs[:-1]]] for each in (runs[:-1], runs[1:] - 1))
-        shares_all = batch["shares_all"].flatten().to_numpy(zero_copy_only=False)
-        doubtful = np.flatnonzero(shares_all & ~is_confirmed)
-        content = np.zeros(len(doubtful), np.uint64)
-        for place in range(width):
-            content = arrays.mix(content + ours[places[doubtful] + place])
-        hashed = pa.array(content.view(np.int64))
-        contents = pa.concat_arrays([pa.nulls(len(heads), hashed.type), hashed])
-        heads, tails = np.append(heads, doubtful), np.append(tails, doubtful)
         own = batch.select([*_ROW, "source_id"]).take(row[heads]).columns
-        return *own, start[heads], start[tails] + matching.min_words, contents
+        return *own, start[heads], start[tails] + matching.min_words
 
-    count = F.size("shares_all")
+    count = F.col("count")
     ours = F.struct(*_ROW, F.col("first"), count.alias("count"))
     theirs = F.struct(
         F.col("source_id").alias("doc_id"),
@@ -238,14 +251,14 @@ def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataF
         count.alias("count"),
     )
     wanted = candidates.select(F.inline(F.array(ours, theirs)))
-    excerpts = materialize(_excerpts(wanted, rows, matching))
-    paired = (
-        candidates.join(excerpts.toDF("our_range", "ours"), ours == F.col("our_range"))
-        .join(excerpts.toDF("their_range", "theirs"), theirs == F.col("their_range"))
-        .drop("our_range", "their_range")
-    )
-    schema = f"{_ROW_SCHEMA}, source_id long, start int, end int, content long"
-    return map_slices(paired, compare, schema, "ours")
+    with Scratch(rows.sparkSession) as scratch:
+        excerpts = materialize(_excerpts(wanted, rows, matching), scratch.folder)
+        paired = (
+            candidates.join(excerpts.toDF("our_range", "ours"), ours == F.col("our_range"))
+            .join(excerpts.toDF("their_range", "theirs"), theirs == F.col("their_range"))
+            .drop("our_range", "their_range")
+        )
+        return materialize(map_slices(paired, compare, _MARK_SCHEMA, "ours"))
 
 
 def _excerpts(wanted: DataFrame, rows: DataFrame, matching: Matching) -> DataFrame:
@@ -265,7 +278,7 @@ def _excerpts(wanted: DataFrame, rows: DataFrame, matching: Matching) -> DataFra
 
     wishes = wanted.groupBy(*_ROW).agg(F.collect_set(F.struct("*")).alias("wishes"))
     suppliers = rows.dropDuplicates(_ROW).join(materialize(wishes), list(_ROW))
-    schema = "range struct<doc_id: long, text_hash: int, first: int, count: int>, tokens binary"
+    schema = f"range {wanted.schema.simpleString()}, tokens binary"
     return map_slices(suppliers.select("text", "wishes"), cut_out, schema, "text")
 
 
@@ -274,18 +287,121 @@ def _tokens(excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint32), offsets // 4
 
 
-def _verbatim(doubtful: DataFrame) -> DataFrame:
-    """The doubtful subsequences whose very words are a doubtful one in an earlier document."""
-    firsts = doubtful.groupBy("content").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+def _doubtful_windows(windows: DataFrame, confirmed: DataFrame, matching: Matching) -> DataFrame:
+    """All windows of the min-hashes under which an unconfirmed subsequence has to be looked for.
+
+    Each is narrowed to ``count`` starts from ``first`` that share enough hashes with any others.
+    The ``asks`` starts after the first ``skips`` of them are the ones to look for.
+    """
+
+    def narrow(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        first, stop, value, holders = (batch[name].to_numpy() for name in fields)
+        has_earlier = batch["has_earlier"].to_numpy(zero_copy_only=False)
+        by_text, length = _side_by_side(stop, offsets)
+        first, stop, is_window = first + by_text, stop + by_text, holders > 0
+        depth, marks = (arrays.coverage(first[m], stop[m], length) for m in (is_window, ~is_window))
+        sizes = (stop - first) * is_window
+        row, at = arrays.owners(sizes), arrays.ranges(first, sizes)
+        is_enough = depth[at] >= matching.min_shared
+        row, at = row[is_enough], at[is_enough]
+
+        # A match under ``min_shared`` hashes is still met if one fewer, the commonest, are skipped.
+        due = np.flatnonzero((marks[at] == 0) & has_earlier[row])
+        due = due[np.lexsort((value[row[due]], -holders[row[due]], at[due]))]
+        counts = np.diff(arrays.run_offsets(at[due]))
+        is_asked = np.zeros(len(at), bool)
+        is_asked[due] = arrays.ranges(0 * counts, counts) >= matching.min_shared - 1
+
+        runs = arrays.run_offsets(row, at - np.arange(len(at)))
+        heads = runs[:-1]
+        low = np.minimum.reduceat(np.where(is_asked, at, length), heads)
+        asks = np.maximum(np.maximum.reduceat(np.where(is_asked, at + 1, 0), heads) - low, 0)
+        own = batch.select([*_ROW, "value"]).take(row[heads]).columns
+        skips = (low - at[heads]) * (asks > 0)
+        return *own, at[heads] - by_text[row[heads]], np.diff(runs), skips, asks
+
+    fields = "first", "stop", "value", "holders"
+    stop = F.col("end") - matching.min_words + 1
+    settled = confirmed.select(*_ROW, "start", stop, F.lit(0), F.lit(0), F.lit(False))
+    ranges = windows.select(*_ROW, *fields, "has_earlier").union(settled)
+    schema = f"{_ROW_SCHEMA}, value long, first int, count int, skips int, asks int"
+    narrowed = materialize(map_groups(ranges.repartition(*_ROW).distinct(), _ROW, narrow, schema))
+    asked = materialize(narrowed.where("asks > 0").select("value").distinct())
+    return narrowed.join(asked, "value")
+
+
+def _tiles(windows: DataFrame) -> Iterator[DataFrame]:
+    """Each block of a min-hash's asking windows with each block of its distinct windows.
+
+    The latter are the sources, and ask nothing. The earliest of identical ones stands for all.
+    The min-hashes come in several passes, so that only the shuffle files of one are on disk.
+    """
+    is_asking, content = F.col("asks") > 0, F.xxhash64("tokens")
+    blocks = windows.groupBy("value").agg(
+        F.ceil(F.count_if(is_asking) / _BLOCK_WINDOWS).alias("our_blocks"),
+        F.ceil(F.count_distinct(content) / _BLOCK_WINDOWS).alias("their_blocks"),
     )
-    return (
-        doubtful.drop("source_id")
-        .join(materialize(firsts.where("source_id < last_id").drop("last_id")), "content")
-        .where("source_id < doc_id")
-        .drop("content")
+    hot = materialize(blocks.where("our_blocks > 1 OR their_blocks > 1"))
+    rank = F.rank().over(Window.partitionBy("value", "tokens").orderBy("doc_id"))
+    sources = (
+        windows.withColumn("rank", rank)
+        .where("rank = 1")
+        .groupBy("value", "tokens", *_ROW)
+        .agg(F.min("first").alias("first"))
+        .withColumns({"skips": F.lit(0), "asks": F.lit(0)})
     )
 
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_count, other_count = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+        return side.join(hot, "value", "left").select(
+            *sources.columns,
+            F.pmod(F.xxhash64(*_ROW, "first"), own_count).alias(own),
+            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
+        )
+
+    asking = spread(windows.where(is_asking), "our_block", "their_block")
+    tiles = asking.unionByName(spread(sources, "their_block", "our_block"))
+    for turn in range(_SEARCH_PASSES):
+        yield tiles.where(F.pmod("value", F.lit(_SEARCH_PASSES)) == turn)
+
+
+def _search(tiles: DataFrame, matching: Matching) -> DataFrame:
+    """The ranges of words in which the asking windows are like an earlier source of their tile."""
+
+    def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        tile, is_source = arrays.owners(np.diff(offsets)), batch["asks"].to_numpy() == 0
+        places = (batch[name].to_numpy() for name in ("first", "text_hash", "doc_id"))
+        order = np.lexsort((is_source, *places, tile))
+        is_source = is_source[order]
+        before = arrays.offsets_of(is_source)
+        low, high = before[offsets[tile]], before[:-1]
+        is_asking = ~is_source & (low < high)
+        if not is_asking.any():
+            return [[]]
+        asking, sources = batch.take(order[is_asking]), batch.take(order[is_source])
+        ours, theirs = (Windows(*_tokens(b["tokens"]), matching.width) for b in (asking, sources))
+        our, their = (
+            {name: side[name].to_numpy() for name in (*_ROW, "first", "skips", "asks")}
+            for side in (asking, sources)
+        )
+        start = our["first"][ours.owner] + ours.place
+
+        def last_start(at: np.ndarray, source: np.ndarray) -> np.ndarray:
+            is_foreign = our["doc_id"][ours.owner[at]] != their["doc_id"][source]
+            return np.where(is_foreign, matching.width, -1)
+
+        asked = arrays.ranges(ours.bounds[:-1] + our["skips"], our["asks"])
+        found = first_matches(
+            ours, asked, theirs, low[is_asking], high[is_asking], last_start, matching.threshold
+        )
+        runs = arrays.run_offsets(ours.owner, found)
+        heads, tails = (each[found[runs[:-1]] >= 0] for each in (runs[:-1], runs[1:] - 1))
+        own = asking.select(list(_ROW)).take(ours.owner[heads]).columns
+        return *own, their["doc_id"][found[heads]], start[heads], start[tails] + matching.min_words
+
+    keys = "value", "our_block", "their_block"
+    return map_groups(tiles, keys, compare, _MARK_SCHEMA, "tokens", _SEARCH_BYTES)
+
 
 def _cut(texts: pa.Array, marks: pa.Array, matching: Matching) -> pa.Array:
     """Merge each text's sorted marks on its telling words into passages, and take those out."""

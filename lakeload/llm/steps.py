@@ -20,8 +20,8 @@ _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE_BYTES = 1 << 21
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into the shared checkpoint folder, where it outlives any executor.
+def materialize(df: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute ``df`` into ``parent`` or the shared checkpoint folder, to outlive any executor.
 
     Nothing reads the shuffle files of that computation again, so they are released at once. Joins
     between stored tables are also the ones whose hot keys Spark splits over many tasks.
@@ -30,7 +30,7 @@ def materialize(df: DataFrame) -> DataFrame:
     before = settings.get(_DROP_SHUFFLES)
     settings.set(_DROP_SHUFFLES, "true")
     try:
-        return store(df)
+        return store(df, parent)
     finally:
         settings.set(_DROP_SHUFFLES, before)
 

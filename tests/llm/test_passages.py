@@ -1,9 +1,11 @@
 """Passage removal against comparing all subsequences."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakeload.llm import arrays, passages
 from lakeload.llm.compact_windows import compact_windows
 from lakeload.llm.passages import Matching, remove_repeated_passages
 from tests.llm.support import documents, edited, prose, split, with_clashing_columns, words
@@ -93,6 +95,35 @@ def test_a_passage_is_found_although_all_its_phrases_occur_earlier(spark):
     )
 
 
+def test_a_near_repeat_is_found_although_all_its_phrases_occur_earlier(spark):
+    passage = words(1, 50)
+    decoys = [" ".join(passage[at : at + 5] + ["la"] * 45) for at in range(46)]
+    decoys += [" ".join(passage[at : at + 15] * 5) for at in range(0, 40, 5)]
+    texts = [*decoys, " ".join(passage), " ".join([*passage[:25], "changed", *passage[26:]])]
+    cleaned = remove_repeated_passages(documents(spark, texts)).where(f"doc_id >= {len(decoys)}")
+    assert bag(cleaned.select("passages", "kept_text")) == bag(
+        [([], texts[-2]), ([(0, 50, len(decoys))], "")]
+    )
+
+
+def test_no_match_with_enough_shared_hashes_is_lost_between_tiles(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_BLOCK_WINDOWS", 8)
+    texts, matching = [edited(prose(1, 90), 2 + seed % 3, seed) for seed in range(40)], Matching()
+    seeds = arrays.mix(np.arange(1, matching.hashes + 1, dtype=np.uint64)) | 1
+    earlier, expected = [], set()
+    for number, text in enumerate(texts):
+        tokens, _ = matching.tokens(pa.array([text]))
+        runs = np.lib.stride_tricks.sliding_window_view(tokens, matching.width)
+        runs = [(set(run.tolist()), set(np.outer(run, seeds).min(axis=0).tolist())) for run in runs]
+        for at, (ours, hashes) in enumerate(runs):
+            others = (theirs for theirs, held in earlier if len(hashes & held) >= 2)
+            if any(len(ours & theirs) >= 41 for theirs in others):
+                expected.update((number, word) for word in range(at, at + 50))
+        earlier += runs
+    found = removed_words(remove_repeated_passages(documents(spark, texts)).collect())
+    assert expected <= found <= repeated_words(texts, 0.8)
+
+
 def test_odd_rows(spark):
     text, long, stutter = prose(1, 60), prose(2, 80_000), "la " * 400
     rows = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (None, text)]
