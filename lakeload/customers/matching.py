@@ -9,7 +9,8 @@ for their length, and the other numbers in its addresses do not contradict each
 Records are never compared pair by pair. Equal spellings are grouped, and near ones meet through
 their deletion neighbourhoods (Bocek, Hunt and Stiller, "Fast similarity search in large
 dictionaries", 2007). A record is paired with only one member of a group, so the work and the result
-grow linearly even if one name is on a third of all records.
+grow linearly even if one name is on a third of all records. The spellings that meet are compared
+with one of them, the hub. Those that it rejects are compared with all that their numbers allow.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -124,21 +125,55 @@ def _contacts(records: DataFrame) -> DataFrame:
 
 
 def _alike(groups: DataFrame) -> DataFrame:
-    """Each ``group`` with itself and with the ``hub`` of each of its keys that it is like."""
+    """Each ``group`` with a ``hub`` that it is like: itself, and enough others to link all such."""
     letters = F.concat_ws("|", "spelling.name", "spelling.street")
     shortened = F.transform(_deletions(letters), lambda each: F.xxhash64("spelling.number", each))
     keys = F.array_append(shortened, F.xxhash64(F.lit("any number"), letters))
     filed = store(groups.select("group", F.explode(F.array_distinct(keys)).alias("key")))
     hubs = filed.groupBy("key").agg(F.min("group").alias("hub"), F.count("*").alias("members"))
-    links = filed.join(store(hubs.where("members > 1")), "key").select("group", "hub")
+    links = store(filed.join(store(hubs.where("members > 1")), "key").drop("members"))
+    spellings, pair = groups.select("group", "spelling"), ["group", "hub"]
+    accepted = store(_accepted(links.select(pair).union(groups["group", "group"]), spellings))
+    disputed = store(links.join(accepted, pair, "left_anti").select("key").distinct())
+    members = (
+        links.join(disputed, "key")
+        .join(accepted, pair, "left")
+        .join(spellings, "group")
+        .select("key", "group", "spelling.numbers", F.isnull("name_similarity").alias("rejected"))
+    )
+    return accepted.union(_accepted(_pairs_by_number(store(members)), spellings)).distinct()
+
+
+def _pairs_by_number(members: DataFrame) -> DataFrame:
+    """The pairs of a key with a ``rejected`` member, whose numbers may agree.
+
+    They agree only if one has all numbers of the other, and so its rarest. The one with fewer is
+    the ``hub``. All hold an empty number, under which those without any meet the rest.
+    """
+    filed = members.withColumn("number", F.explode(F.array_append("numbers", "")))
+    filed = store(filed.withColumn("rank", F.struct(F.size("numbers").alias("size"), "group")))
+    holders = store(filed.groupBy("key", "number").count())
+    rarest = (
+        filed.join(holders, ["key", "number"])
+        .groupBy("key", "rank", "rejected")
+        .agg(F.min_by("number", "count"))
+        .toDF("key", "hub_rank", "hub_rejected", "number")
+    )
+    return (
+        filed.join(store(rarest), ["key", "number"])
+        .where("(rejected OR hub_rejected) AND hub_rank < rank")
+        .select("group", F.col("hub_rank.group").alias("hub"))
+    )
+
+
+def _accepted(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The pairs of ``group`` and ``hub`` whose spellings are alike, with their similarities."""
     ours, theirs = F.col("spelling"), F.col("other")
-    spellings = groups.select("group", "spelling")
     is_contradicted = (F.size(F.array_except(ours.numbers, theirs.numbers)) > 0) & (
         F.size(F.array_except(theirs.numbers, ours.numbers)) > 0
     )
     return (
-        links.union(groups.select("group", "group"))
-        .distinct()
+        pairs.distinct()
         .join(spellings, "group")
         .join(spellings.toDF("hub", "other"), "hub")
         .where(~is_contradicted)

@@ -178,6 +178,18 @@ class TestMatching:
         rows = [(key, name, address) for key, address in enumerate(sum(alike + unlike, ()))]
         assert self.pairs(customers, rows) == [(2 * n, 2 * n + 1) for n in range(len(alike))]
 
+    def test_namesakes_on_the_same_street_do_not_hide_a_pair(self, customers):
+        addresses = ["5 Elm Street", "5 Elm Street, 10001"]
+        addresses += [f"{number} Elm Street" for number in range(7, 40)]
+        rows = [(key, "Mara Tolvik", address) for key, address in enumerate(addresses)]
+        assert self.pairs(customers, rows) == [(0, 1)]
+
+    def test_an_address_is_paired_with_each_of_two_that_contradict_each_other(self, customers):
+        addresses = ["5 Elm Street", "5 Elm Street, 10001", "5 Elm Street, 10002"]
+        people = [(letter * 6, address) for letter in "abcdefgh" for address in addresses]
+        pairs = self.pairs(customers, [(key, *person) for key, person in enumerate(people)])
+        assert pairs == [(key, key + step) for key in range(0, 24, 3) for step in (1, 2)]
+
     def test_two_who_each_share_a_contact_with_a_third_are_still_a_pair(self, customers):
         emails = [(11, "a@example.com"), (11, "b@example.com"), (12, "a@example.com")]
         emails.append((13, "b@example.com"))
