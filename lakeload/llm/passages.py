@@ -1,4 +1,4 @@
-"""Removing passages that nearly repeat a passage of an earlier document.
+"""Removing passages that nearly repeat an earlier passage, of another document or their own.
 
 A *subsequence* here is ``min_words`` consecutive words, and its tokens are their shingles.
 
@@ -79,21 +79,21 @@ class Matching:
         return shingles[np.repeat(is_long, counts)], counts * is_long
 
     def telling_places(self, words: Words) -> np.ndarray:
-        """The places of all words but those that prolong a stutter beyond a whole subsequence.
+        """The places of all words but those that prolong a stutter beyond two whole subsequences.
 
         These only repeat the subsequence before them, share its fate, and would each take a window.
         """
         runs = arrays.run_offsets(words.codes, arrays.owners(words.counts))
-        return arrays.ranges(runs[:-1], np.minimum(np.diff(runs), self.min_words))
+        return arrays.ranges(runs[:-1], np.minimum(np.diff(runs), 2 * self.min_words))
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add the repeated ``passages`` of each text, and the rest of it as ``kept_text``.
 
     A passage is a maximal run of words in subsequences that match one in a document with a smaller
-    id, so the first occurrence stays. It has a ``start`` and an exclusive ``end`` in words from 0,
-    and the smallest id that confirmed it as ``source_id``. It is cut out with the white space that
-    follows it.
+    id, or one of the same text that ends before they start, so the first occurrence stays. It has a
+    ``start`` and an exclusive ``end`` in words from 0, and the smallest id that confirmed it as
+    ``source_id``. It is cut out with the white space that follows it.
 
     Words are compared as written. Texts that are null or shorter than a subsequence, and rows
     without an id, stay as they are. Rows that share an id never count as each other's source.
@@ -230,12 +230,16 @@ def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataF
         start = batch["first"].to_numpy()[row] + step
         (ours, our_bounds), (theirs, their_bounds) = (_tokens(batch[n]) for n in ("ours", "theirs"))
         # Near either end of the source, the nearest whole subsequence stands in.
-        overhang = np.minimum(batch["first"].to_numpy() + batch["shift"].to_numpy(), 0)
+        their_first = batch["first"].to_numpy() + batch["shift"].to_numpy()
+        overhang = np.minimum(their_first, 0)
         aligned = (step + overhang[row]).clip(0, np.diff(their_bounds)[row] - width)
         places = our_bounds[row] + step
         similarity = similarities(ours, places, theirs, their_bounds[row] + aligned, width)
         is_foreign = batch["doc_id"].to_numpy() != batch["source_id"].to_numpy()
-        is_confirmed = (similarity >= matching.threshold) & is_foreign[row]
+        is_same_text = batch["text_hash"].to_numpy() == batch["source_hash"].to_numpy()
+        is_apart = (their_first - overhang)[row] + aligned + matching.min_words <= start
+        is_source = is_foreign[row] | (is_same_text[row] & is_apart)
+        is_confirmed = (similarity >= matching.threshold) & is_source
 
         runs = arrays.run_offsets(row, is_confirmed)
         heads, tails = (each[is_confirmed[runs[:-1]]] for each in (runs[:-1], runs[1:] - 1))
@@ -388,7 +392,9 @@ def _search(tiles: DataFrame, matching: Matching) -> DataFrame:
 
         def last_start(at: np.ndarray, source: np.ndarray) -> np.ndarray:
             is_foreign = our["doc_id"][ours.owner[at]] != their["doc_id"][source]
-            return np.where(is_foreign, matching.width, -1)
+            is_same_text = our["text_hash"][ours.owner[at]] == their["text_hash"][source]
+            apart = start[at] - matching.min_words - their["first"][source]
+            return np.select([is_foreign, is_same_text], [matching.width, apart], -1)
 
         asked = arrays.ranges(ours.bounds[:-1] + our["skips"], our["asks"])
         found = first_matches(

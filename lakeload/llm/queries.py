@@ -64,7 +64,7 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's passages of 50 words or more that nearly repeat an earlier document's."""
+    """Each document's passages of 50 words or more that nearly repeat an earlier passage."""
     lengths = F.transform("passages", lambda each: each.end - each.start)
     return passages.remove_repeated_passages(tables.documents(spark, data_dir)).select(
         "doc_id",

@@ -21,12 +21,14 @@ def subtrees(values, start, end):
 
 
 def repeated_words(texts, threshold):
-    """The (text, word) places in runs of 50 words that match a run in an earlier text."""
+    """The (text, word) places in runs of 50 words that match a run that ends before them."""
     earlier, places = {}, set()
     for number, parts in enumerate(map(split, texts)):
         shingles = [tuple(parts[at : at + 5]) for at in range(len(parts) - 4)]
         runs = [frozenset(shingles[at : at + 46]) for at in range(len(parts) - 49)]
         for at, ours in enumerate(runs):
+            for shingle in runs[at - 50] if at >= 50 else ():
+                earlier.setdefault(shingle, set()).add(runs[at - 50])
             others = set().union(*(earlier.get(shingle, ()) for shingle in ours))
             if any(len(ours & theirs) >= threshold * len(ours | theirs) for theirs in others):
                 places.update((number, word) for word in range(at, at + 50))
@@ -124,6 +126,18 @@ def test_no_match_with_enough_shared_hashes_is_lost_between_tiles(spark, monkeyp
     assert expected <= found <= repeated_words(texts, 0.8)
 
 
+def test_a_repeat_inside_one_text_goes_unless_it_overlaps_its_source(spark):
+    passage = words(3, 50)
+    near = [*passage, *words(4, 30), *passage[:25], "changed", *passage[26:]]
+    texts = [" ".join(passage[at : at + 5] + [f"la{at}"] * 45) for at in range(46)]
+    texts += [" ".join(near), f"{prose(1, 60)} {prose(2, 30)} {prose(1, 60)}"]
+    texts += [f"{prose(5, 9)} " * 11, "na " * 99, "ho " * 100]
+    cleaned = remove_repeated_passages(documents(spark, texts)).where("size(passages) > 0")
+    assert bag(cleaned.select("doc_id", "passages")) == bag(
+        [(46, [(80, 130, 46)]), (47, [(85, 150, 47)]), (50, [(50, 100, 50)])]
+    )
+
+
 def test_odd_rows(spark):
     text, long, stutter = prose(1, 60), prose(2, 80_000), "la " * 400
     rows = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (None, text)]
@@ -131,7 +145,7 @@ def test_odd_rows(spark):
     rows += [(5, long), (6, f"  {long}\n"), (7, stutter), (8, stutter)]
     docs = with_clashing_columns(documents(spark, rows), "passages", "text_hash", "value")
     cleaned = remove_repeated_passages(docs).select("doc_id", "kept_text", "text_hash")
-    kept = [text, text, "", "", "other", text, None, "", long, "  ", stutter, ""]
+    kept = [text, text, "", "", "other", text, None, "", long, "  ", "la " * 50, ""]
     assert bag(cleaned) == bag((row[0], rest, "other") for row, rest in zip(rows, kept))
 
 
