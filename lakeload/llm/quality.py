@@ -7,6 +7,7 @@ Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator" (20
 or class prior, is the best-bin estimate of Garg et al. (2021), taken over the whole corpus.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,9 @@ _PRIOR_RANGE = (0.02, 0.98)
 class Training:
     """The size of the network and the bounds of its training.
 
-    Gradient steps use at most ``max_positives`` trusted and ``max_unlabelled`` other documents,
-    drawn evenly. The class prior and the scores cover every document.
+    The first ``steps`` use at most ``max_positives`` trusted and ``max_unlabelled`` other
+    documents, drawn evenly. In the ``corpus_steps`` that follow, the unlabelled risk is that of
+    every document. The scaling of the features, the class prior and the scores cover them all too.
     """
 
     hidden_units: int = 16
@@ -38,6 +40,7 @@ class Training:
     max_unlabelled: int = 60_000
     steps: int = 600
     seed: int = 0
+    corpus_steps: int = 10
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,28 @@ class QualityModel:
         return sigmoid(_forward(self.weights, features)[1]) * has_words
 
 
+@dataclass(frozen=True)
+class Unlabelled:
+    """The stored features of ``count`` documents, and a ``sample`` of them in memory."""
+
+    described: DataFrame
+    count: int
+    sample: np.ndarray
+
+    def mean(self, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The mean over all documents of a vector that ``summed`` adds up for rows of features."""
+        if len(self.sample) == self.count:
+            return summed(self.sample.astype(np.float64)) / self.count
+
+        def add_up(batch: pa.RecordBatch) -> Columns:
+            sums = summed(_matrix(batch["features"]).astype(np.float64))
+            return np.arange(len(sums)), sums
+
+        parts = map_slices(self.described.select("features"), add_up, "place int, part double")
+        totals = sorted(parts.groupBy("place").sum("part").collect())
+        return np.array([total for _, total in totals]) / self.count
+
+
 def fit_quality(
     docs: DataFrame, trusted: DataFrame, training: Training = Training()
 ) -> QualityModel:
@@ -66,9 +91,10 @@ def fit_quality(
     described = materialize(_described(docs))
     known = described.join(trusted.select("doc_id"), "doc_id", "left_semi")
     positives = _sample(known, training.max_positives, training.seed)
-    unlabelled = _sample(described, training.max_unlabelled, training.seed + 1)
-    if len(positives) < 2 or not len(unlabelled):
+    sample = _sample(described, training.max_unlabelled, training.seed + 1)
+    if len(positives) < 2 or not len(sample):
         return QualityModel(0.5)
+    unlabelled = Unlabelled(described, described.count(), sample)
     # A first model only has to rank. The positives that it has not seen then measure the prior.
     ranking = QualityModel(0.5, minimize_risk(positives[::2], unlabelled, 0.5, training))
     seen = np.bincount(_bins(ranking.score(positives[1::2])), minlength=_SCORE_BINS)
@@ -121,11 +147,15 @@ def risk_gradient(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
 
 
 def minimize_risk(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, training: Training
+    positives: np.ndarray, unlabelled: Unlabelled, prior: float, training: Training
 ) -> Weights:
-    """Fit a network with one hidden layer by stochastic descent on the non-negative risk."""
+    """Fit a network with one hidden layer by descent on the non-negative risk.
+
+    Stochastic steps on the sample come first, and then exact ones on the whole corpus.
+    """
     random, units = np.random.default_rng(training.seed), training.hidden_units
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
+    centre, squares = np.split(unlabelled.mean(lambda rows: np.hstack([rows, rows**2]).sum(0)), 2)
+    spread = np.sqrt(np.maximum(squares - centre**2, 0)) + 0.05
     weights = {
         "hidden": random.normal(0, 0.1, (positives.shape[1], units)),
         "hidden_bias": np.zeros(units),
@@ -134,19 +164,27 @@ def minimize_risk(
     }
     optimizer = Adam(weights, rate=0.01, decay=0.1)
     for _ in range(training.steps):
-        drawn = [random.choice(rows, _BATCH_ROWS) for rows in (positives, unlabelled)]
+        drawn = [random.choice(rows, _BATCH_ROWS) for rows in (positives, unlabelled.sample)]
         batch = (np.concatenate(drawn) - centre) / spread
         hidden, logits = _forward(weights, batch)
         by_logit = risk_gradient(*np.split(logits, 2), prior)
-        by_hidden = np.outer(by_logit, weights["output"]) * (hidden > 0)
-        optimizer.step(
-            {
-                "hidden": batch.T @ by_hidden,
-                "hidden_bias": by_hidden.sum(axis=0),
-                "output": by_logit @ hidden,
-                "output_bias": by_logit.sum(keepdims=True),
-            }
-        )
+        optimizer.step(_backward(weights, batch, hidden, by_logit))
+
+    def score_and_slopes(rows: np.ndarray) -> np.ndarray:
+        scaled = (rows - centre) / spread
+        hidden, logits = _forward(weights, scaled)
+        scores = sigmoid(logits)
+        slopes = _backward(weights, scaled, hidden, scores * (1 - scores))
+        return np.concatenate([[scores.sum()], *(slopes[name].ravel() for name in weights)])
+
+    ends = np.cumsum([each.size for each in weights.values()])
+    for _ in range(training.corpus_steps):
+        good = prior * score_and_slopes(positives) / len(positives)
+        bad = unlabelled.mean(score_and_slopes) - good
+        # As in a stochastic step, a negative risk on bad text is led back to zero.
+        gradient = -bad[1:] if bad[0] < 0 else bad[1:] - good[1:]
+        parts = zip(weights, np.split(gradient, ends[:-1]), strict=True)
+        optimizer.step({name: part.reshape(weights[name].shape) for name, part in parts})
     weights["hidden"] /= spread[:, None]
     weights["hidden_bias"] -= centre @ weights["hidden"]
     return weights
@@ -157,6 +195,18 @@ def _forward(weights: Weights, features: np.ndarray) -> tuple[np.ndarray, np.nda
     return hidden, hidden @ weights["output"] + weights["output_bias"]
 
 
+def _backward(
+    weights: Weights, features: np.ndarray, hidden: np.ndarray, by_logit: np.ndarray
+) -> Weights:
+    by_hidden = np.outer(by_logit, weights["output"]) * (hidden > 0)
+    return {
+        "hidden": features.T @ by_hidden,
+        "hidden_bias": by_hidden.sum(axis=0),
+        "output": by_logit @ hidden,
+        "output_bias": by_logit.sum(keepdims=True),
+    }
+
+
 def _described(docs: DataFrame) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Columns:
         features = text_features(batch["text"])

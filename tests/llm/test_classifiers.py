@@ -103,6 +103,21 @@ def test_quality_and_its_prior_are_learned_without_a_bad_example(spark, good):
     assert scores[1000] == scores[1001] == 0 and 0 <= scores[None] <= 1
 
 
+def test_documents_outside_the_sample_enter_the_scaling_and_the_risk(spark):
+    docs = documents(spark, [prose(key, 60) if key < 80 else junk(key) for key in range(120)])
+    trusted = spark.range(0, 80, 2).toDF("doc_id")
+    sampled, whole = (
+        quality.fit_quality(docs, trusted, quality.Training(max_unlabelled=most, steps=0))
+        for most in (5, 120)
+    )
+    assert sampled.prior == pytest.approx(whole.prior)
+    for name, weight in whole.weights.items():
+        assert sampled.weights[name] == pytest.approx(weight, abs=1e-5)
+    scores = dict(quality.score_quality(docs, sampled).select("doc_id", "score").collect())
+    good, bad = np.split(np.array([scores[key] for key in range(120)]), [80])
+    assert good.mean() > bad.mean() + 0.1
+
+
 @pytest.mark.parametrize("texts", [[], ["some words", None]])
 def test_without_labels_the_scores_are_constant(spark, texts):
     docs, labels = documents(spark, texts), labels_of(spark, [])
