@@ -10,14 +10,18 @@ A *subsequence* here is ``min_words`` consecutive words, and its tokens are thei
 4. Candidates are verified on their full shingle sets.
 5. The earliest window may share a mere phrase. So every subsequence that is still unconfirmed is
    looked for in all distinct earlier windows of its min-hashes, in tiles of bounded size.
+
+From step 3 on, a text is one row that holds its tokens and its shared windows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +44,23 @@ _ROW = ("doc_id", "text_hash")
 _ROW_SCHEMA = "doc_id long, text_hash int"
 _SPANS = "array<struct<start: int, end: int, source_id: long>>"
 _MARK_SCHEMA = f"{_ROW_SCHEMA}, source_id long, start int, end int"
+_CANDIDATE = ("source_id", "source_hash", "shift", "first", "count")
+_CANDIDATES = "array<struct<source_id: long, source_hash: int, shift: int, first: int, count: int>>"
+_WINDOW_SCHEMA = f"{_ROW_SCHEMA}, value long, first int, count int, skips int, asks int"
+_PLACE = (*_ROW, "centre")
+_PLACED_WINDOW = np.dtype(
+    {"names": ["value", *_PLACE, "first", "stop", "weight"], "formats": ["<i8"] * 2 + ["<i4"] * 5}
+)
+_WINDOW_FIELDS = [("value", "<i8"), ("first", "<i4"), ("count", "<i4")]
+_SHARED_WINDOW = np.dtype([*_WINDOW_FIELDS, ("has_earlier", "?"), ("is_hot", "?")])
+_DOUBTFUL_WINDOW = np.dtype([*_WINDOW_FIELDS, ("skips", "<i4"), ("asks", "<i4"), ("is_hot", "?")])
+
+_WORD_BYTES = 6
+_CACHE_BYTES = 1 << 19
+_PACKING_BYTES = 1 << 23
+_BUCKET_WINDOWS = 1 << 18
+_MIN_BUCKETS = 1024
+_FEW_HOLDERS = 8
 _BLOCK_WINDOWS = 4096
 _SEARCH_BYTES = 1 << 19
 _SEARCH_PASSES = 3
@@ -103,106 +124,208 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         *(key.alias(name) for name, key in keys.items()), "text"
     )
-    windows = _shared_windows(rows, matching)
-    candidates = materialize(_candidates(_matched_windows(windows), matching))
-    confirmed = _verify(candidates, rows, matching)
-    doubtful = _doubtful_windows(windows, confirmed, matching)
-    excerpts = materialize(_excerpts(doubtful, rows, matching).select("range.*", "tokens"))
-    found = confirmed
-    for tiles in _tiles(excerpts):
-        found = found.unionByName(materialize(_search(tiles, matching)))
-    marks = found.groupBy(*_ROW).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("passages")
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        with Scratch(docs.sparkSession) as first_wave:
+            texts = _sharing_texts(rows, matching, first_wave.folder)
+            found = _verify(texts, matching, scratch.folder)
+            windows = _doubtful_windows(texts, found, matching, first_wave.folder)
+            doubtful = materialize(_with_tokens(windows, texts, matching), scratch.folder)
+        for tiles in _tiles(doubtful, matching, scratch.folder):
+            found = found.unionByName(materialize(_search(tiles, matching), scratch.folder))
+        spans = F.sort_array(F.collect_set(F.struct("start", "end", "source_id")))
+        marks = materialize(found.groupBy(*_ROW).agg(spans.alias("passages")))
 
     def cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
-            yield from (_cut(texts[part], spans[part], matching) for part in text_slices(texts))
+            parts = text_slices(texts, _CACHE_BYTES)
+            yield from (_cut(texts[part], spans[part], matching) for part in parts)
 
     cutter = F.arrow_udf(cut_all, f"passages {_SPANS}, kept string")
     cut = cutter(F.make_valid_utf8("text"), "passages")
-    marked = attach(docs, materialize(marks), **keys)
+    marked = attach(docs, marks, **keys)
     return marked.withColumns({"passages": cut["passages"], "kept_text": cut["kept"]})
 
 
-def _shared_windows(rows: DataFrame, matching: Matching) -> DataFrame:
+def _shared_windows(rows: DataFrame, matching: Matching, folder: str) -> DataFrame:
     """The windows whose min-hash has several ``holders``, with their starts, ``first`` to ``stop``.
 
-    The earliest holder is their ``source``.
+    The earliest holder is their source, with which a ``shift`` aligns them. Most windows are not
+    shared, so they travel packed by buckets of min-hashes, and only the shared ones become rows.
+    Where a batch holds a min-hash often, its earliest window there takes the ``weight`` of all. The
+    others are spread evenly and get their source by a join, so no passage crowds one bucket.
     """
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        tokens, counts = matching.tokens(batch["text"])
-        offsets, parts = arrays.offsets_of(counts), []
-        for seed in arrays.mix(np.arange(1, matching.hashes + 1, dtype=np.uint64)):
-            hashes = tokens * (seed | 1)
-            left, centre, right = compact_windows(hashes, counts, matching.width)
-            parts.append((hashes[centre].view(np.int64), left, centre, right))
-        values, left, centre, right = map(np.concatenate, zip(*parts, strict=True))
-        row = offsets.searchsorted(centre, "right") - 1
-        own = batch.select(list(_ROW)).take(row).columns
-        return *own, values, centre - offsets[row], centre - left, right - centre
-
-    schema = f"{_ROW_SCHEMA}, value long, centre int, before int, after int"
-    with Scratch(rows.sparkSession) as scratch:
-        windows = materialize(map_slices(rows, describe, schema, "text"), scratch.folder)
-        repeated = windows.groupBy("value").count().where("count > 1").select("value")
-        shared = materialize(windows.join(materialize(repeated, scratch.folder), "value"))
-    place = F.struct(*_ROW, "centre")
-    summary = F.min(place).alias("source"), F.count("*").alias("holders")
-    earliest = materialize(shared.groupBy("value").agg(*summary))
-    return shared.join(earliest, "value").withColumns(
-        {
-            "first": F.col("centre") - F.col("before"),
-            "stop": F.col("centre") + F.col("after") - matching.width + 1,
-            "has_earlier": place != F.col("source"),
-        }
-    )
+        parts = text_slices(batch["text"], _CACHE_BYTES)
+        windows = np.concatenate([_all_windows(batch[part], matching) for part in parts])
+        frequent, runs = _by_min_hash(windows, _FEW_HOLDERS)
+        windows["weight"][frequent] = 0
+        windows["weight"][frequent[runs[:-1]]] = np.diff(runs)
+        salt = np.arange(len(windows)) * (windows["weight"] == 0)
+        bucket = ((windows["value"] + salt) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        runs = arrays.run_offsets(bucket[order])
+        return bucket[order[runs[:-1]]], _pack(windows.take(order), runs)
+
+    def find_sources(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
+        windows = _unpack(batch["windows"], _PLACED_WINDOW)[0]
+        counted, rest = (windows.compress(m) for m in (windows["weight"], windows["weight"] == 0))
+        shared, runs = _by_min_hash(counted, 1)
+        own, sizes = counted.take(shared), np.diff(runs)
+        summary = np.add.reduceat(own["weight"], runs[:-1]), *(own[n][runs[:-1]] for n in _PLACE)
+        return (
+            *(np.append(own[name], rest[name]) for name in _PLACED_WINDOW.names[:-1]),
+            *(np.pad(np.repeat(each, sizes), (0, len(rest))) for each in summary),
+        )
 
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = size // _WORD_BYTES * 2 * matching.hashes // (matching.width + 1)
+    buckets = max(_MIN_BUCKETS, expected // _BUCKET_WINDOWS)
+    packed = map_slices(rows, describe, "bucket long, windows binary", "text", _PACKING_BYTES)
+    schema = (
+        f"value long, {_ROW_SCHEMA}, centre int, first int, stop int, "
+        "holders long, source_id long, source_hash int, source_centre int"
+    )
+    shared = materialize(map_groups(packed, ["bucket"], find_sources, schema, "windows"), folder)
+    summary = "holders", "source_id", "source_hash", "source_centre"
+    sources = shared.where(F.col("holders") > _FEW_HOLDERS).where("doc_id = source_id")
+    sources = materialize(sources.select("value", *summary).distinct(), folder)
+    joined = shared.where("holders = 0").drop(*summary).join(sources, "value")
+    shift = (F.col("source_centre") - F.col("centre")).alias("shift")
+    complete = shared.where("holders > 0").unionByName(joined)
+    return complete.select("*", shift).drop("centre", "source_centre")
+
+
+def _all_windows(batch: pa.RecordBatch, matching: Matching) -> np.ndarray:
+    """The compact windows of all texts under every hash function, each with a weight of one."""
+    tokens, counts = matching.tokens(batch["text"])
+    offsets, parts = arrays.offsets_of(counts), []
+    for seed in arrays.mix(np.arange(1, matching.hashes + 1, dtype=np.uint64)):
+        hashes = tokens * (seed | 1)
+        left, centre, right = compact_windows(hashes, counts, matching.width)
+        parts.append((hashes[centre].view(np.int64), centre, left, right - matching.width + 1))
+    values, *places = map(np.concatenate, zip(*parts, strict=True))
+    row = offsets.searchsorted(places[0], "right") - 1
+    own = (batch[name].to_numpy()[row] for name in _ROW)
+    fields = values, *own, *(each - offsets[row] for each in places), np.ones_like(row)
+    return np.rec.fromarrays(fields, _PLACED_WINDOW)
+
+
+def _by_min_hash(windows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of min-hashes weighing over ``limit``, earliest first, and where each starts."""
+    order = np.argsort(windows["value"])
+    runs = arrays.run_offsets(windows["value"][order])
+    is_heavy = np.add.reduceat(windows["weight"][order], runs[:-1]) > limit
+    order = order[np.repeat(is_heavy, np.diff(runs))]
+    order = order[np.lexsort([windows[name][order] for name in (*_PLACE[::-1], "value")])]
+    return order, arrays.offsets_of(np.diff(runs)[is_heavy])
+
+
+def _sharing_texts(rows: DataFrame, matching: Matching, folder: str) -> DataFrame:
+    """One row for each text with shared windows, and the ``tokens`` around those.
+
+    Its ``candidates`` are ranges of ``count`` starts from ``first``, to align with a source at a
+    ``shift``. Its ``windows`` are narrowed to the starts that share enough hashes with any others,
+    and come with the commonest min-hash first.
+    """
 
-def _matched_windows(windows: DataFrame) -> DataFrame:
-    """The windows that have an earlier one, with the ``shift`` that aligns them with the first."""
-    return (
-        windows.where("has_earlier")
-        .select(
-            *_ROW,
-            # Grouping by the join's own key would keep Spark from splitting its hot values.
-            F.hash("value").alias("value"),
-            F.col("source.doc_id").alias("source_id"),
-            F.col("source.text_hash").alias("source_hash"),
-            (F.col("source.centre") - F.col("centre")).alias("shift"),
-            "first",
-            "stop",
+    def gather(texts: pa.RecordBatch, batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        text = arrays.owners(np.diff(offsets))
+        first, value, holders = (batch[name].to_numpy() for name in ("first", "value", "holders"))
+        order = np.lexsort((first, value, -holders, text))
+        # Copies of a row have the same windows.
+        order = order[arrays.run_offsets(text, value[order], first[order])[:-1]]
+        text, own = text[order], {n: batch[n].to_numpy()[order] for n in batch.schema.names}
+        tokens, counts = matching.tokens(texts["text"])
+        bounds = arrays.offsets_of(counts)
+        base = bounds[text]
+        first, stop = own["first"] + base, own["stop"] + base
+        is_foreign = (own["source_id"] != own["doc_id"]) | (own["source_hash"] != own["text_hash"])
+        has_earlier = is_foreign | (own["shift"] != 0)
+
+        depth = arrays.coverage(first, stop, len(tokens))
+        row, low, high = _within(first, stop, depth >= matching.min_shared)
+        is_hot = own["holders"][row] > block_windows
+        fields = own["value"][row], low - base[row], high - low, has_earlier[row], is_hot
+        by_text = text[row].searchsorted(np.arange(len(bounds)))
+        windows = _pack(np.rec.fromarrays(fields, _SHARED_WINDOW), by_text)
+
+        matched = np.flatnonzero(has_earlier)
+        alignment = [own[name][matched] for name in _CANDIDATE[:3]]
+        row, low, high = _join_intervals(
+            first[matched], stop[matched], [*alignment, text[matched]], matching.min_shared
         )
-        .distinct()
-        .drop("value")
-    )
+        fields = *(each[row] for each in alignment), low - base[matched[row]], high - low
+        by_text = text[matched[row]].searchsorted(np.arange(len(bounds)))
+        candidates = pa.StructArray.from_arrays(fields, _CANDIDATE)
 
+        # What is aligned with a window holds its centre, so it starts less than a width away.
+        tokens = _blank_rest(tokens, first - matching.width, stop + 2 * matching.width)
+        lists = _pack(tokens, bounds), windows, pa.ListArray.from_arrays(by_text, candidates)
+        return *texts.select(list(_ROW)).columns, *lists
+
+    block_windows = _BLOCK_WINDOWS
+    schema = f"{_ROW_SCHEMA}, tokens binary, windows binary, candidates {_CANDIDATES}"
+    with Scratch(rows.sparkSession) as scratch:
+        shared = _shared_windows(rows, matching, scratch.folder)
+        return materialize(_map_texts(rows, "text", shared, gather, schema), folder)
 
-def _candidates(matched: DataFrame, matching: Matching) -> DataFrame:
-    """Ranges of ``count`` starts from ``first``, to align with a source at a ``shift``."""
-    alignment = [*_ROW, "source_id", "source_hash", "shift"]
 
-    def join_intervals(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        batch = batch.sort_by([(name, "ascending") for name in alignment])
-        first, stop = batch["first"].to_numpy(), batch["stop"].to_numpy()
-        by_text, length = _side_by_side(stop, offsets)
-        depth = arrays.coverage(first + by_text, stop + by_text, length)
+def _map_texts(
+    texts: DataFrame,
+    content: str,
+    details: DataFrame,
+    function: Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to batches of distinct texts, their details, and the offsets of those.
 
-        groups = arrays.run_offsets(*(batch[name].to_numpy() for name in alignment))
-        by_group, _ = _side_by_side(stop, groups)
-        rows, ends = _merge_intervals(first + by_group, stop + by_group)
-        sizes = ends - (first + by_group)[rows]
-        rows, starts = np.repeat(rows, sizes), arrays.ranges(first[rows], sizes)
-        is_enough = depth[starts + by_text[rows]] >= matching.min_shared
-        rows, starts = rows[is_enough], starts[is_enough]
+    Texts bring their column ``content``, and are left out if they have no details.
+    """
+
+    def split(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        is_detail = pc.binary_length(batch[content]).to_numpy() == 0
+        before = arrays.offsets_of(is_detail)[offsets]
+        groups = np.flatnonzero(np.diff(before))
+        if not len(groups):
+            return [[]]
+        heads = np.flatnonzero(~is_detail)[(offsets - before)[groups]]
+        rest = batch.drop_columns(content).filter(is_detail)
+        return function(batch.take(heads), rest, np.append(before[groups], len(rest)))
 
-        runs = arrays.run_offsets(rows, starts - np.arange(len(starts)))
-        own = batch.select(alignment).take(rows[runs[:-1]]).columns
-        return *own, starts[runs[:-1]], np.diff(runs)
+    texts = texts.select(*_ROW, content).where(F.octet_length(content) > 0)
+    details = details.withColumn(content, F.lit("").cast(texts.schema[content].dataType))
+    both = texts.unionByName(details, allowMissingColumns=True)
+    return map_groups(both, _ROW, split, schema, content, _CACHE_BYTES)
 
-    schema = f"{_ROW_SCHEMA}, source_id long, source_hash int, shift int, first int, count int"
-    return map_groups(matched, _ROW, join_intervals, schema)
+
+def _join_intervals(
+    first: np.ndarray, stop: np.ndarray, keys: list[np.ndarray], min_depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unite the intervals with equal ``keys``, and keep the parts that enough of all cover.
+
+    A part is given by one interval of its union, its start and its end, in order of the last key.
+    """
+    if not len(first):
+        return first, first, stop
+    order = np.lexsort(keys)
+    first, stop = first[order], stop[order]
+    by_group, _ = _side_by_side(stop, arrays.run_offsets(*(key[order] for key in keys)))
+    heads, ends = _merge_intervals(first + by_group, stop + by_group)
+    is_enough = arrays.coverage(first, stop, stop.max()) >= min_depth
+    row, low, high = _within(first[heads], ends - by_group[heads], is_enough)
+    return order[heads[row]], low, high
+
+
+def _within(
+    starts: np.ndarray, ends: np.ndarray, mask: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The interval, start and end of each maximal part of an interval on which ``mask`` is true."""
+    run_starts, run_ends = arrays.true_runs(mask)
+    low = run_ends.searchsorted(starts, "right")
+    counts = run_starts.searchsorted(ends) - low
+    row, run = arrays.owners(counts), arrays.ranges(low, counts)
+    return row, np.maximum(starts[row], run_starts[run]), np.minimum(ends[row], run_ends[run])
 
 
 def _side_by_side(stop: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, int]:
@@ -220,20 +343,44 @@ def _merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     return order[np.roll(is_last, 1)], reach[is_last]
 
 
-def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataFrame:
+def _pack(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the items between each two neighbouring ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets * items.itemsize), pa.py_buffer(items.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _unpack(packed: pa.Array, dtype: DTypeLike = np.uint32) -> tuple[np.ndarray, np.ndarray]:
+    """The items and offsets that :func:`_pack` was given, by default tokens."""
+    data, offsets = raw_bytes(packed)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def _blank_rest(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """32 bits of the tokens in any interval. The others become zeros, which compress well."""
+    depth = arrays.coverage(np.maximum(starts, 0), np.minimum(ends, len(tokens)), len(tokens))
+    return tokens.astype(np.uint32) * (depth > 0)
+
+
+def _cut_out(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The packed ``sizes[i]`` tokens from ``starts[i]``, for each ``i`` in turn."""
+    return _pack(tokens[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
+
+
+def _verify(texts: DataFrame, matching: Matching, folder: str) -> DataFrame:
     """The ranges of words in which the candidates are like their source."""
     width = matching.width
 
-    def compare(batch: pa.RecordBatch) -> Columns:
+    def compare(texts: pa.RecordBatch, batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         sizes = batch["count"].to_numpy()
         row, step = arrays.owners(sizes), arrays.ranges(0 * sizes, sizes)
         start = batch["first"].to_numpy()[row] + step
-        (ours, our_bounds), (theirs, their_bounds) = (_tokens(batch[n]) for n in ("ours", "theirs"))
+        ours, our_bounds = _unpack(texts["tokens"])
+        theirs, their_bounds = _unpack(batch["excerpt"])
         # Near either end of the source, the nearest whole subsequence stands in.
         their_first = batch["first"].to_numpy() + batch["shift"].to_numpy()
         overhang = np.minimum(their_first, 0)
         aligned = (step + overhang[row]).clip(0, np.diff(their_bounds)[row] - width)
-        places = our_bounds[row] + step
+        places = np.repeat(our_bounds[:-1], np.diff(offsets))[row] + start
         similarity = similarities(ours, places, theirs, their_bounds[row] + aligned, width)
         is_foreign = batch["doc_id"].to_numpy() != batch["source_id"].to_numpy()
         is_same_text = batch["text_hash"].to_numpy() == batch["source_hash"].to_numpy()
@@ -246,106 +393,139 @@ def _verify(candidates: DataFrame, rows: DataFrame, matching: Matching) -> DataF
         own = batch.select([*_ROW, "source_id"]).take(row[heads]).columns
         return *own, start[heads], start[tails] + matching.min_words
 
-    count = F.col("count")
-    ours = F.struct(*_ROW, F.col("first"), count.alias("count"))
-    theirs = F.struct(
+    source_range = F.struct(
         F.col("source_id").alias("doc_id"),
         F.col("source_hash").alias("text_hash"),
         (F.col("first") + F.col("shift")).alias("first"),
-        count.alias("count"),
+        "count",
     )
-    wanted = candidates.select(F.inline(F.array(ours, theirs)))
-    with Scratch(rows.sparkSession) as scratch:
-        excerpts = materialize(_excerpts(wanted, rows, matching), scratch.folder)
-        paired = (
-            candidates.join(excerpts.toDF("our_range", "ours"), ours == F.col("our_range"))
-            .join(excerpts.toDF("their_range", "theirs"), theirs == F.col("their_range"))
-            .drop("our_range", "their_range")
-        )
-        return materialize(map_slices(paired, compare, _MARK_SCHEMA, "ours"))
+    candidates = texts.select(*_ROW, F.inline("candidates")).withColumn("range", source_range)
+    with Scratch(texts.sparkSession) as scratch:
+        excerpts = _excerpts(candidates.select("range.*"), texts, matching)
+        excerpts = materialize(excerpts, scratch.folder).hint("shuffle_hash")
+        paired = candidates.join(excerpts, "range").drop("range")
+        return materialize(_map_texts(texts, "tokens", paired, compare, _MARK_SCHEMA), folder)
 
 
-def _excerpts(wanted: DataFrame, rows: DataFrame, matching: Matching) -> DataFrame:
+def _excerpts(wanted: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The tokens of ``count`` subsequences from ``first``, as far as they lie inside their text."""
 
-    def cut_out(batch: pa.RecordBatch) -> Columns:
-        tokens, counts = matching.tokens(batch["text"])
-        wishes, row = batch["wishes"].flatten(), arrays.owners(batch["wishes"].value_lengths())
-        first, count = (wishes.field(name).to_numpy() for name in ("first", "count"))
+    def cut_out(texts: pa.RecordBatch, wishes: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        (tokens, bounds), row = _unpack(texts["tokens"]), arrays.owners(np.diff(offsets))
+        first, count = (wishes[name].to_numpy() for name in ("first", "count"))
         starts, lasts = (
-            arrays.offsets_of(counts)[row] + each.clip(0, counts[row] - matching.width)
+            bounds[row] + each.clip(0, np.diff(bounds)[row] - matching.width)
             for each in (first, first + count - 1)
         )
-        narrow = tokens.astype(np.uint32)
-        bounds = zip(starts, lasts + matching.width, strict=True)
-        return wishes, [narrow[start:end].tobytes() for start, end in bounds]
+        return wishes.to_struct_array(), _cut_out(tokens, starts, lasts - starts + matching.width)
 
-    wishes = wanted.groupBy(*_ROW).agg(F.collect_set(F.struct("*")).alias("wishes"))
-    suppliers = rows.dropDuplicates(_ROW).join(materialize(wishes), list(_ROW))
-    schema = f"range {wanted.schema.simpleString()}, tokens binary"
-    return map_slices(suppliers.select("text", "wishes"), cut_out, schema, "text")
+    schema = f"range {wanted.schema.simpleString()}, excerpt binary"
+    return _map_texts(texts, "tokens", wanted.distinct(), cut_out, schema)
 
 
-def _tokens(excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(excerpts)
-    return data.view(np.uint32), offsets // 4
-
-
-def _doubtful_windows(windows: DataFrame, confirmed: DataFrame, matching: Matching) -> DataFrame:
+def _doubtful_windows(
+    texts: DataFrame, confirmed: DataFrame, matching: Matching, folder: str
+) -> DataFrame:
     """All windows of the min-hashes under which an unconfirmed subsequence has to be looked for.
 
-    Each is narrowed to ``count`` starts from ``first`` that share enough hashes with any others.
-    The ``asks`` starts after the first ``skips`` of them are the ones to look for.
+    Each has ``count`` starts from ``first``. The ``asks`` starts after the first ``skips`` of them
+    are the ones to look for. It ``is_hot`` if its min-hash has more windows than fit one block.
     """
 
-    def narrow(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        first, stop, value, holders = (batch[name].to_numpy() for name in fields)
-        has_earlier = batch["has_earlier"].to_numpy(zero_copy_only=False)
-        by_text, length = _side_by_side(stop, offsets)
-        first, stop, is_window = first + by_text, stop + by_text, holders > 0
-        depth, marks = (arrays.coverage(first[m], stop[m], length) for m in (is_window, ~is_window))
-        sizes = (stop - first) * is_window
-        row, at = arrays.owners(sizes), arrays.ranges(first, sizes)
-        is_enough = depth[at] >= matching.min_shared
-        row, at = row[is_enough], at[is_enough]
+    def ask(batch: pa.RecordBatch) -> Columns:
+        windows, offsets = _unpack(batch["windows"], _SHARED_WINDOW)
+        by_text, length = _side_by_side(windows["first"] + windows["count"], offsets)
+        first = windows["first"] + by_text
+        base = np.repeat(by_text[offsets[:-1]], batch["settled"].value_lengths().fill_null(0))
+        settled = (field.to_numpy() + base for field in batch["settled"].flatten().flatten())
+        is_open = arrays.coverage(*settled, length) == 0
+        due = np.flatnonzero(windows["has_earlier"])
+        row, low, high = _within(first[due], first[due] + windows["count"][due], is_open)
+
+        # All starts between two neighbouring edges lie in the same windows.
+        edges, ends = np.unique(np.append(low, high), return_inverse=True)
+        low, high = np.split(ends, 2)
+        row, at = np.repeat(due[row], high - low), arrays.ranges(low, high - low)
 
         # A match under ``min_shared`` hashes is still met if one fewer, the commonest, are skipped.
-        due = np.flatnonzero((marks[at] == 0) & has_earlier[row])
-        due = due[np.lexsort((value[row[due]], -holders[row[due]], at[due]))]
-        counts = np.diff(arrays.run_offsets(at[due]))
-        is_asked = np.zeros(len(at), bool)
-        is_asked[due] = arrays.ranges(0 * counts, counts) >= matching.min_shared - 1
-
-        runs = arrays.run_offsets(row, at - np.arange(len(at)))
-        heads = runs[:-1]
-        low = np.minimum.reduceat(np.where(is_asked, at, length), heads)
-        asks = np.maximum(np.maximum.reduceat(np.where(is_asked, at + 1, 0), heads) - low, 0)
-        own = batch.select([*_ROW, "value"]).take(row[heads]).columns
-        skips = (low - at[heads]) * (asks > 0)
-        return *own, at[heads] - by_text[row[heads]], np.diff(runs), skips, asks
-
-    fields = "first", "stop", "value", "holders"
-    stop = F.col("end") - matching.min_words + 1
-    settled = confirmed.select(*_ROW, "start", stop, F.lit(0), F.lit(0), F.lit(False))
-    ranges = windows.select(*_ROW, *fields, "has_earlier").union(settled)
-    schema = f"{_ROW_SCHEMA}, value long, first int, count int, skips int, asks int"
-    narrowed = materialize(map_groups(ranges.repartition(*_ROW).distinct(), _ROW, narrow, schema))
-    asked = materialize(narrowed.where("asks > 0").select("value").distinct())
-    return narrowed.join(asked, "value")
-
-
-def _tiles(windows: DataFrame) -> Iterator[DataFrame]:
+        counts, rank = np.bincount(at), np.empty_like(at)
+        rank[np.argsort(at, kind="stable")] = arrays.ranges(0 * counts, counts)
+        row, at = (each[rank >= matching.min_shared - 1] for each in (row, at))
+
+        runs = arrays.run_offsets(row)
+        row, low, high = row[runs[:-1]], edges[at[runs[:-1]]], edges[at[runs[1:] - 1] + 1]
+        skips, asks = np.zeros((2, len(windows)), np.int32)
+        skips[row], asks[row] = low - first[row], high - low
+        own = batch.select(list(_ROW)).take(arrays.owners(np.diff(offsets))).columns
+        return *own, *(windows[name] for name, _ in _WINDOW_FIELDS), skips, asks, windows["is_hot"]
+
+    starts = F.struct("start", (F.col("end") - matching.min_words + 1).alias("stop"))
+    settled = confirmed.groupBy(*_ROW).agg(F.collect_list(starts).alias("settled"))
+    holding = texts.select(*_ROW, "windows").where(F.octet_length("windows") > 0)
+    marked = holding.join(settled, list(_ROW), "left")
+    schema = f"{_WINDOW_SCHEMA}, is_hot boolean"
+    narrowed = materialize(map_slices(marked, ask, schema, "windows", _CACHE_BYTES), folder)
+    asked = materialize(narrowed.where("asks > 0").select("value").distinct(), folder)
+    return narrowed.join(asked.hint("shuffle_hash"), "value")
+
+
+def _with_tokens(windows: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """One row for each text with doubtful ``windows``, and the ``tokens`` that these cover."""
+
+    def gather(texts: pa.RecordBatch, batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        fields = [batch[name].to_numpy(zero_copy_only=False) for name in _DOUBTFUL_WINDOW.names]
+        windows = np.rec.fromarrays(fields, _DOUBTFUL_WINDOW)
+        tokens, bounds = _unpack(texts["tokens"])
+        first = windows["first"] + np.repeat(bounds[:-1], np.diff(offsets))
+        tokens = _blank_rest(tokens, first, first + windows["count"] + matching.width - 1)
+        return *texts.select(list(_ROW)).columns, _pack(tokens, bounds), _pack(windows, offsets)
+
+    schema = f"{_ROW_SCHEMA}, tokens binary, windows binary"
+    return _map_texts(texts, "tokens", windows, gather, schema)
+
+
+def _tiles(texts: DataFrame, matching: Matching, folder: str) -> Iterator[DataFrame]:
+    """The doubtful windows with their ``tokens``, in tiles that can be searched on their own.
+
+    The windows of a min-hash that is not hot are one tile, in which each may be a source. The
+    min-hashes come in several passes, so that only the shuffle files of one are on disk.
+    """
+
+    def excerpts(is_chosen: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def cut_out(batch: pa.RecordBatch) -> Columns:
+            tokens, bounds = _unpack(batch["tokens"])
+            windows, offsets = _unpack(batch["windows"], _DOUBTFUL_WINDOW)
+            chosen = np.flatnonzero(is_chosen(windows))
+            row = offsets.searchsorted(chosen, "right") - 1
+            fields = {name: windows[name][chosen] for name in _DOUBTFUL_WINDOW.names[:-1]}
+            starts, sizes = bounds[row] + fields["first"], fields["count"] + matching.width - 1
+            own = batch.select(list(_ROW)).take(row).columns
+            return *own, *fields.values(), _cut_out(tokens, starts, sizes)
+
+        schema = f"{_WINDOW_SCHEMA}, tokens binary"
+        return map_slices(texts, cut_out, schema, "tokens", _CACHE_BYTES).drop("count")
+
+    def is_due(turn: int, windows: np.ndarray) -> np.ndarray:
+        return ~windows["is_hot"] & (windows["value"] % _SEARCH_PASSES == turn)
+
+    hot = _hot_tiles(materialize(excerpts(lambda windows: windows["is_hot"]), folder), folder)
+    whole = {"is_source": F.lit(True), "our_block": F.lit(0), "their_block": F.lit(0)}
+    for turn in range(_SEARCH_PASSES):
+        plain = excerpts(partial(is_due, turn)).withColumns(whole)
+        yield plain.unionByName(hot.where(F.pmod("value", F.lit(_SEARCH_PASSES)) == turn))
+
+
+def _hot_tiles(windows: DataFrame, folder: str) -> DataFrame:
     """Each block of a min-hash's asking windows with each block of its distinct windows.
 
     The latter are the sources, and ask nothing. The earliest of identical ones stands for all.
-    The min-hashes come in several passes, so that only the shuffle files of one are on disk.
     """
     is_asking, content = F.col("asks") > 0, F.xxhash64("tokens")
     blocks = windows.groupBy("value").agg(
         F.ceil(F.count_if(is_asking) / _BLOCK_WINDOWS).alias("our_blocks"),
         F.ceil(F.count_distinct(content) / _BLOCK_WINDOWS).alias("their_blocks"),
     )
-    hot = materialize(blocks.where("our_blocks > 1 OR their_blocks > 1"))
+    hot = materialize(blocks.where("our_blocks > 1 OR their_blocks > 1"), folder)
     rank = F.rank().over(Window.partitionBy("value", "tokens").orderBy("doc_id"))
     sources = (
         windows.withColumn("rank", rank)
@@ -365,25 +545,33 @@ def _tiles(windows: DataFrame) -> Iterator[DataFrame]:
 
     asking = spread(windows.where(is_asking), "our_block", "their_block")
     tiles = asking.unionByName(spread(sources, "their_block", "our_block"))
-    for turn in range(_SEARCH_PASSES):
-        yield tiles.where(F.pmod("value", F.lit(_SEARCH_PASSES)) == turn)
+    return tiles.withColumn("is_source", ~is_asking)
 
 
 def _search(tiles: DataFrame, matching: Matching) -> DataFrame:
     """The ranges of words in which the asking windows are like an earlier source of their tile."""
 
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        tile, is_source = arrays.owners(np.diff(offsets)), batch["asks"].to_numpy() == 0
-        places = (batch[name].to_numpy() for name in ("first", "text_hash", "doc_id"))
-        order = np.lexsort((is_source, *places, tile))
-        is_source = is_source[order]
+        tile = arrays.owners(np.diff(offsets))
+        first, digest, doc = (batch[name].to_numpy() for name in ("first", "text_hash", "doc_id"))
+        order = np.lexsort((first, digest, doc, tile))
+        is_source = batch["is_source"].to_numpy(zero_copy_only=False)[order]
+
+        # The earliest of identical sources stands for all but those in other texts of its id.
+        content = batch["tokens"].dictionary_encode().indices.to_numpy() + tile * len(batch)
+        offered = order[is_source]
+        _, firsts, group = np.unique(content[offered], return_index=True, return_inverse=True)
+        earliest = offered[firsts[group]]
+        is_namesake = (doc[offered] == doc[earliest]) & (digest[offered] != digest[earliest])
+        is_source[np.flatnonzero(is_source)] = (offered == earliest) | is_namesake
+
         before = arrays.offsets_of(is_source)
         low, high = before[offsets[tile]], before[:-1]
-        is_asking = ~is_source & (low < high)
+        is_asking = (batch["asks"].to_numpy()[order] > 0) & (low < high)
         if not is_asking.any():
             return [[]]
         asking, sources = batch.take(order[is_asking]), batch.take(order[is_source])
-        ours, theirs = (Windows(*_tokens(b["tokens"]), matching.width) for b in (asking, sources))
+        ours, theirs = (Windows(*_unpack(b["tokens"]), matching.width) for b in (asking, sources))
         our, their = (
             {name: side[name].to_numpy() for name in (*_ROW, "first", "skips", "asks")}
             for side in (asking, sources)
@@ -411,7 +599,8 @@ def _search(tiles: DataFrame, matching: Matching) -> DataFrame:
 
 def _cut(texts: pa.Array, marks: pa.Array, matching: Matching) -> pa.Array:
     """Merge each text's sorted marks on its telling words into passages, and take those out."""
-    words, (data, offsets) = Words.split(texts), raw_bytes(texts)
+    marked = pc.if_else(marks.is_null(), "", texts)
+    words, (data, offsets) = Words.split(marked), raw_bytes(marked)
     row = arrays.owners(marks.value_lengths().fill_null(0))
     start, end, source = (field.to_numpy() for field in marks.flatten().flatten())
     places = np.append(matching.telling_places(words), len(words.codes))
@@ -433,5 +622,5 @@ def _cut(texts: pa.Array, marks: pa.Array, matching: Matching) -> pa.Array:
     rest = np.delete(data, arrays.ranges(byte_of[start], sizes))
     bounds = offsets - arrays.offsets_of(sizes)[passages.offsets]
     kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(rest))
-    kept = pc.if_else(texts.is_null(), None, kept.cast(texts.type))
+    kept = pc.if_else(marks.is_null(), texts, kept.cast(texts.type))
     return pa.StructArray.from_arrays([passages.cast(marks.type), kept], ["passages", "kept"])

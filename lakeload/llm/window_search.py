@@ -1,7 +1,8 @@
 """Searching many compact windows for a subsequence that is like a given one.
 
 Most windows of a common min-hash share only a phrase. Counting the tokens that a subsequence can
-have in common with them bounds its similarity from above, and rules those out without loss.
+have in common with them bounds its similarity from above, and rules those out without loss. An
+index from tokens to windows leads straight to the next window that may hold enough of them.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from lakeload.llm import arrays
 
 _WINDOW_PAIRS_AT_ONCE = 1 << 12
 _RUN_PAIRS_AT_ONCE = 1 << 16
+_ROUNDING_MARGIN = 1e-9
 
 
 class Windows:
@@ -23,17 +25,26 @@ class Windows:
         self.lengths = np.diff(bounds)
         self.owner = arrays.owners(self.lengths)
         self.place = np.arange(len(tokens)) - bounds[self.owner]
-        keys = self.owner << 32 | tokens
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
+        self.keys, self.order = _by_token(tokens)
         # A token counts in those subsequences that start after its previous occurrence.
-        is_repeat = self.keys[1:] == self.keys[:-1]
-        self.reach = np.full(len(tokens), width)
-        self.reach[order[1:][is_repeat]] = np.minimum(np.diff(order)[is_repeat], width)
+        repeats = np.flatnonzero(np.diff(self.keys).view(np.uint64) < width)
+        self.reach = np.full(len(tokens), width, np.int32)
+        self.reach[self.order[repeats + 1]] = self.order[repeats + 1] - self.order[repeats]
         self.sizes = _distinct(np.ones(len(tokens), bool), self.reach)
         is_start = self.place <= self.lengths[self.owner] - width
         self.smallest = np.minimum.reduceat(np.where(is_start, self.sizes, width), bounds[:-1])
 
+    def next_holders(self, tokens: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The first window from ``windows[i]`` on that holds ``tokens[i]``, or their number."""
+        keys, order = _by_token(tokens)
+        keys += self.bounds[windows[order]] - order
+        slot = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
+        nearest = self.keys[slot]
+        is_held = (nearest >= keys) & (nearest >> 32 == keys >> 32)
+        holders = np.empty(len(tokens), np.int32)
+        holders[order] = np.where(is_held, self.owner[self.order[slot]], len(self.lengths))
+        return holders
+
 
 def first_matches(
     ours: Windows,
@@ -47,31 +58,31 @@ def first_matches(
     """For each of our tokens, their first window that is like the subsequence from it, or -1.
 
     Only the subsequences from ``starts`` are looked for, those of our window ``i`` in their windows
-    from ``low[i]`` up to ``high[i]``. Such ranges start together or do not overlap. Given starts
-    and their windows, ``last_start`` says how far into each window a match may start.
+    from ``low[i]`` up to ``high[i]``. Given starts and their windows, ``last_start`` says how far
+    into each window a match may start. The ``starts`` ascend.
     """
     found, is_open = np.full(len(ours.tokens), -1), np.zeros(len(ours.tokens), bool)
 
     def may_match(common: np.ndarray, size: np.ndarray, smallest: np.ndarray) -> np.ndarray:
         return common / (size + np.maximum(smallest - common, 0)) >= threshold
 
-    heads = np.union1d(0, low)
-    our_group = heads.searchsorted(low)[ours.owner]
-    their_group = heads.searchsorted(theirs.owner, "right") - 1
-    keys, earliest = np.unique(their_group << 32 | theirs.tokens, return_index=True)
-    slot, is_held = _look_up(keys, our_group << 32 | ours.tokens)
-    common = _distinct(is_held & (theirs.owner[earliest[slot]] < high[ours.owner]), ours.reach)
-    smallest = np.minimum.reduceat(theirs.smallest, heads)[our_group[starts]]
-    is_open[starts] = may_match(common[starts], ours.sizes[starts], smallest)
-
-    tried, asking = 0, np.unique(ours.owner[is_open])
-    while len(asking := asking[(high - low)[asking] > tried]):
+    low, tried = low.copy(), 0
+    while len(starts):
+        is_open[starts] = False
+        starts, earliest = _earliest_possible(ours, starts, theirs, low, high, threshold)
+        if not len(starts):
+            break
+        is_open[starts] = True
+        heads = arrays.run_offsets(ours.owner[starts])[:-1]
+        asking = ours.owner[starts[heads]]
+        low[asking] = np.minimum.reduceat(earliest, heads)
         step = max(1, min(tried, _WINDOW_PAIRS_AT_ONCE // len(asking)))
-        counts = np.minimum((high - low)[asking] - tried, step)
+        counts = np.minimum((high - low)[asking], step)
         window = np.repeat(asking, counts)
         at = arrays.ranges(ours.bounds[window], ours.lengths[window])
-        source = np.repeat(arrays.ranges(low[asking] + tried, counts), ours.lengths[window])
-        common = _distinct(_look_up(theirs.keys, source << 32 | ours.tokens[at])[1], ours.reach[at])
+        source = np.repeat(arrays.ranges(low[asking], counts), ours.lengths[window])
+        is_held = theirs.next_holders(ours.tokens[at], source) == source
+        common = _distinct(is_held, ours.reach[at])
         is_due = is_open[at] & may_match(common, ours.sizes[at], theirs.smallest[source])
         at, source = at[is_due], source[is_due]
         runs = (last_start(at, source) + 1).clip(0, theirs.lengths[source] - ours.width + 1)
@@ -80,11 +91,52 @@ def first_matches(
             due = due[_best(ours, at[due], theirs, source[due], runs[due]) >= threshold]
             matched, first = np.unique(at[due], return_index=True)
             found[matched], is_open[matched] = source[due[first]], False
-        asking = asking[np.logical_or.reduceat(is_open, ours.bounds[:-1])[asking]]
+        starts = starts[is_open[starts]]
+        low[asking] += counts
         tried += step
     return found
 
 
+def _earliest_possible(
+    ours: Windows,
+    starts: np.ndarray,
+    theirs: Windows,
+    low: np.ndarray,
+    high: np.ndarray,
+    threshold: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts that may still have a match, and for each a window before which it has none.
+
+    A subsequence that needs ``k`` tokens in common has none before ``k`` of them have turned up.
+    """
+    width, count = ours.width, len(theirs.lengths)
+    asking = np.flatnonzero(np.bincount(ours.owner[starts]))
+    at = arrays.ranges(ours.bounds[asking], ours.lengths[asking])
+    holders = np.full(len(ours.tokens), count, np.int32)
+    holders[at] = theirs.next_holders(ours.tokens[at], low[ours.owner[at]])
+    held = arrays.offsets_of(holders < np.repeat(high, ours.lengths))
+    starts = starts[(held[starts + width] - held[starts]) / ours.sizes[starts] >= threshold]
+
+    runs, sizes = sliding_window_view(holders, width)[starts], ours.sizes[starts]
+    repeating = np.flatnonzero(sizes < width)
+    is_first = sliding_window_view(ours.reach, width)[starts[repeating]] > np.arange(width)
+    runs[repeating] = np.where(is_first, runs[repeating], count)
+    runs.sort(axis=1)
+
+    def turned_up(needed: np.ndarray) -> np.ndarray:
+        column = np.ceil(needed - _ROUNDING_MARGIN).clip(1, width).astype(int) - 1
+        return runs[np.arange(len(starts)), column]
+
+    # Windows that repeat tokens have smaller sets, so they may match with fewer in common.
+    small = np.append(np.flatnonzero(theirs.smallest < width), count)
+    earliest = np.minimum(
+        turned_up(threshold * (sizes + width) / (1 + threshold)),
+        small[small.searchsorted(turned_up(threshold * sizes))],
+    )
+    is_possible = earliest < high[ours.owner[starts]]
+    return starts[is_possible], earliest[is_possible]
+
+
 def _best(
     ours: Windows, starts: np.ndarray, theirs: Windows, windows: np.ndarray, runs: np.ndarray
 ) -> np.ndarray:
@@ -93,7 +145,9 @@ def _best(
     keys = (np.arange(len(starts))[:, None] << 32 | tokens).ravel()
     lengths = runs + ours.width - 1
     pair, at = arrays.owners(lengths), arrays.ranges(theirs.bounds[windows], lengths)
-    common = _distinct(_look_up(keys, pair << 32 | theirs.tokens[at])[1], theirs.reach[at])
+    wanted = pair << 32 | theirs.tokens[at]
+    is_held = keys[np.minimum(keys.searchsorted(wanted), len(keys) - 1)] == wanted
+    common = _distinct(is_held, theirs.reach[at])
     is_start = theirs.place[at] < runs[pair]
     pair, at, common = pair[is_start], at[is_start], common[is_start]
     similarity = common / (ours.sizes[starts[pair]] + theirs.sizes[at] - common)
@@ -106,6 +160,8 @@ def _distinct(is_counted: np.ndarray, reach: np.ndarray) -> np.ndarray:
     return arrays.coverage(np.maximum(ends - reach[is_counted], 0), ends, len(is_counted))
 
 
-def _look_up(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    slot = np.minimum(ordered.searchsorted(keys), len(ordered) - 1)
-    return slot, ordered[slot] == keys
+def _by_token(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys with a token in their upper half and its index in the lower, and the indices."""
+    keys = tokens.astype(np.int64) << 32 | np.arange(len(tokens))
+    keys.sort()
+    return keys, keys & 0xFFFFFFFF

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeload.llm import arrays, passages
+from lakeload.llm import arrays, passages, window_search
 from lakeload.llm.compact_windows import compact_windows
 from lakeload.llm.passages import Matching, remove_repeated_passages
 from tests.llm.support import documents, edited, prose, split, with_clashing_columns, words
@@ -47,6 +47,22 @@ def removed_words(cleaned):
     }
 
 
+def first_matches(asking, sources, width, threshold):
+    """For each run of each asking window, the first source that holds one like it, or -1."""
+    ours, theirs = (
+        window_search.Windows(
+            np.concatenate(side).astype(np.uint32), arrays.offsets_of(list(map(len, side))), width
+        )
+        for side in (asking, sources)
+    )
+    starts = arrays.ranges(ours.bounds[:-1], ours.lengths - width + 1)
+    low, high = np.zeros(len(asking), int), np.full(len(asking), len(sources))
+    found = window_search.first_matches(
+        ours, starts, theirs, low, high, lambda at, source: theirs.lengths[source], threshold
+    )
+    return found[starts].tolist()
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1), st.integers(1, 6))
 def test_windows_are_the_wide_subtrees_of_the_cartesian_tree(texts, width):
@@ -138,6 +154,48 @@ def test_a_repeat_inside_one_text_goes_unless_it_overlaps_its_source(spark):
     )
 
 
+token_windows = st.lists(
+    st.lists(st.sampled_from([*range(7), 2**31, 2**32 - 1]), min_size=5, max_size=9), min_size=1
+)
+
+
+@settings(deadline=None, database=None)
+@given(token_windows, token_windows, st.integers(1, 5), st.sampled_from([0.3, 0.6, 0.8, 1]))
+def test_the_search_finds_the_first_like_window(asking, sources, width, threshold):
+    def runs(window):
+        return [set(window[at : at + width]) for at in range(len(window) - width + 1)]
+
+    offered = [(number, run) for number, window in enumerate(sources) for run in runs(window)]
+    assert first_matches(asking, sources, width, threshold) == [
+        next((n for n, run in offered if len(ours & run) / len(ours | run) >= threshold), -1)
+        for window in asking
+        for ours in runs(window)
+    ]
+
+
+def test_the_search_does_not_visit_every_window_that_shares_a_common_phrase(monkeypatch):
+    counted, distinct = [], window_search._distinct
+
+    def counting(is_counted, *rest):
+        counted.append(len(is_counted))
+        return distinct(is_counted, *rest)
+
+    monkeypatch.setattr(window_search, "_distinct", counting)
+    windows = [[*range(40), *range(100 + 6 * at, 106 + 6 * at)] for at in range(500)]
+    assert first_matches(windows, windows, 46, 0.8) == list(range(500))
+    assert sum(counted) <= 10 * 500 * 46
+
+
+def test_a_passage_in_very_many_texts_has_one_source(spark):
+    texts = [f"{prose(seed, seed % 7)} edge{seed} {prose(-1000, 50)}" for seed in range(90)]
+    rows = [(3 * number % 91, text) for number, text in enumerate(texts)]
+    cleaned = remove_repeated_passages(documents(spark, rows), Matching(threshold=1))
+    assert bag(cleaned.select("doc_id", "passages")) == bag(
+        (key, [(number % 7 + 1, number % 7 + 51, 0)] if key else [])
+        for number, (key, _) in enumerate(rows)
+    )
+
+
 def test_odd_rows(spark):
     text, long, stutter = prose(1, 60), prose(2, 80_000), "la " * 400
     rows = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (None, text)]
