@@ -7,12 +7,13 @@ stands for all of them, and only about ``2 n / width`` subtrees reach ``width``
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from lakeload.llm.arrays import offsets_of, ranges, run_offsets, sliding_minimum
+from lakeload.llm.arrays import coverage, offsets_of, owners, ranges, run_offsets, sliding_minimum
 
 _PLACE_BITS = 32
-_ROWS_AT_ONCE = 2048
+_PAIR_BITS = 16
+_PAIR_MASK = (1 << _PAIR_BITS) - 1
+_ROWS_AT_ONCE = 1 << 13
 
 
 def compact_windows(
@@ -25,11 +26,15 @@ def compact_windows(
     of its centre, which leaves the union of the runs of ``width`` tokens whose minimum the centre
     is. That is how this top of the tree is found without building the rest.
     """
-    starts = ranges(offsets_of(counts)[:-1], np.maximum(counts - width + 1, 0))
     ordered = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-    centres = sliding_minimum(ordered, width)[starts].astype(np.uint32)
-    runs = run_offsets(centres)
-    return starts[runs[:-1]], centres[runs[:-1]].astype(np.int64), starts[runs[1:] - 1] + width
+    least = sliding_minimum(ordered, width)
+    runs, offsets = run_offsets(least), offsets_of(counts)
+    centre = least[runs[:-1]].astype(np.uint32).astype(np.int64)
+    text = offsets.searchsorted(centre, "right") - 1
+    left = np.maximum(runs[:-1], offsets[text])
+    right = np.minimum(runs[1:] - 1 + width, offsets[text + 1])
+    is_wide = right - left >= width
+    return left[is_wide], centre[is_wide], right[is_wide]
 
 
 def similarities(
@@ -39,19 +44,54 @@ def similarities(
     their_starts: np.ndarray,
     width: int,
 ) -> np.ndarray:
-    """The exact Jaccard similarity of the sets of ``width`` tokens from each pair of starts."""
-
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        ordered = np.sort(rows, axis=1)
-        return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
+    """The exact Jaccard similarity of the sets of ``width`` tokens from each pair of starts.
 
+    Neighbouring pairs mostly differ by a token or two, so only what enters and leaves is counted.
+    """
     found = np.ones(len(our_starts))
     for first in range(0, len(found), _ROWS_AT_ONCE):
-        part = slice(first, first + _ROWS_AT_ONCE)
-        a = sliding_window_view(ours, width)[our_starts[part]]
-        b = sliding_window_view(theirs, width)[their_starts[part]]
-        unequal = np.flatnonzero((a != b).any(axis=1))
-        a, b = a[unequal], b[unequal]
-        union = distinct(np.hstack([a, b]))
-        found[first + unequal] = (distinct(a) + distinct(b) - union) / union
+        a, b = (starts[first : first + _ROWS_AT_ONCE] for starts in (our_starts, their_starts))
+        is_equal = ours[a] == theirs[b]
+        is_equal[is_equal.nonzero()] = _is_equal(ours, a[is_equal], theirs, b[is_equal], width)
+        if not len(unequal := np.flatnonzero(~is_equal)):
+            continue
+        a, b = _stays(ours, a[unequal], width), _stays(theirs, b[unequal], width)
+        both = np.sort(np.append(a, b), kind="stable")
+        our_size, their_size, union = (_set_sizes(each, len(unequal)) for each in (a, b, both))
+        found[first + unequal] = (our_size + their_size - union) / union
     return found
+
+
+def _is_equal(
+    ours: np.ndarray,
+    our_starts: np.ndarray,
+    theirs: np.ndarray,
+    their_starts: np.ndarray,
+    width: int,
+) -> np.ndarray:
+    """Whether the ``width`` tokens from each pair of starts agree at every place."""
+    pair = np.arange(len(our_starts))
+    runs = run_offsets(our_starts - pair, their_starts - pair)
+    heads, lengths = runs[:-1], np.diff(runs) + width - 1
+    a, b = ours[ranges(our_starts[heads], lengths)], theirs[ranges(their_starts[heads], lengths)]
+    before, starts = offsets_of(a != b), pair + owners(np.diff(runs)) * (width - 1)
+    return before[starts + width] == before[starts]
+
+
+def _stays(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Sorted keys of a token, the start with which it enters and the one with which it has left."""
+    steps = np.diff(starts, prepend=starts[0] - width)
+    steps[(steps < 0) | (steps > width)] = width
+    enters = owners(steps)
+    leaves = np.append(enters[width:], np.full(width, len(starts)))
+    entering = tokens[ranges(starts + width - steps, steps)].astype(np.int64)
+    return np.sort((entering << _PAIR_BITS | enters) << _PAIR_BITS | leaves)
+
+
+def _set_sizes(stays: np.ndarray, count: int) -> np.ndarray:
+    """How many different tokens of the sorted ``stays`` are there at each of ``count`` starts."""
+    enters = stays >> _PAIR_BITS
+    leaves = np.maximum.accumulate(enters & ~_PAIR_MASK | stays & _PAIR_MASK)
+    # A stay counts only from where the earlier ones of its token end.
+    np.maximum(enters[1:], leaves[:-1], out=enters[1:])
+    return coverage(enters & _PAIR_MASK, leaves & _PAIR_MASK, count)

@@ -16,13 +16,13 @@ From step 3 on, a text is one row that holds its tokens and its shared windows.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
@@ -37,7 +37,8 @@ from lakeload.llm.steps import (
     text_slices,
 )
 from lakeload.llm.window_search import Windows, first_matches
-from lakeload.llm.words import Words, raw_bytes, shingle_hashes, word_starts
+from lakeload.llm.word_hashes import hash_words, word_bounds
+from lakeload.llm.words import raw_bytes
 from lakeload.runtime.scratch import Scratch
 
 _ROW = ("doc_id", "text_hash")
@@ -47,19 +48,29 @@ _MARK_SCHEMA = f"{_ROW_SCHEMA}, source_id long, start int, end int"
 _CANDIDATE = ("source_id", "source_hash", "shift", "first", "count")
 _CANDIDATES = "array<struct<source_id: long, source_hash: int, shift: int, first: int, count: int>>"
 _WINDOW_SCHEMA = f"{_ROW_SCHEMA}, value long, first int, count int, skips int, asks int"
+_PACK_SCHEMA = "key long, windows binary"
+_ROLE_SCHEMA = f"role int, {_PACK_SCHEMA}"
 _PLACE = (*_ROW, "centre")
 _PLACED_WINDOW = np.dtype(
     {"names": ["value", *_PLACE, "first", "stop", "weight"], "formats": ["<i8"] * 2 + ["<i4"] * 5}
 )
+_SOURCED_WINDOW = np.dtype(
+    [(name, "<i8") for name in ("value", "doc_id", "source_id")]
+    + [(name, "<i4") for name in ("source_hash", "holders", "shift", "text_hash", "first", "stop")]
+)
 _WINDOW_FIELDS = [("value", "<i8"), ("first", "<i4"), ("count", "<i4")]
 _SHARED_WINDOW = np.dtype([*_WINDOW_FIELDS, ("has_earlier", "?"), ("is_hot", "?")])
 _DOUBTFUL_WINDOW = np.dtype([*_WINDOW_FIELDS, ("skips", "<i4"), ("asks", "<i4"), ("is_hot", "?")])
+_OWNED_WINDOW = np.dtype([("doc_id", "<i8"), ("text_hash", "<i4"), *_DOUBTFUL_WINDOW.descr])
 
+_SHINGLE_FACTOR = 0x9E3779B97F4A7C15
 _WORD_BYTES = 6
 _CACHE_BYTES = 1 << 19
 _PACKING_BYTES = 1 << 23
 _BUCKET_WINDOWS = 1 << 18
 _MIN_BUCKETS = 1024
+_PACK_WINDOWS = 512
+_GATHER_PASSES = 2
 _FEW_HOLDERS = 8
 _BLOCK_WINDOWS = 4096
 _SEARCH_BYTES = 1 << 19
@@ -92,20 +103,30 @@ class Matching:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The shingle hashes of all texts that hold a subsequence, and their number per text."""
-        words = Words.split(texts)
-        places = self.telling_places(words)
-        lengths = np.diff(places.searchsorted(words.offsets))
-        shingles, counts = shingle_hashes(words.hashes()[places], lengths, self.shingle_words)
-        is_long = lengths >= self.min_words
-        return shingles[np.repeat(is_long, counts)], counts * is_long
-
-    def telling_places(self, words: Words) -> np.ndarray:
-        """The places of all words but those that prolong a stutter beyond two whole subsequences.
+        data, offsets = raw_bytes(texts)
+        starts, ends = word_bounds(data, offsets)
+        words, offsets = hash_words(data, starts, ends), starts.searchsorted(offsets)
+        if len(idle := self.idle_places(words, offsets)):
+            words, offsets = np.delete(words, idle), offsets - idle.searchsorted(offsets)
+        shingles = words
+        for place in range(1, self.shingle_words):
+            shingles = shingles[:-1] * _SHINGLE_FACTOR + words[place:]
+        lengths = np.diff(offsets)
+        counts = (lengths - self.shingle_words + 1) * (lengths >= self.min_words)
+        return arrays.mix(shingles[arrays.ranges(offsets[:-1], counts)]), counts
+
+    def idle_places(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The places of the hashed words that prolong a stutter beyond two whole subsequences.
 
         These only repeat the subsequence before them, share its fate, and would each take a window.
+        All other words are the telling ones.
         """
-        runs = arrays.run_offsets(words.codes, arrays.owners(words.counts))
-        return arrays.ranges(runs[:-1], np.minimum(np.diff(runs), 2 * self.min_words))
+        is_echo = np.zeros(len(words) + 1, bool)
+        is_echo[1:-1] = words[1:] == words[:-1]
+        is_echo[offsets] = False
+        starts, ends = arrays.true_runs(is_echo)
+        starts = starts + 2 * self.min_words - 1
+        return arrays.ranges(starts, np.maximum(ends - starts, 0))
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -124,12 +145,13 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         *(key.alias(name) for name, key in keys.items()), "text"
     )
+    buckets = _bucket_count(rows, matching)
     with Scratch(docs.sparkSession) as scratch:
         with Scratch(docs.sparkSession) as first_wave:
-            texts = _sharing_texts(rows, matching, first_wave.folder)
+            texts = _sharing_texts(rows, matching, buckets, first_wave.folder)
             found = _verify(texts, matching, scratch.folder)
-            windows = _doubtful_windows(texts, found, matching, first_wave.folder)
-            doubtful = materialize(_with_tokens(windows, texts, matching), scratch.folder)
+            windows = _doubtful_windows(texts, found, matching, buckets, first_wave.folder)
+            doubtful = materialize(_with_tokens(windows, texts, matching, buckets), scratch.folder)
         for tiles in _tiles(doubtful, matching, scratch.folder):
             found = found.unionByName(materialize(_search(tiles, matching), scratch.folder))
         spans = F.sort_array(F.collect_set(F.struct("start", "end", "source_id")))
@@ -146,11 +168,11 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     return marked.withColumns({"passages": cut["passages"], "kept_text": cut["kept"]})
 
 
-def _shared_windows(rows: DataFrame, matching: Matching, folder: str) -> DataFrame:
+def _shared_windows(rows: DataFrame, matching: Matching, buckets: int, folder: str) -> DataFrame:
     """The windows whose min-hash has several ``holders``, with their starts, ``first`` to ``stop``.
 
-    The earliest holder is their source, with which a ``shift`` aligns them. Most windows are not
-    shared, so they travel packed by buckets of min-hashes, and only the shared ones become rows.
+    The earliest holder is their source, with which a ``shift`` aligns them. A row each would cost
+    more than matching them, so they travel packed: by buckets of min-hashes, then of texts.
     Where a batch holds a min-hash often, its earliest window there takes the ``weight`` of all. The
     others are spread evenly and get their source by a join, so no passage crowds one bucket.
     """
@@ -162,38 +184,69 @@ def _shared_windows(rows: DataFrame, matching: Matching, folder: str) -> DataFra
         windows["weight"][frequent] = 0
         windows["weight"][frequent[runs[:-1]]] = np.diff(runs)
         salt = np.arange(len(windows)) * (windows["weight"] == 0)
-        bucket = ((windows["value"] + salt) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        runs = arrays.run_offsets(bucket[order])
-        return bucket[order[runs[:-1]]], _pack(windows.take(order), runs)
+        return _pack_by((windows["value"] + salt) % buckets, windows)
+
+    def by_text(windows: np.ndarray, sources: np.ndarray, offsets: np.ndarray) -> Columns:
+        sources = sources.take(arrays.owners(np.diff(offsets)))
+        fields = {
+            **{name: windows[name] for name in _PLACED_WINDOW.names},
+            "source_id": sources["doc_id"],
+            "source_hash": sources["text_hash"],
+            "holders": sources["weight"],
+            "shift": sources["centre"] - windows["centre"],
+        }
+        sourced = np.rec.fromarrays([fields[n] for n in _SOURCED_WINDOW.names], _SOURCED_WINDOW)
+        return _pack_by(_text_bucket(windows, buckets), sourced)
 
     def find_sources(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
         windows = _unpack(batch["windows"], _PLACED_WINDOW)[0]
         counted, rest = (windows.compress(m) for m in (windows["weight"], windows["weight"] == 0))
         shared, runs = _by_min_hash(counted, 1)
-        own, sizes = counted.take(shared), np.diff(runs)
-        summary = np.add.reduceat(own["weight"], runs[:-1]), *(own[n][runs[:-1]] for n in _PLACE)
-        return (
-            *(np.append(own[name], rest[name]) for name in _PLACED_WINDOW.names[:-1]),
-            *(np.pad(np.repeat(each, sizes), (0, len(rest))) for each in summary),
-        )
+        own, sources = counted.take(shared), counted.take(shared[runs[:-1]])
+        holders = np.add.reduceat(own["weight"], runs[:-1])
+        sources["weight"] = np.minimum(holders, np.iinfo(np.int32).max)
+        frequent = sources.compress(holders > _FEW_HOLDERS)
+        return _with_roles(by_text(own, sources, runs), rest, frequent)
+
+    def add_sources(batch: pa.RecordBatch) -> Columns:
+        windows, offsets = _unpack(batch["windows"], _PLACED_WINDOW)
+        return by_text(windows, _unpack(batch["awaited"], _PLACED_WINDOW)[0], offsets)
+
+    packed = map_slices(rows, describe, _PACK_SCHEMA, "text", _PACKING_BYTES)
+    shared = map_groups(packed, ["key"], find_sources, _ROLE_SCHEMA, "windows", _PACKING_BYTES)
+    sourced, joined = _join_roles(shared, folder)
+    joined = map_slices(joined, add_sources, _PACK_SCHEMA, "windows", _PACKING_BYTES)
+    return sourced.unionByName(materialize(joined, folder))
+
+
+def _with_roles(ready: Columns, waiting: np.ndarray, awaited: np.ndarray) -> Columns:
+    """Packs that are ready, and by min-hash the windows that wait for one awaited window of it."""
+    by_value = (_pack_by(windows["value"], windows) for windows in (waiting, awaited))
+    keys, packs = zip(ready, *by_value, strict=True)
+    roles = arrays.owners([len(each) for each in keys])
+    return roles, np.concatenate(keys), pa.concat_arrays(packs)
+
 
+def _join_roles(packs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Of :func:`_with_roles`, the ready packs, and the waiting ones that have an ``awaited``."""
+    packs = materialize(packs, folder)
+    ready, waiting, awaited = (packs.where(F.col("role") == n).drop("role") for n in range(3))
+    awaited = awaited.withColumnRenamed("windows", "awaited").dropDuplicates(["key"])
+    return ready, waiting.join(materialize(awaited, folder), "key")
+
+
+def _bucket_count(rows: DataFrame, matching: Matching) -> int:
+    """Into how many buckets the windows of all texts go, so that those of one fit in memory."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = size // _WORD_BYTES * 2 * matching.hashes // (matching.width + 1)
-    buckets = max(_MIN_BUCKETS, expected // _BUCKET_WINDOWS)
-    packed = map_slices(rows, describe, "bucket long, windows binary", "text", _PACKING_BYTES)
-    schema = (
-        f"value long, {_ROW_SCHEMA}, centre int, first int, stop int, "
-        "holders long, source_id long, source_hash int, source_centre int"
-    )
-    shared = materialize(map_groups(packed, ["bucket"], find_sources, schema, "windows"), folder)
-    summary = "holders", "source_id", "source_hash", "source_centre"
-    sources = shared.where(F.col("holders") > _FEW_HOLDERS).where("doc_id = source_id")
-    sources = materialize(sources.select("value", *summary).distinct(), folder)
-    joined = shared.where("holders = 0").drop(*summary).join(sources, "value")
-    shift = (F.col("source_centre") - F.col("centre")).alias("shift")
-    complete = shared.where("holders > 0").unionByName(joined)
-    return complete.select("*", shift).drop("centre", "source_centre")
+    return max(_MIN_BUCKETS, expected // _BUCKET_WINDOWS)
+
+
+def _text_bucket(rows: DataFrame | np.ndarray, buckets: int) -> Column | np.ndarray:
+    """The bucket of each row's text, by arithmetic on which Spark and NumPy agree."""
+    prime, factor = 2**31 - 1, 1_583_458_089
+    mixed = (rows["doc_id"] % prime + rows["text_hash"]) * factor % prime
+    return (mixed + prime) % prime % buckets
 
 
 def _all_windows(batch: pa.RecordBatch, matching: Matching) -> np.ndarray:
@@ -213,7 +266,10 @@ def _all_windows(batch: pa.RecordBatch, matching: Matching) -> np.ndarray:
 
 def _by_min_hash(windows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows of min-hashes weighing over ``limit``, earliest first, and where each starts."""
-    order = np.argsort(windows["value"])
+    # A min-hash is no heavier than all that leave its remainder, so few have to be sorted.
+    remainders = windows["value"] & ((1 << len(windows).bit_length()) - 1)
+    order = np.flatnonzero((np.bincount(remainders, windows["weight"]) > limit)[remainders])
+    order = order[np.argsort(windows["value"][order])]
     runs = arrays.run_offsets(windows["value"][order])
     is_heavy = np.add.reduceat(windows["weight"][order], runs[:-1]) > limit
     order = order[np.repeat(is_heavy, np.diff(runs))]
@@ -221,7 +277,7 @@ def _by_min_hash(windows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarra
     return order, arrays.offsets_of(np.diff(runs)[is_heavy])
 
 
-def _sharing_texts(rows: DataFrame, matching: Matching, folder: str) -> DataFrame:
+def _sharing_texts(rows: DataFrame, matching: Matching, buckets: int, folder: str) -> DataFrame:
     """One row for each text with shared windows, and the ``tokens`` around those.
 
     Its ``candidates`` are ranges of ``count`` starts from ``first``, to align with a source at a
@@ -229,13 +285,13 @@ def _sharing_texts(rows: DataFrame, matching: Matching, folder: str) -> DataFram
     and come with the commonest min-hash first.
     """
 
-    def gather(texts: pa.RecordBatch, batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+    def gather(texts: pa.RecordBatch, shared: np.ndarray, offsets: np.ndarray) -> Columns:
         text = arrays.owners(np.diff(offsets))
-        first, value, holders = (batch[name].to_numpy() for name in ("first", "value", "holders"))
+        first, value, holders = (shared[name] for name in ("first", "value", "holders"))
         order = np.lexsort((first, value, -holders, text))
         # Copies of a row have the same windows.
         order = order[arrays.run_offsets(text, value[order], first[order])[:-1]]
-        text, own = text[order], {n: batch[n].to_numpy()[order] for n in batch.schema.names}
+        text, own = text[order], shared.take(order)
         tokens, counts = matching.tokens(texts["text"])
         bounds = arrays.offsets_of(counts)
         base = bounds[text]
@@ -243,8 +299,7 @@ def _sharing_texts(rows: DataFrame, matching: Matching, folder: str) -> DataFram
         is_foreign = (own["source_id"] != own["doc_id"]) | (own["source_hash"] != own["text_hash"])
         has_earlier = is_foreign | (own["shift"] != 0)
 
-        depth = arrays.coverage(first, stop, len(tokens))
-        row, low, high = _within(first, stop, depth >= matching.min_shared)
+        row, low, high = _within(first, stop, *_covered(first, stop, matching.min_shared))
         is_hot = own["holders"][row] > block_windows
         fields = own["value"][row], low - base[row], high - low, has_earlier[row], is_hot
         by_text = text[row].searchsorted(np.arange(len(bounds)))
@@ -267,8 +322,51 @@ def _sharing_texts(rows: DataFrame, matching: Matching, folder: str) -> DataFram
     block_windows = _BLOCK_WINDOWS
     schema = f"{_ROW_SCHEMA}, tokens binary, windows binary, candidates {_CANDIDATES}"
     with Scratch(rows.sparkSession) as scratch:
-        shared = _shared_windows(rows, matching, scratch.folder)
-        return materialize(_map_texts(rows, "text", shared, gather, schema), folder)
+        shared = _shared_windows(rows, matching, buckets, scratch.folder)
+        both = _beside_packs(rows, "text", shared, buckets)
+        # The buckets come in several passes, so that only the shuffle files of one are on disk.
+        turns = (both.where(F.col("key") % _GATHER_PASSES == n) for n in range(_GATHER_PASSES))
+        parts = (_map_packs(turn, "text", _SOURCED_WINDOW, gather, schema) for turn in turns)
+        return reduce(DataFrame.unionByName, [materialize(part, folder) for part in parts])
+
+
+def _beside_packs(texts: DataFrame, content: str, packs: DataFrame, buckets: int) -> DataFrame:
+    """The texts with their column ``content``, and the packs of their windows, keyed by bucket."""
+    texts = texts.where(F.octet_length(content) > 0)
+    texts = texts.select(F.col("doc_id").cast("long"), "text_hash", content)
+    texts = texts.withColumns({"key": _text_bucket(texts, buckets), "windows": F.lit(b"")})
+    return texts.unionByName(packs, allowMissingColumns=True)
+
+
+def _map_packs(
+    both: DataFrame,
+    content: str,
+    dtype: np.dtype,
+    function: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`_map_texts`, for the texts and windows that :func:`_beside_packs` gives."""
+
+    def split(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
+        windows = _unpack(batch["windows"], dtype)[0]
+        if not len(windows):
+            return [[]]
+        rows = np.flatnonzero(batch["doc_id"].is_valid())
+        doc, digest = (batch[name].take(rows).to_numpy() for name in _ROW)
+        ids, rank = np.unique(doc, return_inverse=True)
+        keys, firsts = np.unique((rank << 32) + digest, return_index=True)
+        text = keys.searchsorted((ids.searchsorted(windows["doc_id"]) << 32) + windows["text_hash"])
+        order = _stable_order(text)
+        offsets = arrays.run_offsets(text[order])
+        texts = batch.select([*_ROW, content]).take(rows[firsts[text[order[offsets[:-1]]]]])
+        parts = []
+        for part in text_slices(texts[content], _CACHE_BYTES):
+            bounds = offsets[part.start : part.stop + 1]
+            own = windows.take(order[bounds[0] : bounds[-1]])
+            parts.append(function(texts[part], own, bounds - bounds[0]))
+        return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
+
+    return map_groups(both, ["key"], split, schema, "windows")
 
 
 def _map_texts(
@@ -312,16 +410,24 @@ def _join_intervals(
     first, stop = first[order], stop[order]
     by_group, _ = _side_by_side(stop, arrays.run_offsets(*(key[order] for key in keys)))
     heads, ends = _merge_intervals(first + by_group, stop + by_group)
-    is_enough = arrays.coverage(first, stop, stop.max()) >= min_depth
-    row, low, high = _within(first[heads], ends - by_group[heads], is_enough)
+    enough = _covered(first, stop, min_depth)
+    row, low, high = _within(first[heads], ends - by_group[heads], *enough)
     return order[heads[row]], low, high
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that lie in at least ``depth`` of the intervals."""
+    low = np.sort(starts)[depth - 1 :]
+    high = np.sort(ends)[: len(low)]
+    low, high = low[low < high], high[low < high]
+    heads, high = _merge_intervals(low, high)
+    return low[heads], high
+
+
 def _within(
-    starts: np.ndarray, ends: np.ndarray, mask: np.ndarray
+    starts: np.ndarray, ends: np.ndarray, run_starts: np.ndarray, run_ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The interval, start and end of each maximal part of an interval on which ``mask`` is true."""
-    run_starts, run_ends = arrays.true_runs(mask)
+    """The interval, start and end of each part of an interval that lies in one of the runs."""
     low = run_ends.searchsorted(starts, "right")
     counts = run_starts.searchsorted(ends) - low
     row, run = arrays.owners(counts), arrays.ranges(low, counts)
@@ -349,6 +455,19 @@ def _pack(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _pack_by(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Keys and packs of the items that have them. A key with many items gets several packs."""
+    order = _stable_order(keys)
+    runs = arrays.run_offsets(keys[order], np.arange(len(keys)) // _PACK_WINDOWS)
+    return keys[order[runs[:-1]]], _pack(items.take(order), runs)
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """An order that puts equal keys together. NumPy finds it in linear time for narrow ones."""
+    keys = keys.astype(np.uint64)
+    return np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+
+
 def _unpack(packed: pa.Array, dtype: DTypeLike = np.uint32) -> tuple[np.ndarray, np.ndarray]:
     """The items and offsets that :func:`_pack` was given, by default tokens."""
     data, offsets = raw_bytes(packed)
@@ -357,8 +476,14 @@ def _unpack(packed: pa.Array, dtype: DTypeLike = np.uint32) -> tuple[np.ndarray,
 
 def _blank_rest(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """32 bits of the tokens in any interval. The others become zeros, which compress well."""
-    depth = arrays.coverage(np.maximum(starts, 0), np.minimum(ends, len(tokens)), len(tokens))
-    return tokens.astype(np.uint32) * (depth > 0)
+    runs = _covered(np.maximum(starts, 0), np.minimum(ends, len(tokens)), 1)
+    return tokens.astype(np.uint32) * _is_in_runs(*runs, len(tokens))
+
+
+def _is_in_runs(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Whether each position below ``length`` lies in one of the ascending, disjoint runs."""
+    sizes = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=length)
+    return np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
 
 
 def _cut_out(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -404,7 +529,8 @@ def _verify(texts: DataFrame, matching: Matching, folder: str) -> DataFrame:
         excerpts = _excerpts(candidates.select("range.*"), texts, matching)
         excerpts = materialize(excerpts, scratch.folder).hint("shuffle_hash")
         paired = candidates.join(excerpts, "range").drop("range")
-        return materialize(_map_texts(texts, "tokens", paired, compare, _MARK_SCHEMA), folder)
+        suspects = texts.where(F.size("candidates") > 0)
+        return materialize(_map_texts(suspects, "tokens", paired, compare, _MARK_SCHEMA), folder)
 
 
 def _excerpts(wanted: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
@@ -424,23 +550,24 @@ def _excerpts(wanted: DataFrame, texts: DataFrame, matching: Matching) -> DataFr
 
 
 def _doubtful_windows(
-    texts: DataFrame, confirmed: DataFrame, matching: Matching, folder: str
+    texts: DataFrame, confirmed: DataFrame, matching: Matching, buckets: int, folder: str
 ) -> DataFrame:
     """All windows of the min-hashes under which an unconfirmed subsequence has to be looked for.
 
     Each has ``count`` starts from ``first``. The ``asks`` starts after the first ``skips`` of them
     are the ones to look for. It ``is_hot`` if its min-hash has more windows than fit one block.
+    Those meet the asking ones by a join, the others in buckets. All leave packed by text bucket.
     """
 
-    def ask(batch: pa.RecordBatch) -> Columns:
+    def ask(batch: pa.RecordBatch) -> np.ndarray:
         windows, offsets = _unpack(batch["windows"], _SHARED_WINDOW)
         by_text, length = _side_by_side(windows["first"] + windows["count"], offsets)
         first = windows["first"] + by_text
         base = np.repeat(by_text[offsets[:-1]], batch["settled"].value_lengths().fill_null(0))
         settled = (field.to_numpy() + base for field in batch["settled"].flatten().flatten())
-        is_open = arrays.coverage(*settled, length) == 0
+        unsettled = arrays.true_runs(arrays.coverage(*settled, length) == 0)
         due = np.flatnonzero(windows["has_earlier"])
-        row, low, high = _within(first[due], first[due] + windows["count"][due], is_open)
+        row, low, high = _within(first[due], first[due] + windows["count"][due], *unsettled)
 
         # All starts between two neighbouring edges lie in the same windows.
         edges, ends = np.unique(np.append(low, high), return_inverse=True)
@@ -456,24 +583,43 @@ def _doubtful_windows(
         row, low, high = row[runs[:-1]], edges[at[runs[:-1]]], edges[at[runs[1:] - 1] + 1]
         skips, asks = np.zeros((2, len(windows)), np.int32)
         skips[row], asks[row] = low - first[row], high - low
-        own = batch.select(list(_ROW)).take(arrays.owners(np.diff(offsets))).columns
-        return *own, *(windows[name] for name, _ in _WINDOW_FIELDS), skips, asks, windows["is_hot"]
+        own = (np.repeat(batch[name].to_numpy(), np.diff(offsets)) for name in _ROW)
+        fields = *(windows[name] for name, _ in _WINDOW_FIELDS), skips, asks, windows["is_hot"]
+        return np.rec.fromarrays((*own, *fields), _OWNED_WINDOW)
+
+    def by_min_hash(batch: pa.RecordBatch) -> Columns:
+        parts = text_slices(batch["windows"], _CACHE_BYTES)
+        windows = np.concatenate([ask(batch[part]) for part in parts])
+        plain, hot = (windows.compress(mask) for mask in (~windows["is_hot"], windows["is_hot"]))
+        asking = hot.compress(hot["asks"] > 0)
+        asking = asking.take(np.unique(asking["value"], return_index=True)[1])
+        return _with_roles(_pack_by(plain["value"] % buckets, plain), hot, asking)
+
+    def keep_asked(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
+        windows = _unpack(batch["windows"], _OWNED_WINDOW)[0]
+        values = pa.array(windows["value"])
+        asked = windows.compress(pc.is_in(values, values.filter(windows["asks"] > 0)))
+        return _pack_by(_text_bucket(asked, buckets), asked)
+
+    def by_text(batch: pa.RecordBatch) -> Columns:
+        windows = _unpack(batch["windows"], _OWNED_WINDOW)[0]
+        return _pack_by(_text_bucket(windows, buckets), windows)
 
     starts = F.struct("start", (F.col("end") - matching.min_words + 1).alias("stop"))
     settled = confirmed.groupBy(*_ROW).agg(F.collect_list(starts).alias("settled"))
     holding = texts.select(*_ROW, "windows").where(F.octet_length("windows") > 0)
     marked = holding.join(settled, list(_ROW), "left")
-    schema = f"{_WINDOW_SCHEMA}, is_hot boolean"
-    narrowed = materialize(map_slices(marked, ask, schema, "windows", _CACHE_BYTES), folder)
-    asked = materialize(narrowed.where("asks > 0").select("value").distinct(), folder)
-    return narrowed.join(asked.hint("shuffle_hash"), "value")
+    narrowed = map_slices(marked, by_min_hash, _ROLE_SCHEMA, "windows", _PACKING_BYTES // 2)
+    plain, hot = _join_roles(narrowed, folder)
+    plain = map_groups(plain, ["key"], keep_asked, _PACK_SCHEMA, "windows", _PACKING_BYTES)
+    return plain.unionByName(map_slices(hot, by_text, _PACK_SCHEMA, "windows", _PACKING_BYTES))
 
 
-def _with_tokens(windows: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+def _with_tokens(packs: DataFrame, texts: DataFrame, matching: Matching, buckets: int) -> DataFrame:
     """One row for each text with doubtful ``windows``, and the ``tokens`` that these cover."""
 
-    def gather(texts: pa.RecordBatch, batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        fields = [batch[name].to_numpy(zero_copy_only=False) for name in _DOUBTFUL_WINDOW.names]
+    def gather(texts: pa.RecordBatch, owned: np.ndarray, offsets: np.ndarray) -> Columns:
+        fields = [owned[name] for name in _DOUBTFUL_WINDOW.names]
         windows = np.rec.fromarrays(fields, _DOUBTFUL_WINDOW)
         tokens, bounds = _unpack(texts["tokens"])
         first = windows["first"] + np.repeat(bounds[:-1], np.diff(offsets))
@@ -481,7 +627,8 @@ def _with_tokens(windows: DataFrame, texts: DataFrame, matching: Matching) -> Da
         return *texts.select(list(_ROW)).columns, _pack(tokens, bounds), _pack(windows, offsets)
 
     schema = f"{_ROW_SCHEMA}, tokens binary, windows binary"
-    return _map_texts(texts, "tokens", windows, gather, schema)
+    both = _beside_packs(texts, "tokens", packs, buckets)
+    return _map_packs(both, "tokens", _OWNED_WINDOW, gather, schema)
 
 
 def _tiles(texts: DataFrame, matching: Matching, folder: str) -> Iterator[DataFrame]:
@@ -576,50 +723,61 @@ def _search(tiles: DataFrame, matching: Matching) -> DataFrame:
             {name: side[name].to_numpy() for name in (*_ROW, "first", "skips", "asks")}
             for side in (asking, sources)
         )
-        start = our["first"][ours.owner] + ours.place
+
+        def start(at: np.ndarray) -> np.ndarray:
+            return at + (our["first"] - ours.bounds[:-1])[ours.owner[at]]
 
         def last_start(at: np.ndarray, source: np.ndarray) -> np.ndarray:
             is_foreign = our["doc_id"][ours.owner[at]] != their["doc_id"][source]
             is_same_text = our["text_hash"][ours.owner[at]] == their["text_hash"][source]
-            apart = start[at] - matching.min_words - their["first"][source]
+            apart = start(at) - matching.min_words - their["first"][source]
             return np.select([is_foreign, is_same_text], [matching.width, apart], -1)
 
         asked = arrays.ranges(ours.bounds[:-1] + our["skips"], our["asks"])
         found = first_matches(
             ours, asked, theirs, low[is_asking], high[is_asking], last_start, matching.threshold
         )
-        runs = arrays.run_offsets(ours.owner, found)
-        heads, tails = (each[found[runs[:-1]] >= 0] for each in (runs[:-1], runs[1:] - 1))
+        matched = asked[found[asked] >= 0]
+        window, source = ours.owner[matched], found[matched]
+        runs = arrays.run_offsets(window, source, matched - np.arange(len(matched)))
+        heads, tails = matched[runs[:-1]], matched[runs[1:] - 1]
         own = asking.select(list(_ROW)).take(ours.owner[heads]).columns
-        return *own, their["doc_id"][found[heads]], start[heads], start[tails] + matching.min_words
+        return *own, their["doc_id"][found[heads]], start(heads), start(tails) + matching.min_words
 
+    # Spark sorts by a single number without comparing rows.
     keys = "value", "our_block", "their_block"
-    return map_groups(tiles, keys, compare, _MARK_SCHEMA, "tokens", _SEARCH_BYTES)
+    tiles = tiles.withColumn("tile", F.xxhash64(*keys)).drop(*keys)
+    return map_groups(tiles, ["tile"], compare, _MARK_SCHEMA, "tokens", _SEARCH_BYTES)
 
 
 def _cut(texts: pa.Array, marks: pa.Array, matching: Matching) -> pa.Array:
     """Merge each text's sorted marks on its telling words into passages, and take those out."""
     marked = pc.if_else(marks.is_null(), "", texts)
-    words, (data, offsets) = Words.split(marked), raw_bytes(marked)
+    data, offsets = raw_bytes(marked)
+    word_starts, word_ends = word_bounds(data, offsets)
+    word_offsets = word_starts.searchsorted(offsets)
     row = arrays.owners(marks.value_lengths().fill_null(0))
     start, end, source = (field.to_numpy() for field in marks.flatten().flatten())
-    places = np.append(matching.telling_places(words), len(words.codes))
+    # Only words of one length can be a stutter, so most texts need no hashes to rule one out.
+    if len(idle := matching.idle_places(word_ends - word_starts, word_offsets)):
+        idle = matching.idle_places(hash_words(data, word_starts, word_ends), word_offsets)
+    places = np.delete(np.arange(len(word_starts) + 1), idle)
     last = matching.min_words - 1
-    base = places.searchsorted(words.offsets)[row]
+    base = places.searchsorted(word_offsets)[row]
     start, end = places[base + start + last] - last, places[base + end]
     # Adding the row keeps the passages of neighbouring texts apart.
     heads, end = _merge_intervals(start + row, end + row)
     row, start, end = row[heads], start[heads], end - row[heads]
-    first_word = words.offsets[row]
+    first_word = word_offsets[row]
     fields = start - first_word, end - first_word, np.minimum.reduceat(source, heads)
     passages = pa.ListArray.from_arrays(
         row.searchsorted(np.arange(len(texts) + 1)),
         pa.StructArray.from_arrays(fields, ["start", "end", "source_id"]),
     )
 
-    byte_of = np.append(word_starts(data, offsets), len(data))
+    byte_of = np.append(word_starts, len(data))
     sizes = np.minimum(byte_of[end], offsets[row + 1]) - byte_of[start]
-    rest = np.delete(data, arrays.ranges(byte_of[start], sizes))
+    rest = data[~_is_in_runs(byte_of[start], byte_of[start] + sizes, len(data))]
     bounds = offsets - arrays.offsets_of(sizes)[passages.offsets]
     kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(rest))
     kept = pc.if_else(marks.is_null(), texts, kept.cast(texts.type))

@@ -11,10 +11,13 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from lakeload.llm import arrays
+from lakeload.llm.compact_windows import similarities
 
 _WINDOW_PAIRS_AT_ONCE = 1 << 12
 _RUN_PAIRS_AT_ONCE = 1 << 16
 _ROUNDING_MARGIN = 1e-9
+_NEAR_SLOTS = 2
+_LOWER_HALF = 0xFFFFFFFF
 
 
 class Windows:
@@ -24,26 +27,70 @@ class Windows:
         self.tokens, self.bounds, self.width = tokens, bounds, width
         self.lengths = np.diff(bounds)
         self.owner = arrays.owners(self.lengths)
-        self.place = np.arange(len(tokens)) - bounds[self.owner]
-        self.keys, self.order = _by_token(tokens)
+        self.keys = np.sort(_keys(tokens, np.arange(len(tokens))))
+        self.order = self.keys & _LOWER_HALF
         # A token counts in those subsequences that start after its previous occurrence.
-        repeats = np.flatnonzero(np.diff(self.keys).view(np.uint64) < width)
+        slots = np.flatnonzero(np.diff(self.keys).view(np.uint64) < width)
+        previous, repeats = self.order[slots], self.order[slots + 1]
+        is_inside = self.owner[previous] == self.owner[repeats]
         self.reach = np.full(len(tokens), width, np.int32)
-        self.reach[self.order[repeats + 1]] = self.order[repeats + 1] - self.order[repeats]
-        self.sizes = _distinct(np.ones(len(tokens), bool), self.reach)
-        is_start = self.place <= self.lengths[self.owner] - width
-        self.smallest = np.minimum.reduceat(np.where(is_start, self.sizes, width), bounds[:-1])
-
-    def next_holders(self, tokens: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The first window from ``windows[i]`` on that holds ``tokens[i]``, or their number."""
-        keys, order = _by_token(tokens)
-        keys += self.bounds[windows[order]] - order
-        slot = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
-        nearest = self.keys[slot]
-        is_held = (nearest >= keys) & (nearest >> 32 == keys >> 32)
-        holders = np.empty(len(tokens), np.int32)
-        holders[order] = np.where(is_held, self.owner[self.order[slot]], len(self.lengths))
-        return holders
+        self.reach[repeats[is_inside]] = (repeats - previous)[is_inside]
+        self.sizes = _distinct(np.ones(len(tokens), bool), self.reach, width)
+        runs = self.lengths - width + 1
+        sizes = self.sizes[arrays.ranges(bounds[:-1], runs)]
+        self.smallest = np.minimum.reduceat(sizes, arrays.offsets_of(runs)[:-1])
+
+    def keys_with(self, numbers: np.ndarray) -> np.ndarray:
+        """The tokens in the order of :attr:`keys`, each with the number given for its window."""
+        return self.keys - self.order + numbers[self.owner[self.order]]
+
+
+class _Cursors:
+    """Each of our tokens' position in the list of their windows that hold it.
+
+    ``holders`` has the window at that position, or their number at the end of the list. Cursors
+    only move forward, mostly by a slot or two, so few have to be looked up a second time.
+    ``places`` says for each slot where the token first stands in that window.
+    """
+
+    def __init__(self, ours: Windows, theirs: Windows, low: np.ndarray) -> None:
+        self._tokens, self._count = ours.tokens, len(theirs.lengths)
+        held = theirs.keys_with(np.arange(self._count))
+        heads = arrays.run_offsets(held)[:-1]
+        self._index = np.append(held[heads], np.iinfo(np.int64).max)
+        self.places = np.append(theirs.order[heads], -1)
+
+        wanted = ours.keys_with(low)
+        is_new = np.append(True, wanted[1:] != wanted[:-1])
+        wanted, number = wanted.compress(is_new), np.empty_like(ours.order)
+        number[ours.order] = np.cumsum(is_new) - 1
+        slots = self._index.searchsorted(wanted)
+        self._slots, self.holders = slots[number], self._holders(slots, wanted)[number]
+
+    def visit(
+        self, at: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Move the cursor of our token ``at[i]`` through the windows ``low[i]`` up to ``high[i]``.
+
+        This gives the first and the end of the slots that it passes, one for each holder.
+        """
+        keys = _keys(self._tokens[at], 0)
+        first = self._forward(self._slots[at], keys + low)
+        self._slots[at] = stop = self._forward(first, keys + high)
+        self.holders[at] = self._holders(stop, keys)
+        return first, stop
+
+    def _forward(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        for _ in range(_NEAR_SLOTS):
+            slots = slots + (self._index[slots] < keys)
+        far = np.flatnonzero(self._index[slots] < keys)
+        slots[far] = self._index.searchsorted(keys[far])
+        return slots
+
+    def _holders(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        # The key of another token leaves bits in the upper half, and so exceeds every window.
+        windows = (self._index[slots] ^ (keys & ~_LOWER_HALF)).view(np.uint64)
+        return np.minimum(windows, self._count).astype(np.int32)
 
 
 def first_matches(
@@ -66,42 +113,74 @@ def first_matches(
     def may_match(common: np.ndarray, size: np.ndarray, smallest: np.ndarray) -> np.ndarray:
         return common / (size + np.maximum(smallest - common, 0)) >= threshold
 
+    cursors, width = _Cursors(ours, theirs, low), ours.width
+    known = _distinct(cursors.holders < np.repeat(high, ours.lengths), ours.reach, width)
+    starts = starts[known[starts] / ours.sizes[starts] >= threshold]
     low, tried = low.copy(), 0
     while len(starts):
         is_open[starts] = False
-        starts, earliest = _earliest_possible(ours, starts, theirs, low, high, threshold)
+        starts, earliest = _earliest_possible(
+            ours, starts, theirs, cursors.holders, high, threshold
+        )
         if not len(starts):
             break
         is_open[starts] = True
-        heads = arrays.run_offsets(ours.owner[starts])[:-1]
-        asking = ours.owner[starts[heads]]
-        low[asking] = np.minimum.reduceat(earliest, heads)
+        heads = arrays.run_offsets(ours.owner[starts])
+        asking = ours.owner[starts[heads[:-1]]]
+        low[asking] = np.minimum.reduceat(earliest, heads[:-1])
         step = max(1, min(tried, _WINDOW_PAIRS_AT_ONCE // len(asking)))
         counts = np.minimum((high - low)[asking], step)
-        window = np.repeat(asking, counts)
-        at = arrays.ranges(ours.bounds[window], ours.lengths[window])
-        source = np.repeat(arrays.ranges(low[asking], counts), ours.lengths[window])
-        is_held = theirs.next_holders(ours.tokens[at], source) == source
-        common = _distinct(is_held, ours.reach[at])
-        is_due = is_open[at] & may_match(common, ours.sizes[at], theirs.smallest[source])
-        at, source = at[is_due], source[is_due]
-        runs = (last_start(at, source) + 1).clip(0, theirs.lengths[source] - ours.width + 1)
+        lengths = starts[heads[1:] - 1] + width - ours.bounds[asking]
+        at, source, partner = _pair_up(ours, asking, lengths, theirs, low[asking], counts, cursors)
+        common = _distinct(partner >= 0, ours.reach[at], width)
+        due = np.flatnonzero(is_open[at])
+        due = due[may_match(common[due], ours.sizes[at[due]], theirs.smallest[source[due]])]
+        at, source, partners = at[due], source[due], sliding_window_view(partner, width)
+        runs = (last_start(at, source) + 1).clip(0, theirs.lengths[source] - width + 1)
         for part in arrays.slices(runs, _RUN_PAIRS_AT_ONCE):
-            due = part.start + np.flatnonzero(runs[part] * is_open[at[part]])
-            due = due[_best(ours, at[due], theirs, source[due], runs[due]) >= threshold]
-            matched, first = np.unique(at[due], return_index=True)
-            found[matched], is_open[matched] = source[due[first]], False
+            pair = part.start + np.flatnonzero(runs[part] * is_open[at[part]])
+            offers = source[pair], runs[pair], partners[due[pair]]
+            pair = pair[_is_like(ours, at[pair], theirs, *offers, threshold)]
+            matched, first = np.unique(at[pair], return_index=True)
+            found[matched], is_open[matched] = source[pair[first]], False
         starts = starts[is_open[starts]]
         low[asking] += counts
         tried += step
     return found
 
 
+def _pair_up(
+    ours: Windows,
+    asking: np.ndarray,
+    lengths: np.ndarray,
+    theirs: Windows,
+    low: np.ndarray,
+    counts: np.ndarray,
+    cursors: _Cursors,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first ``lengths`` tokens of the asking windows, once for each of ``counts`` from ``low``.
+
+    Each comes with that window of theirs, and with the place of the same token in it or -1.
+    """
+    at, source = arrays.ranges(ours.bounds[asking], lengths), np.repeat(low, lengths)
+    first, stop = cursors.visit(at, source, np.repeat(low + counts, lengths))
+    if counts.max() == 1:
+        return at, source, np.where(first < stop, cursors.places[first], -1)
+    held, places = arrays.owners(stop - first), cursors.places[arrays.ranges(first, stop - first)]
+    bounds, row = arrays.offsets_of(lengths * counts), arrays.owners(lengths)[held]
+    base = bounds[:-1] - ours.bounds[asking] - low * lengths
+    partner = np.full(bounds[-1], -1, np.int32)
+    partner[base[row] + theirs.owner[places] * lengths[row] + at[held]] = places
+    sizes = np.repeat(lengths, counts)
+    at = arrays.ranges(np.repeat(ours.bounds[asking], counts), sizes)
+    return at, np.repeat(arrays.ranges(low, counts), sizes), partner
+
+
 def _earliest_possible(
     ours: Windows,
     starts: np.ndarray,
     theirs: Windows,
-    low: np.ndarray,
+    holders: np.ndarray,
     high: np.ndarray,
     threshold: float,
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -110,13 +189,6 @@ def _earliest_possible(
     A subsequence that needs ``k`` tokens in common has none before ``k`` of them have turned up.
     """
     width, count = ours.width, len(theirs.lengths)
-    asking = np.flatnonzero(np.bincount(ours.owner[starts]))
-    at = arrays.ranges(ours.bounds[asking], ours.lengths[asking])
-    holders = np.full(len(ours.tokens), count, np.int32)
-    holders[at] = theirs.next_holders(ours.tokens[at], low[ours.owner[at]])
-    held = arrays.offsets_of(holders < np.repeat(high, ours.lengths))
-    starts = starts[(held[starts + width] - held[starts]) / ours.sizes[starts] >= threshold]
-
     runs, sizes = sliding_window_view(holders, width)[starts], ours.sizes[starts]
     repeating = np.flatnonzero(sizes < width)
     is_first = sliding_window_view(ours.reach, width)[starts[repeating]] > np.arange(width)
@@ -137,6 +209,28 @@ def _earliest_possible(
     return starts[is_possible], earliest[is_possible]
 
 
+def _is_like(
+    ours: Windows,
+    starts: np.ndarray,
+    theirs: Windows,
+    windows: np.ndarray,
+    runs: np.ndarray,
+    partners: np.ndarray,
+    threshold: float,
+) -> np.ndarray:
+    """Whether each subsequence is like one of the first ``runs`` of its window.
+
+    ``partners`` has the places of its tokens in that window. Most matches are with the run that
+    lines up the first common token, so the others are only tried where that one fails.
+    """
+    column, first = (partners >= 0).argmax(axis=1), theirs.bounds[windows]
+    aligned = (partners[np.arange(len(starts)), column] - column).clip(first, first + runs - 1)
+    is_like = similarities(ours.tokens, starts, theirs.tokens, aligned, ours.width) >= threshold
+    if len(rest := np.flatnonzero(~is_like)):
+        is_like[rest] = _best(ours, starts[rest], theirs, windows[rest], runs[rest]) >= threshold
+    return is_like
+
+
 def _best(
     ours: Windows, starts: np.ndarray, theirs: Windows, windows: np.ndarray, runs: np.ndarray
 ) -> np.ndarray:
@@ -147,21 +241,25 @@ def _best(
     pair, at = arrays.owners(lengths), arrays.ranges(theirs.bounds[windows], lengths)
     wanted = pair << 32 | theirs.tokens[at]
     is_held = keys[np.minimum(keys.searchsorted(wanted), len(keys) - 1)] == wanted
-    common = _distinct(is_held, theirs.reach[at])
-    is_start = theirs.place[at] < runs[pair]
+    common = _distinct(is_held, theirs.reach[at], ours.width)
+    is_start = at < (theirs.bounds[windows] + runs)[pair]
     pair, at, common = pair[is_start], at[is_start], common[is_start]
     similarity = common / (ours.sizes[starts[pair]] + theirs.sizes[at] - common)
     return np.maximum.reduceat(similarity, arrays.offsets_of(runs)[:-1])
 
 
-def _distinct(is_counted: np.ndarray, reach: np.ndarray) -> np.ndarray:
+def _distinct(is_counted: np.ndarray, reach: np.ndarray, width: int) -> np.ndarray:
     """How many different counted tokens the subsequence from each token holds."""
-    ends = np.flatnonzero(is_counted) + 1
-    return arrays.coverage(np.maximum(ends - reach[is_counted], 0), ends, len(is_counted))
+    changes = np.zeros(len(is_counted) + width, np.int32)
+    changes[:-width] = is_counted
+    changes[width:] -= is_counted
+    # A repeat enters the count only when its previous occurrence leaves it.
+    repeats = np.flatnonzero(is_counted & (reach < width))
+    changes[repeats] -= 1
+    changes[repeats - reach[repeats] + width] += 1
+    return np.cumsum(changes, dtype=np.int32)[width - 1 : -1]
 
 
-def _by_token(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys with a token in their upper half and its index in the lower, and the indices."""
-    keys = tokens.astype(np.int64) << 32 | np.arange(len(tokens))
-    keys.sort()
-    return keys, keys & 0xFFFFFFFF
+def _keys(tokens: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
+    """Keys with a token in their upper half and a number in the lower."""
+    return tokens.astype(np.int64) << 32 | numbers

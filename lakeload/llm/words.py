@@ -55,14 +55,6 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The first byte of each word in the result of :func:`raw_bytes`."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    may_start = np.append(True, is_space)
-    may_start[offsets] = True
-    return np.flatnonzero(may_start[:-1] & ~is_space)
-
-
 def shingle_columns(
     tokens: np.ndarray, counts: np.ndarray, size: int
 ) -> tuple[list[np.ndarray], np.ndarray]:

@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeload.llm import arrays, passages, window_search
-from lakeload.llm.compact_windows import compact_windows
+from lakeload.llm.compact_windows import compact_windows, similarities
 from lakeload.llm.passages import Matching, remove_repeated_passages
+from lakeload.llm.word_hashes import hash_words, word_bounds
+from lakeload.llm.words import Words, raw_bytes
 from tests.llm.support import documents, edited, prose, split, with_clashing_columns, words
 from tests.support import bag
 
@@ -186,6 +188,69 @@ def test_the_search_does_not_visit_every_window_that_shares_a_common_phrase(monk
     assert sum(counted) <= 10 * 500 * 46
 
 
+def test_the_search_does_not_try_every_run_of_a_window_that_lines_up(monkeypatch):
+    tried, best = [], window_search._best
+
+    def counting(ours, starts, *rest):
+        tried.extend(starts)
+        return best(ours, starts, *rest)
+
+    monkeypatch.setattr(window_search, "_best", counting)
+    asking = [*range(10, 40), 999, *range(41, 80)]
+    assert first_matches([asking], [list(range(91))], 46, 0.8) == [0] * 25
+    assert tried == []
+
+
+@settings(deadline=None, database=None)
+@given(token_windows, token_windows, st.integers(1, 5), st.data())
+def test_similarities_are_those_of_the_token_sets(ours, theirs, width, data):
+    ours, theirs = (np.concatenate(side).astype(np.uint32) for side in (ours, theirs))
+    step = st.sampled_from([1, 1, 0, -1, 2, 7])
+    starts = np.cumsum(data.draw(st.lists(st.tuples(step, step), min_size=1)), axis=0)
+    starts %= [len(ours) - width + 1, len(theirs) - width + 1]
+    sets = [(set(ours[a : a + width]), set(theirs[b : b + width])) for a, b in starts]
+    found = similarities(ours, starts[:, 0], theirs, starts[:, 1], width)
+    assert found.tolist() == [len(a & b) / len(a | b) for a, b in sets]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text() | st.text("ab\0\b\t\n\v\f\r\x0e\x1f \x85\xa0ñ語")))
+def test_words_of_every_length_get_the_hash_that_xxhash_gives(texts):
+    every_length = " ".join("abcdefghijklmnopqrst"[:length] for length in range(21))
+    for batch in (pa.array(texts, pa.string()), pa.array(["first", *texts, every_length])[1:]):
+        data, offsets = raw_bytes(batch)
+        starts, ends = word_bounds(data, offsets)
+        expected = Words.split(batch)
+        assert hash_words(data, starts, ends).tolist() == expected.hashes().tolist()
+        assert starts.searchsorted(offsets).tolist() == expected.offsets.tolist()
+
+
+def test_the_windows_of_a_long_repeat_do_not_take_a_row_each(spark, monkeypatch):
+    counts, materialize = [], passages.materialize
+
+    def counting(*arguments):
+        stored = materialize(*arguments)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(passages, "materialize", counting)
+    length, matching = 200_000, Matching()
+    text = prose(1, length)
+    cleaned = remove_repeated_passages(documents(spark, [text, text]))
+    assert bag(cleaned.select("doc_id", "passages")) == bag([(0, []), (1, [(0, length, 0)])])
+    windows_per_text = 2 * length * matching.hashes // (matching.width + 1)
+    assert max(counts) < windows_per_text / 10
+
+
+def test_windows_reach_their_text_whatever_its_id(spark):
+    keys = [-(2**63), -(2**31), -1, 0, 2**31 - 1, 2**32, 2**53 + 1, 2**63 - 1]
+    rows = [(key, prose(seed, 60)) for key in keys for seed in range(4)]
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    assert bag(cleaned.select("doc_id", "passages")) == bag(
+        (key, [] if key == keys[0] else [(0, 60, keys[0])]) for key, _ in rows
+    )
+
+
 def test_a_passage_in_very_many_texts_has_one_source(spark):
     texts = [f"{prose(seed, seed % 7)} edge{seed} {prose(-1000, 50)}" for seed in range(90)]
     rows = [(3 * number % 91, text) for number, text in enumerate(texts)]
