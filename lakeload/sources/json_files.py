bronze_to_gold_load: parse flat JSON lines with times only once

Symptom: Loading the JSON orders took about four fifths of the query's CPU, although their files are scanned once.
Evidence: That stage used 55 to 66 JVM CPU s for 1.5 million lines. A profile led to the fallback that keeps a number's exact spelling: it took the ":51.000000" in a quoted time for a float, rebuilt the line unchanged and parsed both copies.
Fix: The JSON reader considers that fallback only where a float, list or object follows a quoted key. Values and broken lines come out as before.
Effect: at 1 GB of input CPU 1023 -> 641 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.92 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4892 -> 3139 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 29.72 -> 29.72 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1020 -> 736 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.90 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -30,6 +30,7 @@ _STRING = f'"{STRING_CONTENT}"'
 _FLOAT = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 # Numbers that a double spells in the same way, which spares most lines the exact search below.
 _PLAIN_FLOAT = r"-?[1-9]\d{0,6}+\.\d{0,7}[1-9](?![\deE])"
+_FRAGILE_FLOAT = rf"(?=[-\d])(?!{_PLAIN_FLOAT})(?:{_FLOAT})"
 _UP_TO_FLOAT_MEMBER = rf'\G((?:[^":]++|{_STRING}|:\s*+(?!{_FLOAT}))*+:\s*+)({_FLOAT})'
 # A bracket, or everything up to the next one that is not inside a string.
 _PIECE = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})++|.'
@@ -164,8 +165,10 @@ def _with_members_quoted(text: Column, schema: Schema, depth: int) -> Column:
     scalars = [re.escape(name) for name in schema if not _opener(schema[name])]
     # A key with an escape in it may spell any name.
     keys = "|".join([*scalars, r'[^"\\]*+\\[^"]*+'])
-    is_at_risk = text.rlike(rf":\s*+(?=[-\d])(?!{_PLAIN_FLOAT})(?:{_FLOAT})") | (
-        text.rlike(r":\s*+[\[{]") & text.rlike(rf'"(?:{keys})"\s*+:\s*+[\[{{]')
+    # A value's colon follows a quoted key. The one in a time such as "05:38:51.250" does not.
+    has_float_or_nesting = text.rlike(rf'"\s*+:\s*+(?:[\[{{]|{_FRAGILE_FLOAT})')
+    is_at_risk = has_float_or_nesting & (
+        text.rlike(rf":\s*+{_FRAGILE_FLOAT}") | text.rlike(rf'"(?:{keys})"\s*+:\s*+[\[{{]')
     )
     pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
     return F.when(is_at_risk, F.aggregate(pieces, progress(F.lit(0), F.lit("")), append)["text"])

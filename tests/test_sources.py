@@ -14,7 +14,7 @@ from lakeload.runtime.frames import local_frame
 from lakeload.schemas import CUSTOMER_EXTRAS, MONEY, as_text
 from lakeload.sources import dated, headers, inference, landing
 from lakeload.sources.csv_files import parse_csv_lines
-from lakeload.sources.json_files import parse_json_lines
+from lakeload.sources.json_files import _with_members_quoted, parse_json_lines
 from lakeload.sources.source import read_if_present
 from tests.support import bag, physical_plan, write_files
 
@@ -122,6 +122,34 @@ class TestJson:
         records = parse_json_lines(lines(spark, [*written, "", " \x0c"]), ABC)
         assert bag(records) == bag((line, *fields, False) for line, fields in written.items())
 
+    def test_a_time_does_not_get_a_flat_record_rewritten_and_parsed_twice(self, spark):
+        rewritten = {
+            '{"a": 1, "b": "2026-02-23 05:38:51.000000"}': None,
+            '{"a": 2.5, "b": "2026-02-23T05:38:51.250Z"}': None,
+            '{"a": "scale 1:0.5", "b": "price: 2.50"}': None,
+            '{"a" :\t2.50, "b": "05:38:51.250"}': '{"a" :\t"2.50", "b": "05:38:51.250"}',
+            '{"a": [1], "b": "05:38:51.250"}': '{"a": "[1]", "b": "05:38:51.250"}',
+        }
+        second_copy = _with_members_quoted(F.col("line_text"), ABC, depth=1)
+        assert bag(lines(spark, rewritten).select("*", second_copy)) == bag(rewritten.items())
+
+    def test_a_time_changes_neither_the_values_beside_it_nor_what_is_broken(self, spark):
+        time = "05:38:51.250"
+        spelled = ["7", "2.5", "1234567.12345678", "2.50", "1e3", "-0", "[1, 2.50]", '{"x": 1}']
+        values = {each: each for each in spelled} | {"null": None, '""': "", '": 1.0"': ": 1.0"}
+        sound = [
+            (f'{{"a"{gap}:{gap}{written}, "b": "{time}"}}', value, time, None, False)
+            for written, value in values.items()
+            for gap in ("", " \t\r\n")
+        ]
+        broken = [
+            (line.replace("{", f'{{"b": "{time}", ', 1), None, None, None, True)
+            for line in [*BROKEN_JSON, "{a: 2.50}", '{"a": 1}]},"lists":{"text":[{"a": 2}']
+        ]
+        expected = [*sound, *broken] * 2
+        texts = [*(row[0] for row in expected), None, ""]
+        assert bag(parse_json_lines(lines(spark, texts), ABC)) == bag(expected)
+
     def test_a_line_that_is_not_one_whole_object_gives_one_row_of_nulls(self, spark, tmp_path):
         source = Source("s", "json", write_files(tmp_path, {"f": "\n".join(BROKEN_JSON)}), ABC)
         assert bag(read(spark, source)) == bag((None, None, None, line) for line in BROKEN_JSON)
